@@ -70,14 +70,14 @@ def _centres(placed: DataFrame, k: int) -> list[list[float]]:
     cells = materialize(placed.groupBy(cell.alias("cell")).count())
     squares = F.aggregate("cell", F.lit(0.0), lambda total, at: total + at * at)
     size, variance = cells.agg(F.count("*"), F.sum(F.col("count") * squares)).first()
-    if size < 2:
-        return []
+    if size <= k:
+        return sorted(row["cell"] for row in cells.take(k))
     # MLlib draws its starting points by position, so a fixed layout makes reruns agree.
     ordered = cells.repartition(size // _CELLS_PER_TASK + 1, "cell").sortWithinPartitions("cell")
     training = ordered.select(array_to_vector(F.col("cell")).alias("features"), "count")
     fits = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed, weightCol="count", maxIter=60, tol=0.005).fit(training)
+        model = KMeans(k=k, seed=seed, weightCol="count", initSteps=k, maxIter=60, tol=0.005).fit(training)
         fits.append((model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())))
         if fits[-1][0] <= _GOOD_FIT * variance:
             break

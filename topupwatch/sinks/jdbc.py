@@ -1,7 +1,8 @@
 """Tables in a relational database.
 
-Executors load the rows into a staging table in parallel. One transaction then moves them into the
-table and records the write's token, so a write is all or nothing and no row passes through Python.
+Executors load the rows into ``<table>_staging`` in parallel. One transaction then moves them into
+the table and notes the write in ``<table>_token``, so a write is all or nothing and no row passes
+through Python.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,6 @@ from pyspark.sql.types import StructType
 from topupwatch.sinks.base import DELETED, Table, TableSpec, WriteMode
 from topupwatch.storage import cached
 
-_TOKENS = TableSpec("topupwatch_tokens", "table_name string, token string", ("table_name",))
 _LOAD_ATTEMPTS = 3
 
 
@@ -176,8 +176,7 @@ class JdbcTable(Table):
         super().__init__(store.spark, spec)
         self._store = store
         self._staging = f"{spec.name}_staging"
-        self._tokens = store.dialect.quote(_TOKENS.name)
-        self._own_token = f"{store.dialect.quote('table_name')} = {_text(spec.name)}"
+        self._tokens = f"{spec.name}_token"
         self._created = False
 
     def read(self) -> DataFrame:
@@ -188,9 +187,9 @@ class JdbcTable(Table):
         return stored.selectExpr(*self._typed_columns())
 
     def last_token(self) -> str | None:
-        if not (self._created or self._store.exists(_TOKENS.name)):
+        if not (self._created or self._store.exists(self._tokens)):
             return None
-        entry = self._store.query(f"SELECT * FROM {self._tokens} WHERE {self._own_token}").first()
+        entry = self._store.query(f"SELECT * FROM {self._store.dialect.quote(self._tokens)}").first()
         return entry["token"] if entry else None
 
     def _write(self, mode: WriteMode, rows: DataFrame, token: str | None) -> None:
@@ -199,8 +198,8 @@ class JdbcTable(Table):
         name, keys = self.spec.name, self.spec.keys
         statements = merge_statements(self._store.dialect, mode, name, self._staging, self.schema.names, keys)
         if token is not None:
-            statements.append(f"DELETE FROM {self._tokens} WHERE {self._own_token}")
-            statements.append(f"INSERT INTO {self._tokens} VALUES ({_text(name)}, {_text(token)})")
+            tokens = self._store.dialect.quote(self._tokens)
+            statements += [f"DELETE FROM {tokens}", f"INSERT INTO {tokens} VALUES ({_text(token)})"]
         self._store.execute(statements)
 
     def _create(self) -> None:
@@ -208,7 +207,7 @@ class JdbcTable(Table):
             staged = StructType.fromDDL(f"{self.spec.columns}, {DELETED} boolean")
             self._store.create(self.spec.name, self.schema, self.spec.keys)
             self._store.create(self._staging, staged, self.spec.keys, unique=False)
-            self._store.create(_TOKENS.name, StructType.fromDDL(_TOKENS.columns), _TOKENS.keys)
+            self._store.create(self._tokens, StructType.fromDDL("token string"), ["token"])
             self._created = True
 
 
