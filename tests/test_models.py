@@ -14,7 +14,7 @@ from topupwatch.models.additive import AdditiveModel
 from topupwatch.operators.records import accepted, requests, with_province
 from topupwatch.plans import predictions, streams
 from topupwatch.sources.archive import Archive
-from topupwatch.streaming import landing, scoring
+from topupwatch.streaming import scoring
 
 CUTOFF = predictions.HOLDOUT_START
 MONDAY = datetime(2024, 1, 1)
@@ -144,7 +144,7 @@ def test_the_stream_scores_each_message_once_with_the_saved_model(spark, feed, t
     feed.catch_up(scoring.start_request_scoring, model, scores, since=NOON)
     feed.add(first, request(channelCode="bad", bussinessRst=FAILED), request(channelCode="good"))
     feed.catch_up(scoring.start_request_scoring, model, scores, since=NOON)
-    found = rows_of(landing.read_by_date(spark, scores, scoring.SCORE_SCHEMA).select("offset_no", "probability"))
+    found = rows_of(scoring.request_scores(spark, scores).read().select("offset_no", "probability"))
     assert [offset for offset, _ in found] == [0, 2, 3]
     assert found[0][1] == found[1][1] > 0.5 > found[2][1]
 

@@ -15,6 +15,7 @@ from topupwatch.operators.intervals import daily_peak_overlap, peak_in_trailing_
 from topupwatch.operators.lookups import broadcast_if_small, pinned_lookup
 from topupwatch.operators.ranges import gaps, range_sums
 from topupwatch.operators.ranking import exact_percentiles
+from topupwatch.operators.skew import hot_keys, salted_join
 
 
 @pytest.fixture
@@ -99,6 +100,15 @@ def test_range_sums(spark, chance):
     assert rows_of(range_sums(points, ranges, "k", "p", ["v"])) == ordered(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_changes_no_result(spark, chance, how):
+    rows = frame(spark, [(skewed_key(chance), number) for number in range(600)], "k string, n int")
+    lookup = frame(spark, [("hot", 1), ("rare1", 2), ("absent", 3)], "k string, v int")
+    hot = hot_keys(rows, "k", min_rows=50)
+    assert hot[0] == "hot" and set(hot) == {"hot", "warm", ""}
+    assert rows_of(salted_join(rows, lookup, "k", hot, how)) == rows_of(rows.join(lookup, "k", how))
+
+
 @pytest.mark.parametrize("max_local_edges", [0, 30, 10_000])
 def test_connected_components(spark, chance, max_local_edges):
     chain = [f"chain{number}" for number in chance.sample(range(1000), 120)]

@@ -90,7 +90,7 @@ def test_parquet_tables_merge_their_writes_and_keep_older_reads_valid(store, row
     assert rows_of(reopened.read()) == [("01", "a", 3, ""), ("02", "a", 2, "")]
     assert reopened.last_token() == "q-2"
     (folder,) = {Path(file).parent.name for file in reopened.read().inputFiles()}
-    assert reopened.superseded_paths() and not any(folder in path for path in reopened.superseded_paths())
+    assert store.superseded_paths() and not any(folder in path for path in store.superseded_paths())
     assert rows_of(first_read) == [("01", "a", 1, "")]
 
 

@@ -1,6 +1,5 @@
 """The streaming jobs across batches, restarts and crashes."""
 
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -144,22 +143,25 @@ def test_a_message_lands_once_even_if_the_checkpoint_is_lost(spark, feed, tmp_pa
     feed.catch_up(landing.start_landing, folder)
     feed.add(*messages)
     landing.start_landing(feed.stream(), folder, Run(str(tmp_path / "new"), batch_seconds=None)).awaitTermination()
-    assert [row[:5] for row in rows_of(landing.read_by_date(spark, folder, landing.LANDED_SCHEMA))] == messages
+    assert [row[:5] for row in rows_of(landing.landed_messages(spark, folder).read())] == messages
     assert Path(folder, "arrival_date=2024-03-02").is_dir()
 
 
-@pytest.mark.parametrize("max_disorder", [None, timedelta(hours=1)])
-def test_requests_and_notifications_pair_across_batches_once(feed, store, max_disorder):
+def test_requests_and_notifications_pair_across_batches_once(feed, store):
     feed.add(feed.message(request(), NOON), feed.message(notification(), at(minutes=-10)))
-    feed.catch_up(attempts.start_attempt_matching, store, max_disorder=max_disorder)
+    feed.catch_up(attempts.start_attempt_matching, store)
     feed.add(
         feed.message(request(), NOON),
         feed.message(notification(bussinessRst=FAILED), at(minutes=10)),
         feed.message(notification(), at(minutes=10, microseconds=1)),
         feed.message(notification(serial=2), NOON),
     )
-    feed.crash_and_catch_up(attempts.start_attempt_matching, store, max_disorder=max_disorder)
-    assert [row[3:] for row in stored(store, tables.MATCHED_ATTEMPTS)] == [("0000", -600_000), (FAILED, 600_000)]
+    feed.crash_and_catch_up(attempts.start_attempt_matching, store)
+    feed.add(feed.message(request(serial=3), at(days=3)))
+    feed.add(feed.message(request(serial=2), at(microseconds=1500)), feed.message(notification(serial=2), NOON))
+    feed.catch_up(attempts.start_attempt_matching, store)
+    pairs = [row[3:] for row in stored(store, tables.MATCHED_ATTEMPTS)]
+    assert pairs == [("0000", -600_000), (FAILED, 600_000), ("0000", -1)]
 
 
 @pytest.mark.parametrize("after_writes", [1, 2])

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import signal
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +90,8 @@ class StreamJobs:
         return attempts.start_order_status(self._messages(), self._work, self._run)
 
     def matched_attempts(self) -> StreamingQuery:
-        """requests paired with their notifications; --max-disorder bounds the state"""
-        disorder = self._options.max_disorder
-        return attempts.start_attempt_matching(self._messages(), self._work, self._run, max_disorder=disorder)
+        """requests paired with their notifications"""
+        return attempts.start_attempt_matching(self._messages(), self._work, self._run)
 
     def overdue_requests(self) -> StreamingQuery:
         """forwarded requests without a timely answer"""
@@ -177,14 +176,17 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _train(options: argparse.Namespace) -> None:
     spark = build_session()
-    history, _ = split_at(requests(_log(spark, options.logs)), options.before)
-    train_failure_model(history).save(spark, options.model)
+    history, _ = split_at(_log(spark, options.logs), options.before)
+    train_failure_model(requests(history)).save(spark, options.model)
 
 
 def _compact(options: argparse.Namespace) -> None:
-    table = Settings.load(options.settings).work_store(build_session()).table(_bulky_tables()[options.table])
-    table.compact()
-    print("\n".join(table.superseded_paths()))
+    Settings.load(options.settings).work_store(build_session()).table(_bulky_tables()[options.table]).compact()
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    for path in Settings.load(options.settings).work_store(build_session()).superseded_paths():
+        print(path)
 
 
 def _bulky_tables() -> dict[str, TableSpec]:
@@ -203,10 +205,6 @@ def _day(text: str) -> str:
     return f"{datetime.fromisoformat(text):%Y%m%d}"
 
 
-def _minutes(text: str) -> timedelta:
-    return timedelta(minutes=float(text))
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="topupwatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -240,7 +238,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--catch-up", action="store_true", help="end when no input is left")
     stream.add_argument("--logs", help="the folder of log files to watch")
     stream.add_argument("--model", help="a model saved by the train command")
-    stream.add_argument("--max-disorder", type=_minutes, metavar="MINUTES", help="how far a partition may trail")
 
     reports = command("request-reports", _request_reports, "write the three request reports", "settings", "logs")
     reports.add_argument("--overwrite", action="store_true", help="replace the tables instead of appending")
@@ -258,6 +255,8 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("model", help="a new folder for the model")
     train.add_argument("--before", type=datetime.fromisoformat, default=datetime.max, help="ignore later requests")
 
-    compact = command("compact", _compact, "merge a stopped job's table and print the unused paths", "settings")
+    compact = command("compact", _compact, "merge the files of a large table whose job is stopped", "settings")
     compact.add_argument("table", choices=sorted(_bulky_tables()))
+
+    command("superseded", _superseded, "print the paths in the work folder that no table needs", "settings")
     return parser

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import as_column, is_valid_fee
+from topupwatch.functions.reuse import built_once
 from topupwatch.functions.times import is_valid_time, starts_with_valid_time
 
 # The platform's two business services, and the code it logs for "all went well".
@@ -44,27 +45,32 @@ def non_empty(text: Column | str) -> Column:
     return as_column(text) != ""
 
 
+@built_once
 def is_accepted_notification(exact_case: bool = False) -> Column:
     """Whether the record is a notification with every field that the reports read from it."""
     return is_service(NOTIFICATION, exact_case) & is_valid_time("receiveNotifyTime") & _is_usable()
 
 
+@built_once
 def is_accepted_request() -> Column:
     """Whether the record is a request with every field that the reports read from it."""
     return is_service(REQUEST) & _is_usable()
 
 
+@built_once
 def is_accepted() -> Column:
     """Whether the record is an accepted request or notification."""
     timed_notification = is_service(NOTIFICATION) & is_valid_time("receiveNotifyTime")
     return (is_service(REQUEST) | timed_notification) & _is_usable()
 
 
-def reject_reason(known_province: Column) -> Column:
+@built_once
+def reject_reason() -> Column:
     """The first reason for which a record would break a report; null if there is none.
 
     Other services and interface errors are not rejected: no report reads them. Only the fields
     that a report needs are checked, so a request needs no notify time and a failure needs no fee.
+    The record's ``province`` must have been looked up.
     """
     return (
         F.when(F.col("malformed"), "malformed_json")
@@ -76,7 +82,7 @@ def reject_reason(known_province: Column) -> Column:
         .when(_not_true(starts_with_valid_time("requestId")), "bad_request_id")
         .when(is_service(NOTIFICATION) & _not_true(is_valid_time("receiveNotifyTime")), "bad_notify_time")
         .when(succeeded() & _not_true(is_valid_fee("chargefee")), "bad_fee")
-        .when(~known_province, "unknown_province")
+        .when(F.col("province").isNull(), "unknown_province")
     )
 
 

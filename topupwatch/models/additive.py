@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import fee, whole_number
-from topupwatch.storage import materialize
+from topupwatch.storage import cached, materialize
 
 # The fields beyond the core ones that a log must be decoded with.
 INPUT_FIELDS = ("channelCode", "sysId", "prodCnt", "shouldfee")
@@ -97,13 +97,16 @@ class TrainingSet:
 
     def fit(self, family: Literal["binomial", "gaussian"], label: Column | None = None) -> AdditiveModel:
         """Fit the stored label, or an expression over it, with a ridge that shrinks rare levels."""
-        cells = self._cells if label is None else self._cells.withColumn("label", label)
+        label, records = F.col("label") if label is None else label, F.sum("count")
+        mean_label = F.sum(label * F.col("count")) / records
+        cells = self._cells.groupBy(*self._factors).agg(mean_label.alias("label"), records.alias("count"))
         if not self._vocabulary:
             return self._fit_intercept(cells, family)
         regression = GeneralizedLinearRegression(
             family=family, weightCol="count", regParam=_RIDGE_RECORDS / self._records, tol=1e-3
         )
-        fitted = regression.fit(self._with_features(cells))
+        with cached(self._with_features(cells).select("features", "label", "count")) as training:
+            fitted = regression.fit(training)
         terms = [(factor, level) for factor, levels in self._vocabulary.items() for level in levels]
         effects = defaultdict(dict)
         for (factor, level), effect in zip(terms, fitted.coefficients.toArray().tolist(), strict=True):

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.functions.times import instant_text
+from topupwatch.functions.times import instant_text, start_time
 from topupwatch.models.additive import AdditiveModel, TrainingSet
 from topupwatch.operators.records import notifications
 
@@ -38,22 +38,26 @@ def train_duration_model(timed: DataFrame) -> AdditiveModel:
     return model
 
 
-def split_at(records: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The records that start before ``cutoff``, to learn from, and the others."""
-    is_history = F.col("start") < instant_text(cutoff)
-    return records.where(is_history), records.where(~is_history)
+def split_at(log: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The records that start before ``cutoff``, to learn from, and the others.
+
+    Request ids sort by their start, and comparing them directly lets a scan skip whole files.
+    """
+    is_history = F.col("requestId") < instant_text(cutoff)
+    return log.where(is_history), log.where(~is_history)
 
 
 def predict_recharge_failure(log: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the notifications before ``cutoff``, and give each later one its chance of failure."""
-    history, later = split_at(notifications(log), cutoff)
+    history, later = map(notifications, split_at(log, cutoff))
     probability = failure_probability(train_failure_model(history))
     return later.select("record_id", (~F.col("success")).alias("failed"), probability.alias("probability"))
 
 
 def predict_processing_time(log: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the notifications before ``cutoff``, and give each later one its expected time."""
-    history, later = split_at(notifications(log).where(F.col("receiveNotifyTime") > F.col("start")), cutoff)
+    took_time = F.col("receiveNotifyTime") > start_time("requestId")
+    history, later = map(notifications, split_at(log.where(took_time), cutoff))
     predicted = F.exp(train_duration_model(history).score())
     return later.select("record_id", "elapsed_ms", predicted.alias("predicted_ms"))
 

@@ -44,7 +44,7 @@ def forecast_province_load(
         raise ValueError("A forecast needs at least one week of history.")
     now = instant_ms(cutoff) // HOUR_MS
     first, last = now - history_hours, now + horizon_hours - 1
-    counts = materialize(_hourly(log, provinces).select(*_HOUR, "cnt").where(F.col("hour_no").between(first, last)))
+    counts = materialize(_hourly(log, provinces).select(*_HOUR, "cnt")).where(F.col("hour_no").between(first, last))
     is_history = F.col("hour_no") < now
     hours = _every_hour(counts, counts.where(is_history), F.sequence(F.lit(first), F.lit(last)))
     profile = usual_volume(hours.where(is_history)).groupBy(*_SEASONS).agg(F.max("expected").alias("expected"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topupwatch.operators.skew import hot_keys, salted_join
 from topupwatch.storage import materialize
 
 MAX_EDGES_IN_ONE_TASK = 200_000
@@ -26,13 +27,16 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_EDGES_IN_O
     contractions = []
     while edges.count() > max_local_edges:
         representatives = materialize(_representatives(edges, seed=len(contractions)))
-        edges = materialize(_simple_graph(_relabel(_relabel(edges, "a", representatives), "b", representatives)))
+        hubs = hot_keys(edges.select(F.explode(F.array("a", "b")).alias("node")), "node")
+        for end in ("a", "b"):
+            edges = _relabel(edges, end, representatives, hubs)
+        edges = materialize(_simple_graph(edges))
         contractions.append(representatives)
 
-    labels = _finish_in_one_task(edges)
+    labels = materialize(_finish_in_one_task(edges))
     for representatives in reversed(contractions):
-        labels = _relabel(representatives, "component", materialize(labels))
-    return materialize(labels)
+        labels = materialize(_relabel(representatives, "component", labels, hot_keys(representatives, "component")))
+    return labels
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -46,10 +50,11 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: list) -> DataFrame:
     """Replace the nodes in ``column`` by their label, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = salted_join(rows, renamed, column, hot, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _finish_in_one_task(edges: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topupwatch.functions.numbers import div
+from topupwatch.functions.numbers import div, sum_if
 from topupwatch.operators.lookups import broadcast_if_small
+from topupwatch.storage import materialize
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -29,17 +30,17 @@ def exact_percentiles(
     """Nearest-rank percentiles of a non-negative integer column, per group of non-null ``keys``.
 
     Returns the keys, ``cnt``, one column per entry of ``percents``, and one per entry of ``counts``
-    with the number of rows that meet its condition.
+    with the number of rows whose value meets its condition.
 
-    The first pass counts rows per value band, which tells the band that holds each wanted rank.
-    The second pass orders only the distinct values in those bands. Bands are square roots, so both
-    their number and their width stay near the root of the largest value.
+    The rows are reduced to a histogram. Its totals per value band tell which band holds each wanted
+    rank, and only those bands are ordered. Bands are square roots, so both their number and their
+    width stay near the root of the largest value.
     """
     counts = counts or {}
-    banded = rows.withColumn("_band", F.floor(F.sqrt(value)))
+    histogram = materialize(rows.groupBy(*keys, value).count()).withColumn("_band", F.floor(F.sqrt(value)))
     group = Window.partitionBy(*keys)
-    bands = banded.groupBy(*keys, "_band").agg(
-        F.count("*").alias("_rows"), *[F.count_if(condition).alias(name) for name, condition in counts.items()]
+    bands = histogram.groupBy(*keys, "_band").agg(
+        F.sum("count").alias("_rows"), *[sum_if(condition, "count").alias(name) for name, condition in counts.items()]
     )
     placed = bands.select(
         *keys,
@@ -55,10 +56,10 @@ def exact_percentiles(
     )
     wanted = broadcast_if_small(placed.where(holds_a_rank).drop("_rows"))
 
-    values = banded.select(*keys, "_band", value).join(wanted, [*keys, "_band"]).groupBy(*wanted.columns, value).count()
     reached = F.col("_below") + F.sum("count").over(Window.partitionBy(*keys, "_band").orderBy(value))
     return (
-        values.withColumn("_reached", reached)
+        histogram.join(wanted, [*keys, "_band"])
+        .withColumn("_reached", reached)
         .groupBy(*keys, "cnt", *counts)
         .agg(*[F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name) for name, rank in ranks.items()])
     )

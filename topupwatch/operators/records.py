@@ -16,22 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.functions import numbers, predicates, times
+from topupwatch.functions.reuse import built_once
 from topupwatch.operators.lookups import pinned_lookup
 
 
 def notifications(log: DataFrame, exact_case: bool = False) -> DataFrame:
     """Accepted notifications. Only the business overview insists on the service's exact case."""
-    return _with_facts(log.where(predicates.is_accepted_notification(exact_case)), F.lit(True))
+    return log.where(predicates.is_accepted_notification(exact_case)).withColumns(_facts(predicates.NOTIFICATION))
 
 
 def requests(log: DataFrame) -> DataFrame:
     """Accepted requests."""
-    return _with_facts(log.where(predicates.is_accepted_request()), F.lit(False))
+    return log.where(predicates.is_accepted_request()).withColumns(_facts(predicates.REQUEST))
 
 
 def accepted(log: DataFrame) -> DataFrame:
     """Accepted requests and notifications together."""
-    return _with_facts(log.where(predicates.is_accepted()), predicates.is_service(predicates.NOTIFICATION))
+    return log.where(predicates.is_accepted()).withColumns(_facts(None))
 
 
 def with_province(records: DataFrame, provinces: DataFrame, keep_unknown: bool = False) -> DataFrame:
@@ -48,8 +49,7 @@ def with_outcome(log: DataFrame) -> DataFrame:
 
 def with_reject_reason(log: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add ``province`` and ``reject_reason``, null for a harmless row, to every row of a log."""
-    reason = predicates.reject_reason(known_province=F.col("province").isNotNull())
-    return with_province(log, provinces, keep_unknown=True).withColumn("reject_reason", reason)
+    return with_province(log, provinces, keep_unknown=True).withColumn("reject_reason", predicates.reject_reason())
 
 
 def channel() -> Column:
@@ -62,22 +62,25 @@ def system() -> Column:
     return F.coalesce("sysId", F.lit("")).alias("system")
 
 
-def _with_facts(records: DataFrame, is_notification: Column) -> DataFrame:
+@built_once
+def _facts(service: str | None) -> dict[str, Column]:
+    """The derived columns for records of one service, or of either."""
+    is_notification = predicates.is_service(predicates.NOTIFICATION)
+    if service is not None:
+        is_notification = F.lit(service == predicates.NOTIFICATION)
     start = times.start_time("requestId")
-    start_ms = times.clock_ms(start)
-    notify_ms = F.when(is_notification, times.clock_ms("receiveNotifyTime"))
-    return records.withColumns(
-        {
-            "is_notification": is_notification,
-            "success": predicates.succeeded(),
-            "fee": numbers.fee("chargefee"),
-            "day": times.day_key("requestId"),
-            "hour": times.hour_key("requestId"),
-            "minute": times.minute_key("requestId"),
-            "start": start,
-            "start_ms": start_ms,
-            "notify_ms": notify_ms,
-            "elapsed_ms": notify_ms - start_ms,
-            "elapsed_raw": F.when(is_notification, times.elapsed_raw("requestId", "receiveNotifyTime")),
-        }
-    )
+    notify_time = F.when(is_notification, F.col("receiveNotifyTime"))
+    start_ms, notify_ms = times.clock_ms(start), times.clock_ms(notify_time)
+    return {
+        "is_notification": is_notification,
+        "success": predicates.succeeded(),
+        "fee": numbers.fee("chargefee"),
+        "day": times.day_key("requestId"),
+        "hour": times.hour_key("requestId"),
+        "minute": times.minute_key("requestId"),
+        "start": start,
+        "start_ms": start_ms,
+        "notify_ms": notify_ms,
+        "elapsed_ms": notify_ms - start_ms,
+        "elapsed_raw": times.elapsed_raw("requestId", notify_time),
+    }

@@ -165,7 +165,7 @@ def stream_land_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message once, as landed by arrival date."""
     box = Sandbox(spark, folder)
     landing.start_landing(box.stream(), f"{box.path}/landed", box.run()).awaitTermination()
-    landed = landing.read_by_date(spark, f"{box.path}/landed", landing.LANDED_SCHEMA)
+    landed = landing.landed_messages(spark, f"{box.path}/landed").read()
     return landed.select("topic", "partition_no", "offset_no", "arrival_date", "status", "requestId")
 
 
@@ -201,10 +201,10 @@ def stream_score_requests(spark: SparkSession, folder: str, cutoff: datetime = S
     """Each streamed request from ``cutoff`` on, scored by a model of the records before it."""
     box = Sandbox(spark, folder)
     model_path, scores = f"{box.path}/model", f"{box.path}/scores"
-    history, _ = split_at(requests(box.archive.log()), cutoff)
-    train_failure_model(history).save(spark, model_path)
+    history, _ = split_at(box.archive.log(), cutoff)
+    train_failure_model(requests(history)).save(spark, model_path)
     scoring.start_request_scoring(box.stream(), model_path, scores, box.run(), since=cutoff).awaitTermination()
-    return landing.read_by_date(spark, scores, scoring.SCORE_SCHEMA).drop("arrived_at", "arrival_date")
+    return scoring.request_scores(spark, scores).read().drop("arrived_at", "arrival_date")
 
 
 def _monitor_settings(box: Sandbox, source: CapturedSource) -> monitor.MonitorSettings:

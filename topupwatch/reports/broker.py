@@ -107,7 +107,7 @@ def offset_rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
     sums = range_sums(points, ranges, "topic_partition", "offset_no", ["replayed", "money"])
     return (
-        ranges.join(sums, ["topic_partition", "low", "high"], "left")
+        ranges.join(broadcast_if_small(sums), ["topic_partition", "low", "high"], "left")
         .fillna(0, ["replayed", "money"])
         .select("commit_id", *_ENTRY, "until_offset", "previous_offset", "replayed", "money")
     )

@@ -15,6 +15,7 @@ from topupwatch.functions.times import day_number, duration_ms, format_time
 from topupwatch.operators.components import connected_components
 from topupwatch.operators.intervals import peak_in_trailing_window
 from topupwatch.operators.records import requests, with_province
+from topupwatch.operators.skew import hot_keys, salted_join
 from topupwatch.storage import materialize
 
 # HyperLogLog with 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -81,7 +82,7 @@ def linked_client_groups(log: DataFrame) -> DataFrame:
             F.min("clientIp").alias("node"), (F.min("clientIp") != F.max("clientIp")).alias("shared")
         )
     )
-    links = uses.distinct().join(orders.where("shared"), "orderId")
+    links = salted_join(uses.distinct(), orders.where("shared"), "orderId", hot_keys(uses, "orderId"))
     members = connected_components(links.select(F.col("clientIp").alias("a"), F.col("node").alias("b")))
     # All addresses of an order are in one group, so counting it at its smallest counts it once.
     groups = materialize(
@@ -89,7 +90,7 @@ def linked_client_groups(log: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"), F.sum("count").alias("group_orders"))
     )
-    return members.join(groups, "component").select(
+    return salted_join(members, groups, "component", hot_keys(members, "component")).select(
         F.col("node").alias("clientip"), "group_id", "group_size", "group_orders"
     )
 

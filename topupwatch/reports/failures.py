@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import exact_product
-from topupwatch.functions.predicates import NOTIFICATION, REQUEST, interface_ok, is_service
+from topupwatch.functions.predicates import NOTIFICATION, REQUEST, failed, interface_ok, is_service
 from topupwatch.functions.times import clock_ms, hour_key, hour_number, is_valid_time, starts_with_valid_time
 from topupwatch.operators.fitting import fit_margins
 from topupwatch.operators.intervals import with_island
@@ -20,7 +20,7 @@ _DIMENSIONS = ["province", "channel", "system"]
 
 def failure_code_ranking(log: DataFrame, provinces: DataFrame, k: int = 5) -> DataFrame:
     """Each province's most frequent failure codes, as written, and their share of its failures."""
-    failures = with_province(notifications(log).where(~F.col("success")), provinces)
+    failures = with_province(notifications(log.where(failed())), provinces)
     codes = failures.groupBy("province", F.col("bussinessRst").alias("code")).agg(F.count("*").alias("cnt"))
     totals = codes.groupBy("province").agg(F.sum("cnt").alias("failures"))
     return (
@@ -137,7 +137,7 @@ def interface_error_rates(log: DataFrame) -> DataFrame:
         F.count("*").alias("calls"),
         F.count_if(~interface_ok()).alias("errors"),
         (F.count_if(~interface_ok()) / F.count("*")).alias("error_rate"),
-        F.avg(F.when(timed, clock_ms(ended) - clock_ms(began))).alias("mean_call_ms"),
+        F.avg(clock_ms(F.when(timed, ended)) - clock_ms(F.when(timed, began))).alias("mean_call_ms"),
     )
 
 

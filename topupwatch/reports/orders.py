@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import div, sum_if
-from topupwatch.functions.predicates import non_empty
+from topupwatch.functions.predicates import failed, non_empty, succeeded
 from topupwatch.functions.times import day_key, duration_ms, format_time
 from topupwatch.operators.records import accepted, notifications, with_province
 
@@ -58,8 +58,9 @@ def province_funnel(log: DataFrame, provinces: DataFrame) -> DataFrame:
     """
     notification, success = F.col("is_notification"), F.col("success")
     records = with_province(accepted(log), provinces, keep_unknown=True)
-    # All notifications of a try fold into one row without a province, beside a row per asking province.
-    sides = records.groupBy("requestId", F.when(~notification, F.col("province")).alias("province")).agg(
+    # This leaves at most one row per province for the window, however often a request id is used.
+    sides = records.groupBy("requestId", "province").agg(
+        F.bool_or(~notification).alias("requested"),
         F.bool_or(~notification & success).alias("forwarded"),
         F.bool_or(notification).alias("answered"),
         F.bool_or(notification & success).alias("succeeded"),
@@ -69,7 +70,7 @@ def province_funnel(log: DataFrame, provinces: DataFrame) -> DataFrame:
         {stage: F.col("forwarded") & F.bool_or(stage).over(same_try) for stage in ("answered", "succeeded")}
     )
     return (
-        tries.where(F.col("province").isNotNull())
+        tries.where(F.col("requested") & F.col("province").isNotNull())
         .groupBy(day_key("requestId").alias("day"), "province")
         .agg(
             F.count("*").alias("requested"),
@@ -84,15 +85,15 @@ def retry_recovery(log: DataFrame, within: timedelta = timedelta(minutes=30)) ->
     A try is retried if its order has any later start, and recovered if a later try that starts
     ``within`` the given time is notified as a success.
     """
-    records = accepted(log).where(non_empty("orderId"))
-    failed = (
-        records.where(~F.col("success"))
+    log = log.where(non_empty("orderId"))
+    failures = (
+        accepted(log.where(failed()))
         .groupBy("orderId", "start_ms", F.col("bussinessRst").alias("code"))
         .agg(F.count_distinct("requestId").alias("tries"))
     )
-    successes = notifications(log).where(non_empty("orderId") & F.col("success"))
-    last_starts = records.groupBy("orderId").agg(F.max("start_ms").alias("start_ms"), F.lit(True).alias("is_last"))
-    tries = _with_recovery(failed, successes, duration_ms(within)).join(last_starts, ["orderId", "start_ms"], "left")
+    successes = notifications(log.where(succeeded()))
+    last_starts = accepted(log).groupBy("orderId").agg(F.max("start_ms").alias("start_ms"), F.lit(True).alias("is_last"))
+    tries = _with_recovery(failures, successes, duration_ms(within)).join(last_starts, ["orderId", "start_ms"], "left")
     recovered = sum_if(F.col("recovery_ms").isNotNull(), "tries")
     return tries.groupBy("code").agg(
         F.sum("tries").alias("failed_tries"),
@@ -108,8 +109,7 @@ def double_charged_orders(log: DataFrame) -> DataFrame:
     The notifications of one request are one charge, worth their highest fee.
     """
     charges = (
-        notifications(log)
-        .where(F.col("success") & non_empty("orderId"))
+        notifications(log.where(succeeded() & non_empty("orderId")))
         .groupBy(F.col("orderId").alias("orderid"), "requestId")
         .agg(F.max("fee").alias("worth"))
     )
@@ -127,7 +127,7 @@ def double_charged_orders(log: DataFrame) -> DataFrame:
     )
 
 
-def _with_recovery(failed: DataFrame, successes: DataFrame, limit_ms: int) -> DataFrame:
+def _with_recovery(failures: DataFrame, successes: DataFrame, limit_ms: int) -> DataFrame:
     """Add ``recovery_ms``: the wait for the order's next successful start, if at most ``limit_ms``.
 
     An as-of join in slices of time, so that a busy order is spread over many tasks. A success that
@@ -137,7 +137,7 @@ def _with_recovery(failed: DataFrame, successes: DataFrame, limit_ms: int) -> Da
     start = F.col("start_ms")
     reached_slices = F.array_distinct(F.array(div(start - limit_ms, slice_ms), div(start, slice_ms)))
     marks = successes.select("orderId", start, F.explode(reached_slices).alias("slice")).distinct()
-    timeline = failed.withColumn("slice", div(start, slice_ms)).unionByName(marks, allowMissingColumns=True)
+    timeline = failures.withColumn("slice", div(start, slice_ms)).unionByName(marks, allowMissingColumns=True)
     later = Window.partitionBy("orderId", "slice").orderBy(start.desc()).rangeBetween(Window.unboundedPreceding, -1)
     wait = F.min(F.when(F.col("code").isNull(), start)).over(later) - start
     return timeline.withColumn("recovery_ms", F.when(wait <= limit_ms, wait)).where(F.col("code").isNotNull())

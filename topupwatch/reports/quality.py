@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import rate
+from topupwatch.functions.predicates import failed, succeeded
 from topupwatch.functions.times import day_number, hour_number
 from topupwatch.operators.records import notifications, with_province
 
@@ -12,7 +13,7 @@ LEADERBOARD_SIZE = 10
 
 def hourly_province_failures(log: DataFrame, provinces: DataFrame) -> DataFrame:
     """Failed top-ups per hour and province; groups without one are absent. Also runs on a stream."""
-    failures = with_province(notifications(log).where(~F.col("success")), provinces)
+    failures = with_province(notifications(log.where(failed())), provinces)
     return failures.groupBy("hour", "province").agg(F.count("*").alias("cnt"))
 
 
@@ -39,7 +40,7 @@ def top_provinces(log: DataFrame, provinces: DataFrame, k: int = LEADERBOARD_SIZ
 
 def hourly_recharge(log: DataFrame) -> DataFrame:
     """Successful top-ups and their money per hour, in any province. Also runs on a stream."""
-    return takings(notifications(log).where("success"), "hour")
+    return takings(notifications(log.where(succeeded())), "hour")
 
 
 def takings(successes: DataFrame, *keys: Column | str) -> DataFrame:
@@ -65,7 +66,7 @@ def hourly_period_comparison(log: DataFrame, provinces: DataFrame) -> DataFrame:
 
     A ratio is null where the earlier hour took no money, or less than none.
     """
-    hours = takings(with_province(notifications(log).where("success"), provinces), "province", "hour")
+    hours = takings(with_province(notifications(log.where(succeeded())), provinces), "province", "hour")
     history = Window.partitionBy("province").orderBy("hour_no")
 
     def money_earlier(lag_hours: int) -> Column:

@@ -43,7 +43,7 @@ class ParquetTable(Table):
 
     def read(self) -> DataFrame:
         """The rows as of this call; later writes do not change the result."""
-        writes = _current(self._all_writes())
+        writes = _current(_writes(self._marks))
         if not writes:
             return self._no_rows()
         reader = self.spark.read.schema(f"{self.spec.columns}, {DELETED} boolean, write string")
@@ -62,12 +62,6 @@ class ParquetTable(Table):
         """Rewrite the table as a single write, so that readers open few files and merge nothing."""
         self.replace(self.read())
 
-    def superseded_paths(self) -> list[str]:
-        """The marks and folders that new readers no longer need, for a retention job to remove."""
-        writes = self._all_writes()
-        old = writes[: len(writes) - len(_current(writes))]
-        return [path for write in old for path in (f"{self._marks.path}/{write.name}", self._folder(write))]
-
     def _write(self, mode: WriteMode, rows: DataFrame, token: str | None) -> None:
         if token and not token.replace("-", "").isalnum():
             raise ValueError(f"A token may hold only letters, digits and hyphens: {token!r}.")
@@ -82,15 +76,16 @@ class ParquetTable(Table):
 
     def _writer_view(self) -> list[_Write]:
         # The only writer knows what it has written, and need not list the folder for every batch.
-        return _current(self._all_writes()) if self._own_view is None else self._own_view
-
-    def _all_writes(self) -> list[_Write]:
-        return [_Write(*name.split("_")) for name in self._marks.names()]
+        return _current(_writes(self._marks)) if self._own_view is None else self._own_view
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/write={write.name}"
 
 
+def _writes(marks: Folder) -> list[_Write]:
+    return [_Write(*name.split("_")) for name in marks.names()]
+
+
 def _current(writes: list[_Write]) -> list[_Write]:
     """The writes from the last full one on."""
     start = max((index for index, write in enumerate(writes) if write.mode == "replace"), default=0)
@@ -107,3 +102,12 @@ class ParquetStore:
     def table(self, spec: TableSpec) -> ParquetTable:
         """Open a table; the first write creates it."""
         return ParquetTable(self.spark, spec, f"{self.folder.rstrip('/')}/{spec.name}")
+
+    def superseded_paths(self) -> list[str]:
+        """The marks and folders that no new read needs. Removing them is left to a retention job."""
+        paths, root = [], Folder(self.spark, self.folder)
+        for table in root.names():
+            writes = _writes(Folder(self.spark, f"{root.path}/{table}/_done"))
+            for write in writes[: len(writes) - len(_current(writes))]:
+                paths += [f"{root.path}/{table}/_done/{write.name}", f"{root.path}/{table}/write={write.name}"]
+        return paths

@@ -28,7 +28,7 @@ PARTITION_PROGRESS = TableSpec(
 MONITOR_COUNTERS = TableSpec(
     "monitor_counters",
     "report string, bucket string, item string,"
-    " orders bigint, successes bigint, money double, raw_time bigint, until_offset bigint",
+    " orders bigint, successes bigint, money double, raw_time bigint, until_offset bigint, written_by string",
     ("report", "bucket", "item"),
 )
 REJECTED_MESSAGES = TableSpec(

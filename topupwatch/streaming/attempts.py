@@ -2,67 +2,49 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topupwatch.functions.numbers import div
-from topupwatch.functions.predicates import NOTIFICATION, REQUEST, is_accepted, is_service, non_empty, succeeded
-from topupwatch.functions.times import duration_ms, format_time, timestamp_micros, timestamp_ms
-from topupwatch.operators.records import accepted, notifications, requests
-from topupwatch.sinks.base import Store, with_deletions
+from topupwatch.functions.predicates import NOTIFICATION, is_accepted, is_service, non_empty, succeeded
+from topupwatch.functions.times import duration_ms, format_time, timestamp_micros
+from topupwatch.operators.records import accepted
+from topupwatch.sinks.arrivals import ArrivalLog, arrival_span
+from topupwatch.sinks.base import DELETED, Store
 from topupwatch.sinks.tables import MATCHED_ATTEMPTS, ORDER_STATUS, OVERDUE_REQUESTS, WAITING_REQUESTS
-from topupwatch.sources.decoding import decode_log, decode_service
+from topupwatch.sources.decoding import decode_log
 from topupwatch.storage import cached
-from topupwatch.streaming.runtime import Run, State, distinct_stream
+from topupwatch.streaming.runtime import Run, State
+
+_ARRIVAL_COLUMNS = "requestId string, arrived_at timestamp_ntz, is_notification boolean, result string, batch string"
 
 
 def start_attempt_matching(
-    messages: DataFrame,
-    store: Store,
-    run: Run,
-    within: timedelta = timedelta(minutes=10),
-    max_disorder: timedelta | None = None,
+    messages: DataFrame, store: Store, run: Run, within: timedelta = timedelta(minutes=10)
 ) -> StreamingQuery:
     """Append each pair of a request and a notification of the same try that arrive ``within`` a time.
 
-    ``max_disorder`` is how far one partition's arrival times may trail another's. Setting it bounds
-    the state, at the price of ignoring messages that trail further. Leave it unset to replay files,
-    which come in no particular order.
+    A stream-stream join would need a watermark to bound its state, and would then drop the messages
+    of a partition that lags. Instead, distinct arrivals are logged beside the checkpoint, and a
+    batch is paired with just the part of that log that lies near it in time.
     """
-    within_ms = duration_ms(within)
-    # The slice of time is part of the join key, which spreads a request id that is reused for days.
-    slice_ms, arrived_ms = 6 * within_ms, timestamp_ms("arrived_at")
-    watermark = None if max_disorder is None else ("instant", f"{duration_ms(max_disorder)} milliseconds")
+    pairs = store.table(MATCHED_ATTEMPTS)
+    seen = ArrivalLog(messages.sparkSession, f"{run.checkpoint}/arrivals", _ARRIVAL_COLUMNS)
 
-    def arrivals(records: DataFrame, *columns: Column) -> DataFrame:
-        return distinct_stream(records.select("requestId", "arrived_at", _instant("arrived_at"), *columns), watermark)
+    def write(batch: DataFrame, token: str) -> None:
+        with cached(batch.distinct()) as arrivals:
+            span = arrival_span(arrivals)
+            if span is None:
+                return
+            unseen = arrivals.join(seen.during(span), arrivals.columns, "left_anti")
+            seen.append(unseen.withColumn("batch", F.lit(token)))
+        nearby = seen.during(span, margin=within).withColumn("is_new", F.col("batch") == token)
+        pairs.append(_new_pairs(nearby, 1000 * duration_ms(within)), token)
 
-    reached = F.array_distinct(F.array(div(arrived_ms - within_ms, slice_ms), div(arrived_ms + within_ms, slice_ms)))
-    asked = (
-        arrivals(requests(decode_service(messages, "payload", REQUEST)))
-        .withColumn("slice", F.explode(reached))
-        .alias("asked")
-    )
-    answered = (
-        arrivals(notifications(decode_service(messages, "payload", NOTIFICATION)), F.col("bussinessRst"))
-        .withColumn("slice", div(arrived_ms, slice_ms))
-        .alias("answered")
-    )
-    reach = F.expr(f"INTERVAL {within_ms} MILLISECONDS")
-    pairs = asked.join(
-        answered,
-        (F.col("asked.requestId") == F.col("answered.requestId"))
-        & (F.col("asked.slice") == F.col("answered.slice"))
-        & F.col("answered.instant").between(F.col("asked.instant") - reach, F.col("asked.instant") + reach),
-    ).select(
-        "asked.requestId",
-        F.col("asked.arrived_at").alias("request_arrived"),
-        F.col("answered.arrived_at").alias("notify_arrived"),
-        F.col("bussinessRst").alias("result"),
-        div(timestamp_micros("answered.arrived_at") - timestamp_micros("asked.arrived_at"), 1000).alias("wait_ms"),
-    )
-    return run.start(pairs, store.table(MATCHED_ATTEMPTS).append, mode="append", state=State.PER_RECORD)
+    result = F.when(F.col("is_notification"), F.col("bussinessRst")).otherwise("").alias("result")
+    records = accepted(decode_log(messages, "payload")).select("requestId", "arrived_at", "is_notification", result)
+    return run.start(records, write, mode="append", state=State.NONE)
 
 
 def start_overdue_requests(
@@ -79,19 +61,18 @@ def start_overdue_requests(
     answered_in_time = (timestamp_micros("answered_at") <= deadline).eqNullSafe(True)
 
     def write(batch: DataFrame, token: str) -> None:
-        with cached(batch):
-            clock = batch.agg(F.max("clock")).first()[0]
+        # Most tries are forwarded and answered within one batch, and concern neither table.
+        changed = batch.where(F.col("request_arrived").isNotNull() & (F.col("asked_earlier") | ~answered_in_time))
+        carried = waiting.read().select("requestId", F.col("request_arrived").alias("waiting_since"))
+        tries = changed.join(carried, "requestId", "full")
+        with cached(tries.withColumn("request_arrived", F.coalesce("request_arrived", "waiting_since"))) as tries:
+            clock = tries.agg(F.max("clock")).first()[0]
             if clock is None:
                 return
-            changed, waited = batch.where(F.col("request_arrived").isNotNull()), waiting.read()
-            unanswered = (
-                changed.where(~answered_in_time)
-                .select(*waited.columns)
-                .unionByName(waited.join(changed, "requestId", "left_anti"))
-            )
-            cleared = changed.where(answered_in_time & F.col("asked_earlier")).join(waited, "requestId", "left_anti")
-            overdue.upsert(with_deletions(unanswered.where(deadline < clock), cleared.select("requestId")), token)
-            waiting.replace(unanswered.where(deadline >= clock), token)
+            tries = tries.where(F.col("requestId").isNotNull()).withColumn(DELETED, answered_in_time)
+            maybe_listed = F.col("waiting_since").isNull()
+            overdue.upsert(tries.where((deadline < clock) & (maybe_listed | ~answered_in_time)), token)
+            waiting.replace(tries.where((deadline >= clock) & ~answered_in_time), token)
 
     return run.start(_first_arrivals(messages), write, state=State.PER_RECORD)
 
@@ -115,34 +96,54 @@ def start_order_status(messages: DataFrame, store: Store, run: Run) -> Streaming
     return run.start(current, store.table(ORDER_STATUS).upsert, state=State.PER_RECORD)
 
 
+def _new_pairs(arrivals: DataFrame, within_micros: int) -> DataFrame:
+    """The pairs among distinct ``arrivals`` of which at least one side ``is_new``."""
+    # The slice of time is part of the join key, which spreads a request id that is reused for days.
+    slice_micros, arrived = 6 * within_micros, timestamp_micros("arrived_at")
+    reached = F.array(div(arrived - within_micros, slice_micros), div(arrived + within_micros, slice_micros))
+    asked = arrivals.where(~F.col("is_notification")).select(
+        "requestId",
+        F.explode(F.array_distinct(reached)).alias("slice"),
+        F.col("arrived_at").alias("request_arrived"),
+        F.col("is_new").alias("new_request"),
+    )
+    answered = arrivals.where("is_notification").select(
+        "requestId",
+        div(arrived, slice_micros).alias("slice"),
+        F.col("arrived_at").alias("notify_arrived"),
+        F.col("is_new").alias("new_notification"),
+        "result",
+    )
+    wait = timestamp_micros("notify_arrived") - timestamp_micros("request_arrived")
+    return (
+        asked.join(answered, ["requestId", "slice"])
+        .where((F.col("new_request") | F.col("new_notification")) & (F.abs(wait) <= within_micros))
+        .withColumn("wait_ms", div(wait, 1000))
+    )
+
+
 def _first_arrivals(messages: DataFrame) -> DataFrame:
     """Per request id, when it was first forwarded and first answered.
 
-    Every message also counts under a null id, whose ``clock`` is thus the latest arrival of all.
-    ``asked_earlier`` tells whether the request came in an earlier batch than the latest record.
+    Every message also counts as a request with a null id, whose ``clock`` is thus the latest arrival
+    of all. ``asked_earlier`` tells whether the request came in an earlier batch than the current one.
     """
     notification, arrived = is_service(NOTIFICATION), F.col("arrived_at")
     tracked = F.when(is_accepted() & (notification | succeeded()), F.col("requestId"))
+    is_answer = F.col("requestId").isNotNull() & F.col("is_notification")
     return (
         decode_log(messages, "payload")
         .select(
             F.explode(F.array_distinct(F.array(F.lit(None), tracked))).alias("requestId"),
-            notification.alias("is_answer"),
+            notification.alias("is_notification"),
             F.current_timestamp().alias("batch_time"),
             arrived,
         )
         .groupBy("requestId")
         .agg(
-            F.min(F.when(~F.col("is_answer"), arrived)).alias("request_arrived"),
-            F.min(F.when(F.col("is_answer"), arrived)).alias("answered_at"),
+            F.min(F.when(~is_answer, arrived)).alias("request_arrived"),
+            F.min(F.when(is_answer, arrived)).alias("answered_at"),
             timestamp_micros(F.max(arrived)).alias("clock"),
-            (F.min(F.when(~F.col("is_answer"), F.col("batch_time"))) != F.max("batch_time")).alias("asked_earlier"),
+            (F.min(F.when(~is_answer, F.col("batch_time"))) != F.max("batch_time")).alias("asked_earlier"),
         )
-        .withColumn("request_arrived", F.when(F.col("requestId").isNotNull(), F.col("request_arrived")))
     )
-
-
-def _instant(timestamp: str) -> Column:
-    """A zoneless timestamp read as UTC, since watermarks only work on instants."""
-    since_epoch = F.col(timestamp) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_micros(F.call_function("div", since_epoch, F.expr("INTERVAL 1 MICROSECOND"))).alias("instant")

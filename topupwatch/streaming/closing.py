@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topupwatch.functions.predicates import NOTIFICATION
-from topupwatch.functions.times import hour_number
+from topupwatch.functions.times import format_hour, hour_number
 from topupwatch.operators.records import notifications
 from topupwatch.reports.quality import takings
 from topupwatch.sinks.base import Store
@@ -24,32 +24,9 @@ def start_closed_hours(messages: DataFrame, store: Store, run: Run, grace_hours:
 
     Hours close after a batch. Successes for a closed hour go to the table of late recharges.
     """
-    open_hours, closed_hours, late = map(store.table, (OPEN_HOURS, CLOSED_HOURS, LATE_RECHARGES))
-    hour_no = hour_number("hour")
-    sums = F.sum("cnt").alias("cnt"), F.sum("money").alias("money")
-
-    def first_open_hour(hours: DataFrame) -> int:
-        latest = hours.agg(F.max(hour_no)).first()[0]
-        return 0 if latest is None else latest - grace_hours
-
-    def write(batch: DataFrame, token: str) -> None:
-        if token == open_hours.last_token():
-            return
-        carried = open_hours.read()
-        in_time = hour_no >= first_open_hour(carried)
-        arrivals = batch.where(in_time).selectExpr("hour", "1L AS cnt", "fee AS money")
-        with cached(batch), cached(arrivals.unionByName(carried).groupBy("hour").agg(*sums)) as hours:
-            still_open = hour_no >= first_open_hour(hours)
-            in_parallel(
-                messages.sparkSession,
-                lambda: closed_hours.append(hours.where(~still_open), token),
-                lambda: late.append(batch.where(~in_time), token),
-            )
-            # Last, so that a batch interrupted before this point is judged by the same clock again.
-            open_hours.replace(hours.where(still_open), token)
-
     successes = notifications(decode_service(messages, "payload", NOTIFICATION)).where("success")
-    return run.start(successes.select(*late.schema.names), write, mode="append", state=State.NONE)
+    rows = successes.select("hour", "requestId", "arrived_at", "fee")
+    return run.start(rows, _HourCloser(store, grace_hours), mode="append", state=State.NONE)
 
 
 def read_closed_hours(store: Store) -> DataFrame:
@@ -57,3 +34,33 @@ def read_closed_hours(store: Store) -> DataFrame:
     late = takings(store.table(LATE_RECHARGES).read(), "hour")
     late = late.withColumnsRenamed({"cnt": "late_cnt", "money": "late_money"})
     return store.table(CLOSED_HOURS).read().join(late, "hour", "full").fillna(0)
+
+
+class _HourCloser:
+    """Writes each batch of successes to the open hours, the closed hours and the late recharges."""
+
+    def __init__(self, store: Store, grace_hours: int):
+        self._open, self._closed, self._late = map(store.table, (OPEN_HOURS, CLOSED_HOURS, LATE_RECHARGES))
+        self._grace_start = format_hour(F.greatest(hour_number(F.max("hour")) - grace_hours, F.lit(0)))
+        self._first_open = self._first_open_among(self._open.read())
+
+    def __call__(self, batch: DataFrame, token: str) -> None:
+        if token == self._open.last_token():
+            return
+        in_time = F.col("hour") >= self._first_open
+        arrivals = batch.where(in_time).selectExpr("hour", "1L AS cnt", "fee AS money")
+        sums = F.sum("cnt").alias("cnt"), F.sum("money").alias("money")
+        with cached(batch), cached(arrivals.unionByName(self._open.read()).groupBy("hour").agg(*sums)) as hours:
+            first_open = self._first_open_among(hours)
+            still_open = F.col("hour") >= first_open
+            in_parallel(
+                batch.sparkSession,
+                lambda: self._closed.append(hours.where(~still_open), token),
+                lambda: self._late.append(batch.where(~in_time), token),
+            )
+            # Last, so that a batch interrupted before this point is judged by the same clock again.
+            self._open.replace(hours.where(still_open), token)
+        self._first_open = first_open
+
+    def _first_open_among(self, hours: DataFrame) -> str:
+        return hours.agg(self._grace_start).first()[0]

@@ -1,70 +1,44 @@
-"""Landing messages in plain Parquet folders by arrival date, each exactly once."""
+"""Landing messages in a table by arrival date, each exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from topupwatch.functions.predicates import is_accepted
+from topupwatch.sinks.arrivals import ArrivalLog, arrival_span
 from topupwatch.sources.decoding import decode_log
 from topupwatch.sources.messages import MESSAGE_SCHEMA
-from topupwatch.storage import Folder, cached
+from topupwatch.storage import cached
 from topupwatch.streaming.runtime import Run, State
 
-LANDED_SCHEMA = f"{MESSAGE_SCHEMA}, status string, requestId string, arrival_date date"
-
 _MESSAGE_KEY = ["topic", "partition_no", "offset_no"]
-_DATE_PREFIX = "arrival_date="
 
 
-def start_landing(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
-    """Append each message, with its raw payload, ``status`` and ``requestId``.
+def landed_messages(spark: SparkSession, folder: str) -> ArrivalLog:
+    """The table that :func:`start_landing` writes. Any job can replay it as a ``CapturedSource``."""
+    return ArrivalLog(spark, folder, f"{MESSAGE_SCHEMA}, status string, requestId string")
 
-    The folder can be replayed into any streaming job as a ``CapturedSource``.
-    """
+
+def start_landing(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
+    """Append each message, with its raw payload, ``status`` and ``requestId``."""
     status = F.when(F.col("malformed"), "malformed").when(is_accepted(), "accepted").otherwise("other")
-    landed = decode_log(messages, "payload").select(*messages.columns, status.alias("status"), "requestId")
-    return start_appending_once(landed, folder, run)
+    rows = decode_log(messages, "payload").select(*messages.columns, status.alias("status"), "requestId")
+    return start_appending_once(rows, landed_messages(messages.sparkSession, folder), run)
 
 
-def start_appending_once(rows: DataFrame, folder: str, run: Run) -> StreamingQuery:
-    """Append one row per message to ``folder``, partitioned by ``arrival_date``.
+def start_appending_once(rows: DataFrame, table: ArrivalLog, run: Run) -> StreamingQuery:
+    """Append one row per message. ``rows`` has the message's key, and copies give equal rows.
 
-    ``rows`` has a message's key and ``arrived_at``, and copies of a message give equal rows. Copies
-    share their arrival time, so a batch need only be checked against the stored keys within its own
-    span of arrival times. That takes no state however far apart copies are, and it also completes a
-    batch that was interrupted halfway through its write.
+    Each batch is checked against the table itself. That takes no state however far apart copies
+    are, and it also completes a batch that was interrupted halfway through its write.
     """
 
     def append_unseen(batch: DataFrame, _token: str) -> None:
-        spark = batch.sparkSession
-        if not _dates(spark, folder):
-            append(batch.distinct())
+        if table.is_empty():
+            table.append(batch.distinct())
             return
-        with cached(batch):
-            span = [F.min("arrived_at").cast("string"), F.max("arrived_at").cast("string")]
-            first, last = batch.agg(*span).first()
-            if first is not None:
-                stored = read_by_date(spark, folder, batch.schema, first[:10], last[:10])
-                seen = stored.where(F.col("arrived_at").between(first, last))
-                append(batch.distinct().join(seen, _MESSAGE_KEY, "left_anti"))
-
-    def append(unseen: DataFrame) -> None:
-        unseen.write.mode("append").partitionBy("arrival_date").parquet(folder)
-
-    dated = rows.withColumn("arrival_date", F.col("arrived_at").cast("date"))
-    return run.start(dated, append_unseen, mode="append", state=State.NONE)
-
-
-def read_by_date(
-    spark: SparkSession, folder: str, schema: StructType | str, first: str = "0001-01-01", last: str = "9999-12-31"
-) -> DataFrame:
-    """The rows that arrived from one ISO date to another, without listing the other dates' files."""
-    paths = [f"{folder}/{_DATE_PREFIX}{date}" for date in _dates(spark, folder) if first <= date <= last]
-    reader = spark.read.schema(schema)
-    return reader.option("basePath", folder).parquet(*paths) if paths else reader.parquet()
-
+        with cached(batch.distinct()) as unique:
+            if span := arrival_span(unique):
+                table.append(unique.join(table.during(span), _MESSAGE_KEY, "left_anti"))
 
-def _dates(spark: SparkSession, folder: str) -> list[str]:
-    names = Folder(spark, folder).names()
-    return [name.removeprefix(_DATE_PREFIX) for name in names if name.startswith(_DATE_PREFIX)]
+    return run.start(rows, append_unseen, mode="append", state=State.NONE)

@@ -19,13 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topupwatch.functions.numbers import rate, sum_if
-from topupwatch.functions.predicates import NOTIFICATION, is_service
-from topupwatch.functions.times import day_key, hour_key, minute_of_day
+from topupwatch.functions.numbers import fee, rate, sum_if
+from topupwatch.functions.predicates import NOTIFICATION, interface_ok, is_service, succeeded
+from topupwatch.functions.times import day_key, elapsed_raw, hour_key, minute_key, minute_of_day
 from topupwatch.operators.lookups import pinned_lookup
-from topupwatch.operators.records import notifications, with_reject_reason
+from topupwatch.operators.records import with_reject_reason
 from topupwatch.reports import overview
-from topupwatch.reports.broker import ingest_progress
 from topupwatch.reports.quality import leaders
 from topupwatch.sinks.base import Store, TableSpec
 from topupwatch.sinks.tables import (
@@ -42,7 +41,9 @@ from topupwatch.sources.files import read_provinces
 from topupwatch.sources.messages import MessageSource, parse_topics, topic_partition
 from topupwatch.storage import cached
 from topupwatch.streaming.offsets import starting_offsets, store_offsets
-from topupwatch.streaming.runtime import Run, State, in_parallel
+from topupwatch.streaming.runtime import Run, State, in_parallel, partitions_for_totals
+
+_SUMS = ("orders", "successes", "money")
 
 
 @dataclass(frozen=True)
@@ -133,40 +134,57 @@ class MonitorWriter:
         self._hours = settings.reports.table(HOURLY_RECHARGE)
 
     def __call__(self, messages: DataFrame, token: str) -> None:
-        rejected = F.col("reject_reason").isNotNull()
-        judged = with_reject_reason(decode_log(messages, "payload"), self._provinces)
-        slim = judged.withColumn("payload", F.when(rejected, F.col("payload")))
-        with cached(slim) as log, cached(_increments(log)) as increments:
-            self._rejected.append(log.where(rejected), token)
-            before = _touched(self._counters.read(), increments)
-            self._counters.upsert(_add_up(before.unionByName(increments)), token)
-
-            counters = self._counters.read()
-            with cached(_touched(counters, increments)) as changed:
-                in_parallel(
-                    self._spark,
-                    lambda: self._overview.upsert(_overview_fields(changed), token),
-                    lambda: self._failures.upsert(_province_failures(changed), token),
-                    lambda: self._hours.upsert(_hourly_recharge(changed), token),
-                    lambda: self._leaders.replace(_top_provinces(counters), token),
-                )
-                positions = _counters_of(changed, OFFSETS).withColumnRenamed("item", "topic_partition")
-                store_offsets(self._offsets, self._group, positions, token)
-
-
-def _increments(log: DataFrame) -> DataFrame:
-    """What a batch adds to each counter. Every report is a roll-up of one aggregation by minute."""
-    minutes = (
-        notifications(log)
-        .groupBy("minute", "province", is_service(NOTIFICATION, exact=True).alias("exact_case"))
+        if token != self._counters.last_token():
+            with cached(_summarize(messages, self._provinces)) as summary:
+                self._rejected.append(summary.where(F.col("rejected").isNotNull()).select("rejected.*"), token)
+                self._counters.upsert(_add_up(self._counters.read(), _increments(summary), token), token)
+
+        with cached(self._counters.read().coalesce(partitions_for_totals(self._spark))) as counters:
+            changed = counters.where(F.col("written_by") == token)
+            in_parallel(
+                self._spark,
+                lambda: self._overview.upsert(_overview_fields(changed), token),
+                lambda: self._failures.upsert(_province_failures(changed), token),
+                lambda: self._hours.upsert(_hourly_recharge(changed), token),
+                lambda: self._leaders.replace(_top_provinces(counters), token),
+            )
+            positions = _counters_of(changed, OFFSETS).withColumnRenamed("item", "topic_partition")
+            store_offsets(self._offsets, self._group, positions, token)
+
+
+def _summarize(messages: DataFrame, provinces: DataFrame) -> DataFrame:
+    """The only pass over a batch: its figures per partition, minute and province.
+
+    A rejected message is a group of its own, and so comes through whole in ``rejected``. One with an
+    unknown province is rejected and yet counted, since only two of the reports need the province.
+    """
+    reason = F.col("reject_reason")
+    is_order = is_service(NOTIFICATION) & interface_ok() & (reason.isNull() | (reason == "unknown_province"))
+    order, success = F.col("is_order"), F.col("is_order") & succeeded()
+    return (
+        with_reject_reason(decode_log(messages, "payload"), provinces)
+        .withColumn("is_order", is_order)
+        .groupBy(
+            "topic",
+            "partition_no",
+            F.when(order, minute_key("requestId")).alias("minute"),
+            F.when(order, F.col("province")).alias("province"),
+            F.when(order, is_service(NOTIFICATION, exact=True)).alias("exact_case"),
+            F.when(reason.isNotNull(), F.struct(*messages.columns, reason)).alias("rejected"),
+        )
         .agg(
-            F.count("*").alias("orders"),
-            F.count_if("success").alias("successes"),
-            sum_if("success", "fee").alias("money"),
-            F.try_sum("elapsed_raw").alias("raw_time"),
+            F.count_if(order).alias("orders"),
+            F.count_if(success).alias("successes"),
+            sum_if(success, fee("chargefee")).alias("money"),
+            F.try_sum(F.when(order, elapsed_raw("requestId", "receiveNotifyTime"))).alias("raw_time"),
+            (F.max("offset_no") + 1).alias("until_offset"),
         )
     )
 
+
+def _increments(summary: DataFrame) -> DataFrame:
+    """Each row of a summary once for every counter that it adds to."""
+
     def counter(spec: TableSpec, bucket: Column, item: Column, applies: Column) -> Column:
         key = F.lit(spec.name).alias("report"), bucket.alias("bucket"), item.alias("item")
         return F.struct(*key, applies.alias("applies"))
@@ -177,29 +195,30 @@ def _increments(log: DataFrame) -> DataFrame:
         counter(OVERVIEW, day_key("minute"), minute_of_day("minute"), exact_case),
         counter(PROVINCE_FAILURES, hour_key("minute"), province, province.isNotNull()),
         counter(TOP_PROVINCES, whole, province, province.isNotNull()),
-        counter(HOURLY_RECHARGE, hour_key("minute"), whole, F.lit(True)),
+        counter(HOURLY_RECHARGE, hour_key("minute"), whole, F.col("orders") > 0),
+        counter(OFFSETS, whole, topic_partition(), F.lit(True)),
     )
-    positions = ingest_progress(log).select(
-        F.lit(OFFSETS.name).alias("report"), whole.alias("bucket"), topic_partition().alias("item"), "until_offset"
-    )
-    figures = minutes.select("*", F.inline(counters)).where("applies")
-    return _add_up(figures.unionByName(positions, allowMissingColumns=True))
+    return summary.select(F.inline(counters), *_SUMS, "raw_time", "until_offset").where("applies").drop("applies")
 
 
-def _add_up(counters: DataFrame) -> DataFrame:
+def _add_up(counters: DataFrame, increments: DataFrame, token: str) -> DataFrame:
+    """The new values of the counters that have increments."""
     # A time total that has overflowed once stays null; it must not start again from the next batch.
     raw_time = F.when(F.count("raw_time") == F.count("*"), F.try_sum("raw_time"))
-    return counters.groupBy(*MONITOR_COUNTERS.keys).agg(
-        *[F.sum(name).alias(name) for name in ("orders", "successes", "money")],
-        raw_time.alias("raw_time"),
-        F.max("until_offset").alias("until_offset"),
+    return (
+        counters.drop("written_by")
+        .unionByName(increments.withColumn("written_by", F.lit(token)), allowMissingColumns=True)
+        .groupBy(*MONITOR_COUNTERS.keys)
+        .agg(
+            *[F.sum(name).alias(name) for name in _SUMS],
+            raw_time.alias("raw_time"),
+            F.max("until_offset").alias("until_offset"),
+            F.when(F.count("written_by") > 0, token).alias("written_by"),
+        )
+        .where(F.col("written_by").isNotNull())
     )
 
 
-def _touched(counters: DataFrame, increments: DataFrame) -> DataFrame:
-    return counters.join(increments, list(MONITOR_COUNTERS.keys), "left_semi")
-
-
 def _counters_of(counters: DataFrame, spec: TableSpec) -> DataFrame:
     return counters.where(F.col("report") == spec.name)
 

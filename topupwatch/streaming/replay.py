@@ -11,11 +11,13 @@ from topupwatch.sources.messages import MESSAGE_SCHEMA
 from topupwatch.storage import Folder
 from topupwatch.streaming.runtime import Run
 
+_MIN_MESSAGES_PER_FILE = 5000
+
 
 class StagedFeed:
     """Captured messages, split once by ``portion``, that reach the folder ``inbox`` on request.
 
-    A portion is a folder of as many files as it needs, so a large one is still read in parallel.
+    A portion is a folder with a file for every core, or more, so each one is read in parallel.
     """
 
     def __init__(self, messages: DataFrame, portion: Column, folder: str):
@@ -23,7 +25,10 @@ class StagedFeed:
         self._staged = Folder(spark, f"{folder}/staged")
         self.inbox = Folder(spark, f"{folder}/inbox")
         self.inbox.create()
-        messages.withColumn("portion", portion).write.partitionBy("portion").parquet(self._staged.path)
+        portions = messages.withColumn("portion", portion)
+        typical_size = portions.groupBy("portion").count().agg(F.avg("count")).first()[0] or 0
+        per_file = max(_MIN_MESSAGES_PER_FILE, int(typical_size / spark.sparkContext.defaultParallelism))
+        portions.write.option("maxRecordsPerFile", per_file).partitionBy("portion").parquet(self._staged.path)
 
     def pending(self) -> list[str]:
         """The portions not delivered yet, in ascending order."""

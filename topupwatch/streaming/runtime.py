@@ -88,8 +88,8 @@ def in_parallel(spark: SparkSession, *writes: Callable[[], None]) -> None:
             future.result()
 
 
-def distinct_stream(rows: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:
-    """Each distinct row of a stream, once. ``watermark`` is an event-time column and its delay.
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
 
     Spark's streaming deduplication shuffles every copy to the task that owns the row. Thinning each
     Arrow batch first keeps a heavily repeated row from swamping that task.
@@ -99,15 +99,20 @@ def distinct_stream(rows: DataFrame, watermark: tuple[str, str] | None = None) -
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    thinned = rows.mapInArrow(thin, rows.schema)
-    return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates()
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
+
+
+def partitions_for_totals(spark: SparkSession) -> int:
+    """How many partitions suit totals per period and province.
+
+    Partial aggregation leaves few such rows to shuffle, and every partition costs files per batch.
+    """
+    return max(2, int(spark.conf.get("spark.sql.shuffle.partitions")) // 32)
 
 
 def _state_settings(spark: SparkSession, state: State) -> dict[str, str]:
     if state is State.PER_PERIOD:
-        # Partial aggregation leaves few rows to shuffle, while every partition costs files per batch.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return {"spark.sql.shuffle.partitions": str(max(2, partitions // 32))}
+        return {"spark.sql.shuffle.partitions": str(partitions_for_totals(spark))}
     if state is State.PER_RECORD:
         # Keep large state off the heap, and upload only what a batch changed.
         prefix = "spark.sql.streaming.stateStore"
@@ -116,7 +121,8 @@ def _state_settings(spark: SparkSession, state: State) -> dict[str, str]:
             f"{prefix}.rocksdb.changelogCheckpointing.enabled": "true",
             f"{prefix}.rocksdb.trackTotalNumberOfRows": "false",
         }
-    return {}
+    # Lets adaptive execution size a cached batch's partitions, and so the files written from it.
+    return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 _SETTINGS_LOCK = threading.Lock()

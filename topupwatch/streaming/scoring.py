@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,14 +11,16 @@ from topupwatch.functions.times import instant_text
 from topupwatch.models.additive import INPUT_FIELDS, AdditiveModel
 from topupwatch.models.outcomes import failure_probability
 from topupwatch.operators.records import requests
+from topupwatch.sinks.arrivals import ArrivalLog
 from topupwatch.sources.decoding import decode_service
 from topupwatch.streaming.landing import start_appending_once
 from topupwatch.streaming.runtime import Run
 
-SCORE_SCHEMA = (
-    "topic string, partition_no int, offset_no bigint, arrived_at timestamp_ntz,"
-    " failed boolean, probability double, arrival_date date"
-)
+
+def request_scores(spark: SparkSession, folder: str) -> ArrivalLog:
+    """The table that :func:`start_request_scoring` writes."""
+    message = "topic string, partition_no int, offset_no bigint, arrived_at timestamp_ntz"
+    return ArrivalLog(spark, folder, f"{message}, failed boolean, probability double")
 
 
 def start_request_scoring(
@@ -38,4 +40,4 @@ def start_request_scoring(
         (~F.col("success")).alias("failed"),
         failure_probability(model).alias("probability"),
     )
-    return start_appending_once(scores, folder, run)
+    return start_appending_once(scores, request_scores(messages.sparkSession, folder), run)
