@@ -176,5 +176,6 @@ def _commits(chance: random.Random, messages: list[dict]) -> list[dict]:
         group = chance.choice(["monitor", "audit"])
         if (group, name) != ("monitor", "topup-1"):
             offset = message["offset_no"] + chance.choice([-1, 0, 1, 200])
-            commits.append({"commit_id": commit_id, "consumer_group": group, "topic_partition": name, "until_offset": offset})
-    return [*commits, {"commit_id": -1, "consumer_group": "idle", "topic_partition": "nowhere", "until_offset": 0}]
+            commits.append((commit_id, group, name, offset))
+    columns = "commit_id", "consumer_group", "topic_partition", "until_offset"
+    return [dict(zip(columns, commit)) for commit in [*commits, (-1, "idle", "nowhere", 0)]]

@@ -79,7 +79,11 @@ def test_a_second_backfill_leaves_the_same_counts(spark, provinces, store):
     for second_hour in ("inserted", "updated"):
         changes = backfill.backfill_province_failures(log, provinces, store)
         assert rows_of(changes) == [("2024030112", "Alpha", "updated"), ("2024030113", "Alpha", second_hour)]
-        assert rows_of(table.read()) == [("2024030112", "Alpha", 2), ("2024030112", "Gone", None), ("2024030113", "Alpha", 1)]
+        assert rows_of(table.read()) == [
+            ("2024030112", "Alpha", 2),
+            ("2024030112", "Gone", None),
+            ("2024030113", "Alpha", 1),
+        ]
 
 
 def test_restating_replaces_whole_days_and_no_others(spark, store):

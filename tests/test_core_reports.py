@@ -77,7 +77,11 @@ def test_the_leaderboard_goes_by_orders_and_not_by_rate(log, provinces):
 def test_request_reports(log, provinces):
     expected = (
         [("Alpha", 1, "0.2"), ("Beta", 0, "0.0")],
-        [("Alpha", "201704120300", 2, 3000.0), ("Alpha", "201704120315", 1, 500.0), ("Beta", "201704120400", 1, 3000.0)],
+        [
+            ("Alpha", "201704120300", 2, 3000.0),
+            ("Alpha", "201704120315", 1, 500.0),
+            ("Beta", "201704120400", 1, 3000.0),
+        ],
         [("Alpha", "2017041203", 3, 3500.0), ("Beta", "2017041204", 1, 3000.0)],
     )
     reports = requests.request_failures, requests.requests_by_minute, requests.requests_by_hour

@@ -1,7 +1,7 @@
 """Sketches, the audit sample and linked addresses, against exact counts made with pandas."""
 
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -49,7 +49,8 @@ def test_heavy_clients_among_far_more_addresses_than_the_sketch_holds(spark):
     place = F.col("n") % 1000
     client = F.when(place < 333, "gateway").when(place < 344, "just over").when(place < 348, "too small")
     log = log_of(spark, [request()]).withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(99_999)))).repartition(7)
-    found = rows_of(clients.approx_heavy_clients(log.withColumn("clientIp", client.otherwise(F.col("n").cast("string")))))
+    log = log.withColumn("clientIp", client.otherwise(F.col("n").cast("string")))
+    found = rows_of(clients.approx_heavy_clients(log))
     assert {row[1]: row[2] for row in found} == pytest.approx({"gateway": 33_300, "just over": 1100}, abs=500)
 
 
@@ -61,7 +62,7 @@ def test_rolling_clients(spark, folder, client_requests):
         week = [
             addresses
             for (other, earlier), addresses in days.items()
-            if other == province and timedelta(0) <= date.fromisoformat(day) - date.fromisoformat(earlier) < timedelta(7)
+            if other == province and 0 <= (date.fromisoformat(day) - date.fromisoformat(earlier)).days < 7
         ]
         assert requests == len(days[province, day])
         assert day_clients == close_to(days[province, day].nunique())

@@ -53,8 +53,9 @@ def test_a_crash_between_any_two_writes_loses_and_repeats_nothing(spark, feed, s
 
     feed.add(*SECOND, "{cut off")
     failing = CrashingStore(store, after_writes)
+    doomed = replace(settings, hashes=failing, reports=failing, work=failing)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        start_monitor(spark, replace(settings, hashes=failing, reports=failing, work=failing), feed.run()).awaitTermination()
+        start_monitor(spark, doomed, feed.run()).awaitTermination()
     assert next_offsets(settings) == [("monitor", "topup-0", 17 if after_writes == 7 else 5)]
 
     start_monitor(spark, settings, feed.run()).awaitTermination()

@@ -46,7 +46,8 @@ def test_exact_percentiles(spark, chance):
         (key, len(values), *[sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents.values()])
         for key, values in by_key(rows).items()
     ]
-    assert rows_of(exact_percentiles(frame(spark, rows, "k string, v bigint"), ["k"], "v", percents)) == ordered(expected)
+    result = exact_percentiles(frame(spark, rows, "k string, v bigint"), ["k"], "v", percents)
+    assert rows_of(result) == ordered(expected)
 
 
 def test_daily_peak_overlap(spark, chance):
@@ -96,7 +97,8 @@ def test_range_sums(spark, chance):
         inside = [value for other, position, value in points if other == key and low <= position < high]
         if inside:
             expected.append((key, low, high, sum(inside)))
-    points, ranges = frame(spark, points, "k string, p bigint, v bigint"), frame(spark, ranges, "k string, low long, high long")
+    points = frame(spark, points, "k string, p bigint, v bigint")
+    ranges = frame(spark, ranges, "k string, low bigint, high bigint")
     assert rows_of(range_sums(points, ranges, "k", "p", ["v"])) == ordered(expected)
 
 
@@ -124,7 +126,7 @@ def test_connected_components(spark, chance, max_local_edges):
 @pytest.mark.parametrize("max_local_cells", [0, 1000])
 def test_fit_margins(spark, chance, max_local_cells):
     places = sorted({(skewed_key(chance), str(chance.randrange(4))) for _ in range(60)})
-    cells = [(row, column, chance.randint(5, 50), 0 if row == "warm" else chance.randrange(5)) for row, column in places]
+    cells = [(*place, chance.randint(5, 50), 0 if place[0] == "warm" else chance.randrange(5)) for place in places]
     expected = [float(cell[2]) for cell in cells]
     for axis in (0, 1) * 2:
         wanted, fitted = Counter(), Counter()

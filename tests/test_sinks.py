@@ -127,8 +127,8 @@ def test_redis_hashes_hold_absolute_values(spark, tmp_path):
     table = RedisStore(spark, file_backed_redis(tmp_path / "redis"), {OFFSETS.name: "monitor"}).table(OFFSETS)
     entries = [("monitor", f"topup-{number}", number, "q-0") for number in range(1500)] + [("audit", "x", 1, "q-0")]
     table.upsert(frame(spark, entries, OFFSETS.columns).coalesce(1))
-    changed, deleted = frame(spark, [("monitor", "topup-0", 9, "q-1")], OFFSETS.columns), frame(spark, entries[2:], OFFSETS.columns)
-    table.upsert(with_deletions(changed, deleted.where("consumer_group = 'monitor'")))
+    changed = frame(spark, [("monitor", "topup-0", 9, "q-1")], OFFSETS.columns)
+    table.upsert(with_deletions(changed, frame(spark, entries[2:-1], OFFSETS.columns)))
     (tmp_path / "redis" / "monitor" / "broken").write_text("n/a")
 
     assert (tmp_path / "redis" / "audit" / "x").read_text() == "1"

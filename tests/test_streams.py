@@ -79,7 +79,8 @@ def test_replay_by_date_works_without_atomic_moves(spark, feed, provinces, store
     replay_by_date(
         messages, str(tmp_path), lambda stream, run: leaderboards.start_province_updates(stream, provinces, store, run)
     )
-    assert [(row[0], row[3]) for row in stored(store, tables.PROVINCE_UPDATES)] == [(NOON.date(), 2), (at(days=9).date(), 4)]
+    updates = stored(store, tables.PROVINCE_UPDATES)
+    assert [(row[0], row[3]) for row in updates] == [(NOON.date(), 2), (at(days=9).date(), 4)]
 
 
 def test_later_successes_withdraw_an_alert(feed, provinces, store):
@@ -137,7 +138,8 @@ def test_a_group_resumes_from_its_offsets_and_stores_new_ones(spark, feed, store
 
 def test_a_message_lands_once_even_if_the_checkpoint_is_lost(spark, feed, tmp_path):
     folder = str(tmp_path / "landed")
-    messages = [feed.message(notification()), feed.message(notification()), feed.message(None, at(days=1, microseconds=1))]
+    next_day = at(days=1, microseconds=1)
+    messages = [feed.message(notification()), feed.message(notification()), feed.message(None, next_day)]
     feed.add(messages[0], messages[0])
     feed.add(messages[2])
     feed.catch_up(landing.start_landing, folder)
@@ -204,7 +206,8 @@ def test_a_late_request_joins_two_sessions(feed, store):
         return request(at(hours=11, minutes=minutes), clientIp=client)
 
     def spans():
-        return [(ip[-1], first[8:12], last[8:12], n) for ip, first, last, n, *_ in rows_of(sessions.read_client_sessions(store))]
+        found = rows_of(sessions.read_client_sessions(store))
+        return [(client[-1], first[8:12], last[8:12], requests) for client, first, last, requests, *_ in found]
 
     feed.add(visit(30), visit(90), visit(200), visit(60, "192.0.2.2"))
     feed.catch_up(sessions.start_client_sessions, store)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import fee, whole_number
-from topupwatch.storage import cached, materialize
+from topupwatch.storage import materialize
 
 # The fields beyond the core ones that a log must be decoded with.
 INPUT_FIELDS = ("channelCode", "sysId", "prodCnt", "shouldfee")
@@ -105,8 +105,7 @@ class TrainingSet:
         regression = GeneralizedLinearRegression(
             family=family, weightCol="count", regParam=_RIDGE_RECORDS / self._records, tol=1e-3
         )
-        with cached(self._with_features(cells).select("features", "label", "count")) as training:
-            fitted = regression.fit(training)
+        fitted = regression.fit(materialize(self._with_features(cells).select("features", "label", "count")))
         terms = [(factor, level) for factor, levels in self._vocabulary.items() for level in levels]
         effects = defaultdict(dict)
         for (factor, level), effect in zip(terms, fitted.coefficients.toArray().tolist(), strict=True):

@@ -41,7 +41,10 @@ fields AS NOT MATERIALIZED (
 parsed AS NOT MATERIALIZED (
     SELECT
         *,
-        CASE lower(servicename) WHEN 'rechargenotifyreq' THEN 'notify' WHEN 'sendrechargereq' THEN 'send' END AS service,
+        CASE lower(servicename)
+            WHEN 'rechargenotifyreq' THEN 'notify'
+            WHEN 'sendrechargereq' THEN 'send'
+        END AS service,
         list_transform(
             [left(requestid, 17), receivenotifytime, startreqtime, endreqtime],
             lambda t: CASE

@@ -83,7 +83,10 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     timed = (
         messages.join(broadcast_if_small(borders), [*_PARTITION, "offset_no"])
         .groupBy(*_PARTITION, "before", "after")
-        .agg(F.min_by("arrived_at", "offset_no").alias("before_at"), F.max_by("arrived_at", "offset_no").alias("after_at"))
+        .agg(
+            F.min_by("arrived_at", "offset_no").alias("before_at"),
+            F.max_by("arrived_at", "offset_no").alias("after_at"),
+        )
     )
     return timed.select(
         *_PARTITION,

@@ -94,7 +94,8 @@ def outage_episodes(log: DataFrame, provinces: DataFrame, min_failures: int = 2)
     An hour with fewer than ``min_failures`` failures, or without records, ends a run.
     """
     code = F.when(~F.col("success"), F.col("bussinessRst")).alias("code")
-    codes = materialize(with_province(notifications(log), provinces).groupBy("province", "hour", code).agg(*_outcomes()))
+    orders = with_province(notifications(log), provinces)
+    codes = materialize(orders.groupBy("province", "hour", code).agg(*_outcomes()))
     sums = [F.sum("cnt").alias("cnt"), F.sum("failures").alias("failures")]
     bad_hours = (
         codes.groupBy("province", "hour")

@@ -92,7 +92,9 @@ def retry_recovery(log: DataFrame, within: timedelta = timedelta(minutes=30)) ->
         .agg(F.count_distinct("requestId").alias("tries"))
     )
     successes = notifications(log.where(succeeded()))
-    last_starts = accepted(log).groupBy("orderId").agg(F.max("start_ms").alias("start_ms"), F.lit(True).alias("is_last"))
+    last_starts = (
+        accepted(log).groupBy("orderId").agg(F.max("start_ms").alias("start_ms"), F.lit(True).alias("is_last"))
+    )
     tries = _with_recovery(failures, successes, duration_ms(within)).join(last_starts, ["orderId", "start_ms"], "left")
     recovered = sum_if(F.col("recovery_ms").isNotNull(), "tries")
     return tries.groupBy("code").agg(

@@ -111,20 +111,24 @@ def typed_hash_fields(hashes: DataFrame) -> DataFrame:
 
 def orders_per_minute_curve(log: DataFrame, smoothing_minutes: int = 15) -> DataFrame:
     """All 1,440 minutes of each day with orders, with a running total and a trailing average."""
-    counts = orders_per_minute(log)
-    days = counts.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct("minute", "cnt"))).alias("counts"))
-    index = F.col("index")
-    minute = F.lpad((div(index, 60) * 100 + index % 60).cast("string"), 4, "0")
-    every_minute = days.withColumn("index", F.explode(F.sequence(F.lit(0), F.lit(_MINUTES_PER_DAY - 1))))
-    curve = every_minute.select(
-        "day", minute.alias("minute"), F.coalesce(F.try_element_at("counts", minute), F.lit(0)).alias("cnt")
+    day = Window.partitionBy("day").orderBy("index")
+    digits, index = F.col("minute").cast("long"), F.col("index")
+    # Each minute with orders also stands in for the empty ones after it, the first also for those before.
+    first = F.when(F.row_number().over(day) == 1, 0).otherwise(index)
+    last = F.lead(index, default=_MINUTES_PER_DAY).over(day) - 1
+    curve = (
+        orders_per_minute(log)
+        .withColumn("index", div(digits, 100) * 60 + digits % 100)
+        .select("day", "cnt", index.alias("own_index"), F.sequence(first, last).alias("indices"))
+        .withColumn("index", F.explode("indices"))
+        .withColumn("cnt", F.when(index == F.col("own_index"), F.col("cnt")).otherwise(0))
     )
-    day = Window.partitionBy("day").orderBy("minute")
-    return curve.withColumns(
-        {
-            "running_cnt": F.sum("cnt").over(day),
-            "moving_avg": F.avg("cnt").over(day.rowsBetween(1 - smoothing_minutes, 0)),
-        }
+    return curve.select(
+        "day",
+        F.format_string("%02d%02d", div(index, 60), index % 60).alias("minute"),
+        "cnt",
+        F.sum("cnt").over(day).alias("running_cnt"),
+        F.avg("cnt").over(day.rowsBetween(1 - smoothing_minutes, 0)).alias("moving_avg"),
     )
 
 

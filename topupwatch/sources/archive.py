@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topupwatch.sources.decoding import CORE_FIELDS, EXTRA_FIELDS
 from topupwatch.sources.files import province_lookup

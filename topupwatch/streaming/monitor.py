@@ -12,6 +12,7 @@ The counters are a table and not part of the checkpoint. So after a clean stop t
 given up, say for an upgrade: the monitor goes on from the stored offsets with its totals intact.
 """
 
+import operator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -44,6 +45,7 @@ from topupwatch.streaming.offsets import starting_offsets, store_offsets
 from topupwatch.streaming.runtime import Run, State, in_parallel, partitions_for_totals
 
 _SUMS = ("orders", "successes", "money")
+_MAX_DAYS_IN_FILTER = 64
 
 
 @dataclass(frozen=True)
@@ -134,12 +136,17 @@ class MonitorWriter:
         self._hours = settings.reports.table(HOURLY_RECHARGE)
 
     def __call__(self, messages: DataFrame, token: str) -> None:
+        concerned = F.lit(True)
         if token != self._counters.last_token():
             with cached(_summarize(messages, self._provinces)) as summary:
+                concerned = _concerned_counters(summary)
                 self._rejected.append(summary.where(F.col("rejected").isNotNull()).select("rejected.*"), token)
-                self._counters.upsert(_add_up(self._counters.read(), _increments(summary), token), token)
+                before = self._counters.read().where(concerned)
+                self._counters.upsert(_add_up(before, _increments(summary), token), token)
+        self._publish(self._counters.read().where(concerned), token)
 
-        with cached(self._counters.read().coalesce(partitions_for_totals(self._spark))) as counters:
+    def _publish(self, counters: DataFrame, token: str) -> None:
+        with cached(counters.coalesce(partitions_for_totals(self._spark))) as counters:
             changed = counters.where(F.col("written_by") == token)
             in_parallel(
                 self._spark,
@@ -182,6 +189,14 @@ def _summarize(messages: DataFrame, provinces: DataFrame) -> DataFrame:
     )
 
 
+def _concerned_counters(summary: DataFrame) -> Column:
+    """A filter for the all-time counters and those of the batch's days, so history costs it nothing."""
+    days = summary.select(day_key("minute")).dropna().distinct().take(_MAX_DAYS_IN_FILTER + 1)
+    if len(days) > _MAX_DAYS_IN_FILTER:
+        return F.lit(True)
+    return reduce(operator.or_, [F.col("bucket").startswith(day) for (day,) in days], F.col("bucket") == "")
+
+
 def _increments(summary: DataFrame) -> DataFrame:
     """Each row of a summary once for every counter that it adds to."""
 
