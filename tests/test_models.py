@@ -118,6 +118,13 @@ def test_neither_held_out_outcomes_nor_row_order_affect_a_prediction(spark, samp
         assert honest and honest <= set(rows_of(predict(tampered, CUTOFF).drop(outcome)))
 
 
+def test_a_flood_of_copies_does_not_take_over_the_model(spark, sample_tables):
+    flood = log_of(spark, [notification(provinceCode="349", channelCode="0110", sysId="s01", shouldfee="5000")] * 6000)
+    log = Archive(spark, sample_tables).log()
+    plain, flooded = (to_pandas(outcomes.predict_recharge_failure(rows, CUTOFF)) for rows in (log, log.union(flood)))
+    assert log_loss(flooded.failed, flooded.probability) < 1.01 * log_loss(plain.failed, plain.probability)
+
+
 @pytest.mark.parametrize("earlier", [0, 3, 40])
 def test_little_or_one_sided_history_still_scores_unseen_inputs(spark, earlier):
     unseen = [notification(provinceCode=None), notification(channelCode="new", shouldfee="-1", prodCnt="many")]

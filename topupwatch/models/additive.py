@@ -6,15 +6,17 @@ works in batch and on streams, and gives a level that it has never seen no effec
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Literal
 
 import pyarrow as pa
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import fee, whole_number
@@ -23,13 +25,14 @@ from topupwatch.storage import materialize
 # The fields beyond the core ones that a log must be decoded with.
 INPUT_FIELDS = ("channelCode", "sysId", "prodCnt", "shouldfee")
 
-MIN_LEVEL_RECORDS = 10
+MIN_LEVEL_WEIGHT = 10
 MAX_LEVELS = 1000
 
-_RIDGE_RECORDS = 20.0
+_CORRELATION_IN_CELL = 0.01
+_RIDGE = 5.0
 _INTERCEPT = "(intercept)"
 # Effects are rounded, so that the order in which tasks finish cannot show in a prediction.
-_DIGITS = 6
+_DIGITS = 4
 
 
 def factors() -> dict[str, Column]:
@@ -58,8 +61,7 @@ class AdditiveModel:
         levels = levels or factors()
         total = F.lit(self.intercept)
         for factor, effects in sorted(self.effects.items()):
-            lookup = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
-            total = total + F.coalesce(F.try_element_at(lookup, levels[factor]), F.lit(0.0))
+            total = total + _look_up(levels[factor], effects, 0)
         return total
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -83,63 +85,81 @@ class AdditiveModel:
 
 
 class TrainingSet:
-    """Accepted records, counted per combination of levels and ``label``, which must be coarse.
+    """Accepted records, counted per cell (a combination of levels) and ``label``, which must be coarse.
 
-    A level gets an effect of its own if it has ``MIN_LEVEL_RECORDS`` records and is among the
+    Records of one cell share their fate in an outage, and may be copies of each other. A cell's
+    weight therefore levels off as it grows, so that no single cell can take over the model.
+
+    A level gets an effect of its own if it has a weight of ``MIN_LEVEL_WEIGHT`` and is among the
     ``MAX_LEVELS`` most common ones. Records with a rarer level still train all their other effects.
     """
 
     def __init__(self, records: DataFrame, label: Column):
         levels = [level.alias(name) for name, level in factors().items()]
-        self._cells = materialize(records.groupBy(*levels, label.cast("double").alias("label")).count())
-        self._factors = self._cells.columns[: len(levels)]
+        self._factors = list(factors())
+        counts = records.groupBy(*levels, label.cast("double").alias("label")).count()
+        cell_size = F.sum("count").over(Window.partitionBy(*self._factors))
+        weight = F.col("count") / (1 + _CORRELATION_IN_CELL * (cell_size - 1))
+        self._cells = materialize(counts.select(*self._factors, "label", weight.alias("weight")))
         self._vocabulary = self._common_levels()
 
-    def fit(self, family: Literal["binomial", "gaussian"], label: Column | None = None) -> AdditiveModel:
-        """Fit the stored label, or an expression over it, with a ridge that shrinks rare levels."""
-        label, records = F.col("label") if label is None else label, F.sum("count")
-        mean_label = F.sum(label * F.col("count")) / records
-        cells = self._cells.groupBy(*self._factors).agg(mean_label.alias("label"), records.alias("count"))
+    def fit_logistic(self) -> AdditiveModel:
+        """A model for the log-odds of a label of 0 or 1."""
+        ones, weight = self._label_total(self._cells)
+        if not self._vocabulary or not 0 < ones < weight:
+            return AdditiveModel(round(math.log((ones + 1) / (weight - ones + 1)), _DIGITS), {})
+        regression = LogisticRegression(regParam=_RIDGE / weight, standardization=False, tol=1e-4)
+        return self._fit(regression, self._cells)
+
+    def fit_linear(self, label: Column | None = None) -> AdditiveModel:
+        """A least-squares model for the label, or for an expression over it."""
+        cells = self._cells if label is None else self._cells.withColumn("label", label)
+        total, weight = self._label_total(cells)
         if not self._vocabulary:
-            return self._fit_intercept(cells, family)
-        regression = GeneralizedLinearRegression(
-            family=family, weightCol="count", regParam=_RIDGE_RECORDS / self._records, tol=1e-3
-        )
-        fitted = regression.fit(materialize(self._with_features(cells).select("features", "label", "count")))
-        terms = [(factor, level) for factor, levels in self._vocabulary.items() for level in levels]
-        effects = defaultdict(dict)
-        for (factor, level), effect in zip(terms, fitted.coefficients.toArray().tolist(), strict=True):
-            effects[factor][level] = round(effect, _DIGITS)
-        return AdditiveModel(round(fitted.intercept, _DIGITS), dict(effects))
+            return AdditiveModel(round(total / weight, _DIGITS) if weight else 0.0, {})
+        return self._fit(GeneralizedLinearRegression(regParam=_RIDGE / weight), cells)
 
     def score(self, model: AdditiveModel) -> Column:
-        """A model's score on the cells, for use in the label of the next :meth:`fit`."""
+        """A model's score on the cells, for use in the label of the next fit."""
         return model.score({name: F.col(name) for name in self._factors})
 
-    @property
-    def _records(self) -> int:
-        return max(sum(counts.values()) for counts in self._vocabulary.values())
-
-    def _common_levels(self) -> dict[str, dict[str, int]]:
-        levels = self._cells.unpivot("count", self._factors, "factor", "level")
-        support = levels.groupBy("factor", "level").agg(F.sum("count").alias("records"))
-        common = support.where(F.col("records") >= MIN_LEVEL_RECORDS).orderBy(F.desc("records"), "level")
-        vocabulary = defaultdict(dict)
-        for factor, level, records in common.take(MAX_LEVELS):
-            vocabulary[factor][level] = records
+    def _common_levels(self) -> dict[str, list[str]]:
+        levels = self._cells.unpivot("weight", self._factors, "factor", "level")
+        support = levels.groupBy("factor", "level").agg(F.round(F.sum("weight"), _DIGITS).alias("weight"))
+        common = support.where(F.col("weight") >= MIN_LEVEL_WEIGHT).orderBy(F.desc("weight"), "level")
+        vocabulary = defaultdict(list)
+        for factor, level, _ in common.take(MAX_LEVELS):
+            vocabulary[factor].append(level)
         return dict(vocabulary)
 
+    def _fit(self, regression: Estimator, cells: DataFrame) -> AdditiveModel:
+        fitted = regression.setWeightCol("weight").fit(self._with_features(cells))
+        terms = [(factor, level) for factor, levels in self._vocabulary.items() for level in levels]
+        effects = defaultdict(dict)
+        for (factor, level), effect in zip(terms, fitted.coefficients.toArray().tolist(), strict=True):
+            effects[factor][level] = round(effect, _DIGITS)
+        return AdditiveModel(round(fitted.intercept, _DIGITS), dict(effects))
+
     def _with_features(self, cells: DataFrame) -> DataFrame:
-        names = list(self._vocabulary)
-        indices, vectors = [f"{name}_index" for name in names], [f"{name}_vector" for name in names]
         # Levels outside the vocabulary get the last index, which the encoder leaves out.
-        for name, index in zip(names, indices):
-            cells = StringIndexerModel.from_labels(list(self._vocabulary[name]), name, index, "keep").transform(cells)
-        encoded = OneHotEncoder(inputCols=indices, outputCols=vectors).fit(cells).transform(cells)
+        indices = [
+            _look_up(F.col(factor), {level: index for index, level in enumerate(levels)}, len(levels)).alias(
+                factor, metadata={"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
+            )
+            for factor, levels in self._vocabulary.items()
+        ]
+        indexed = cells.select("label", "weight", *indices)
+        vectors = [f"{factor}_vector" for factor in self._vocabulary]
+        encoded = OneHotEncoder(inputCols=list(self._vocabulary), outputCols=vectors).fit(indexed).transform(indexed)
         return VectorAssembler(inputCols=vectors, outputCol="features").transform(encoded)
 
     @staticmethod
-    def _fit_intercept(cells: DataFrame, family: str) -> AdditiveModel:
-        total, records = F.sum(F.col("label") * F.col("count")), F.sum("count")
-        intercept = F.log((total + 1) / (records - total + 1)) if family == "binomial" else total / records
-        return AdditiveModel(round(cells.agg(intercept).first()[0] or 0.0, _DIGITS), {})
+    def _label_total(cells: DataFrame) -> tuple[float, float]:
+        total, weight = cells.agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).first()
+        return total or 0.0, weight or 0.0
+
+
+def _look_up(key: Column, values: Mapping[str, float], default: float) -> Column:
+    # One JSON literal, folded into a constant, instead of two literals for every entry.
+    constant = F.from_json(F.lit(json.dumps(values)), "map<string, double>")
+    return F.coalesce(F.try_element_at(constant, key), F.lit(float(default)))

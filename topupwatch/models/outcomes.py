@@ -17,7 +17,7 @@ _ROBUST_REFITS = 2
 
 def train_failure_model(records: DataFrame) -> AdditiveModel:
     """A logistic regression for failure, from accepted requests or notifications."""
-    return TrainingSet(records, ~F.col("success")).fit("binomial")
+    return TrainingSet(records, ~F.col("success")).fit_logistic()
 
 
 def failure_probability(model: AdditiveModel) -> Column:
@@ -32,9 +32,9 @@ def train_duration_model(timed: DataFrame) -> AdditiveModel:
     refitted with each time pulled to within a fixed reach of its prediction, as Huber's loss does.
     """
     training = TrainingSet(timed, F.round(F.log("elapsed_ms") / _LOG_TIME_STEP) * _LOG_TIME_STEP)
-    model = training.fit("gaussian")
+    model = training.fit_linear()
     for _ in range(_ROBUST_REFITS):
-        model = training.fit("gaussian", _clamp(F.col("label"), training.score(model), _LOG_TIME_REACH))
+        model = training.fit_linear(_clamp(F.col("label"), training.score(model), _LOG_TIME_REACH))
     return model
 
 

@@ -9,7 +9,8 @@ from topupwatch.functions.predicates import non_empty
 from topupwatch.operators.records import requests
 from topupwatch.storage import materialize
 
-_CELLS_PER_DEVIATION = 8
+_DIMENSIONS = 4
+_CELLS_PER_DEVIATION = 12
 _CELLS_PER_TASK = 100_000
 _MAX_STARTS = 5
 _GOOD_FIT = 0.35
@@ -66,18 +67,19 @@ def _standardised(rows: DataFrame, *coordinates: Column) -> Column:
 
 def _centres(placed: DataFrame, k: int) -> list[list[float]]:
     """The best centres from a few starts; it stops early once little variance is left unexplained."""
-    cell = F.transform("point", lambda at: F.round(at * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION)
-    cells = materialize(placed.groupBy(cell.alias("cell")).count())
-    squares = F.aggregate("cell", F.lit(0.0), lambda total, at: total + at * at)
-    size, variance = cells.agg(F.count("*"), F.sum(F.col("count") * squares)).first()
+    axes = [F.col("point")[axis] for axis in range(_DIMENSIONS)]
+    cell = [F.floor(at * _CELLS_PER_DEVIATION + 0.5) for at in axes]
+    mean = F.array(*[F.round(F.avg(at), 4) for at in axes]).alias("point")
+    cells = materialize(placed.groupBy(*cell).agg(mean, F.count("*").alias("count")).select("point", "count"))
+    size, variance = cells.agg(F.count("*"), F.sum(F.col("count") * sum(at * at for at in axes))).first()
     if size <= k:
-        return sorted(row["cell"] for row in cells.take(k))
+        return sorted(row["point"] for row in cells.take(k))
     # MLlib draws its starting points by position, so a fixed layout makes reruns agree.
-    ordered = cells.repartition(size // _CELLS_PER_TASK + 1, "cell").sortWithinPartitions("cell")
-    training = ordered.select(array_to_vector(F.col("cell")).alias("features"), "count")
+    ordered = cells.repartition(size // _CELLS_PER_TASK + 1, "point").sortWithinPartitions("point")
+    training = ordered.select(array_to_vector(F.col("point")).alias("features"), "count")
     fits = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed, weightCol="count", initSteps=k, maxIter=60, tol=0.005).fit(training)
+        model = KMeans(k=k, seed=seed, weightCol="count", initSteps=k, maxIter=60, tol=0.002).fit(training)
         fits.append((model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())))
         if fits[-1][0] <= _GOOD_FIT * variance:
             break

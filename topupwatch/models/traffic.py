@@ -17,6 +17,7 @@ _CLIPPED_REFITS = 2
 _MIN_SHARE_OF_TYPICAL_DAY = 0.1
 _MAX_SILENT_DAYS = 7
 _MIN_RECORDS = 5
+_NORMAL_MEDIAN_SCORE = 0.6745
 
 
 def usual_volume(hours: DataFrame) -> DataFrame:
@@ -66,9 +67,9 @@ def detect_traffic_anomalies(
     """One row per province, hour and ``metric`` that departs from the province's usual value.
 
     The metrics are ``volume``, ``failure_rate`` and ``processing_time`` (the geometric mean, in
-    milliseconds). ``score`` is the departure in standard deviations of chance, negative for a drop.
-    With enough traffic any wobble is beyond chance, so ``observed`` must also differ from
-    ``expected`` by a factor of ``min_ratio``. An hour without any record can be an anomaly too.
+    milliseconds). ``score`` is the departure in standard deviations, negative for a drop: those of
+    chance, or the province's own scatter where that is wider. To be worth a look, ``observed`` must
+    also differ from ``expected`` by a factor of ``min_ratio``. An hour without records counts too.
     """
     counts = materialize(_hourly(log, provinces))
     hours = usual_volume(_every_hour(counts, counts, _hours_in_service(counts)))
@@ -85,8 +86,10 @@ def detect_traffic_anomalies(
         finding("processing_time", F.exp("log_mean"), F.exp("usual_log"), F.when(enough, _time_score())),
     )
     observed, expected = F.col("observed"), F.col("expected")
+    usual_scatter = F.median(F.abs("score")).over(Window.partitionBy("province", "metric")) / _NORMAL_MEDIAN_SCORE
     return (
         hours.select("province", format_hour("hour_no").alias("hour"), cnt.alias("records"), F.inline(findings))
+        .withColumn("score", F.col("score") / F.greatest(usual_scatter, F.lit(1.0)))
         .where(F.abs("score") >= min_score)
         .where(F.greatest(observed, expected) >= min_ratio * F.least(observed, expected))
         .withColumns({name: F.round(name, 4) for name in ("observed", "expected", "score")})
