@@ -1,11 +1,13 @@
 """Every exact query gives the rows of its plain SQL statement."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.builders import duckdb_over
 from topupwatch.cli import named_queries
 from topupwatch.plans.sql import statements
+from topupwatch.sources import files
 
 STATEMENTS = statements()
 
@@ -16,13 +18,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     for name in set(expected.column_names) - set(exact):
-        assert actual[name].to_pylist() == pytest.approx(expected[name].to_pylist(), rel=1e-9), name
+        assert actual[name].is_null().equals(expected[name].is_null()), name
+        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, err_msg=name)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
-def test_query_equals_its_statement(spark, request, tables, name):
+def test_query_equals_its_statement(spark, request, monkeypatch, tables, name):
+    # Each file is a batch of its own. The awkward messages lie in three files, in random order.
+    monkeypatch.setattr(files, "BATCH_BYTES_PER_CORE", 1)
     folder = request.getfixturevalue(tables)
-    expected = duckdb_over(folder).execute(STATEMENTS[name]).to_arrow_table()
+    expected = duckdb_over(folder).sql(STATEMENTS[name]).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_table(named_queries()[name](spark, folder).toArrow(), expected)

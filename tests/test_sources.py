@@ -59,8 +59,8 @@ def test_reject_reasons(spark, provinces):
         (notification(interFacRst="9999", requestId=None), None),
         ({"serviceName": "otherReq"}, None),
     ]
-    judged = with_reject_reason(decode_log(texts_of(spark, [text for text, _ in cases]), "text"), provinces)
-    assert rows_of(judged.select("id", "reject_reason")) == [(number, case[1]) for number, case in enumerate(cases)]
+    screened = with_reject_reason(decode_log(texts_of(spark, [text for text, _ in cases]), "text"), provinces)
+    assert rows_of(screened.select("id", "reject_reason")) == [(number, case[1]) for number, case in enumerate(cases)]
 
 
 def test_log_files_are_split_at_line_feeds_only(spark, tmp_path):

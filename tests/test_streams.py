@@ -76,9 +76,7 @@ def test_a_replayed_batch_adds_nothing_to_the_change_log(feed, provinces, store)
 def test_replay_by_date_works_without_atomic_moves(spark, feed, provinces, store, tmp_path, monkeypatch):
     monkeypatch.setattr(Folder, "moves_atomically", lambda _: False)
     messages = frame(spark, [feed.message(notification(), at(days=days)) for days in (9, 0, 9, 0)], MESSAGE_SCHEMA)
-    replay_by_date(
-        messages, str(tmp_path), lambda stream, run: leaderboards.start_province_updates(stream, provinces, store, run)
-    )
+    replay_by_date(messages, lambda stream, run: leaderboards.start_province_updates(stream, provinces, store, run))
     updates = stored(store, tables.PROVINCE_UPDATES)
     assert [(row[0], row[3]) for row in updates] == [(NOON.date(), 2), (at(days=9).date(), 4)]
 

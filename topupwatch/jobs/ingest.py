@@ -26,12 +26,12 @@ def screen_lines(lines: DataFrame, provinces: DataFrame, store: Store, strict: b
 
     With ``strict``, the first rejected line fails the job and nothing is published.
     """
-    judged = with_reject_reason(decode_log(lines, "line_text"), provinces)
+    screened = with_reject_reason(decode_log(lines, "line_text"), provinces)
     rejected = F.lit(QUARANTINE)
     if strict:
         rejected = F.raise_error(F.format_string("Line %s of %s: %s", "line_id", "file_name", "reject_reason"))
     output = F.when(F.col("reject_reason").isNull(), CLEAN).otherwise(rejected)
-    store.table(SCREENED_LINES).replace(judged.withColumn("output", output))
+    store.table(SCREENED_LINES).replace(screened.withColumn("output", output))
 
 
 def quarantined_lines(store: Store) -> DataFrame:

@@ -53,10 +53,10 @@ def _summarize(lines: DataFrame, provinces: DataFrame) -> DataFrame:
 
     Parsing dominates the job, and this way all four outputs share it without caching the log.
     """
-    judged = with_reject_reason(decode_log(lines, "line_text"), provinces)
+    screened = with_reject_reason(decode_log(lines, "line_text"), provinces)
     rejected = F.col("reject_reason").isNotNull()
     return (
-        judged.where(rejected | (is_service(REQUEST) & interface_ok()))
+        screened.where(rejected | (is_service(REQUEST) & interface_ok()))
         .withColumns({"success": succeeded(), "fee": fee("chargefee"), "minute": minute_key("requestId")})
         .groupBy(
             "reject_reason",

@@ -47,7 +47,8 @@ def forecast_province_load(
     first, last = now - history_hours, now + horizon_hours - 1
     counts = materialize(_hourly(log, provinces).select(*_HOUR, "cnt")).where(F.col("hour_no").between(first, last))
     is_history = F.col("hour_no") < now
-    hours = _every_hour(counts, counts.where(is_history), F.sequence(F.lit(first), F.lit(last)))
+    active = counts.where(is_history).select("province").distinct()
+    hours = _every_hour(counts, active.withColumns({"first": F.lit(first), "last": F.lit(last)}))
     profile = usual_volume(hours.where(is_history)).groupBy(*_SEASONS).agg(F.max("expected").alias("expected"))
     return (
         _with_seasons(hours.where(~is_history))
@@ -72,7 +73,7 @@ def detect_traffic_anomalies(
     also differ from ``expected`` by a factor of ``min_ratio``. An hour without records counts too.
     """
     counts = materialize(_hourly(log, provinces))
-    hours = usual_volume(_every_hour(counts, counts, _hours_in_service(counts)))
+    hours = usual_volume(_every_hour(counts, _spans_in_service(counts)))
     hours = _with_usual_time(_with_usual_failure_rate(hours))
     cnt, enough = F.col("cnt"), F.col("cnt") >= _MIN_RECORDS
 
@@ -118,33 +119,35 @@ def _with_seasons(hours: DataFrame) -> DataFrame:
     return hours.withColumns({"hour_of_day": F.col("hour_no") % 24, "weekend": div("hour_no", 24) % 7 >= 5})
 
 
-def _every_hour(counts: DataFrame, members: DataFrame, hour_numbers: Column) -> DataFrame:
-    """A row for each of the hours and each province of ``members``, with a count of 0 in the gaps."""
-    calendar = members.select("province").distinct().withColumn("hour_no", F.explode(hour_numbers.cast("array<long>")))
+def _every_hour(counts: DataFrame, spans: DataFrame) -> DataFrame:
+    """A row for each hour from ``first`` to ``last`` of a province's spans, counting 0 in the gaps."""
+    calendar = spans.select("province", F.explode(F.sequence("first", "last").cast("array<long>")).alias("hour_no"))
     return calendar.join(counts, _HOUR, "left").fillna(0, ["cnt"])
 
 
-def _hours_in_service(counts: DataFrame) -> Column:
-    """The hours that the log covers, silent ones included, as an array.
+def _spans_in_service(counts: DataFrame) -> DataFrame:
+    """For every province, the ``first`` and ``last`` hour of each day that the log covers.
 
-    A few records with a stale date must not stretch the calendar, so the spans are made from days
-    with real traffic. This reads one row per calendar day.
+    Those are the days with real traffic, and the silent ones shortly between them. A few records
+    with a stale date so cannot stretch the calendar.
     """
-    days = counts.groupBy(div("hour_no", 24)).agg(
+    cnt = F.col("cnt").cast("double")
+    days = counts.groupBy(div("hour_no", 24).alias("day")).agg(
         F.min("hour_no").alias("first"), F.max("hour_no").alias("last"), F.sum("cnt").alias("cnt")
     )
-    days = sorted(days.collect(), key=lambda day: day["first"])
     # The size of the day that the average record lies in; any number of stray days hardly moves it.
-    typical = sum(day["cnt"] ** 2 for day in days) / max(1, sum(day["cnt"] for day in days))
-    spans: list[list[int]] = []
-    for day in days:
-        if day["cnt"] < _MIN_SHARE_OF_TYPICAL_DAY * typical:
-            continue
-        if spans and day["first"] - spans[-1][1] <= 24 * _MAX_SILENT_DAYS:
-            spans[-1][1] = day["last"]
-        else:
-            spans.append([day["first"], day["last"]])
-    return F.concat(F.array(), *[F.sequence(F.lit(first), F.lit(last)) for first, last in spans])
+    typical = days.agg(F.sum(cnt * cnt) / F.sum(cnt)).scalar()
+    day = F.col("day")
+    return (
+        days.where(cnt >= _MIN_SHARE_OF_TYPICAL_DAY * typical)
+        .withColumn("day", F.explode(F.sequence(day - _MAX_SILENT_DAYS, day + _MAX_SILENT_DAYS)))
+        .groupBy(day)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .select(F.greatest("first", day * 24).alias("first"), F.least("last", day * 24 + 23).alias("last"))
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("provinces", counts.agg(F.collect_set("province")).scalar())
+        .withColumn("province", F.explode("provinces"))
+    )
 
 
 def _with_usual_failure_rate(hours: DataFrame) -> DataFrame:

@@ -18,6 +18,17 @@ def unknown_province_codes(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.unknown_province_codes(archive.log(), archive.provinces())
 
 
+def unmatched_tries(spark: SparkSession, folder: str) -> DataFrame:
+    """Tries forwarded but never answered, or credited but never forwarded, per day."""
+    return reconciliation.unmatched_tries(Archive(spark, folder).log())
+
+
+def rejection_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages and their share per arrival date, topic and reason."""
+    archive = Archive(spark, folder)
+    return reconciliation.rejection_rates(archive.messages(), archive.provinces())
+
+
 def fee_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Discounts and overcharges per day and sales channel."""
     return reconciliation.fee_reconciliation(Archive(spark, folder).log())
@@ -50,6 +61,11 @@ def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return broker.arrival_lateness(Archive(spark, folder).messages())
 
 
+def partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each partition's share of its topic and its busiest ten seconds, for setting the rate limit."""
+    return broker.partition_load(Archive(spark, folder).messages())
+
+
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of offsets missing from the captured stream."""
     return broker.offset_gaps(Archive(spark, folder).messages())

@@ -38,7 +38,8 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 def request_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All three request reports, from one pass over the log files."""
     box = Sandbox(spark, folder)
-    run_request_reports(spark, box.log_folder, box.province_file, box.store)
+    with box.log_files() as logs:
+        run_request_reports(spark, logs, box.province_file, box.store)
     return read_request_reports(box.store)
 
 
@@ -81,8 +82,9 @@ def approx_rolling_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _request_report(box: Sandbox, report: Callable[[DataFrame, DataFrame], DataFrame], spec: TableSpec) -> DataFrame:
-    log = decode_service(read_lines(box.spark, box.log_folder), "line_text", REQUEST)
-    box.store.table(spec).append(report(log, read_provinces(box.spark, box.province_file)))
+    with box.log_files() as logs:
+        log = decode_service(read_lines(box.spark, logs), "line_text", REQUEST)
+        box.store.table(spec).append(report(log, read_provinces(box.spark, box.province_file)))
     return box.read(spec)
 
 

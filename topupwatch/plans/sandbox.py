@@ -1,5 +1,7 @@
 """The surroundings that a job needs, set up around a folder of captured tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topupwatch.sinks.base import TableSpec
 from topupwatch.sinks.parquet import ParquetStore
 from topupwatch.sources.archive import Archive
-from topupwatch.storage import scratch_folder
+from topupwatch.storage import scratch_folder, temporary_folder
 from topupwatch.streaming.runtime import Run
 
 
@@ -20,10 +22,11 @@ class Sandbox:
         self.path = scratch_folder(spark)
         self.store = ParquetStore(spark, f"{self.path}/tables")
 
-    @cached_property
-    def log_folder(self) -> str:
-        """The captured lines as JSON-lines files."""
-        return self.archive.export_log_files(f"{self.path}/logs")
+    @contextmanager
+    def log_files(self) -> Iterator[str]:
+        """A folder with the captured lines as JSON-lines files, for the duration of the block."""
+        with temporary_folder(self.spark) as folder:
+            yield self.archive.export_log_files(f"{folder}/logs")
 
     @cached_property
     def province_file(self) -> str:

@@ -63,7 +63,7 @@ parsed AS NOT MATERIALIZED (
         ) AS amounts
     FROM fields
 ),
-judged AS NOT MATERIALIZED (
+screened AS NOT MATERIALIZED (
     SELECT
         parsed.*,
         province,
@@ -88,17 +88,27 @@ judged AS NOT MATERIALIZED (
             AND (service = 'send' OR service = 'notify' AND times[2] IS NOT NULL)
             AND (bussinessrst <> '0000' OR amounts[1] IS NOT NULL),
             false
-        ) AS accepted
+        ) AS accepted,
+        CASE
+            WHEN malformed THEN 'malformed_json'
+            WHEN servicename IS NULL OR service IS NOT NULL AND interfacrst IS NULL THEN 'missing_field'
+            WHEN service IS NULL OR interfacrst <> '0000' THEN NULL
+            WHEN bussinessrst IS NULL THEN 'missing_field'
+            WHEN times[1] IS NULL THEN 'bad_request_id'
+            WHEN service = 'notify' AND times[2] IS NULL THEN 'bad_notify_time'
+            WHEN bussinessrst = '0000' AND amounts[1] IS NULL THEN 'bad_fee'
+            WHEN province IS NULL THEN 'unknown_province'
+        END AS reject_reason
     FROM parsed LEFT JOIN provinces ON provincecode = code
 ),
-accepted_records AS (SELECT * FROM judged WHERE origin = 'records' AND accepted),
-accepted_messages AS (SELECT * FROM judged WHERE origin = 'messages' AND accepted),
+accepted_records AS (SELECT * FROM screened WHERE origin = 'records' AND accepted),
+accepted_messages AS (SELECT * FROM screened WHERE origin = 'messages' AND accepted),
 record_notifications AS (SELECT * FROM accepted_records WHERE service = 'notify'),
 located_notifications AS (SELECT * FROM record_notifications WHERE province IS NOT NULL),
 overview_notifications AS (SELECT * FROM record_notifications WHERE servicename = 'reChargeNotifyReq'),
 message_notifications AS (SELECT * FROM accepted_messages WHERE service = 'notify'),
 line_requests AS (
-    SELECT * FROM judged WHERE origin = 'lines' AND accepted AND service = 'send' AND province IS NOT NULL
+    SELECT * FROM screened WHERE origin = 'lines' AND accepted AND service = 'send' AND province IS NOT NULL
 ),
 stored_offsets AS (
     SELECT consumer_group, topic_partition, arg_max(until_offset, commit_id) AS until_offset

@@ -17,5 +17,5 @@ SELECT
     price AS shouldfee,
     startreqtime AS startReqTime,
     endreqtime AS endReqTime
-FROM judged
+FROM screened
 WHERE origin = 'lines'

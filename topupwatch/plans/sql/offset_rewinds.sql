@@ -8,7 +8,7 @@ WITH rewinds AS (
 captured AS (
     SELECT DISTINCT
         topic_partition, offset_no, CASE WHEN accepted AND service = 'notify' AND success THEN fee END AS earned
-    FROM judged
+    FROM screened
     WHERE origin = 'messages'
 )
 SELECT r.*, count(m.offset_no) AS replayed, coalesce(sum(earned), 0) AS money

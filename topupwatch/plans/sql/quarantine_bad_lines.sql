@@ -1,15 +1 @@
-SELECT
-    line_id,
-    file_name,
-    CASE
-        WHEN malformed THEN 'malformed_json'
-        WHEN servicename IS NULL OR service IS NOT NULL AND interfacrst IS NULL THEN 'missing_field'
-        WHEN service IS NULL OR interfacrst <> '0000' THEN NULL
-        WHEN bussinessrst IS NULL THEN 'missing_field'
-        WHEN started IS NULL THEN 'bad_request_id'
-        WHEN service = 'notify' AND notified IS NULL THEN 'bad_notify_time'
-        WHEN success AND fee IS NULL THEN 'bad_fee'
-        WHEN province IS NULL THEN 'unknown_province'
-    END AS reject_reason
-FROM judged
-WHERE origin = 'lines' AND reject_reason IS NOT NULL
+SELECT line_id, file_name, reject_reason FROM screened WHERE origin = 'lines' AND reject_reason IS NOT NULL

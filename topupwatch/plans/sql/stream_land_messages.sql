@@ -5,5 +5,5 @@ SELECT DISTINCT
     arrived_at::DATE AS arrival_date,
     CASE WHEN malformed THEN 'malformed' WHEN accepted THEN 'accepted' ELSE 'other' END AS status,
     requestid AS requestId
-FROM judged
+FROM screened
 WHERE origin = 'messages'

@@ -14,6 +14,7 @@ from topupwatch.reports.overview import typed_hash_fields
 from topupwatch.sinks import tables
 from topupwatch.sources.files import read_lines, read_provinces
 from topupwatch.sources.messages import CapturedSource
+from topupwatch.storage import temporary_folder
 from topupwatch.streaming import (
     alerts,
     attempts,
@@ -45,15 +46,15 @@ def live_monitor_restart(spark: SparkSession, folder: str, stop_at: datetime = S
     """The monitor's daily totals when it is stopped at ``stop_at``, and after it has resumed."""
     box = Sandbox(spark, folder)
     phase = F.when(timestamp_ms("arrived_at") < instant_ms(stop_at), "stopped").otherwise("resumed")
-    feed = StagedFeed(box.archive.messages(), phase, box.path)
-    settings = _monitor_settings(box, CapturedSource(feed.inbox.path))
-
-    def totals_after(portion: str) -> DataFrame:
-        feed.deliver(portion)
-        monitor.start_monitor(spark, settings, box.run()).awaitTermination()
-        return monitor.read_daily_totals(settings).select(F.lit(portion).alias("phase"), "*")
-
-    return totals_after("stopped").unionByName(totals_after("resumed"))
+    readings = []
+    with temporary_folder(spark) as staging:
+        feed = StagedFeed(box.archive.messages(), phase, staging)
+        settings = _monitor_settings(box, CapturedSource(feed.inbox.path))
+        for portion in ("stopped", "resumed"):
+            feed.deliver(portion)
+            monitor.start_monitor(spark, settings, box.run()).awaitTermination()
+            readings.append(monitor.read_daily_totals(settings).select(F.lit(portion).alias("phase"), "*"))
+    return readings[0].unionByName(readings[1])
 
 
 def stream_overview_hashes(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +96,9 @@ def stream_approx_orders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_request_files(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per day and province, from a watched folder of log files."""
     box = Sandbox(spark, folder)
-    lines = read_lines(spark, box.log_folder, streaming=True)
-    totals.start_daily_requests(lines, box.archive.provinces(), box.store, box.run()).awaitTermination()
+    with box.log_files() as logs:
+        lines = read_lines(spark, logs, streaming=True)
+        totals.start_daily_requests(lines, box.archive.provinces(), box.store, box.run()).awaitTermination()
     return box.read(tables.DAILY_REQUESTS)
 
 
@@ -113,7 +115,6 @@ def stream_batch_leaders(spark: SparkSession, folder: str) -> DataFrame:
     box = Sandbox(spark, folder)
     replay_by_date(
         box.archive.messages(),
-        box.path,
         lambda stream, run: leaderboards.start_batch_leaders(stream, box.archive.provinces(), box.store, run),
     )
     return box.read(tables.BATCH_LEADERS)
@@ -124,7 +125,6 @@ def stream_province_updates(spark: SparkSession, folder: str) -> DataFrame:
     box = Sandbox(spark, folder)
     replay_by_date(
         box.archive.messages(),
-        box.path,
         lambda stream, run: leaderboards.start_province_updates(stream, box.archive.provinces(), box.store, run),
     )
     return box.read(tables.PROVINCE_UPDATES)
@@ -133,9 +133,7 @@ def stream_province_updates(spark: SparkSession, folder: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Each hour's final figures and what came too late for them, with one batch per date."""
     box = Sandbox(spark, folder)
-    replay_by_date(
-        box.archive.messages(), box.path, lambda stream, run: closing.start_closed_hours(stream, box.store, run)
-    )
+    replay_by_date(box.archive.messages(), lambda stream, run: closing.start_closed_hours(stream, box.store, run))
     return closing.read_closed_hours(box.store)
 
 

@@ -1,4 +1,4 @@
-"""The health of the message feed: progress, lag, gaps, rewinds and lateness.
+"""The health of the message feed: progress, load, lag, gaps, rewinds and lateness.
 
 ``messages`` has the columns of :data:`topupwatch.sources.messages.MESSAGE_SCHEMA`. ``commits`` lists
 every write to the offset store: ``commit_id``, ``consumer_group``, ``topic_partition`` and
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import div, fee
 from topupwatch.functions.predicates import NOTIFICATION, is_accepted_notification, succeeded
-from topupwatch.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, timestamp_ms
+from topupwatch.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, timestamp_ms, to_timestamp
 from topupwatch.operators.lookups import broadcast_if_small, pinned_lookup
 from topupwatch.operators.ranges import gaps, presence_words, range_sums
 from topupwatch.operators.records import notifications
 from topupwatch.sources.decoding import decode_log, decode_service
-from topupwatch.sources.messages import MESSAGES_PER_BATCH, topic_partition
+from topupwatch.sources.messages import BATCH_SECONDS, MESSAGES_PER_BATCH, topic_partition
 from topupwatch.storage import materialize
 
 _PARTITION = ["topic", "partition_no"]
@@ -48,6 +48,34 @@ def arrival_lateness(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(messages: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Each partition's share of its topic, and the most messages it got within one batch interval.
+
+    ``peak_rate`` is that peak per second. A rate limit below it makes the monitor fall behind.
+    """
+    batch_ms = 1000 * batch_seconds
+    intervals = messages.withColumn("interval", div(timestamp_ms("arrived_at"), batch_ms))
+    partitions = (
+        presence_words(intervals, [*_PARTITION, "interval"], "offset_no")
+        .groupBy(*_PARTITION, "interval")
+        .agg(F.sum(F.bit_count("bits")).alias("size"))
+        .groupBy(*_PARTITION)
+        .agg(
+            F.sum("size").alias("messages"),
+            F.max("size").alias("peak_messages"),
+            F.max_by("interval", F.struct("size", -F.col("interval"))).alias("peak_interval"),
+        )
+    )
+    return partitions.select(
+        *_PARTITION,
+        "messages",
+        (F.col("messages") / F.sum("messages").over(Window.partitionBy("topic"))).alias("topic_share"),
+        "peak_messages",
+        to_timestamp(F.col("peak_interval") * batch_ms).alias("peak_at"),
+        (F.col("peak_messages") / batch_seconds).alias("peak_rate"),
+    )
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame, batch_size: int = MESSAGES_PER_BATCH) -> DataFrame:
     """How far each consumer group is behind on each partition, and how many batches that is.
 

@@ -1,12 +1,14 @@
 """Audits: what the reports lose, why they disagree, and what the log really holds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import fee, sum_if
 from topupwatch.functions.predicates import NOTIFICATION, is_service, non_empty
+from topupwatch.functions.times import day_key
 from topupwatch.operators.ranking import top_per_group
-from topupwatch.operators.records import accepted, channel, notifications, with_province
+from topupwatch.operators.records import accepted, channel, notifications, with_province, with_reject_reason
+from topupwatch.sources.decoding import decode_log
 
 
 def report_reconciliation(log: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -44,6 +46,50 @@ def unknown_province_codes(log: DataFrame, provinces: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_tries(log: DataFrame) -> DataFrame:
+    """Per day, the tries whose two sides do not add up, and the money in question.
+
+    An *unanswered* try was forwarded but never notified: the customer may have paid for nothing.
+    An *unrequested* one succeeded without having been forwarded: the credit may have been a gift.
+    A try is worth the highest fee among the successes on the side that exists.
+    """
+    notification, success = F.col("is_notification"), F.col("success")
+    tries = (
+        accepted(log)
+        .groupBy("requestId")
+        .agg(
+            F.max(F.when(success & ~notification, F.col("fee"))).alias("forwarded"),
+            F.max(F.when(success & notification, F.col("fee"))).alias("credited"),
+            F.bool_or(notification).alias("answered"),
+        )
+    )
+    unanswered = F.col("forwarded").isNotNull() & ~F.col("answered")
+    unrequested = F.col("credited").isNotNull() & F.col("forwarded").isNull()
+    return tries.groupBy(day_key("requestId").alias("day")).agg(
+        F.count("*").alias("tries"),
+        F.count_if(unanswered).alias("unanswered"),
+        sum_if(unanswered, "forwarded").alias("unanswered_money"),
+        F.count_if(unrequested).alias("unrequested"),
+        sum_if(unrequested, "credited").alias("unrequested_money"),
+    )
+
+
+def rejection_rates(messages: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Rejected messages per arrival date, topic and reason, and their share of all its messages.
+
+    A jump in a share is usually the first sign that a producer has changed its format.
+    """
+    feed = ["arrival_date", "topic"]
+    return (
+        with_reject_reason(decode_log(messages, "payload"), provinces)
+        .withColumn("arrival_date", F.col("arrived_at").cast("date"))
+        .groupBy(*feed, "reject_reason")
+        .agg(F.count("*").alias("cnt"))
+        .withColumn("share", F.col("cnt") / F.sum("cnt").over(Window.partitionBy(*feed)))
+        .where(F.col("reject_reason").isNotNull())
+    )
+
+
 def fee_reconciliation(log: DataFrame) -> DataFrame:
     """Charged amounts against list prices per day and sales channel: discounts and overcharges."""
     sales = notifications(log).where("success").withColumn("price", fee("shouldfee"))

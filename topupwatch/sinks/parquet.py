@@ -1,12 +1,13 @@
 """Tables as Parquet folders on shared storage.
 
 A write never touches existing files. It adds a folder ``write=<name>`` and then, as its last step,
-the empty file ``_done/<name>``; readers ignore folders without that mark. So a write is all or
+an empty file under ``_done``; readers ignore folders without that mark. So a write is all or
 nothing, even on an object store, and an upsert costs only the rows it changes. Reading takes the
 newest row of each key since the last full write.
 """
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,8 +29,13 @@ class _Write(NamedTuple):
     token: str
 
     @property
-    def name(self) -> str:
-        return "_".join(self)
+    def folder(self) -> str:
+        return f"write={'_'.join(self)}"
+
+    @property
+    def mark(self) -> str:
+        # A thousand marks to a folder keep the newest ones quick to list, however old the table is.
+        return f"_done/{self.number[:-3]}/{'_'.join(self)}"
 
 
 class ParquetTable(Table):
@@ -38,16 +44,14 @@ class ParquetTable(Table):
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
         super().__init__(spark, spec)
         self.path = path
-        self._marks = Folder(spark, f"{path}/_done")
-        self._own_view: list[_Write] | None = None
 
     def read(self) -> DataFrame:
         """The rows as of this call; later writes do not change the result."""
-        writes = _current(_writes(self._marks))
+        writes = _take_current(_newest_first(self.spark, self.path))
         if not writes:
             return self._no_rows()
         reader = self.spark.read.schema(f"{self.spec.columns}, {DELETED} boolean, write string")
-        rows = reader.option("basePath", self.path).parquet(*map(self._folder, writes))
+        rows = reader.option("basePath", self.path).parquet(*[f"{self.path}/{write.folder}" for write in writes])
         if len(writes) > 1 and any(write.mode == "upsert" for write in writes):
             values = [name for name in self.schema.names if name not in self.spec.keys]
             newest = F.max_by(F.struct(*values, DELETED), "write").alias("newest")
@@ -55,8 +59,8 @@ class ParquetTable(Table):
         return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*self.schema.names)
 
     def last_token(self) -> str | None:
-        writes = self._writer_view()
-        return (writes[-1].token or None) if writes else None
+        latest = next(_newest_first(self.spark, self.path), None)
+        return latest.token if latest and latest.token else None
 
     def compact(self) -> None:
         """Rewrite the table as a single write, so that readers open few files and merge nothing."""
@@ -65,32 +69,14 @@ class ParquetTable(Table):
     def _write(self, mode: WriteMode, rows: DataFrame, token: str | None) -> None:
         if token and not token.replace("-", "").isalnum():
             raise ValueError(f"A token may hold only letters, digits and hyphens: {token!r}.")
-        writes = self._writer_view()
-        number = int(writes[-1].number) + 1 if writes else 0
-        write = _Write(f"{number:012d}", mode, uuid.uuid4().hex[:8], token or self.last_token() or "")
-        rows.write.partitionBy(*self.spec.partition_by).parquet(self._folder(write))
-        self._marks.touch(write.name)
-        self._own_view = _current([*writes, write])
-        if len(self._own_view) > COMPACT_AFTER_WRITES and not self.spec.bulky:
+        earlier = _take_current(_newest_first(self.spark, self.path))
+        number, last_token = (int(earlier[0].number) + 1, earlier[0].token) if earlier else (0, "")
+        write = _Write(f"{number:012d}", mode, uuid.uuid4().hex[:8], token or last_token)
+        rows.write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/{write.folder}")
+        Folder(self.spark, self.path).touch(write.mark)
+        if len(earlier) >= COMPACT_AFTER_WRITES and mode != "replace" and not self.spec.bulky:
             self.compact()
 
-    def _writer_view(self) -> list[_Write]:
-        # The only writer knows what it has written, and need not list the folder for every batch.
-        return _current(_writes(self._marks)) if self._own_view is None else self._own_view
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/write={write.name}"
-
-
-def _writes(marks: Folder) -> list[_Write]:
-    return [_Write(*name.split("_")) for name in marks.names()]
-
-
-def _current(writes: list[_Write]) -> list[_Write]:
-    """The writes from the last full one on."""
-    start = max((index for index, write in enumerate(writes) if write.mode == "replace"), default=0)
-    return writes[start:]
-
 
 @dataclass(frozen=True)
 class ParquetStore:
@@ -101,13 +87,32 @@ class ParquetStore:
 
     def table(self, spec: TableSpec) -> ParquetTable:
         """Open a table; the first write creates it."""
-        return ParquetTable(self.spark, spec, f"{self.folder.rstrip('/')}/{spec.name}")
+        return ParquetTable(self.spark, spec, self._path(spec.name))
 
     def superseded_paths(self) -> list[str]:
         """The marks and folders that no new read needs. Removing them is left to a retention job."""
-        paths, root = [], Folder(self.spark, self.folder)
-        for table in root.names():
-            writes = _writes(Folder(self.spark, f"{root.path}/{table}/_done"))
-            for write in writes[: len(writes) - len(_current(writes))]:
-                paths += [f"{root.path}/{table}/_done/{write.name}", f"{root.path}/{table}/write={write.name}"]
+        paths = []
+        for table in map(self._path, Folder(self.spark, self.folder).names()):
+            writes = _newest_first(self.spark, table)
+            _take_current(writes)
+            paths += [f"{table}/{part}" for write in writes for part in (write.mark, write.folder)]
         return paths
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}"
+
+
+def _newest_first(spark: SparkSession, table: str) -> Iterator[_Write]:
+    for thousand in reversed(Folder(spark, f"{table}/_done").names()):
+        for name in reversed(Folder(spark, f"{table}/_done/{thousand}").names()):
+            yield _Write(*name.split("_"))
+
+
+def _take_current(newest_first: Iterator[_Write]) -> list[_Write]:
+    """Take the writes back to the last full one, which make up the table now."""
+    current = []
+    for write in newest_first:
+        current.append(write)
+        if write.mode == "replace":
+            break
+    return current

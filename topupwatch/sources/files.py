@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
-_BYTES_PER_CORE = 256 * 2**20
+BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def backlog_batch_bytes(spark: SparkSession) -> int:
     """How much of a backlog of files one micro-batch takes: a few tasks for every core."""
-    return spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
+    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

@@ -33,6 +33,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/topupwatch-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in shared storage for a working copy, and remove it when the block ends."""
+    folder = Folder(spark, scratch_folder(spark))
+    folder.create()
+    try:
+        yield folder.path
+    finally:
+        folder._files.delete(folder._root, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where losing an executor cannot lose them."""
     shared_root(rows.sparkSession)
@@ -73,7 +84,7 @@ class Folder:
         self._files.mkdirs(self._root)
 
     def touch(self, name: str) -> None:
-        """Make an empty file; it must not exist yet."""
+        """Make an empty file, and the folders leading to it; it must not exist yet."""
         self._files.create(self._entry(name), False).close()
 
     def move(self, name: str, target: "Folder") -> None:

@@ -58,7 +58,7 @@ class _HourCloser:
                 lambda: self._closed.append(hours.where(~still_open), token),
                 lambda: self._late.append(batch.where(~in_time), token),
             )
-            # Last, so that a batch interrupted before this point is judged by the same clock again.
+            # Last, so that a batch interrupted before this point is measured by the same clock again.
             self._open.replace(hours.where(still_open), token)
         self._first_open = first_open
 

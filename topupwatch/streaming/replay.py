@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topupwatch.sources.files import ANY_FILE_AGE
 from topupwatch.sources.messages import MESSAGE_SCHEMA
-from topupwatch.storage import Folder
+from topupwatch.storage import Folder, scratch_folder, temporary_folder
 from topupwatch.streaming.runtime import Run
 
 _MIN_MESSAGES_PER_FILE = 5000
@@ -40,24 +40,25 @@ class StagedFeed:
             self._staged.move(f"portion={portion}", self.inbox)
 
 
-def replay_by_date(messages: DataFrame, folder: str, start: Callable[[DataFrame, Run], StreamingQuery]) -> None:
+def replay_by_date(messages: DataFrame, start: Callable[[DataFrame, Run], StreamingQuery]) -> None:
     """Run ``start(stream, run)`` over the messages with one batch per arrival date, in date order."""
-    feed = StagedFeed(messages, F.col("arrived_at").cast("date"), folder)
-    reader = messages.sparkSession.readStream.schema(MESSAGE_SCHEMA)
-    stream = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(feed.inbox.path)
-    checkpoint = f"{folder}/checkpoint"
-
-    if not feed.inbox.moves_atomically():
-        # A running query could see half a folder arrive, so it only runs between deliveries.
-        for date in feed.pending():
-            feed.deliver(date)
-            start(stream, Run(checkpoint, batch_seconds=None)).awaitTermination()
-        return
-
-    query = start(stream, Run(checkpoint, batch_seconds=0))
-    try:
-        for date in feed.pending():
-            feed.deliver(date)
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    spark = messages.sparkSession
+    with temporary_folder(spark) as folder:
+        feed = StagedFeed(messages, F.col("arrived_at").cast("date"), folder)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        stream, checkpoint = reader.parquet(feed.inbox.path), scratch_folder(spark)
+
+        if not feed.inbox.moves_atomically():
+            # A running query could see half a folder arrive, so it only runs between deliveries.
+            for date in feed.pending():
+                feed.deliver(date)
+                start(stream, Run(checkpoint, batch_seconds=None)).awaitTermination()
+            return
+
+        query = start(stream, Run(checkpoint, batch_seconds=0))
+        try:
+            for date in feed.pending():
+                feed.deliver(date)
+                query.processAllAvailable()
+        finally:
+            query.stop()
