@@ -157,7 +157,9 @@ def test_clip_outliers(spark, chance):
     "prepare, broadcast",
     [
         (lambda side: pinned_lookup(side, max_rows=100), True),
-        (lambda side: pinned_lookup(side, max_rows=99), False),
+        (lambda side: pinned_lookup(side, max_rows=99, max_bytes=10_000), True),
+        (lambda side: pinned_lookup(side, max_rows=99, max_bytes=1000), False),
+        (lambda side: pinned_lookup(side, max_rows=100, max_bytes=100), False),
         (lambda side: broadcast_if_small(side, max_bytes=10_000), True),
         (lambda side: broadcast_if_small(side, max_bytes=1000), False),
     ],

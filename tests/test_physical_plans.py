@@ -8,6 +8,7 @@ from topupwatch.cli import named_queries
 from topupwatch.functions.predicates import REQUEST
 from topupwatch.operators.records import with_reject_reason
 from topupwatch.reports import broker, overview, requests
+from topupwatch.sinks.tables import WAITING_REQUESTS
 from topupwatch.sources.archive import Archive
 from topupwatch.sources.decoding import decode_log, decode_service
 
@@ -58,6 +59,11 @@ def test_leaders_are_cut_before_their_group_is_shuffled(spark, sample_tables, ex
     assert re.search(r"row_number\(\), \d+, Partial", explain(named_queries()[name](spark, sample_tables)))
 
 
+def test_joining_an_unwritten_table_is_no_nested_loop(spark, store, explain):
+    tries = spark.range(10).selectExpr("CAST(id AS string) AS requestId")
+    assert "NestedLoop" not in explain(tries.join(store.table(WAITING_REQUESTS).read(), "requestId", "full"))
+
+
 def test_each_text_is_parsed_once(spark, sample_tables, provinces, explain):
     messages = Archive(spark, sample_tables).messages()
     for report in (

@@ -1,5 +1,7 @@
 """Every exact query gives the rows of its plain SQL statement."""
 
+import threading
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from tests.builders import duckdb_over
 from topupwatch.cli import named_queries
 from topupwatch.plans.sql import statements
+from topupwatch.sinks.parquet import ParquetTable
 from topupwatch.sources import files
 
 STATEMENTS = statements()
@@ -31,3 +34,21 @@ def test_query_equals_its_statement(spark, request, monkeypatch, tables, name):
     expected = duckdb_over(folder).sql(STATEMENTS[name]).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_table(named_queries()[name](spark, folder).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", ["live_monitor", "resume_from_offsets", "stream_overdue_requests", "request_reports"])
+def test_losing_all_cached_and_shuffled_data_before_each_write_changes_nothing(
+    spark, awkward_tables, monkeypatch, name
+):
+    environment, write, one_at_a_time = spark._jsc.sc().env(), ParquetTable._write, threading.Lock()
+
+    def lose_data_and_write(table, *arguments):
+        with one_at_a_time:
+            for cached_rdd in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached_rdd, True)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            write(table, *arguments)
+
+    monkeypatch.setattr(ParquetTable, "_write", lose_data_and_write)
+    expected = duckdb_over(awkward_tables).sql(STATEMENTS[name]).to_arrow_table()
+    assert_same_table(named_queries()[name](spark, awkward_tables).toArrow(), expected)

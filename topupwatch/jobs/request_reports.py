@@ -1,5 +1,7 @@
 """The batch job: log files and the province file in, the three request reports out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from topupwatch.functions.predicates import REQUEST, interface_ok, is_service, s
 from topupwatch.functions.times import minute_key
 from topupwatch.operators.records import with_reject_reason
 from topupwatch.reports.requests import reports_from_minutes, request_figures
-from topupwatch.sinks.base import Store
+from topupwatch.sinks.base import Store, TableSpec, in_parallel
 from topupwatch.sinks.tables import REJECTED_LINES, REQUEST_FAILURES, REQUEST_HOURS, REQUEST_MINUTES
 from topupwatch.sources.decoding import decode_log
 from topupwatch.sources.files import read_lines, read_provinces
@@ -31,10 +33,12 @@ def run_request_reports(
         REQUEST_HOURS: hours,
         REJECTED_LINES: summary.where(rejected).withColumnRenamed("requests", "copies"),
     }
-    for spec, rows in outputs.items():
+
+    def write(spec: TableSpec) -> None:
         table = store.table(spec)
-        write = table.replace if overwrite else table.append
-        write(rows)
+        (table.replace if overwrite else table.append)(outputs[spec])
+
+    in_parallel(spark, *[partial(write, spec) for spec in outputs])
 
 
 def read_request_reports(store: Store) -> DataFrame:

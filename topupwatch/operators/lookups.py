@@ -11,25 +11,28 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _CELL_BYTES = 16
 
 
-def pinned_lookup(lookup: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+def pinned_lookup(
+    lookup: DataFrame, max_rows: int = MAX_LOOKUP_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Read a lookup table once, now, so that a stream does not read it again for every batch.
 
-    A small lookup is held in the plan and broadcast. A larger one goes to shared storage and is
-    joined by a shuffle, in which adaptive execution splits hot keys.
+    A small lookup is held in the plan and broadcast. A larger one is left to
+    :func:`broadcast_if_small`.
     """
     head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(lookup)
+    if head.num_rows > max_rows or head.nbytes > max_bytes:
+        return broadcast_if_small(lookup, max_bytes)
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute a side that grows with the data, measure it, and broadcast it only if it fits.
 
-    Adaptive execution would make the same choice, but only after shuffling the large side.
+    Adaptive execution would make the same choice, but only after shuffling the large side. A side
+    that does not fit is joined by a shuffle, in which adaptive execution splits hot keys.
     """
     rows = materialize(rows)
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _CELL_BYTES * len(rows.columns)
+    # A fixed cost per cell, and the row's JSON text for whatever varies in length.
+    row_bytes = _CELL_BYTES * len(rows.columns) + F.octet_length(F.to_json(F.struct("*")))
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from topupwatch.functions.numbers import fee, sum_if
 from topupwatch.functions.predicates import NOTIFICATION, is_service, non_empty
 from topupwatch.functions.times import day_key
+from topupwatch.operators.lookups import broadcast_if_small
 from topupwatch.operators.ranking import top_per_group
 from topupwatch.operators.records import accepted, channel, notifications, with_province, with_reject_reason
 from topupwatch.sources.decoding import decode_log
@@ -154,11 +155,18 @@ def sample_by_province(log: DataFrame, provinces: DataFrame, size: int = 50, see
 
     ``weight`` is the number of records that a drawn one stands for. The draw takes the lowest
     hashes of ``record_id``, so it depends on the seed but not on row order or partitioning.
+
+    Counting the hashes by magnitude shows how low one must be to have a chance. Only those few
+    records are then shuffled and ordered.
     """
     strata = ["province", "success"]
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "record_id"), 1)
     candidates = with_province(notifications(log), provinces).select(
-        "record_id", *strata, F.xxhash64(F.lit(seed), "record_id").alias("draw")
+        "record_id", *strata, draw.alias("draw"), F.floor(F.log1p(draw)).alias("magnitude")
     )
-    weights = candidates.groupBy(*strata).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
-    drawn = top_per_group(candidates, strata, ["draw", "record_id"], size)
-    return drawn.join(weights, strata).select("record_id", *strata, "weight")
+    stratum = Window.partitionBy(*strata)
+    lower = F.sum("count").over(stratum.orderBy("magnitude")) - F.col("count")
+    weight = F.greatest(F.sum("count").over(stratum) / size, F.lit(1.0))
+    magnitudes = candidates.groupBy(*strata, "magnitude").count().withColumns({"lower": lower, "weight": weight})
+    finalists = candidates.join(broadcast_if_small(magnitudes.where(F.col("lower") < size)), [*strata, "magnitude"])
+    return top_per_group(finalists, strata, ["draw", "record_id"], size).select("record_id", *strata, "weight")

@@ -1,11 +1,15 @@
 """What a job needs from the place it writes to."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Literal, Protocol
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DELETED = "is_deleted"
@@ -78,8 +82,7 @@ class Table(ABC):
         return [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
 
     def _no_rows(self) -> DataFrame:
-        nulls = [f"NULL AS `{name}`" for name in self.schema.names]
-        return self.spark.range(0).selectExpr(*nulls).selectExpr(*self._typed_columns()).limit(0)
+        return self.spark.createDataFrame(to_arrow_schema(self.schema).empty_table(), self.schema)
 
 
 class Store(Protocol):
@@ -94,3 +97,10 @@ def with_deletions(rows: DataFrame, deleted: DataFrame) -> DataFrame:
     return rows.withColumn(DELETED, F.lit(False)).unionByName(
         deleted.withColumn(DELETED, F.lit(True)), allowMissingColumns=True
     )
+
+
+def in_parallel(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run independent writes as concurrent Spark jobs, and fail if any of them fails."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for future in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            future.result()

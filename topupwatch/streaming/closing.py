@@ -12,11 +12,11 @@ from topupwatch.functions.predicates import NOTIFICATION
 from topupwatch.functions.times import format_hour, hour_number
 from topupwatch.operators.records import notifications
 from topupwatch.reports.quality import takings
-from topupwatch.sinks.base import Store
+from topupwatch.sinks.base import Store, in_parallel
 from topupwatch.sinks.tables import CLOSED_HOURS, LATE_RECHARGES, OPEN_HOURS
 from topupwatch.sources.decoding import decode_service
 from topupwatch.storage import cached
-from topupwatch.streaming.runtime import Run, State, in_parallel
+from topupwatch.streaming.runtime import Run, State
 
 
 def start_closed_hours(messages: DataFrame, store: Store, run: Run, grace_hours: int = 2) -> StreamingQuery:

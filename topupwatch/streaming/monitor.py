@@ -27,7 +27,7 @@ from topupwatch.operators.lookups import pinned_lookup
 from topupwatch.operators.records import with_reject_reason
 from topupwatch.reports import overview
 from topupwatch.reports.quality import leaders
-from topupwatch.sinks.base import Store, TableSpec
+from topupwatch.sinks.base import Store, TableSpec, in_parallel
 from topupwatch.sinks.tables import (
     HOURLY_RECHARGE,
     MONITOR_COUNTERS,
@@ -42,7 +42,7 @@ from topupwatch.sources.files import read_provinces
 from topupwatch.sources.messages import MessageSource, parse_topics, topic_partition
 from topupwatch.storage import cached
 from topupwatch.streaming.offsets import starting_offsets, store_offsets
-from topupwatch.streaming.runtime import Run, State, in_parallel, partitions_for_totals
+from topupwatch.streaming.runtime import Run, State, partitions_for_totals
 
 _SUMS = ("orders", "successes", "money")
 _MAX_DAYS_IN_FILTER = 64

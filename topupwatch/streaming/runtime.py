@@ -2,13 +2,11 @@
 
 import threading
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from enum import Enum, auto
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -81,13 +79,6 @@ class Run:
                 raise
 
 
-def in_parallel(spark: SparkSession, *writes: Callable[[], None]) -> None:
-    """Run independent writes as concurrent Spark jobs, and fail if any of them fails."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        for future in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
-            future.result()
-
-
 def distinct_stream(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once.
 
