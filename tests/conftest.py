@@ -15,7 +15,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={scratch}",
+            # The tests start hundreds of short streams; these two let them share compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # This zone skips an hour on 2024-03-10, so any dependence on it shows.

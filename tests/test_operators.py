@@ -13,7 +13,7 @@ from topupwatch.operators.components import connected_components
 from topupwatch.operators.fitting import clip_outliers, fit_margins
 from topupwatch.operators.intervals import daily_peak_overlap, peak_in_trailing_window, with_island
 from topupwatch.operators.lookups import broadcast_if_small, pinned_lookup
-from topupwatch.operators.ranges import gaps, range_sums
+from topupwatch.operators.ranges import gaps, neighbours, range_sums
 from topupwatch.operators.ranking import exact_percentiles
 from topupwatch.operators.skew import hot_keys, salted_join
 
@@ -77,6 +77,13 @@ def test_islands_reach_across_nested_spans(spark):
     assert [row[-1] for row in rows_of(with_island(spans, "k", "a", "b", max_gap=10))] == [1, 1, 1, 2]
 
 
+def test_neighbours(spark, chance):
+    places = sorted({(skewed_key(chance), scattered_position(chance)) for _ in range(1000)})
+    rows = [(*place, chance.randrange(9), chance.randrange(9)) for place in places]
+    expected = [(row[0], row[1], earlier[3], row[2]) for earlier, row in zip(rows, rows[1:]) if earlier[0] == row[0]]
+    assert rows_of(neighbours(frame(spark, rows, "k string, p bigint, h int, t int"), ["k"], "p", "h", "t")) == expected
+
+
 def test_gaps(spark, chance):
     rows = [(skewed_key(chance), scattered_position(chance)) for _ in range(6000)]
     rows += [("full", position) for position in range(-130, 130)] + [("edge", 63), ("edge", 127), ("edge", 128)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _WORD_BITS = 6
 _TREE_BITS = 7
 _TREE_SHIFTS = range(0, 63, _TREE_BITS)
-_GAP_SHIFTS = (20, 42)
+_NEIGHBOUR_SHIFTS = (18, 41)
 
 
 def presence_words(rows: DataFrame, keys: Sequence[str], position: str, *aggregates: Column) -> DataFrame:
@@ -23,20 +23,38 @@ def presence_words(rows: DataFrame, keys: Sequence[str], position: str, *aggrega
     return rows.groupBy(*keys, word).agg(F.bit_or(bit).alias("bits"), *aggregates)
 
 
-def gaps(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """The keys with ``before`` and ``after``: neighbouring positions that are not consecutive.
+def neighbours(rows: DataFrame, keys: Sequence[str], position: str, head: str, tail: str) -> DataFrame:
+    """Pair every row with the one before it, in the order of ``position``, which is unique per key.
+
+    Returns the keys and ``position``, with the earlier row's ``tail`` as ``before`` and the row's own
+    ``head`` as ``after``. Both must be non-null; a key's first row is left out.
 
-    Neighbours are compared within blocks of a million positions, then between those blocks, and so
-    on upwards, so no task orders more than a few million rows.
+    Rows are compared within blocks of positions. Each block then acts as one row, with its first
+    head and last tail, and so on upwards. No task orders more than a few million rows.
     """
-    spans = _runs(presence_words(rows, keys, position), keys)
+
+    def pairs(spans: DataFrame, *block: str) -> DataFrame:
+        before = F.lag("tail").over(Window.partitionBy(*keys, *block).orderBy(position))
+        return spans.select(*keys, position, before.alias("before"), F.col("head").alias("after"))
+
+    spans = rows.select(*keys, position, F.col(head).alias("head"), F.col(tail).alias("tail"))
     found = []
-    for shift in _GAP_SHIFTS:
-        block = [*keys, "block"]
-        spans = spans.withColumn("block", F.shiftright("first", shift))
-        found.append(_gaps_between(spans, block).drop("block"))
-        spans = spans.groupBy(*block).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return reduce(DataFrame.unionByName, found, _gaps_between(spans, keys))
+    for shift in _NEIGHBOUR_SHIFTS:
+        spans = spans.withColumn("block", F.shiftright(position, shift))
+        found.append(pairs(spans, "block"))
+        spans = spans.groupBy(*keys, "block").agg(
+            F.min(position).alias(position),
+            F.min_by("head", position).alias("head"),
+            F.max_by("tail", position).alias("tail"),
+        )
+    return reduce(DataFrame.unionByName, found, pairs(spans)).where(F.col("before").isNotNull())
+
+
+def gaps(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """The keys with ``before`` and ``after``: neighbouring positions that are not consecutive."""
+    runs = _runs(presence_words(rows, keys, position), keys)
+    borders = neighbours(runs, keys, "first", head="first", tail="last")
+    return borders.where(F.col("before") + 1 < F.col("after")).drop("first")
 
 
 def range_sums(
@@ -77,6 +95,7 @@ def _runs(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The runs of set bits in each word, as ``first`` and ``last`` position."""
 
     def set_bits(mask: Column) -> Column:
+        # Nearly every word is a single run, whose end can be counted out without testing 64 bits.
         only_bit = F.array(F.bit_count(F.try_subtract(mask, F.lit(1))))
         every_bit = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda index: F.getbit(mask, index) == 1)
         return F.when(mask == -(2**63), F.lit([63])).when(F.bit_count(mask) == 1, only_bit).otherwise(every_bit)
@@ -88,12 +107,6 @@ def _runs(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     return runs.select(*keys, (base + F.col("first")).alias("first"), (base + F.col("last")).alias("last"))
 
 
-def _gaps_between(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("first"))
-    neighbours = spans.select(*keys, before.alias("before"), F.col("first").alias("after"))
-    return neighbours.where(F.col("before") + 1 < F.col("after"))
-
-
 def _block_sums(points: DataFrame, key: str, position: str, measures: Sequence[str]) -> DataFrame:
     """The tree: for every ``shift``, the sums of each ``block`` of ``2 ** shift`` positions."""
     leaves = points.select(key, F.lit(0).alias("shift"), F.col(position).alias("block"), *measures)

@@ -12,7 +12,7 @@ from topupwatch.functions.numbers import div, fee
 from topupwatch.functions.predicates import NOTIFICATION, is_accepted_notification, succeeded
 from topupwatch.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, timestamp_ms, to_timestamp
 from topupwatch.operators.lookups import broadcast_if_small, pinned_lookup
-from topupwatch.operators.ranges import gaps, presence_words, range_sums
+from topupwatch.operators.ranges import gaps, neighbours, presence_words, range_sums
 from topupwatch.operators.records import notifications
 from topupwatch.sources.decoding import decode_log, decode_service
 from topupwatch.sources.messages import BATCH_SECONDS, MESSAGES_PER_BATCH, topic_partition
@@ -20,7 +20,6 @@ from topupwatch.storage import materialize
 
 _PARTITION = ["topic", "partition_no"]
 _ENTRY = ["consumer_group", "topic_partition"]
-_COMMIT_BLOCK_BITS = 18
 
 
 def ingest_progress(messages: DataFrame) -> DataFrame:
@@ -128,8 +127,9 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def offset_rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Commits that moved an offset backwards, with the messages and money that are read again."""
-    rewinds = materialize(_with_previous_offset(commits).where(F.col("until_offset") < F.col("previous_offset")))
-    ranges = rewinds.withColumns({"low": F.col("until_offset"), "high": F.col("previous_offset")})
+    steps = neighbours(commits, _ENTRY, "commit_id", head="until_offset", tail="until_offset")
+    rewinds = steps.where(F.col("after") < F.col("before"))
+    ranges = materialize(rewinds.withColumnsRenamed({"after": "low", "before": "high"}))
     earned = F.when(succeeded() & is_accepted_notification(), fee("chargefee"))
     points = materialize(
         decode_log(messages, "payload")
@@ -140,6 +140,7 @@ def offset_rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
     return (
         ranges.join(broadcast_if_small(sums), ["topic_partition", "low", "high"], "left")
         .fillna(0, ["replayed", "money"])
+        .withColumnsRenamed({"low": "until_offset", "high": "previous_offset"})
         .select("commit_id", *_ENTRY, "until_offset", "previous_offset", "replayed", "money")
     )
 
@@ -162,19 +163,3 @@ def _stretches(messages: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy(*_PARTITION)
         .agg(F.collect_list(F.struct("size", "oldest", "last")).alias("stretches"))
     )
-
-
-def _with_previous_offset(commits: DataFrame) -> DataFrame:
-    """Add the offset of the entry's commit before, ordering only one block of commit ids per task.
-
-    The first commit of a block gets its predecessor from a second window, over one row per block.
-    """
-    block = Window.partitionBy(*_ENTRY, "block").orderBy("commit_id")
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    linked = commits.withColumn("block", F.shiftright("commit_id", _COMMIT_BLOCK_BITS)).withColumns(
-        {"previous_offset": F.lag("until_offset").over(block), "block_end": F.last("until_offset").over(whole_block)}
-    )
-    opens_block = F.col("previous_offset").isNull()
-    across_blocks = F.lag("block_end").over(Window.partitionBy(*_ENTRY).orderBy("block"))
-    openers = linked.where(opens_block).withColumn("previous_offset", across_blocks)
-    return linked.where(~opens_block).unionByName(openers).drop("block", "block_end")

@@ -22,6 +22,7 @@ from topupwatch.sources.messages import (
     MessageSource,
 )
 
+_GLOB_SIGN = re.compile(r"[][*?\\]")
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
 
 
@@ -85,7 +86,7 @@ class Settings:
         if location.startswith("jdbc:"):
             return JdbcStore(spark, location, self.jdbc)
         if location.startswith(("redis://", "rediss://")):
-            patterns = {OVERVIEW.name: OVERVIEW_HASH_PATTERN, OFFSETS.name: self.group}
+            patterns = {OVERVIEW.name: OVERVIEW_HASH_PATTERN, OFFSETS.name: _GLOB_SIGN.sub(r"\\\g<0>", self.group)}
             return RedisStore(spark, redis_connector(location, self.redis_cluster), patterns)
         return ParquetStore(spark, location)
 

@@ -12,22 +12,18 @@ The counters are a table and not part of the checkpoint. So after a clean stop t
 given up, say for an upgrade: the monitor goes on from the stored offsets with its totals intact.
 """
 
-import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topupwatch.functions.numbers import fee, rate, sum_if
-from topupwatch.functions.predicates import NOTIFICATION, interface_ok, is_service, succeeded
-from topupwatch.functions.times import day_key, elapsed_raw, hour_key, minute_key, minute_of_day
+from topupwatch.functions.numbers import sum_if
+from topupwatch.functions.times import day_key
 from topupwatch.operators.lookups import pinned_lookup
-from topupwatch.operators.records import with_reject_reason
 from topupwatch.reports import overview
-from topupwatch.reports.quality import leaders
-from topupwatch.sinks.base import Store, TableSpec, in_parallel
+from topupwatch.sinks.base import Store, in_parallel
 from topupwatch.sinks.tables import (
     HOURLY_RECHARGE,
     MONITOR_COUNTERS,
@@ -37,16 +33,13 @@ from topupwatch.sinks.tables import (
     REJECTED_MESSAGES,
     TOP_PROVINCES,
 )
-from topupwatch.sources.decoding import decode_log
 from topupwatch.sources.files import read_provinces
-from topupwatch.sources.messages import MessageSource, parse_topics, topic_partition
+from topupwatch.sources.messages import MessageSource, parse_topics
 from topupwatch.storage import cached
+from topupwatch.streaming import counters
 from topupwatch.streaming.offsets import starting_offsets, store_offsets
 from topupwatch.streaming.runtime import Run, State, partitions_for_totals
 
-_SUMS = ("orders", "successes", "money")
-_MAX_DAYS_IN_FILTER = 64
-
 
 @dataclass(frozen=True)
 class MonitorSettings:
@@ -105,7 +98,7 @@ def read_daily_totals(settings: MonitorSettings) -> DataFrame:
     is_orders = (target == OVERVIEW.name) & (F.col("item") == overview.ORDERS)
     is_failures, is_takings = target == PROVINCE_FAILURES.name, target == HOURLY_RECHARGE.name
     # A day on which only failures outside all reports occurred is known from the counters alone.
-    counted = _counters_of(settings.work.table(MONITOR_COUNTERS).read(), HOURLY_RECHARGE).select("bucket")
+    counted = counters.of_report(settings.work.table(MONITOR_COUNTERS).read(), HOURLY_RECHARGE).select("bucket")
     return (
         read_monitor(settings)
         .where(is_orders | is_failures | is_takings)
@@ -138,128 +131,20 @@ class MonitorWriter:
     def __call__(self, messages: DataFrame, token: str) -> None:
         concerned = F.lit(True)
         if token != self._counters.last_token():
-            with cached(_summarize(messages, self._provinces)) as summary:
-                concerned = _concerned_counters(summary)
+            with cached(counters.summarize(messages, self._provinces)) as summary:
                 self._rejected.append(summary.where(F.col("rejected").isNotNull()).select("rejected.*"), token)
-                before = self._counters.read().where(concerned)
-                self._counters.upsert(_add_up(before, _increments(summary), token), token)
-        self._publish(self._counters.read().where(concerned), token)
-
-    def _publish(self, counters: DataFrame, token: str) -> None:
-        with cached(counters.coalesce(partitions_for_totals(self._spark))) as counters:
-            changed = counters.where(F.col("written_by") == token)
-            in_parallel(
-                self._spark,
-                lambda: self._overview.upsert(_overview_fields(changed), token),
-                lambda: self._failures.upsert(_province_failures(changed), token),
-                lambda: self._hours.upsert(_hourly_recharge(changed), token),
-                lambda: self._leaders.replace(_top_provinces(counters), token),
-            )
-            positions = _counters_of(changed, OFFSETS).withColumnRenamed("item", "topic_partition")
-            store_offsets(self._offsets, self._group, positions, token)
-
-
-def _summarize(messages: DataFrame, provinces: DataFrame) -> DataFrame:
-    """The only pass over a batch: its figures per partition, minute and province.
-
-    A rejected message is a group of its own, and so comes through whole in ``rejected``. One with an
-    unknown province is rejected and yet counted, since only two of the reports need the province.
-    """
-    reason = F.col("reject_reason")
-    is_order = is_service(NOTIFICATION) & interface_ok() & (reason.isNull() | (reason == "unknown_province"))
-    order, success = F.col("is_order"), F.col("is_order") & succeeded()
-    return (
-        with_reject_reason(decode_log(messages, "payload"), provinces)
-        .withColumn("is_order", is_order)
-        .groupBy(
-            "topic",
-            "partition_no",
-            F.when(order, minute_key("requestId")).alias("minute"),
-            F.when(order, F.col("province")).alias("province"),
-            F.when(order, is_service(NOTIFICATION, exact=True)).alias("exact_case"),
-            F.when(reason.isNotNull(), F.struct(*messages.columns, reason)).alias("rejected"),
-        )
-        .agg(
-            F.count_if(order).alias("orders"),
-            F.count_if(success).alias("successes"),
-            sum_if(success, fee("chargefee")).alias("money"),
-            F.try_sum(F.when(order, elapsed_raw("requestId", "receiveNotifyTime"))).alias("raw_time"),
-            (F.max("offset_no") + 1).alias("until_offset"),
-        )
-    )
-
-
-def _concerned_counters(summary: DataFrame) -> Column:
-    """A filter for the all-time counters and those of the batch's days, so history costs it nothing."""
-    days = summary.select(day_key("minute")).dropna().distinct().take(_MAX_DAYS_IN_FILTER + 1)
-    if len(days) > _MAX_DAYS_IN_FILTER:
-        return F.lit(True)
-    return reduce(operator.or_, [F.col("bucket").startswith(day) for (day,) in days], F.col("bucket") == "")
-
-
-def _increments(summary: DataFrame) -> DataFrame:
-    """Each row of a summary once for every counter that it adds to."""
-
-    def counter(spec: TableSpec, bucket: Column, item: Column, applies: Column) -> Column:
-        key = F.lit(spec.name).alias("report"), bucket.alias("bucket"), item.alias("item")
-        return F.struct(*key, applies.alias("applies"))
-
-    whole, province, exact_case = F.lit(""), F.col("province"), F.col("exact_case")
-    counters = F.array(
-        counter(OVERVIEW, day_key("minute"), whole, exact_case),
-        counter(OVERVIEW, day_key("minute"), minute_of_day("minute"), exact_case),
-        counter(PROVINCE_FAILURES, hour_key("minute"), province, province.isNotNull()),
-        counter(TOP_PROVINCES, whole, province, province.isNotNull()),
-        counter(HOURLY_RECHARGE, hour_key("minute"), whole, F.col("orders") > 0),
-        counter(OFFSETS, whole, topic_partition(), F.lit(True)),
-    )
-    return summary.select(F.inline(counters), *_SUMS, "raw_time", "until_offset").where("applies").drop("applies")
-
-
-def _add_up(counters: DataFrame, increments: DataFrame, token: str) -> DataFrame:
-    """The new values of the counters that have increments."""
-    # A time total that has overflowed once stays null; it must not start again from the next batch.
-    raw_time = F.when(F.count("raw_time") == F.count("*"), F.try_sum("raw_time"))
-    return (
-        counters.drop("written_by")
-        .unionByName(increments.withColumn("written_by", F.lit(token)), allowMissingColumns=True)
-        .groupBy(*MONITOR_COUNTERS.keys)
-        .agg(
-            *[F.sum(name).alias(name) for name in _SUMS],
-            raw_time.alias("raw_time"),
-            F.max("until_offset").alias("until_offset"),
-            F.when(F.count("written_by") > 0, token).alias("written_by"),
+                concerned = counters.concerned_by(summary)
+                self._counters.upsert(counters.add_up(self._counters.read().where(concerned), summary, token), token)
+        with cached(self._counters.read().where(concerned).coalesce(partitions_for_totals(self._spark))) as current:
+            self._publish(current, token)
+
+    def _publish(self, current: DataFrame, token: str) -> None:
+        changed = current.where(F.col("written_by") == token)
+        in_parallel(
+            self._spark,
+            lambda: self._overview.upsert(counters.overview_fields(changed), token),
+            lambda: self._failures.upsert(counters.province_failures(changed), token),
+            lambda: self._hours.upsert(counters.hourly_recharge(changed), token),
+            lambda: self._leaders.replace(counters.top_provinces(current), token),
         )
-        .where(F.col("written_by").isNotNull())
-    )
-
-
-def _counters_of(counters: DataFrame, spec: TableSpec) -> DataFrame:
-    return counters.where(F.col("report") == spec.name)
-
-
-def _overview_fields(counters: DataFrame) -> DataFrame:
-    names = {
-        "bucket": "day",
-        "item": "minute",
-        "orders": overview.ORDERS,
-        "successes": overview.SUCCESSES,
-        "money": overview.MONEY,
-        "raw_time": overview.RAW_TIME,
-    }
-    return overview.hash_fields(_counters_of(counters, OVERVIEW).withColumnsRenamed(names))
-
-
-def _province_failures(counters: DataFrame) -> DataFrame:
-    hours = _counters_of(counters, PROVINCE_FAILURES)
-    return hours.selectExpr("bucket AS hour", "item AS province", "orders - successes AS cnt").where("cnt > 0")
-
-
-def _hourly_recharge(counters: DataFrame) -> DataFrame:
-    hours = _counters_of(counters, HOURLY_RECHARGE)
-    return hours.selectExpr("bucket AS hour", "successes AS cnt", "money").where("cnt > 0")
-
-
-def _top_provinces(counters: DataFrame) -> DataFrame:
-    totals = _counters_of(counters, TOP_PROVINCES).withColumn("successRate", rate("successes", "orders"))
-    return leaders(totals.selectExpr("item AS province", "successRate", "orders AS cnt"))
+        store_offsets(self._offsets, self._group, counters.next_offsets(changed), token)
