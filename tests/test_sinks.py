@@ -2,15 +2,17 @@
 
 import uuid
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, rows_of
+from tests.builders import NOON, arrow_table, at, frame, rows_of
 from tests.fake_redis import file_backed_redis
 from topupwatch.sinks import parquet
+from topupwatch.sinks.arrivals import ArrivalLog
 from topupwatch.sinks.base import TableSpec, with_deletions
 from topupwatch.sinks.jdbc import MYSQL, JdbcStore, merge_statements
 from topupwatch.sinks.redis import RedisStore
@@ -94,6 +96,24 @@ def test_parquet_tables_merge_their_writes_and_keep_older_reads_valid(store, row
     assert rows_of(first_read) == [("01", "a", 1, "")]
 
 
+def test_an_arrival_log_reads_a_span_of_time_with_its_ends(spark, tmp_path):
+    log = ArrivalLog(spark, str(tmp_path / "log"), "arrived_at timestamp_ntz")
+    times = [datetime.min, at(microseconds=-1), NOON, at(days=1), at(days=1, microseconds=1), datetime.max]
+    log.append(frame(spark, zip(times), log.columns))
+    assert [row[0] for row in rows_of(log.during((NOON, at(days=1))))] == times[2:4]
+    assert [row[0] for row in rows_of(log.during((times[0], times[-1]), margin=timedelta(days=1)))] == times
+
+
+def test_an_arrival_log_ignores_what_a_killed_write_left_behind(spark, tmp_path):
+    log = ArrivalLog(spark, str(tmp_path / "log"), "arrived_at timestamp_ntz")
+    # Where Hadoop keeps the output of a finished task until its job commits.
+    leftover = tmp_path / "log/_temporary/0/task_202403011200_0001_m_000000/arrival_date=2024-03-01"
+    leftover.mkdir(parents=True)
+    pq.write_table(arrow_table([(NOON,)], log.columns), leftover / "part-00000.parquet")
+    log.append(frame(spark, [(NOON,)], log.columns))
+    assert rows_of(log.read()) == [(NOON, NOON.date())]
+
+
 def test_a_database_write_is_one_transaction(database, rows):
     table = database.table(SPEC)
     table.replace(rows(("01", "a", 1, "")))

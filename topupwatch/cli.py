@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import signal
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -33,6 +34,8 @@ STOP_FILE = "STOP"
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("topupwatch").setLevel(logging.INFO)
     options.command(options)
 
 

@@ -74,17 +74,16 @@ def linked_client_groups(log: DataFrame) -> DataFrame:
     """Addresses connected through shared orders, by chains of any length.
 
     Every record with an order and an address takes part, accepted or not. An order links its
-    addresses to its smallest one, so the edges grow with the addresses and not with their pairs.
+    addresses to one of them, so the edges grow with the addresses and not with their pairs.
     """
     uses = log.where(non_empty("orderId") & non_empty("clientIp")).select("orderId", "clientIp")
-    orders = materialize(
-        uses.groupBy("orderId").agg(
-            F.min("clientIp").alias("node"), (F.min("clientIp") != F.max("clientIp")).alias("shared")
-        )
-    )
+    first, last = F.min("clientIp"), F.max("clientIp")
+    # The chosen address is repeated on each of the order's edges, and a proxy chain can be very long.
+    shorter = F.when(F.length(first) <= F.length(last), first).otherwise(last)
+    orders = materialize(uses.groupBy("orderId").agg(shorter.alias("node"), (first != last).alias("shared")))
     links = salted_join(uses.distinct(), orders.where("shared"), "orderId", hot_keys(uses, "orderId"))
     members = connected_components(links.select(F.col("clientIp").alias("a"), F.col("node").alias("b")))
-    # All addresses of an order are in one group, so counting it at its smallest counts it once.
+    # All addresses of an order are in one group, so counting it at the chosen one counts it once.
     groups = materialize(
         members.join(orders.groupBy("node").count(), "node", "left")
         .groupBy("component")

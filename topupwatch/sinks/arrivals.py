@@ -1,5 +1,6 @@
 """An append-only Parquet folder of rows by arrival date, which any Parquet reader can open."""
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -32,7 +33,9 @@ class ArrivalLog:
     def append(self, rows: DataFrame) -> None:
         """Add rows. An interrupted write may leave some of them stored."""
         dated = rows.withColumn("arrival_date", F.col("arrived_at").cast("date"))
-        dated.write.mode("append").partitionBy("arrival_date").parquet(self.path)
+        # Under Hadoop's default attempt id, this commit would also publish the leftovers of a killed write.
+        writer = dated.write.option("mapreduce.job.application.attempt.id", 1 + uuid.uuid4().int % 10**9)
+        writer.mode("append").partitionBy("arrival_date").parquet(self.path)
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""

@@ -58,8 +58,9 @@ class KafkaSource:
         self, spark: SparkSession, topics: Sequence[str] | None = None, offsets: DataFrame | None = None
     ) -> DataFrame:
         """Subscribe to ``topics`` (default: all), from ``offsets`` or else the earliest message."""
-        reader = spark.readStream.format("kafka").options(**self.reader_options(topics, offsets))
-        return from_kafka(reader.load())
+        # By default each Kafka partition is one task, however much of the traffic it carries.
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka(reader.options(**self.reader_options(topics, offsets)).load())
 
     def reader_options(self, topics: Sequence[str] | None, offsets: DataFrame | None) -> dict[str, str]:
         """The connector's options. ``offsets`` has ``topic_partition`` and ``until_offset``."""

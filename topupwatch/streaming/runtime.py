@@ -1,6 +1,8 @@
 """Starting and stopping streaming queries."""
 
+import logging
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,6 +18,9 @@ from topupwatch.sources.messages import BATCH_SECONDS
 BatchWriter = Callable[[DataFrame, str], None]
 
 _POLL_SECONDS = 0.2
+_SETTINGS_LOCK = threading.Lock()
+
+_log = logging.getLogger(__name__)
 
 
 class State(Enum):
@@ -51,8 +56,10 @@ class Run:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if self.shutdown.is_set():
                 raise ShutdownRequested
-            # Batch numbers restart with a new checkpoint, but so does the query's id.
+            began = time.monotonic()
+            # Batch numbers start again with a new checkpoint, but the query then gets a new id too.
             write(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
+            _log.info("%s: batch %d took %.1f s", self.checkpoint, batch_id, time.monotonic() - began)
 
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/query")
         if self.batch_seconds is None:
@@ -116,9 +123,6 @@ def _state_settings(spark: SparkSession, state: State) -> dict[str, str]:
     return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
-_SETTINGS_LOCK = threading.Lock()
-
-
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a moment. A query copies them when it starts."""
