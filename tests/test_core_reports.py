@@ -1,8 +1,10 @@
 """The overview, quality and request reports on a made-up log whose results are worked out by hand."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tests.builders import log_of, notification, rows_of
+from tests.builders import FAILED, at, log_of, notification, rows_of
 from topupwatch.reports import overview, quality, requests
 from topupwatch.sources.decoding import CORE_FIELDS
 
@@ -47,7 +49,7 @@ def test_a_day_without_successes_has_no_success_or_money_field(log):
         ("20170412", "0305", "1"),
         ("20170412", "0400", "1"),
         ("20170412", "rechargeCount", "5"),
-        ("20170412", "rechargeMoney", "1500.0"),
+        ("20170412", "rechargeMoney", "1500"),
         ("20170412", "rechargeTime", "46950"),
         ("20170412", "successRechargeCount", "2"),
         ("20170413", "2359", "1"),
@@ -56,6 +58,14 @@ def test_a_day_without_successes_has_no_success_or_money_field(log):
     ]
 
 
+def test_money_is_published_as_a_plain_decimal_that_reads_back_exactly(spark):
+    fees = ["123456789012.25", "0.30000000000000004", "-0.00000000000000000001", "0"]
+    hashes = overview.overview_hash(log_of(spark, [notification(at(days=n), chargefee=f) for n, f in enumerate(fees)]))
+    money = hashes.where("field = 'rechargeMoney'")
+    assert [row[2] for row in rows_of(money)] == fees
+    assert [row[3] for row in rows_of(overview.typed_hash_fields(money))] == list(map(float, fees))
+
+
 def test_an_overflowing_time_total_spoils_no_other_figure(spark):
     log = log_of(spark, [notification(receiveNotifyTime="99991231235959999")] * 200)
     assert rows_of(overview.daily_overview(log).drop("rechargeTimeMs")) == [("20240301", 200, 200, 200_000.0, None)]
@@ -88,3 +98,24 @@ def test_request_reports(log, provinces):
     assert tuple(rows_of(report(log, provinces)) for report in reports) == expected
     rolled_up = requests.reports_from_minutes(requests.request_totals(log, provinces, "minute"))
     assert tuple(map(rows_of, rolled_up)) == expected
+
+
+NOTIFICATIONS = st.builds(
+    notification,
+    st.datetimes(at(days=-1), at(days=1)),
+    bussinessRst=st.sampled_from(["0000", FAILED, "", None]),
+    provinceCode=st.sampled_from(["100", "200", "210"]),
+    chargefee=st.sampled_from(["1000", "-0.5", "abc"]),
+)
+
+
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(st.lists(NOTIFICATIONS, min_size=40, max_size=80))
+def test_all_reports_count_the_same_orders(spark, provinces, records):
+    def total(report, column="cnt"):
+        return sum(report.toArrow()[column].to_pylist())
+
+    log = log_of(spark, records)
+    orders = total(overview.daily_orders(log), overview.ORDERS)
+    assert orders == total(overview.orders_per_minute(log)) == total(quality.province_success(log, provinces))
+    assert orders == total(quality.hourly_recharge(log)) + total(quality.hourly_province_failures(log, provinces))

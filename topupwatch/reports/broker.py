@@ -82,24 +82,27 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, batch_size: int = MESS
     stretch, however many groups there are, and a group's backlog is the stretches above its offset.
     """
     stored = materialize(current_offsets(commits).withColumnRenamed("until_offset", "stored_offset"))
-    groups = stored.agg(F.collect_set("consumer_group")).scalar()
-    backlog = F.filter(
-        "stretches", lambda stretch: F.coalesce(stretch["last"] >= F.col("stored_offset"), F.lit(True))
+    stretches = materialize(_stretches(messages, stored))
+    positions = (
+        stretches.groupBy(*_PARTITION)
+        .agg((F.max("offset") + 1).alias("end_offset"))
+        .select("*", topic_partition(), stored.agg(F.collect_set("consumer_group")).scalar().alias("consumer_group"))
+        .withColumn("consumer_group", F.explode("consumer_group"))
+        .join(stored, _ENTRY, "left")
+        .withColumn("offset", F.col("stored_offset"))
     )
-    unread = F.aggregate(backlog["size"], F.lit(0).cast("long"), lambda total, size: total + size)
+    above = Window.partitionBy(*_PARTITION).orderBy(F.desc_nulls_last("offset"))
     return (
-        _stretches(messages, stored)
-        .select("*", topic_partition(), groups.alias("groups"))
-        .withColumn("consumer_group", F.explode("groups"))
-        .join(stored, _ENTRY, "left")
+        positions.unionByName(stretches, allowMissingColumns=True)
         .select(
             "consumer_group",
             *_PARTITION,
             "stored_offset",
-            (F.array_max("stretches.last") + 1).alias("end_offset"),
-            unread.alias("unread"),
-            F.array_min(backlog["oldest"]).alias("oldest_unread"),
+            "end_offset",
+            F.coalesce(F.sum("size").over(above), F.lit(0)).alias("unread"),
+            F.min("oldest").over(above).alias("oldest_unread"),
         )
+        .where(F.col("consumer_group").isNotNull())
         .withColumn("batches_needed", div(F.col("unread") + batch_size - 1, batch_size))
     )
 
@@ -146,7 +149,7 @@ def offset_rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def _stretches(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per partition, the ``size``, ``oldest`` arrival and ``last`` offset of each stretch."""
+    """The ``size``, ``oldest`` arrival and highest ``offset`` of each stretch between stored offsets."""
     cuts = stored.groupBy("topic_partition").agg(F.collect_set("stored_offset").alias("cuts"))
     stretch = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset_no")))
     placed = messages.select("*", topic_partition()).join(pinned_lookup(cuts), "topic_partition", "left")
@@ -155,11 +158,8 @@ def _stretches(messages: DataFrame, stored: DataFrame) -> DataFrame:
         [*_PARTITION, "stretch"],
         "offset_no",
         F.min("arrived_at").alias("oldest"),
-        F.max("offset_no").alias("last"),
+        F.max("offset_no").alias("offset"),
     )
-    return (
-        words.groupBy(*_PARTITION, "stretch")
-        .agg(F.sum(F.bit_count("bits")).alias("size"), F.min("oldest").alias("oldest"), F.max("last").alias("last"))
-        .groupBy(*_PARTITION)
-        .agg(F.collect_list(F.struct("size", "oldest", "last")).alias("stretches"))
+    return words.groupBy(*_PARTITION, "stretch").agg(
+        F.sum(F.bit_count("bits")).alias("size"), F.min("oldest").alias("oldest"), F.max("offset").alias("offset")
     )

@@ -19,6 +19,8 @@ RAW_TIME = "rechargeTime"
 TRUE_TIME = "rechargeTimeMs"
 
 _MINUTES_PER_DAY = 1440
+# Every digit of a double and no exponent; a cast would write ten million as 1.0E7.
+_PLAIN_DECIMAL = "0." + "#" * 340
 
 
 def overview_figures() -> list[Column]:
@@ -82,9 +84,11 @@ def hash_fields(figures: DataFrame) -> DataFrame:
     A row with an empty minute stands for the whole day. A day without successes gets neither a
     success field nor a money field.
     """
+    plain_money = F.call_function("format_number", F.col(MONEY), F.lit(_PLAIN_DECIMAL))
 
     def entry(field: Column, figure: str, present: Column) -> Column:
-        return F.struct(field.alias("field"), F.col(figure).cast("string").alias("value"), present.alias("present"))
+        text = plain_money if figure == MONEY else F.col(figure).cast("string")
+        return F.struct(field.alias("field"), text.alias("value"), present.alias("present"))
 
     whole_day = F.col("minute") == ""
     has_successes = whole_day & (F.col(SUCCESSES) > 0)

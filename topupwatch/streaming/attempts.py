@@ -15,7 +15,7 @@ from topupwatch.sinks.base import DELETED, Store
 from topupwatch.sinks.tables import MATCHED_ATTEMPTS, ORDER_STATUS, OVERDUE_REQUESTS, WAITING_REQUESTS
 from topupwatch.sources.decoding import decode_log
 from topupwatch.storage import cached
-from topupwatch.streaming.runtime import Run, State
+from topupwatch.streaming.runtime import Run, State, partitions_for_totals
 
 _ARRIVAL_COLUMNS = "requestId string, arrived_at timestamp_ntz, is_notification boolean, result string, batch string"
 
@@ -64,14 +64,15 @@ def start_overdue_requests(
         # Most tries are forwarded and answered within one batch, and concern neither table.
         changed = batch.where(F.col("request_arrived").isNotNull() & (F.col("asked_earlier") | ~answered_in_time))
         carried = waiting.read().select("requestId", F.col("request_arrived").alias("waiting_since"))
-        tries = changed.join(carried, "requestId", "full")
-        with cached(tries.withColumn("request_arrived", F.coalesce("request_arrived", "waiting_since"))) as tries:
-            clock = tries.agg(F.max("clock")).first()[0]
+        asked = F.coalesce("request_arrived", "waiting_since")
+        with cached(changed.join(carried, "requestId", "full").withColumn("request_arrived", asked)) as candidates:
+            clock = candidates.agg(F.max("clock")).first()[0]
             if clock is None:
                 return
-            tries = tries.where(F.col("requestId").isNotNull()).withColumn(DELETED, answered_in_time)
-            maybe_listed = F.col("waiting_since").isNull()
-            overdue.upsert(tries.where((deadline < clock) & (maybe_listed | ~answered_in_time)), token)
+            tries = candidates.where(F.col("requestId").isNotNull()).coalesce(partitions_for_totals(batch.sparkSession))
+            # A try that was still waiting has never been listed, so its answer need not delete anything.
+            news = (deadline < clock) & (~answered_in_time | F.col("waiting_since").isNull())
+            overdue.upsert(tries.where(news).withColumn(DELETED, answered_in_time), token)
             waiting.replace(tries.where((deadline >= clock) & ~answered_in_time), token)
 
     return run.start(_first_arrivals(messages), write, state=State.PER_RECORD)
