@@ -113,21 +113,34 @@ def test_range_sums(spark, chance):
 def test_salting_changes_no_result(spark, chance, how):
     rows = frame(spark, [(skewed_key(chance), number) for number in range(600)], "k string, n int")
     lookup = frame(spark, [("hot", 1), ("rare1", 2), ("absent", 3)], "k string, v int")
-    hot = hot_keys(rows, "k", min_rows=50)
-    assert hot[0] == "hot" and set(hot) == {"hot", "warm", ""}
+    hot = hot_keys(rows.groupBy("k").count(), "k", "count", min_rows=50)
+    salts = dict(rows_of(hot))
+    assert max(salts, key=salts.get) == "hot" and set(salts) == {"hot", "warm", ""}
     assert rows_of(salted_join(rows, lookup, "k", hot, how)) == rows_of(rows.join(lookup, "k", how))
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 30, 10_000])
-def test_connected_components(spark, chance, max_local_edges):
+def test_any_number_of_keys_can_be_hot(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    assert hot_keys(spark.range(700).selectExpr("id", "1000000 AS size"), "id", "size").count() == 700
+
+
+@pytest.mark.parametrize("edges_per_batch", [1, 30, 10_000])
+def test_connected_components(spark, chance, configure, edges_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)})
     chain = [f"chain{number}" for number in chance.sample(range(1000), 120)]
     star = ["hub", *(f"leaf{number}" for number in range(60))]
     ring = ["", "～", "\U0001f4f1"]
     edges = [*zip(chain, chain[1:]), *((leaf, "hub") for leaf in star), *zip(ring, ring[1:] + ring), ("alone", "alone")]
-    labels = connected_components(frame(spark, edges * 2, "a string, b string"), max_local_edges)
+    labels = connected_components(frame(spark, edges * 2, "a string, b string"))
     components = by_key(rows_of(labels.select("component", "node")))
     assert sorted(components.values()) == sorted(map(sorted, (chain, star, ring)))
-    assert all(label in members for label, members in components.items())
+    assert all(label == min(members) for label, members in components.items())
+
+
+def test_a_long_sorted_chain_is_one_component(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    chain = spark.range(3000).selectExpr("id AS a", "id + 1 AS b").repartition(8, "a")
+    assert rows_of(connected_components(chain).groupBy("component").count()) == [(0, 3001)]
 
 
 @pytest.mark.parametrize("max_local_cells", [0, 1000])

@@ -1,76 +1,105 @@
-"""Connected components by randomised contraction.
+"""Connected components by contraction.
 
-In each pass every node joins the member of its neighbourhood that hashes lowest, and the edges are
-rewritten between these representatives. The graph shrinks by a constant share per pass whatever its
-shape, so long chains and busy hubs both take a logarithmic number of passes over less and less data
-(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+In each pass every node joins the member of its neighbourhood with the lowest draw, and the edges are
+rewritten between these representatives, until no edge is left. With random draws the graph shrinks by
+a constant share per pass whatever its shape (Bögeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020). Before each shuffle, every batch of edges is combined into stars,
+much as a sum is combined before it is sent.
 """
 
+import sys
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.operators.skew import hot_keys, salted_join
-from topupwatch.storage import materialize
+from topupwatch.storage import stored, temporary_folder
+
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_EDGES_IN_ONE_TASK = 200_000
+# In the first passes a node's draw is its own value, which settles stars and cliques at once.
+_ORDERED_PASSES = 3
 
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges (``a``, ``b``) with its ``component``.
 
-    The label is an arbitrary member of the component. Edges from a node to itself are ignored.
-    Passes go on until at most ``max_local_edges`` edges are left, which one task then finishes.
+    The label is the component's smallest node. Edges from a node to itself or to null are ignored.
     """
-    edges = materialize(_simple_graph(edges))
-    contractions = []
-    while edges.count() > max_local_edges:
-        representatives = materialize(_representatives(edges, seed=len(contractions)))
-        hubs = hot_keys(edges.select(F.explode(F.array("a", "b")).alias("node")), "node")
-        for end in ("a", "b"):
-            edges = _relabel(edges, end, representatives, hubs)
-        edges = materialize(_simple_graph(edges))
-        contractions.append(representatives)
-
-    labels = materialize(_finish_in_one_task(edges))
-    for representatives in reversed(contractions):
-        labels = materialize(_relabel(representatives, "component", labels, hot_keys(representatives, "component")))
-    return labels
+    with temporary_folder(edges.sparkSession) as work:
+        labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
+        contractions = []
+        while not (stars := stored(_stars(edges, len(contractions)), work)).isEmpty():
+            representatives = stored(_representatives(stars, len(contractions)), work)
+            hubs = hot_keys(representatives, "node", "degree")
+            representatives = representatives.drop("degree")
+            contractions.append((representatives, hubs))
+            edges = stars.select("a", "b").where("a != b")
+            for end in ("a", "b"):
+                edges = _relabel(edges, end, representatives, hubs)
+            edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+        for number, (representatives, hubs) in reversed(list(enumerate(contractions))):
+            labels = _relabel(representatives, "component", labels, hubs)
+            if number >= _ORDERED_PASSES:
+                labels = stored(labels, work)
+            if number == _ORDERED_PASSES:
+                labels = _named_by_smallest(labels, work)
+        return stored(labels.select("node", "component"))
+
+
+def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` numbered nodes of a graph in memory, the lowest number connected with it."""
+    root = np.arange(size)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _draw(node: str, number: int) -> Column:
+    return F.col(node) if number < _ORDERED_PASSES else F.xxhash64(F.lit(number), node)
+
+
+def _stars(edges: DataFrame, number: int) -> DataFrame:
+    """Per batch, each node ``a``, the node ``b`` of lowest draw that it reaches, and how many chose ``a``."""
+    draws = [_draw(end, number).alias(f"draw_{end}") for end in ("a", "b")]
+    node_type = edges.schema["a"].dataType.simpleString()
+    drawn = edges.where("a != b").select("a", "b", *draws)
+    return drawn.mapInArrow(_combine_into_stars, f"a {node_type}, b {node_type}, leaves bigint")
 
 
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    between_two = edges.where(F.col("a") != F.col("b"))
-    return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _combine_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]])
+        nodes = ends.take(pc.sort_indices(pa.concat_arrays([batch["draw_a"], batch["draw_b"]]))).unique()
+        root = smallest_reachable(len(nodes), *np.split(pc.index_in(ends, nodes).to_numpy(), 2))
+        yield pa.record_batch({"a": nodes, "b": nodes.take(root), "leaves": np.bincount(root, minlength=len(nodes))})
 
 
-def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _representatives(stars: DataFrame, number: int) -> DataFrame:
+    offer = F.struct(_draw("b", number).alias("draw"), "b")
+    return stars.groupBy(F.col("a").alias("node")).agg(
+        F.min(offer)["b"].alias("component"), F.sum(F.col("leaves") + 1).alias("degree")
+    )
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: list) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their label, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     labelled = salted_join(rows, renamed, column, hot, "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is sent by value and executors need not have this package installed.
-    def label(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-        left, right = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
+def _named_by_smallest(labels: DataFrame, work: str) -> DataFrame:
+    members = labels.groupBy("component").agg(F.min("node"), F.count("*"))
+    names = stored(members.toDF("node", "component", "size"), work)
+    return _relabel(labels, "component", names, hot_keys(names, "node", "size"))

@@ -1,33 +1,36 @@
 """A many-to-one join in which a single key may hold a large share of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 200
+from topupwatch.operators.lookups import pinned_lookup
+
+MIN_HOT_ROWS = 100
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The most frequent values of a non-null ``key`` with about ``min_rows`` rows or more.
+def hot_keys(sizes: DataFrame, key: str, size: str, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """The table of all keys that would overload a task, and into how many parts each is to be cut.
 
-    They come from a frequent-items sketch of fixed size, so no row is shuffled to find them.
+    ``sizes`` has one row per key and should be cheap to read. A key is hot if it holds more than half
+    of a task's fair share, so the table has fewer than two rows per shuffle partition.
     """
-    frequent = F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS))
-    return [value for value, count in rows.agg(frequent).first()[0] if count >= min_rows]
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = max(min_rows, (sizes.agg(F.sum(size)).first()[0] or 0) / (2 * tasks))
+    hot = sizes.where(F.col(size) > part)
+    return pinned_lookup(hot.select(F.col(key).alias("_hot"), F.ceil(F.col(size) / part).cast("int").alias("_salts")))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
     """An inner or left join of distinct ``rows`` with a ``lookup`` that has one row per key.
 
-    The rows of a ``hot`` key are spread over all tasks, and its lookup row is copied to each.
-    Which keys are called hot affects the speed and never the result.
+    The rows of a key in :func:`hot_keys` are spread over several tasks, and its lookup row is copied
+    to each. Which keys are called hot affects the speed and never the result.
     """
-    if not hot:
-        return rows.join(lookup, key, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(list(hot)), 4 * tasks).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(hot, F.col(key) == F.col("_hot"), "left").drop("_hot")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = with_salts(rows).withColumn("_salts", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+    copies = with_salts(lookup).withColumn("_salts", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [key, "_salts"], how).drop("_salts")

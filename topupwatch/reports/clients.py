@@ -80,8 +80,10 @@ def linked_client_groups(log: DataFrame) -> DataFrame:
     first, last = F.min("clientIp"), F.max("clientIp")
     # The chosen address is repeated on each of the order's edges, and a proxy chain can be very long.
     shorter = F.when(F.length(first) <= F.length(last), first).otherwise(last)
-    orders = materialize(uses.groupBy("orderId").agg(shorter.alias("node"), (first != last).alias("shared")))
-    links = salted_join(uses.distinct(), orders.where("shared"), "orderId", hot_keys(uses, "orderId"))
+    orders = materialize(
+        uses.groupBy("orderId").agg(shorter.alias("node"), (first != last).alias("shared"), F.count("*").alias("uses"))
+    )
+    links = salted_join(uses.distinct(), orders.where("shared"), "orderId", hot_keys(orders, "orderId", "uses"))
     members = connected_components(links.select(F.col("clientIp").alias("a"), F.col("node").alias("b")))
     # All addresses of an order are in one group, so counting it at the chosen one counts it once.
     groups = materialize(
@@ -89,7 +91,7 @@ def linked_client_groups(log: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"), F.sum("count").alias("group_orders"))
     )
-    return salted_join(members, groups, "component", hot_keys(members, "component")).select(
+    return salted_join(members, groups, "component", hot_keys(groups, "component", "group_size")).select(
         F.col("node").alias("clientip"), "group_id", "group_size", "group_orders"
     )
 

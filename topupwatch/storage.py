@@ -50,6 +50,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table inside ``folder``, or in shared storage, and read it back.
+
+    Unlike a checkpoint, the table is compressed, its columns can be pruned and the planner knows its size.
+    """
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several results are made from them; lost ones are recomputed."""
