@@ -1,10 +1,12 @@
-"""Token ids from a byte-level BPE tokenizer, computed once per distinct word of a chunk of texts.
+"""Token ids from a byte-level BPE tokenizer, computed once per distinct word.
 
-Such a tokenizer never lets a token run from a visible character into the space after it. Texts can
-therefore be cut there, and the ids of the pieces put together are exactly those of the whole.
+Such a tokenizer never lets a token run from a visible character into the space after it, or from a
+letter into a full stop or comma. Texts can therefore be cut there, and the ids of the pieces put
+together are exactly those of the whole.
 """
 
 import json
+import string
 from itertools import chain
 
 import numpy as np
@@ -14,10 +16,13 @@ from tokenizers import Tokenizer
 
 from topupwatch.llm.arrays import binaries, offsets_of, ranges, slices
 
-_BYTES_PER_CALL = 2**12
+MEMORY_BYTES = 16 * 2**20
+
+_BYTES_PER_CALL = 2**10
 
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 _WIDE_SPACE_MARKS = np.array([0xC2, 0x80, 0x81, 0x9A], np.uint8)
+_ASCII_LETTERS = np.frombuffer(string.ascii_letters.encode(), np.uint8)
 
 
 def check_definition(definition: str) -> None:
@@ -31,9 +36,12 @@ def check_definition(definition: str) -> None:
 
 
 class WordwiseEncoder:
-    """Encodes without special tokens; their names in a text are ordinary text."""
+    """Encodes without special tokens; their names in a text are ordinary text.
+
+    It remembers the words that it has encoded, and starts afresh when they exceed ``memory_bytes``.
+    """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -42,6 +50,8 @@ class WordwiseEncoder:
         # A byte-level token is written with one character per byte.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._memory_bytes = memory_bytes
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's ids begin and end."""
@@ -50,18 +60,38 @@ class WordwiseEncoder:
         data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
         cuts = self._cuts(data, text_offsets)
         words = binaries(data, cuts).dictionary_encode()
-        ids, id_offsets = self._encode_words(words.dictionary)
-        numbers = words.indices.to_numpy()
-        counts = np.diff(id_offsets)[numbers]
-        return ids[ranges(id_offsets[numbers], counts)], offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
+        numbers = self._remember(words.dictionary)[words.indices.to_numpy()]
+        counts = self._id_counts[numbers]
+        ids = self._ids[ranges(offsets_of(self._id_counts)[numbers], counts)]
+        return ids, offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._id_counts = np.empty(0, "<u4"), np.empty(0, np.int64)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The numbers of distinct words among the known ones, after encoding those that are new."""
+        if self._words.nbytes > self._memory_bytes:
+            self._forget()
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        ids, id_offsets = self._encode_words(words.take(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids, self._id_counts = np.append(self._ids, ids), np.append(self._id_counts, np.diff(id_offsets))
+        return numbers
 
     @staticmethod
     def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
         last = data[spaces - 1]
         after_visible = (last > ord(" ")) & ((last < 0x80) | ~np.isin(data[spaces - 2], _WIDE_SPACE_MARKS))
+        marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        after_letter = np.isin(data[marks - 1], _ASCII_LETTERS)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[text_offsets] = cuts[spaces[after_visible]] = True
+        cuts[text_offsets] = cuts[spaces[after_visible]] = cuts[marks[after_letter]] = True
         return np.flatnonzero(cuts)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
