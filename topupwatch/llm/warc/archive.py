@@ -45,7 +45,9 @@ class WebArchive:
 
     def records(self, captures: DataFrame) -> DataFrame:
         """Read the records of index entries, with one range read each, in the order of the files."""
-        places = captures.select("filename", "offset", "length").repartition("filename", F.expr("offset >> 20"))
+        # An entry is tiny beside its record. Left to itself, adaptive execution would give all to a few tasks.
+        tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        places = captures.select("filename", "offset", "length").repartition(tasks, "filename", F.expr("offset >> 16"))
         read = partial(_read_records, f"{self.folder}/records", _arrow_schema(RECORD))
         return places.sortWithinPartitions("filename", "offset").mapInArrow(read, RECORD)
 
@@ -91,7 +93,8 @@ def write_archive(
         raise FileExistsError(f"{folder} is not empty.")
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
     pages = pages.selectExpr("CAST(page_id AS bigint)", "url", "CAST(coalesce(html, '') AS binary) AS payload")
-    write = partial(_write_files, f"{folder}/records", f"{moment:%Y-%m-%dT%H:%M:%SZ}", file_bytes, _arrow_schema(_CAPTURE))
+    date = f"{moment:%Y-%m-%dT%H:%M:%SZ}"
+    write = partial(_write_files, f"{folder}/records", date, file_bytes, _arrow_schema(_CAPTURE))
     with temporary_folder(spark) as work:
         # In a fixed order, a task that is run again writes the same files.
         records = _with_originals(pages, min_revisit_bytes, work).sortWithinPartitions("page_id", "url", "content")
