@@ -8,7 +8,6 @@ from topupwatch.llm.training import Adam, sigmoid
 
 _STEPS, _BATCH, _RATE, _DECAY = 3000, 128, 3e-3, 1e-3
 _CALIBRATE_EVERY = 5
-_MAX_DEVIATIONS = 8
 _TEMPERATURES = np.geomspace(0.1, 10, 201)
 
 
@@ -16,6 +15,7 @@ _TEMPERATURES = np.geomspace(0.1, 10, 201)
 class Network:
     """Standardised inputs, one layer of rectified units and a logistic output."""
 
+    limits: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     hidden_weights: np.ndarray
@@ -25,8 +25,8 @@ class Network:
     temperature: float = 1.0
 
     def standardise(self, features: np.ndarray) -> np.ndarray:
-        """Features in standard deviations of the training set, limited so that no outlier dominates."""
-        return np.clip((features - self.centre) / self.scale, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        """Features on the scale of the training set and within its range, so that nothing is extrapolated."""
+        return (np.clip(features, *self.limits) - self.centre) / self.scale
 
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden activations and the uncalibrated logits."""
@@ -38,22 +38,26 @@ class Network:
         return sigmoid(self.forward(self.standardise(features))[1] / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int = 32, seed: int = 0) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0, hidden_units: int = 32, seed: int = 0
+) -> Network:
     """Train on four fifths of each class and calibrate on the rest.
 
-    Unless both labels occur, the network gives every row the smoothed share of label 1.
+    Each feature is scaled to a standard deviation of its ``emphasis``. Unless both labels occur, the
+    network gives every row the smoothed share of label 1.
     """
     width, positives = features.shape[1], labels.sum()
     bias = np.log([(positives + 1) / (len(labels) - positives + 1)])
     layers = np.zeros((width, hidden_units)), np.zeros(hidden_units), np.zeros(hidden_units), bias
     if positives in (0, len(labels)):
-        return Network(np.zeros(width), np.ones(width), *layers)
+        return Network(np.zeros((2, width)), np.zeros(width), np.ones(width), *layers)
 
     set_aside = np.zeros(len(labels), bool)
     for label in (0, 1):
         set_aside[np.flatnonzero(labels == label)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
     features = features.astype(np.float64)
-    network = Network(features.mean(axis=0), features.std(axis=0) + 0.01, *layers)
+    limits = np.array([features.min(axis=0), features.max(axis=0)])
+    network = Network(limits, features.mean(axis=0), (features.std(axis=0) + 0.01) / emphasis, *layers)
     inputs = network.standardise(features)
     _descend(network, inputs[~set_aside], labels[~set_aside], np.random.default_rng(seed))
     return replace(network, temperature=fit_temperature(network.forward(inputs[set_aside])[1], labels[set_aside]))
@@ -76,7 +80,8 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 def _descend(network: Network, inputs: np.ndarray, labels: np.ndarray, chance: np.random.Generator) -> None:
     for weights in (network.hidden_weights, network.output_weights):
         weights[:] = chance.normal(0, len(weights) ** -0.5, weights.shape)
-    optimiser = Adam([network.hidden_weights, network.hidden_bias, network.output_weights, network.output_bias], _RATE)
+    parameters = [network.hidden_weights, network.hidden_bias, network.output_weights, network.output_bias]
+    optimiser = Adam(parameters, [_RATE] * len(parameters))
     for _ in range(_STEPS):
         batch = chance.integers(len(labels), size=_BATCH)
         hidden, logits = network.forward(inputs[batch])

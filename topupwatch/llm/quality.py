@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from topupwatch.llm.arrays import pack_rows, unpack_rows
 from topupwatch.llm.network import Network, fit_network
-from topupwatch.llm.random_indexing import FEATURES, pool, word_vectors
+from topupwatch.llm.random_indexing import EMPHASIS, FEATURES, pool, word_vectors
 from topupwatch.llm.training import example_texts, known_labels
 from topupwatch.llm.words import text_function
 
@@ -48,4 +48,4 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
     examples = examples.select(F.xxhash64("text").alias("draw"), "label", pooled("text").alias("features"))
     table = examples.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
     features = unpack_rows(table["features"], np.float32, FEATURES)
-    return QualityModel(vectors, fit_network(features, table["label"].to_numpy()))
+    return QualityModel(vectors, fit_network(features, table["label"].to_numpy(), EMPHASIS))

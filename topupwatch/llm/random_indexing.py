@@ -9,16 +9,19 @@ digits reduced to their class) has vectors of its own.
 
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topupwatch.llm.arrays import mix, pack_rows, unpack_rows
-from topupwatch.llm.words import Words, text_chunks
+from topupwatch.llm.arrays import mix, pack_rows, runs, unpack_rows
+from topupwatch.llm.words import Words, distinct_per_row, sequence_hashes, text_chunks
 
 DIMENSIONS = 64
 FEATURES = 2 * DIMENSIONS + 3
+# A vector's many dimensions must not drown the three summary figures, or examples are learnt by their words.
+EMPHASIS = np.repeat([DIMENSIONS**-0.25, 1.0], [2 * DIMENSIONS, 3])
 
 _WORD_SLOTS, _SHAPE_SLOTS = 2**16, 2**11
 _SLOTS = _WORD_SLOTS + _SHAPE_SLOTS
@@ -51,22 +54,24 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """One row of :data:`FEATURES` numbers per text; zeros for a text without words.
 
-    They are the mean word vector, the mean shape vector, the length of the first, the mean cosine of
-    adjacent words (these two rise with repetition) and the logarithm of the number of words pooled.
+    They are the mean word vector, the mean shape vector, and three figures for what a mean hides: the
+    shares of words that repeat the one before or end a repeated triple, and the log of their number.
     """
     words = Words(texts)
-    word_slots, shape_slots = _slots(*_identities(words))
+    hashes, shapes = _identities(words)
+    slots, rows = np.stack(_slots(hashes, shapes), axis=1), words.rows()
     features = np.zeros((len(texts), FEATURES), np.float32)
-    for row in np.flatnonzero(words.counts):
-        first, end = words.bounds[row : row + 2]
+    for row, (first, end) in enumerate(pairwise(words.bounds)):
         for start in range(first, end, _WORDS_AT_ONCE):
-            stop = min(start + _WORDS_AT_ONCE, end)
-            weights = np.full(stop - start, 1 / (end - first), np.float32)
-            with_next = vectors.take(word_slots[start : min(stop + 1, end)], axis=0)
-            features[row, :DIMENSIONS] += weights @ with_next[: stop - start]
-            features[row, DIMENSIONS:-3] += weights @ vectors.take(shape_slots[start:stop], axis=0)
-            features[row, -2] += np.vdot(with_next[:-1], with_next[1:]) / (end - first)
-    features[:, -3] = np.linalg.norm(features[:, :DIMENSIONS], axis=1)
+            block = vectors.take(slots[start : min(start + _WORDS_AT_ONCE, end)], axis=0).reshape(-1, 2 * DIMENSIONS)
+            features[row, :-3] += np.ones(len(block), np.float32) @ block
+
+    starts, lengths = runs(rows, hashes)
+    features[:, -3] = np.bincount(rows[starts], lengths - 1, len(texts))
+    whole = rows[:-2] == rows[2:]
+    different = distinct_per_row(rows[2:][whole], sequence_hashes(hashes, 3)[whole])[0]
+    features[:, -2] = np.maximum(words.counts - 2, 0) - np.bincount(different, minlength=len(texts))
+    features /= np.maximum(words.counts, 1)[:, None]
     features[:, -1] = np.log1p(words.counts)
     return features
 

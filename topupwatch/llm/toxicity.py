@@ -28,8 +28,8 @@ TOXICITY_THRESHOLD = 0.7
 _STEM_BYTES = range(3, 9)
 # The G statistic that chance exceeds once in two hundred times.
 _MIN_EVIDENCE = 7.88
-_STEPS, _RATE = 500, 0.1
-_RIDGE = 0.3
+_STEPS, _RATE = 500, 0.05
+_RIDGE = 3.0
 
 
 @dataclass(frozen=True)
@@ -105,13 +105,13 @@ def minimise_risk(
 
     The loss of a text is the probability given to the wrong class. Whenever the estimated risk on
     harmless text is negative, the step raises that estimate instead. The less ``evidence`` there is
-    for a cue, the harder a ridge holds its weight down.
+    for a cue, the more slowly its weight grows and the harder a ridge holds it down.
     """
     positive_share = prior * confirmed / confirmed.sum()
     negative_share = ~confirmed / (~confirmed).sum() - positive_share
-    ridge = _RIDGE * prior / confirmed.sum() / evidence
+    ridge = _RIDGE * prior / confirmed.sum() / evidence**2
     weights, bias = np.zeros(len(evidence)), np.log([prior / (1 - prior)])
-    optimiser = Adam([weights, bias], _RATE)
+    optimiser = Adam([weights, bias], [_RATE * np.sqrt(evidence / _MIN_EVIDENCE), 2 * _RATE])
     for _ in range(_STEPS):
         toxic = sigmoid(bias + np.bincount(rows, weights[columns], len(confirmed)))
         shares = negative_share - positive_share if negative_share @ toxic >= 0 else -negative_share
@@ -144,7 +144,8 @@ def _select_cues(
     p, u = F.col("p"), F.col("u")
     evidence = 2 * (_fit(p, positives) + _fit(u, unlabelled) - _fit(p + u, positives + unlabelled))
     telling = counts.where((prior * p / positives >= (1 + prior) / 2 * u / unlabelled) & (evidence >= _MIN_EVIDENCE))
-    best = telling.select("cue", evidence.alias("evidence")).orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
+    best = telling.select("cue", evidence.alias("evidence"))
+    best = best.orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
     return best["cue"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
 
 

@@ -28,9 +28,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 class Adam:
     """Gradient descent with a step size per parameter (Kingma and Ba, ICLR 2015); updates in place."""
 
-    def __init__(self, parameters: list[np.ndarray], rate: float):
+    def __init__(self, parameters: list[np.ndarray], rates: list[np.ndarray | float]):
         self._parameters = parameters
-        self._rate = rate
+        self._rates = rates
         self._means = [np.zeros_like(values) for values in parameters]
         self._squares = [np.zeros_like(values) for values in parameters]
         self._steps = 0
@@ -38,8 +38,9 @@ class Adam:
     def step(self, gradients: list[np.ndarray]) -> None:
         """Move every parameter against its gradient."""
         self._steps += 1
-        for values, mean, square, gradient in zip(self._parameters, self._means, self._squares, gradients):
+        state = self._parameters, self._rates, self._means, self._squares
+        for values, rate, mean, square, gradient in zip(*state, gradients):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             scale = np.sqrt(square / (1 - 0.999**self._steps)) + 1e-8
-            values -= self._rate * mean / (1 - 0.9**self._steps) / scale
+            values -= rate * mean / (1 - 0.9**self._steps) / scale
