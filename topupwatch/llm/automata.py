@@ -32,11 +32,11 @@ class Automaton:
 
     successor: np.ndarray
     log_probability: np.ndarray
-    longest: int
+    lengths: range
 
     def log_likelihoods(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The log-probability of each range of ASCII bytes; none is over twice the longest example."""
-        possible = ends - starts <= 2 * self.longest
+        """The log-probability of each range of ASCII bytes; lengths far from the examples' are impossible."""
+        possible = (ends - starts >= self.lengths.start) & (ends - starts < self.lengths.stop)
         totals, states = np.where(possible, 0.0, -np.inf), np.zeros(len(starts), np.int64)
         active, step = np.flatnonzero(possible), 0
         while len(active := active[starts[active] + step < ends[active]]):
@@ -68,7 +68,7 @@ def infer_automaton(examples: Sequence[str], significance: float = 0.05) -> Auto
             _fold(target, state)
         else:
             kept.append(state)
-    return _tabulate(kept, max(map(len, examples)))
+    return _tabulate(kept, range(min(map(len, examples)) // 2, 2 * max(map(len, examples)) + 1))
 
 
 def _class_of(symbol: int) -> int:
@@ -126,7 +126,7 @@ def _fold(kept: _State, state: _State) -> None:
                 target.children[edge] = child
 
 
-def _tabulate(states: list[_State], longest: int) -> Automaton:
+def _tabulate(states: list[_State], lengths: range) -> Automaton:
     """Turn counts into probabilities, with Witten-Bell smoothing towards the format's own characters."""
     numbers = {state: number for number, state in enumerate(states)}
     symbols = range(END + 1)
@@ -142,5 +142,5 @@ def _tabulate(states: list[_State], longest: int) -> Automaton:
     return Automaton(
         np.array([*successor, [dead_end] * len(symbols)]),
         np.vstack([np.log(smoothed), np.full(len(symbols), _OFF_FORMAT)]),
-        longest,
+        lengths,
     )
