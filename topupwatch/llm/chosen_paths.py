@@ -91,8 +91,9 @@ def _tokens_per_split(threshold: float) -> int:
 
 def _agreement_chances(similarity: float) -> np.ndarray:
     """The probability that two sketches agree in 0, 1, 2, ... places."""
-    places = range(SKETCH_SIZE + 1)
-    return np.array([math.comb(SKETCH_SIZE, k) * similarity**k * (1.0 - similarity) ** (SKETCH_SIZE - k) for k in places])
+    agreeing = np.arange(SKETCH_SIZE + 1)
+    ways = np.array([float(math.comb(SKETCH_SIZE, count)) for count in agreeing])
+    return ways * similarity**agreeing * (1 - similarity) ** agreeing[::-1]
 
 
 def _least_agreement(threshold: float, miss: float) -> int:

@@ -201,8 +201,9 @@ class _Partitioning:
         winners = np.flatnonzero(np.isin(minimisers, split)[rows] & ~repeated)
         widths = np.full(len(winners), self.window)
         for part in slices(widths, self.bucket_bytes // 8):
-            spelled = lists(words.take(ranges(at[winners[part]], widths[part])).cast(pa.binary()), widths[part])
-            yield _verdict_rows(doc_ids[winners[part]], first[winners[part]], self.window, pc.binary_join(spelled, b" "))
+            some = winners[part]
+            spelled = lists(words.take(ranges(at[some], widths[part])).cast(pa.binary()), widths[part])
+            yield _verdict_rows(doc_ids[some], first[some], self.window, pc.binary_join(spelled, b" "))
 
     def _repeated(self, words: Words, at: np.ndarray, hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """Which windows also occur under a smaller id. Hashes only rule out those that occur once."""
@@ -262,7 +263,7 @@ def _cut_words(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     """Take word ranges out of texts, each with the white space that follows it."""
     words = Words(texts)
     rows, cuts = owners(pc.list_value_length(cuts).fill_null(0).to_numpy()), cuts.flatten()
-    edges = (words.bounds[rows] + np.minimum(cuts.field(end).to_numpy(), words.counts[rows]) for end in ("first", "end"))
+    edges = (words.bounds[rows] + np.minimum(edge.to_numpy(), words.counts[rows]) for edge in cuts.flatten())
     gone = np.flatnonzero(_covered(len(words.starts), *edges))
     gone_rows = words.rows()[gone]
     starts, lengths = runs(gone_rows, gone - np.arange(len(gone)))
