@@ -17,8 +17,10 @@ from topupwatch.sinks.base import TableSpec, with_deletions
 from topupwatch.sinks.jdbc import MYSQL, JdbcStore, merge_statements
 from topupwatch.sinks.redis import RedisStore
 from topupwatch.sinks.tables import OFFSETS
+from topupwatch.storage import Folder
 
 SPEC = TableSpec("hourlyTotals", "hour string, province string, cnt bigint, note string", ("hour", "province"))
+SLICED = replace(SPEC, partition_by=("hour",), sliced=True)
 
 
 @pytest.fixture
@@ -96,6 +98,71 @@ def test_parquet_tables_merge_their_writes_and_keep_older_reads_valid(store, row
     assert rows_of(first_read) == [("01", "a", 1, "")]
 
 
+@pytest.fixture
+def listed(monkeypatch):
+    """Every folder entry that has been listed."""
+    entries, names = [], Folder.names
+
+    def recording(folder):
+        entries.extend(found := names(folder))
+        return found
+
+    monkeypatch.setattr(Folder, "names", recording)
+    return entries
+
+
+def test_a_write_lists_only_the_newest_marks_however_old_the_table_is(store, rows, listed):
+    counts = []
+    for age in (1_010, 30_010):
+        table = store.table(replace(SPEC, name=f"aged{age}", keys=(), bulky=True))
+        for number in range(age):
+            merged = f"_1_{number - 9:012d}" if number % 10 == 9 else ""
+            mark = Path(table.path, "_done", f"{number // 1000:09d}", f"{number:012d}_append_00000000_q{merged}")
+            mark.parent.mkdir(parents=True, exist_ok=True)
+            mark.touch()
+        listed.clear()
+        table.append(rows(("01", "a", 1, "")), "next")
+        counts.append(sum("_" in name for name in listed))
+    assert counts[0] == counts[1] < 50
+
+
+def test_a_bulky_table_merges_its_newest_writes_and_keeps_their_deletions(store, rows, monkeypatch):
+    monkeypatch.setattr(parquet, "COMPACT_AFTER_WRITES", 1)
+    table = store.table(replace(SPEC, bulky=True))
+    for number in range(8):
+        deleted = rows((str(number - 4), "a", 0, "")).select(*SPEC.keys)
+        table.upsert(with_deletions(rows((str(number), "a", number, "")), deleted), f"q-{number}")
+    assert rows_of(table.read()) == [(str(number), "a", number, "") for number in range(4, 8)]
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(folders) == 2 and table.last_token() == "q-7"
+    assert not folders & {Path(path).name for path in store.superseded_paths()}
+
+
+def test_a_slice_costs_the_same_to_update_whatever_the_others_hold(store, rows, listed, monkeypatch):
+    monkeypatch.setattr(parquet, "COMPACT_AFTER_WRITES", 2)
+    table, opened = store.table(SLICED), []
+    for hour in ("01", "02", "03"):
+        for count in range(4):
+            table.upsert(rows((hour, "a", count, "")))
+        listed.clear()
+        opened.append((len(table.read_slices([hour]).inputFiles()), len(listed)))
+    assert opened == [(2, 6)] * 3
+    assert rows_of(table.read()) == [(hour, "a", 3, "") for hour in ("01", "02", "03")]
+
+
+def test_slices_are_replaced_together_or_not_at_all(store, rows, monkeypatch):
+    table, first = store.table(SLICED), [("", "a", 1, ""), ("1/2 %3A", "a", 2, ""), ("kept", "a", 3, "")]
+    table.upsert(rows(*first))
+    with pytest.raises(ValueError, match="hour=kept"):
+        table.replace_slices(rows(first[2]), [""])
+    with monkeypatch.context() as killed_before_the_mark:
+        killed_before_the_mark.setattr(parquet.ParquetTable, "_commit", lambda *_: None)
+        table.replace_slices(rows(("", "lost", 0, "")), ["", "kept"])
+    assert rows_of(table.read()) == first
+    table.replace_slices(rows(("", "b", 4, "")), ["", "1/2 %3A"])
+    assert rows_of(table.read()) == [("", "b", 4, ""), first[2]]
+
+
 def test_an_arrival_log_reads_a_span_of_time_with_its_ends(spark, tmp_path):
     log = ArrivalLog(spark, str(tmp_path / "log"), "arrived_at timestamp_ntz")
     times = [datetime.min, at(microseconds=-1), NOON, at(days=1), at(days=1, microseconds=1), datetime.max]

@@ -1,13 +1,12 @@
 """An append-only Parquet folder of rows by arrival date, which any Parquet reader can open."""
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupwatch.storage import Folder
+from topupwatch.storage import Folder, appender
 
 _DATE_PREFIX = "arrival_date="
 
@@ -33,17 +32,15 @@ class ArrivalLog:
     def append(self, rows: DataFrame) -> None:
         """Add rows. An interrupted write may leave some of them stored."""
         dated = rows.withColumn("arrival_date", F.col("arrived_at").cast("date"))
-        # Under Hadoop's default attempt id, this commit would also publish the leftovers of a killed write.
-        writer = dated.write.option("mapreduce.job.application.attempt.id", 1 + uuid.uuid4().int % 10**9)
-        writer.mode("append").partitionBy("arrival_date").parquet(self.path)
+        appender(dated).partitionBy("arrival_date").parquet(self.path)
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
-        return not self._dates()
+        return not self.dates()
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read_dates(self._dates())
+        return self._read_dates(self.dates())
 
     def during(self, span: tuple[datetime, datetime], margin: timedelta = timedelta(0)) -> DataFrame:
         """The rows that arrived in a span of time, its ends included, or within ``margin`` of it.
@@ -52,15 +49,18 @@ class ArrivalLog:
         """
         first, last = span
         first, last = first - min(margin, first - datetime.min), last + min(margin, datetime.max - last)
-        dates = [date for date in self._dates() if first.date().isoformat() <= date <= last.date().isoformat()]
+        dates = [date for date in self.dates() if first.date().isoformat() <= date <= last.date().isoformat()]
         return self._read_dates(dates).where(F.col("arrived_at").between(first.isoformat(), last.isoformat()))
 
-    def _dates(self) -> list[str]:
+    def dates(self) -> list[str]:
+        """The arrival dates in ascending order, as ``yyyy-MM-dd``."""
         names = Folder(self.spark, self.path).names()
         return [name.removeprefix(_DATE_PREFIX) for name in names if name.startswith(_DATE_PREFIX)]
 
-    def _read_dates(self, dates: list[str]) -> DataFrame:
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's files or date folders."""
         reader = self.spark.read.schema(f"{self.columns}, arrival_date date")
-        if not dates:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*[f"{self.path}/{_DATE_PREFIX}{date}" for date in dates])
+        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet().limit(0)
+
+    def _read_dates(self, dates: list[str]) -> DataFrame:
+        return self.read_paths([f"{self.path}/{_DATE_PREFIX}{date}" for date in dates])

@@ -1,7 +1,7 @@
 """What a job needs from the place it writes to."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Literal, Protocol
@@ -21,8 +21,9 @@ WriteMode = Literal["append", "upsert", "replace"]
 class TableSpec:
     """A table's name, columns and non-null keys, whichever store holds it.
 
-    The last two fields only concern files. ``partition_by`` names the folder levels. ``bulky``
-    marks a table that grows with the log, which must not be rewritten just to merge small files.
+    The last fields mainly concern files. ``partition_by`` names the folder levels. ``bulky`` marks a
+    table that grows with the log, which must not be rewritten as a whole just to merge small files.
+    In a ``sliced`` table, each value of the first folder level, a text, can be worked on alone.
     """
 
     name: str
@@ -30,6 +31,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     bulky: bool = False
+    sliced: bool = False
 
 
 class Table(ABC):
@@ -52,6 +54,10 @@ class Table(ABC):
     def last_token(self) -> str | None:
         """The token of the latest write that had one."""
 
+    def read_slices(self, values: Collection[str]) -> DataFrame:
+        """The current rows of some slices."""
+        return self.read().where(F.col(self.spec.partition_by[0]).isin(list(values)))
+
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add all rows."""
         self._write_once("append", rows, token)
@@ -101,6 +107,6 @@ def with_deletions(rows: DataFrame, deleted: DataFrame) -> DataFrame:
 
 def in_parallel(spark: SparkSession, *writes: Callable[[], None]) -> None:
     """Run independent writes as concurrent Spark jobs, and fail if any of them fails."""
-    with ThreadPoolExecutor(len(writes)) as pool:
+    with ThreadPoolExecutor(len(writes) or 1) as pool:
         for future in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
             future.result()

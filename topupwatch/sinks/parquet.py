@@ -4,38 +4,54 @@ A write never touches existing files. It adds a folder ``write=<name>`` and then
 an empty file under ``_done``; readers ignore folders without that mark. So a write is all or
 nothing, even on an object store, and an upsert costs only the rows it changes. Reading takes the
 newest row of each key since the last full write.
+
+A write looks only at the newest marks, and merges the newest folders when they have become many.
+Its cost thus does not depend on how old the table is.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.sinks.base import DELETED, Table, TableSpec, WriteMode
-from topupwatch.storage import Folder
+from topupwatch.storage import Folder, partition_folder, partition_value
 
 COMPACT_AFTER_WRITES = 30
 
+# How often a row of a bulky table is merged into a larger folder. This bounds the size of a merge.
+_MERGE_LEVELS = 2
+
 
 class _Write(NamedTuple):
-    """The parts of a write's name. Names sort in the order of writing."""
+    """The parts of a write's name. Names sort in the order of writing.
+
+    A merge has a ``level`` above 0, and stands for all writes from the number ``since`` on.
+    """
 
     number: str
     mode: str
     attempt: str
     token: str
+    level: str = "0"
+    since: str = ""
+
+    @property
+    def name(self) -> str:
+        return "_".join(self if self.since else self[:4])
 
     @property
     def folder(self) -> str:
-        return f"write={'_'.join(self)}"
+        return f"write={self.name}"
 
     @property
     def mark(self) -> str:
         # A thousand marks to a folder keep the newest ones quick to list, however old the table is.
-        return f"_done/{self.number[:-3]}/{'_'.join(self)}"
+        return f"{self.number[:-3]}/{self.name}"
 
 
 class ParquetTable(Table):
@@ -47,19 +63,10 @@ class ParquetTable(Table):
 
     def read(self) -> DataFrame:
         """The rows as of this call; later writes do not change the result."""
-        writes = _take_current(_newest_first(self.spark, self.path))
-        if not writes:
-            return self._no_rows()
-        reader = self.spark.read.schema(f"{self.spec.columns}, {DELETED} boolean, write string")
-        rows = reader.option("basePath", self.path).parquet(*[f"{self.path}/{write.folder}" for write in writes])
-        if len(writes) > 1 and any(write.mode == "upsert" for write in writes):
-            values = [name for name in self.schema.names if name not in self.spec.keys]
-            newest = F.max_by(F.struct(*values, DELETED), "write").alias("newest")
-            rows = rows.groupBy(*self.spec.keys).agg(newest).select(*self.spec.keys, "newest.*")
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*self.schema.names)
+        return self._live_rows({write.folder: write for write in _current(self._marks())})
 
     def last_token(self) -> str | None:
-        latest = next(_newest_first(self.spark, self.path), None)
+        latest = next(self._marks(), None)
         return latest.token if latest and latest.token else None
 
     def compact(self) -> None:
@@ -67,15 +74,103 @@ class ParquetTable(Table):
         self.replace(self.read())
 
     def _write(self, mode: WriteMode, rows: DataFrame, token: str | None) -> None:
+        self._commit(self._stage(mode, rows, token))
+        for level in range(_MERGE_LEVELS):
+            alike = takewhile(lambda write: write.level == str(level), _current(self._marks()))
+            newest = list(islice(alike, COMPACT_AFTER_WRITES + 1))
+            if len(newest) <= COMPACT_AFTER_WRITES:
+                return
+            if not self.spec.bulky:
+                self.compact()
+                return
+            self._merge([write for write in newest if write.mode != "replace"], level + 1)
+
+    def _merge(self, writes: list[_Write], level: int) -> None:
+        rows = self._newest_rows({write.folder: write for write in writes}).hint("rebalance", *self.spec.partition_by)
+        mode = "upsert" if any(write.mode == "upsert" for write in writes) else "append"
+        self._commit(self._stage(mode, rows, None, level=str(level), since=writes[-1].since or writes[-1].number))
+
+    def _stage(self, mode: WriteMode, rows: DataFrame, token: str | None, **merged: str) -> _Write:
         if token and not token.replace("-", "").isalnum():
             raise ValueError(f"A token may hold only letters, digits and hyphens: {token!r}.")
-        earlier = _take_current(_newest_first(self.spark, self.path))
-        number, last_token = (int(earlier[0].number) + 1, earlier[0].token) if earlier else (0, "")
-        write = _Write(f"{number:012d}", mode, uuid.uuid4().hex[:8], token or last_token)
+        latest = next(self._marks(), None)
+        number, last_token = (int(latest.number) + 1, latest.token) if latest else (0, "")
+        write = _Write(f"{number:012d}", mode, uuid.uuid4().hex[:8], token or last_token, **merged)
         rows.write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/{write.folder}")
-        Folder(self.spark, self.path).touch(write.mark)
-        if len(earlier) >= COMPACT_AFTER_WRITES and mode != "replace" and not self.spec.bulky:
-            self.compact()
+        return write
+
+    def _commit(self, write: _Write) -> None:
+        Folder(self.spark, self.path).touch(f"_done/{write.mark}")
+
+    def _marks(self) -> Iterator[_Write]:
+        return _newest_first(self.spark, f"{self.path}/_done")
+
+    def _newest_rows(self, folders: dict[str, _Write]) -> DataFrame:
+        """The rows of these folders with ``is_deleted``; where some are upserts, the newest of each key."""
+        reader = self.spark.read.schema(f"{self.spec.columns}, {DELETED} boolean, write string")
+        rows = reader.option("basePath", self.path).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        writes = set(folders.values())
+        if len(writes) == 1 or all(write.mode != "upsert" for write in writes):
+            return rows.drop("write")
+        values = [name for name in self.schema.names if name not in self.spec.keys]
+        newest = F.max_by(F.struct(*values, DELETED), "write").alias("newest")
+        return rows.groupBy(*self.spec.keys).agg(newest).select(*self.spec.keys, "newest.*")
+
+    def _live_rows(self, folders: dict[str, _Write]) -> DataFrame:
+        if not folders:
+            return self._no_rows()
+        return self._newest_rows(folders).where(~F.col(DELETED).eqNullSafe(True)).select(*self.schema.names)
+
+
+class SlicedParquetTable(ParquetTable):
+    """A table whose slices are read, replaced and compacted one by one, never touching the others.
+
+    Each slice has a copy of the marks of the writes that concern it. The copies count only once the
+    write's own mark exists, so a write to many slices is still all or nothing.
+    """
+
+    def slices(self) -> list[str]:
+        """The slices that have ever been written."""
+        return sorted(map(partition_value, Folder(self.spark, f"{self.path}/_slices").names()))
+
+    def read(self) -> DataFrame:
+        return self.read_slices(self.slices())
+
+    def read_slices(self, values: Collection[str]) -> DataFrame:
+        parts = map(self._part, values)
+        rows = self._live_rows({f"{write.folder}/{part}": write for part in parts for write in self._writes_to(part)})
+        return rows.fillna("", self.spec.partition_by[0])
+
+    def replace_slices(self, rows: DataFrame, values: Collection[str]) -> None:
+        """Make ``rows``, which must lie in these slices, their only rows."""
+        write = self._stage("replace", rows.selectExpr(*self._typed_columns()), None)
+        parts = set(map(self._part, values))
+        if outside := self._parts_of(write) - parts:
+            raise ValueError(f"Some rows lie outside the slices to replace: {', '.join(sorted(outside))}.")
+        self._commit_to(parts, write)
+
+    def _write(self, mode: WriteMode, rows: DataFrame, token: str | None) -> None:
+        write = self._stage(mode, rows, token)
+        parts = self._parts_of(write).union(map(self._part, self.slices()) if mode == "replace" else ())
+        self._commit_to(parts, write)
+        if crowded := [partition_value(part) for part in parts if len(self._writes_to(part)) > COMPACT_AFTER_WRITES]:
+            self.replace_slices(self.read_slices(crowded).hint("rebalance", *self.spec.partition_by), crowded)
+
+    def _commit_to(self, parts: Iterable[str], write: _Write) -> None:
+        table = Folder(self.spark, self.path)
+        for part in parts:
+            table.create(f"{write.folder}/{part}")
+            table.touch(f"_slices/{part}/{write.mark}")
+        self._commit(write)
+
+    def _part(self, value: str) -> str:
+        return partition_folder(self.spark, self.spec.partition_by[0], value)
+
+    def _parts_of(self, write: _Write) -> set[str]:
+        return {name for name in Folder(self.spark, f"{self.path}/{write.folder}").names() if "=" in name}
+
+    def _writes_to(self, part: str) -> list[_Write]:
+        return list(_current(_slice_marks(self.spark, self.path, part)))
 
 
 @dataclass(frozen=True)
@@ -87,32 +182,48 @@ class ParquetStore:
 
     def table(self, spec: TableSpec) -> ParquetTable:
         """Open a table; the first write creates it."""
-        return ParquetTable(self.spark, spec, self._path(spec.name))
+        return (SlicedParquetTable if spec.sliced else ParquetTable)(self.spark, spec, self._path(spec.name))
 
     def superseded_paths(self) -> list[str]:
         """The marks and folders that no new read needs. Removing them is left to a retention job."""
-        paths = []
-        for table in map(self._path, Folder(self.spark, self.folder).names()):
-            writes = _newest_first(self.spark, table)
-            _take_current(writes)
-            paths += [f"{table}/{part}" for write in writes for part in (write.mark, write.folder)]
-        return paths
+        tables = map(self._path, Folder(self.spark, self.folder).names())
+        return [f"{table}/{path}" for table in tables for path in _superseded(self.spark, table)]
 
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
 
 
-def _newest_first(spark: SparkSession, table: str) -> Iterator[_Write]:
-    for thousand in reversed(Folder(spark, f"{table}/_done").names()):
-        for name in reversed(Folder(spark, f"{table}/_done/{thousand}").names()):
+def _newest_first(spark: SparkSession, marks: str) -> Iterator[_Write]:
+    for thousand in reversed(Folder(spark, marks).names()):
+        for name in reversed(Folder(spark, f"{marks}/{thousand}").names()):
             yield _Write(*name.split("_"))
 
 
-def _take_current(newest_first: Iterator[_Write]) -> list[_Write]:
-    """Take the writes back to the last full one, which make up the table now."""
-    current = []
+def _slice_marks(spark: SparkSession, table: str, part: str) -> Iterator[_Write]:
+    done = Folder(spark, f"{table}/_done")
+    return (write for write in _newest_first(spark, f"{table}/_slices/{part}") if done.has(write.mark))
+
+
+def _current(newest_first: Iterable[_Write]) -> Iterator[_Write]:
+    """The writes that make up the table now: back to the last full one, less those that were merged."""
+    merged_since = None
     for write in newest_first:
-        current.append(write)
-        if write.mode == "replace":
-            break
-    return current
+        if merged_since is None or write.number < merged_since:
+            yield write
+            if write.mode == "replace":
+                return
+            merged_since = write.since or merged_since
+
+
+def _superseded(spark: SparkSession, table: str) -> Iterator[str]:
+    def outdated(newest_first: Iterator[_Write]) -> list[_Write]:
+        writes = list(newest_first)
+        return sorted(set(writes) - set(_current(writes)))
+
+    parts = Folder(spark, f"{table}/_slices").names()
+    for part in parts:
+        for write in outdated(_slice_marks(spark, table, part)):
+            yield from (f"_slices/{part}/{write.mark}", f"{write.folder}/{part}")
+    if not parts:
+        for write in outdated(_newest_first(spark, f"{table}/_done")):
+            yield from (f"_done/{write.mark}", write.folder)

@@ -8,8 +8,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What Spark calls the folder of a partition whose value is null or empty.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -71,6 +75,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds to a folder of files, in which an earlier write may have been killed."""
+    # Under Hadoop's default attempt id, this commit would also publish the leftovers of that write.
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + uuid.uuid4().int % 10**9)
+
+
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The name that a partitioned write gives the folder of this value."""
+    names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return names.getPartitionPathString(column, value)
+
+
+def partition_value(folder: str) -> str:
+    """The inverse of :func:`partition_folder`."""
+    value = unquote(folder.partition("=")[2])
+    return "" if value == _NO_VALUE else value
+
+
 class Folder:
     """The entries of one folder, which need not exist yet."""
 
@@ -90,9 +112,13 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
-    def create(self) -> None:
-        """Make the folder and its parents."""
-        self._files.mkdirs(self._root)
+    def has(self, name: str) -> bool:
+        """Whether the entry exists."""
+        return self._files.exists(self._entry(name))
+
+    def create(self, name: str = "") -> None:
+        """Make the folder, or one inside it, and the folders leading there."""
+        self._files.mkdirs(self._entry(name))
 
     def touch(self, name: str) -> None:
         """Make an empty file, and the folders leading to it; it must not exist yet."""
