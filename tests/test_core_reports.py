@@ -66,9 +66,13 @@ def test_money_is_published_as_a_plain_decimal_that_reads_back_exactly(spark):
     assert [row[3] for row in rows_of(overview.typed_hash_fields(money))] == list(map(float, fees))
 
 
-def test_an_overflowing_time_total_spoils_no_other_figure(spark):
+def test_a_time_total_beyond_64_bits_stays_exact(spark):
     log = log_of(spark, [notification(receiveNotifyTime="99991231235959999")] * 200)
-    assert rows_of(overview.daily_overview(log).drop("rechargeTimeMs")) == [("20240301", 200, 200, 200_000.0, None)]
+    record = log.first()
+    total = 200 * (int(record.receiveNotifyTime) - int(record.requestId[:17]))
+    assert total > 2**63
+    assert rows_of(overview.daily_overview(log).drop("rechargeTimeMs")) == [("20240301", 200, 200, 200_000.0, total)]
+    assert ("20240301", "rechargeTime", str(total)) in rows_of(overview.overview_hash(log))
 
 
 def test_hourly_reports(log, provinces):

@@ -52,6 +52,11 @@ def sum_if(condition: Column | str, value: Column | str) -> Column:
     return F.sum(F.when(as_column(condition), as_column(value)).otherwise(0))
 
 
+def wide_sum(value: Column | str) -> Column:
+    """Aggregate: the exact sum of 64-bit integers, as ``decimal(38,0)``."""
+    return F.sum(as_column(value).cast("decimal(28,0)"))
+
+
 def exact_product(left: Column | str, right: Column | str) -> Column:
     """The product of two counts as a wide decimal, for comparing ratios without overflow."""
     return as_column(left).cast("decimal(18,0)") * as_column(right).cast("decimal(18,0)")

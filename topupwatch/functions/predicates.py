@@ -6,7 +6,7 @@ Every predicate reads the columns of a decoded log, which are named like the JSO
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topupwatch.functions.numbers import as_column, is_valid_fee
+from topupwatch.functions.numbers import as_column, fee, is_valid_fee
 from topupwatch.functions.reuse import built_once
 from topupwatch.functions.times import is_valid_time, starts_with_valid_time
 
@@ -64,6 +64,12 @@ def is_accepted() -> Column:
     return (is_service(REQUEST) | timed_notification) & _is_usable()
 
 
+@built_once
+def earned_fee() -> Column:
+    """The fee of an accepted notification of success; null for every other record."""
+    return F.when(succeeded() & is_accepted_notification(), fee("chargefee"))
+
+
 @built_once
 def reject_reason() -> Column:
     """The first reason for which a record would break a report; null if there is none.

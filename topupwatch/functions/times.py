@@ -40,6 +40,11 @@ def start_time(request_id: Column | str) -> Column:
     return F.substring(request_id, 1, 17)
 
 
+def month_key(time: Column | str) -> Column:
+    """``yyyyMM`` of a time or request id."""
+    return F.substring(time, 1, 6)
+
+
 def day_key(time: Column | str) -> Column:
     """``yyyyMMdd`` of a time or request id."""
     return F.substring(time, 1, 8)

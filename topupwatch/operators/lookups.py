@@ -1,6 +1,6 @@
-"""Broadcasts behind a size check. Nothing else in the library asks for a broadcast."""
+"""Broadcasts behind a size check, for every side whose size is not fixed by a parameter."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.storage import materialize
@@ -16,13 +16,15 @@ def pinned_lookup(
 ) -> DataFrame:
     """Read a lookup table once, now, so that a stream does not read it again for every batch.
 
-    A small lookup is held in the plan and broadcast. A larger one is left to
-    :func:`broadcast_if_small`.
+    A small lookup is held in the plan and broadcast. One with too many or too wide rows, which are
+    not fetched, is left to :func:`broadcast_if_small`.
     """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > max_bytes:
+    narrow = _row_bytes(lookup) <= max_bytes // max_rows
+    columns = [F.when(narrow, F.col(name)).alias(name) for name in lookup.columns]
+    head = lookup.select(*columns, narrow.alias("_narrow")).limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or not all(head["_narrow"].to_pylist()):
         return broadcast_if_small(lookup, max_bytes)
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    return F.broadcast(lookup.sparkSession.createDataFrame(head.drop_columns("_narrow"), lookup.schema))
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -32,7 +34,10 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     that does not fit is joined by a shuffle, in which adaptive execution splits hot keys.
     """
     rows = materialize(rows)
-    # A fixed cost per cell, and the row's JSON text for whatever varies in length.
-    row_bytes = _CELL_BYTES * len(rows.columns) + F.octet_length(F.to_json(F.struct("*")))
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    size = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """A fixed cost per cell, and the row's JSON text for whatever varies in length."""
+    return _CELL_BYTES * len(rows.columns) + F.octet_length(F.to_json(F.struct("*")))

@@ -6,10 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topupwatch.operators.lookups import broadcast_if_small
+
 _WORD_BITS = 6
 _TREE_BITS = 7
 _TREE_SHIFTS = range(0, 63, _TREE_BITS)
 _NEIGHBOUR_SHIFTS = (18, 41)
+_COVER_SHIFTS = range(4, 64, 10)
 
 
 def presence_words(rows: DataFrame, keys: Sequence[str], position: str, *aggregates: Column) -> DataFrame:
@@ -57,6 +60,25 @@ def gaps(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     return borders.where(F.col("before") + 1 < F.col("after")).drop("first")
 
 
+def near_ranges(rows: DataFrame, ranges: DataFrame, key: str, position: str) -> DataFrame:
+    """The rows with ``low <= position < high`` for some range of their key, and a few beside them.
+
+    Each range is covered by about a thousand aligned blocks at most, of a size that suits its width, and
+    the rows are semi-joined with those. A row under blocks of several sizes comes once for each size.
+    """
+    low, last, shift = F.col("low"), F.col("high") - 1, F.col("shift")
+
+    def suffices(bits: Column) -> Column:
+        return _shift_right(last, bits) - _shift_right(low, bits) <= 2**_COVER_SHIFTS.step
+
+    sized = ranges.withColumn("shift", F.filter(F.lit(list(_COVER_SHIFTS)), suffices)[0])
+    cover = F.explode(F.sequence(_shift_right(low, shift), _shift_right(last, shift)))
+    blocks = broadcast_if_small(sized.select(key, shift, cover.alias("block")).distinct())
+    used = F.lit([bits for (bits,) in sized.select(shift).distinct().collect()]).cast("array<int>")
+    placed = rows.withColumn("shift", F.explode(used)).withColumn("block", _shift_right(F.col(position), shift))
+    return placed.join(blocks, [key, "shift", "block"], "left_semi").select(*rows.columns)
+
+
 def range_sums(
     points: DataFrame, ranges: DataFrame, key: str, position: str, measures: Sequence[str]
 ) -> DataFrame:

@@ -2,7 +2,7 @@ SELECT day, minute[9:] AS field, count(*) AS total, NULL::DOUBLE AS money FROM o
 UNION ALL
 SELECT day, 'rechargeCount', count(*), NULL FROM overview_notifications GROUP BY 1
 UNION ALL
-SELECT day, 'rechargeTime', sum(elapsed_raw)::BIGINT, NULL FROM overview_notifications GROUP BY 1
+SELECT day, 'rechargeTime', sum(elapsed_raw)::DECIMAL(38, 0), NULL FROM overview_notifications GROUP BY 1
 UNION ALL
 SELECT day, 'successRechargeCount', count(*), NULL FROM overview_notifications WHERE success GROUP BY 1
 UNION ALL

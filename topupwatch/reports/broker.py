@@ -8,11 +8,11 @@ every write to the offset store: ``commit_id``, ``consumer_group``, ``topic_part
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topupwatch.functions.numbers import div, fee
-from topupwatch.functions.predicates import NOTIFICATION, is_accepted_notification, succeeded
+from topupwatch.functions.numbers import div
+from topupwatch.functions.predicates import NOTIFICATION, earned_fee
 from topupwatch.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, timestamp_ms, to_timestamp
 from topupwatch.operators.lookups import broadcast_if_small, pinned_lookup
-from topupwatch.operators.ranges import gaps, neighbours, presence_words, range_sums
+from topupwatch.operators.ranges import gaps, near_ranges, neighbours, presence_words, range_sums
 from topupwatch.operators.records import notifications
 from topupwatch.sources.decoding import decode_log, decode_service
 from topupwatch.sources.messages import BATCH_SECONDS, MESSAGES_PER_BATCH, topic_partition
@@ -133,12 +133,7 @@ def offset_rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
     steps = neighbours(commits, _ENTRY, "commit_id", head="until_offset", tail="until_offset")
     rewinds = steps.where(F.col("after") < F.col("before"))
     ranges = materialize(rewinds.withColumnsRenamed({"after": "low", "before": "high"}))
-    earned = F.when(succeeded() & is_accepted_notification(), fee("chargefee"))
-    points = materialize(
-        decode_log(messages, "payload")
-        .groupBy(topic_partition(), "offset_no")
-        .agg(F.lit(1).cast("long").alias("replayed"), F.max(earned).alias("money"))
-    )
+    points = materialize(rewound_messages(messages, ranges))
     sums = range_sums(points, ranges, "topic_partition", "offset_no", ["replayed", "money"])
     return (
         ranges.join(broadcast_if_small(sums), ["topic_partition", "low", "high"], "left")
@@ -148,6 +143,16 @@ def offset_rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def rewound_messages(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The distinct messages in and close to the ranges, with the ``money`` they earn. No other is parsed."""
+    named = messages.select(topic_partition(), "offset_no", "payload")
+    return (
+        decode_log(near_ranges(named, ranges, "topic_partition", "offset_no"), "payload")
+        .groupBy("topic_partition", "offset_no")
+        .agg(F.lit(1).cast("long").alias("replayed"), F.max(earned_fee()).alias("money"))
+    )
+
+
 def _stretches(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``size``, ``oldest`` arrival and highest ``offset`` of each stretch between stored offsets."""
     cuts = stored.groupBy("topic_partition").agg(F.collect_set("stored_offset").alias("cuts"))

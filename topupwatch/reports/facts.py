@@ -1,6 +1,6 @@
 """Tables for other tools to query: typed lines, per-record facts and the drill-down cube."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import fee, sum_if, whole_number
@@ -12,17 +12,17 @@ from topupwatch.sources.decoding import CORE_FIELDS, EXTRA_FIELDS, decode_log
 ALL_VALUES = "*"
 
 
+def typed_fields() -> dict[str, Column]:
+    """Every field of a decoded log by name: amounts and counts as numbers, null if they are none."""
+    numbers = {"chargefee": fee("chargefee"), "shouldfee": fee("shouldfee"), "prodCnt": whole_number("prodCnt")}
+    return {name: F.col(name) for name in (*CORE_FIELDS, *EXTRA_FIELDS)} | numbers
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Every log line as typed columns; nothing is filtered, and a bad value is null on its own."""
-    typed = decode_log(lines, "line_text", EXTRA_FIELDS).withColumns(
-        {
-            "day": F.when(starts_with_valid_time("requestId"), day_key("requestId")),
-            "chargefee": fee("chargefee"),
-            "shouldfee": fee("shouldfee"),
-            "prodCnt": whole_number("prodCnt"),
-        }
-    )
-    return typed.select("line_id", "malformed", "day", *CORE_FIELDS, *EXTRA_FIELDS)
+    day = F.when(starts_with_valid_time("requestId"), day_key("requestId"))
+    fields = [value.alias(name) for name, value in typed_fields().items()]
+    return decode_log(lines, "line_text", EXTRA_FIELDS).select("line_id", "malformed", day.alias("day"), *fields)
 
 
 def enrich_records(log: DataFrame, provinces: DataFrame) -> DataFrame:

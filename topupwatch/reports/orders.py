@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from topupwatch.functions.numbers import div, sum_if
 from topupwatch.functions.predicates import failed, non_empty, succeeded
 from topupwatch.functions.times import day_key, duration_ms, format_time
+from topupwatch.operators.lookups import broadcast_if_small
 from topupwatch.operators.records import accepted, notifications, with_province
 
 
@@ -108,25 +109,23 @@ def retry_recovery(log: DataFrame, within: timedelta = timedelta(minutes=30)) ->
 def double_charged_orders(log: DataFrame) -> DataFrame:
     """Orders that succeeded under several requests, and the refund for all charges but the first.
 
-    The notifications of one request are one charge, worth their highest fee.
+    The notifications of one request are one charge, worth their highest fee. A first pass finds the few
+    such orders and their first request, so that the second can add up the other charges directly.
     """
+    successes = notifications(log.where(succeeded() & non_empty("orderId"))).withColumnRenamed("orderId", "orderid")
+    first, last = F.min("requestId"), F.max("requestId")
+    orders = successes.groupBy("orderid").agg(first.alias("first_requestid"), (first != last).alias("repeated"))
     charges = (
-        notifications(log.where(succeeded() & non_empty("orderId")))
-        .groupBy(F.col("orderId").alias("orderid"), "requestId")
+        successes.join(broadcast_if_small(orders.where("repeated")), "orderid")
+        .groupBy("orderid", "first_requestid", "requestId")
         .agg(F.max("fee").alias("worth"))
     )
-    orders = charges.groupBy("orderid").agg(
+    totals = charges.groupBy("orderid", "first_requestid").agg(
         F.count("*").alias("charges"),
         F.sum("worth").alias("money"),
-        F.min(F.struct("requestId", "worth")).alias("first"),
-    )
-    return orders.where(F.col("charges") > 1).select(
-        "orderid",
-        "charges",
-        "money",
-        F.col("first.requestId").alias("first_requestid"),
-        (F.col("money") - F.col("first.worth")).alias("refund"),
+        sum_if(F.col("requestId") != F.col("first_requestid"), "worth").alias("refund"),
     )
+    return totals.select("orderid", "charges", "money", "first_requestid", "refund")
 
 
 def _with_recovery(failures: DataFrame, successes: DataFrame, limit_ms: int) -> DataFrame:

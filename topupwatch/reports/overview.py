@@ -7,7 +7,7 @@ case. :func:`topupwatch.reports.reconciliation.report_reconciliation` shows what
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topupwatch.functions.numbers import div, sum_if
+from topupwatch.functions.numbers import div, sum_if, wide_sum
 from topupwatch.functions.times import minute_of_day
 from topupwatch.operators.records import notifications
 
@@ -26,20 +26,20 @@ _PLAIN_DECIMAL = "0." + "#" * 340
 def overview_figures() -> list[Column]:
     """The four aggregates of a day's hash. Time covers failures too, money only successes.
 
-    A time total beyond 64 bits becomes null, so that absurd dates cannot stop the other figures.
+    A few stale dates take a time total beyond 64 bits, so it is a wide decimal.
     """
     return [
         F.count("*").alias(ORDERS),
         F.count_if("success").alias(SUCCESSES),
         sum_if("success", "fee").alias(MONEY),
-        F.try_sum("elapsed_raw").alias(RAW_TIME),
+        wide_sum("elapsed_raw").alias(RAW_TIME),
     ]
 
 
 def daily_overview(log: DataFrame) -> DataFrame:
     """Orders, successes, money and total processing time per day. Also runs on a stream."""
     days = notifications(log, exact_case=True).groupBy("day")
-    return days.agg(*overview_figures(), F.try_sum("elapsed_ms").alias(TRUE_TIME))
+    return days.agg(*overview_figures(), wide_sum("elapsed_ms").alias(TRUE_TIME))
 
 
 def daily_orders(log: DataFrame) -> DataFrame:
@@ -103,12 +103,12 @@ def hash_fields(figures: DataFrame) -> DataFrame:
 
 
 def typed_hash_fields(hashes: DataFrame) -> DataFrame:
-    """Read hash values as numbers: ``money`` for the money field and ``total`` for all others."""
+    """Read hash values as numbers: ``money`` for the money field and ``total``, a wide decimal, for all others."""
     is_money = F.col("field") == MONEY
     return hashes.select(
         "day",
         "field",
-        F.when(~is_money, F.col("value").try_cast("long")).alias("total"),
+        F.when(~is_money, F.col("value").try_cast("decimal(38,0)")).alias("total"),
         F.when(is_money, F.col("value").try_cast("double")).alias("money"),
     )
 

@@ -109,23 +109,30 @@ def fee_reconciliation(log: DataFrame) -> DataFrame:
 def archive_feed_diff(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """Texts that occur a different number of times in the log files and in the message stream.
 
-    Texts are compared whole and exactly. A message that was captured twice counts once.
+    Texts are compared whole and exactly. A message that was captured twice counts once. Only SHA-256
+    digests are shuffled to count them; the texts of the few that differ are then fetched.
     """
-    in_files = lines.select(F.col("line_text").alias("log_text"), F.lit(True).alias("filed"))
-    distinct_messages = messages.select("topic", "partition_no", "offset_no", "payload").distinct()
-    in_stream = distinct_messages.select(F.col("payload").alias("log_text"), F.lit(False).alias("filed"))
-    counts = (
-        in_files.unionByName(in_stream)
-        .where(non_empty("log_text"))
-        .groupBy("log_text")
-        .agg(F.count_if("filed").alias("in_files"), F.count_if(~F.col("filed")).alias("in_stream"))
+    digest = F.unhex(F.sha2("log_text", 256))
+    filed, streamed = (
+        rows.withColumnRenamed(column, "log_text").where(non_empty("log_text")).withColumn("digest", digest)
+        for rows, column in ((lines, "line_text"), (messages, "payload"))
     )
+    counts = broadcast_if_small(digest_differences(filed, streamed))
+    texts = filed.select("digest", "log_text").unionByName(streamed.select("digest", "log_text"))
     verdict = (
         F.when(F.col("in_stream") == 0, "not_streamed")
         .when(F.col("in_files") == 0, "not_archived")
         .otherwise("count_differs")
     )
-    return counts.where(F.col("in_files") != F.col("in_stream")).withColumn("verdict", verdict)
+    return texts.join(counts, "digest").drop("digest").distinct().withColumn("verdict", verdict)
+
+
+def digest_differences(filed: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Each ``digest`` whose number of lines, ``in_files``, is not that of its distinct messages, ``in_stream``."""
+    in_stream = streamed.select("topic", "partition_no", "offset_no", "digest").distinct()
+    both = filed.selectExpr("digest", "true AS filed").unionByName(in_stream.selectExpr("digest", "false AS filed"))
+    counts = F.count_if("filed").alias("in_files"), F.count_if(~F.col("filed")).alias("in_stream")
+    return both.groupBy("digest").agg(*counts).where("in_files != in_stream")
 
 
 def log_schema_profile(messages: DataFrame) -> DataFrame:
