@@ -1,6 +1,5 @@
 """The models: accuracy on held-out days, no leaks from them, and odd or missing history."""
 
-import random
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -17,7 +16,6 @@ from topupwatch.sources.archive import Archive
 from topupwatch.streaming import scoring
 
 CUTOFF = predictions.HOLDOUT_START
-MONDAY = datetime(2024, 1, 1)
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "large_tables"])
@@ -144,7 +142,8 @@ def test_the_stream_scores_each_message_once_with_the_saved_model(spark, feed, t
     earlier = [request(channelCode="bad", bussinessRst=FAILED), request(channelCode="good")] * 200
     trained = outcomes.train_failure_model(requests(log_of(spark, earlier)))
     trained.save(spark, model)
-    assert AdditiveModel.load(spark, model) == trained
+    loaded = AdditiveModel.load(spark, model)
+    assert (loaded.intercept, rows_of(loaded.effects)) == (trained.intercept, rows_of(trained.effects))
 
     first = feed.message(request(channelCode="bad"))
     feed.add(first, first, request(at(days=-1)))
@@ -156,22 +155,23 @@ def test_the_stream_scores_each_message_once_with_the_saved_model(spark, feed, t
     assert found[0][1] == found[1][1] > 0.5 > found[2][1]
 
 
-def test_planted_anomalies_are_found_and_nothing_else(spark, provinces):
-    chance, records = random.Random(3), [notification(datetime(1999, 5, 5))]
-    rush, silence, outage, slowdown = ("100", 30), ("200", 60), ("300", 85), ("100", 110)
-    for code in ("100", "200", "300"):
-        for hour in range(8 * 24):
-            place = code, hour
-            usual = 40 if 8 <= hour % 24 < 20 else 12
-            for _ in range({rush: 5 * usual, silence: 0}.get(place, usual + chance.randint(-3, 3))):
-                took = chance.lognormvariate(8, 0.5) * (6 if place == slowdown else 1)
-                result = FAILED if chance.random() < (0.8 if place == outage else 0.1) else "0000"
-                start = MONDAY + timedelta(hours=hour)
-                records.append(notification(start, took_ms=int(took), provinceCode=code, bussinessRst=result))
-    found = traffic.detect_traffic_anomalies(log_of(spark, records), provinces)
-    assert rows_of(found.select("province", "hour", "metric", F.col("score") > 0)) == [
-        ("Alpha", "2024010206", "volume", True),
-        ("Alpha", "2024010514", "processing_time", True),
-        ("Beta", "2024010312", "volume", False),
-        ("Gamma", "2024010413", "failure_rate", True),
-    ]
+def test_the_rarest_of_many_levels_gets_its_effect(spark):
+    common = [request(provinceCode=str(code)) for code in range(1200)] * 25
+    model = outcomes.train_failure_model(
+        requests(log_of(spark, common + [request(provinceCode="rare", bussinessRst=FAILED)] * 20))
+    )
+    probes = requests(log_of(spark, [request(provinceCode="7"), request(provinceCode="rare")]))
+    usual, rare = rows_of(outcomes.with_failure_probability(probes, model).select("record_id", "probability"))
+    assert model.effects.where("level LIKE 'province_code=%'").count() == 1201
+    assert rare[1] > 10 * usual[1]
+
+
+def test_the_models_hold_on_a_history_repeated_a_hundred_times(spark, sample_tables):
+    earlier, later = outcomes.split_at(Archive(spark, sample_tables).log(), CUTOFF)
+    known = to_pandas(accepted(earlier).where("is_notification"))
+    log = earlier.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100)))).drop("copy").union(later)
+    risks = to_pandas(outcomes.predict_recharge_failure(log, CUTOFF))
+    assert log_loss(risks.failed, risks.probability) <= 0.97 * log_loss(risks.failed, (~known.success).mean())
+    times = to_pandas(outcomes.predict_processing_time(log, CUTOFF))
+    median_error = np.log(known.elapsed_ms[known.elapsed_ms > 0].median() / times.elapsed_ms).abs().mean()
+    assert np.log(times.predicted_ms / times.elapsed_ms).abs().mean() <= 0.9 * median_error

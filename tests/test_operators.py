@@ -13,7 +13,7 @@ from topupwatch.operators.components import connected_components
 from topupwatch.operators.fitting import clip_outliers, fit_margins
 from topupwatch.operators.intervals import daily_peak_overlap, peak_in_trailing_window, with_island
 from topupwatch.operators.lookups import broadcast_if_small, pinned_lookup
-from topupwatch.operators.ranges import gaps, neighbours, range_sums
+from topupwatch.operators.ranges import gaps, near_ranges, neighbours, range_sums
 from topupwatch.operators.ranking import exact_percentiles
 from topupwatch.operators.skew import hot_keys, salted_join
 
@@ -109,6 +109,13 @@ def test_range_sums(spark, chance):
     assert rows_of(range_sums(points, ranges, "k", "p", ["v"])) == ordered(expected)
 
 
+def test_rows_far_from_every_range_are_left_out(spark):
+    places = [("k", position) for position in (-(2**50), -5, 0, 99, 100, 900, 2**40, 2**61)] + [("other", 50)]
+    ranges = frame(spark, [("k", -5, 100), ("k", 2**40, 2**41)], "k string, low bigint, high bigint")
+    kept = near_ranges(frame(spark, places, "k string, p bigint"), ranges, "k", "p")
+    assert rows_of(kept) == [("k", position) for position in (-5, 0, 99, 100, 2**40)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_result(spark, chance, how):
     rows = frame(spark, [(skewed_key(chance), number) for number in range(600)], "k string, n int")
@@ -143,8 +150,7 @@ def test_a_long_sorted_chain_is_one_component(spark, configure):
     assert rows_of(connected_components(chain).groupBy("component").count()) == [(0, 3001)]
 
 
-@pytest.mark.parametrize("max_local_cells", [0, 1000])
-def test_fit_margins(spark, chance, max_local_cells):
+def test_fit_margins(spark, chance):
     places = sorted({(skewed_key(chance), str(chance.randrange(4))) for _ in range(60)})
     cells = [(*place, chance.randint(5, 50), 0 if place[0] == "warm" else chance.randrange(5)) for place in places]
     expected = [float(cell[2]) for cell in cells]
@@ -155,11 +161,17 @@ def test_fit_margins(spark, chance, max_local_cells):
             fitted[cell[axis]] += value
         expected = [value and value * wanted[cell[axis]] / fitted[cell[axis]] for cell, value in zip(cells, expected)]
     table = frame(spark, cells, "r string, c string, n bigint, f bigint")
-    fit = rows_of(fit_margins(table, ["r", "c"], "n", "f", sweeps=2, max_local_cells=max_local_cells))
+    fit = rows_of(fit_margins(table, ["r", "c"], "n", "f", sweeps=2))
     assert [row[:4] for row in fit] == cells
     assert [row[4] for row in fit] == pytest.approx(expected)
 
 
+def test_a_cell_without_an_observation_is_predicted_from_the_others(spark):
+    cells = [("a", "x", 1, 2), ("a", "y", 1, 6), ("b", "x", 1, 10), ("b", "y", 1, None)]
+    fit = fit_margins(frame(spark, cells, "r string, c string, n int, f int"), ["r", "c"], "n", "f", sweeps=12)
+    assert rows_of(fit)[-1][-1] == pytest.approx(30, rel=0.02)
+
+
 def test_clip_outliers(spark, chance):
     rows = [(skewed_key(chance), chance.paretovariate(1.5), chance.randint(1, 3)) for _ in range(800)]
     rows += [("constant", 0.1, 3), ("single", 5.0, 1), ("pair", 9.0, 99), ("pair", -9.0, 1)]

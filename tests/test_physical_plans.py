@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from tests.builders import NOON, frame
 from topupwatch.cli import named_queries
 from topupwatch.functions.predicates import REQUEST
+from topupwatch.functions.times import HOUR_MS, instant_ms
+from topupwatch.models import traffic
 from topupwatch.operators.records import with_reject_reason
-from topupwatch.reports import broker, overview, requests
+from topupwatch.reports import broker, overview, reconciliation, requests
 from topupwatch.sinks.tables import WAITING_REQUESTS
 from topupwatch.sources.archive import Archive
 from topupwatch.sources.decoding import decode_log, decode_service
@@ -73,3 +76,26 @@ def test_each_text_is_parsed_once(spark, sample_tables, provinces, explain):
         with_reject_reason(decode_log(messages, "payload"), provinces).where("reject_reason IS NOT NULL"),
     ):
         assert explain(report).count("from_json") == 1
+
+
+def test_only_rewound_messages_are_parsed(spark, sample_tables, explain):
+    ranges = frame(spark, [("topup-2", 16, 48)], "topic_partition string, low bigint, high bigint")
+    rewound = broker.rewound_messages(Archive(spark, sample_tables).messages(), ranges)
+    plan = explain(rewound)
+    assert plan.index("Join type: LeftSemi") < plan.index("from_json")
+    assert 0 < rewound.count() <= 32
+
+
+def test_the_feed_comparison_shuffles_only_the_texts_that_differ(spark, sample_tables, explain, monkeypatch):
+    archive, counted, count = Archive(spark, sample_tables), [], reconciliation.broadcast_if_small
+    monkeypatch.setattr(reconciliation, "broadcast_if_small", lambda rows: counted.append(rows) or count(rows))
+    steps = nodes(explain(reconciliation.archive_feed_diff(archive.table("recharge_lines"), archive.messages())))
+    assert steps.count("Exchange") == 1 and steps.index("BroadcastHashJoin") < steps.index("Exchange")
+    shuffled = re.findall(r"\) Exchange\nInput .*", explain(counted[0]))
+    assert shuffled and not re.search("text|payload", "".join(shuffled))
+
+
+def test_a_forecast_scans_only_its_hours(spark, sample_tables, provinces, explain):
+    noon = instant_ms(NOON) // HOUR_MS
+    plan = explain(traffic.hourly_orders(Archive(spark, sample_tables).log(), provinces, noon, noon + 11))
+    assert "GreaterThanOrEqual(requestid,20240301120000000), LessThan(requestid,20240302000000000)" in plan

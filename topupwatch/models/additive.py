@@ -1,36 +1,33 @@
 """A generalised linear model on what is known about a top-up when it starts.
 
 Every input is a category, so any number of records collapses into weighted cells, on which MLlib
-fits the model. The fitted model is a small table of effects. Applying it is a plain expression that
-works in batch and on streams, and gives a level that it has never seen no effect.
+fits the model. The fitted model is a table of effects. Applying it is a join that works in batch and
+on streams, and gives a level that it has never seen no effect.
 """
 
-import json
 import math
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import fee, whole_number
+from topupwatch.operators.lookups import pinned_lookup
 from topupwatch.storage import materialize
 
 # The fields beyond the core ones that a log must be decoded with.
 INPUT_FIELDS = ("channelCode", "sysId", "prodCnt", "shouldfee")
 
-MIN_LEVEL_WEIGHT = 10
-MAX_LEVELS = 1000
-
-_CORRELATION_IN_CELL = 0.01
+_LARGE_CELL_SHARE = 0.01
 _RIDGE = 5.0
 _INTERCEPT = "(intercept)"
+_EFFECTS = "level string, effect double"
 # Effects are rounded, so that the order in which tasks finish cannot show in a prediction.
 _DIGITS = 4
 
@@ -51,106 +48,102 @@ def factors() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept, and per factor the effect of each level."""
+    """An intercept, and a lookup of the ``effect`` of each ``level``, whose text names its factor."""
 
     intercept: float
-    effects: Mapping[str, Mapping[str, float]]
+    effects: DataFrame
 
-    def score(self, levels: Mapping[str, Column] | None = None) -> Column:
-        """The intercept plus the effects of an accepted record's levels, or of the given ones."""
+    def with_score(self, rows: DataFrame, levels: Mapping[str, Column] | None = None) -> DataFrame:
+        """Add ``score``: the intercept plus the effects of an accepted record's levels, or of the given ones."""
         levels = levels or factors()
-        total = F.lit(self.intercept)
-        for factor, effects in sorted(self.effects.items()):
-            total = total + _look_up(levels[factor], effects, 0)
-        return total
+        effects = (F.coalesce(f"effect_of_{factor}", F.lit(0.0)) for factor in levels)
+        score = sum(effects, F.lit(self.intercept))
+        return _look_up(rows, levels, self.effects, "effect").select(*rows.columns, score.alias("score"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder, as a Parquet table of ``factor``, ``level`` and ``effect``."""
-        terms = {_INTERCEPT: {"": self.intercept}, **self.effects}
-        rows = [
-            {"factor": factor, "level": level, "effect": effect}
-            for factor, effects in terms.items()
-            for level, effect in effects.items()
-        ]
-        spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1).write.parquet(path)
+        """Write the model to a new folder, as a Parquet table of ``level`` and ``effect``."""
+        intercept = spark.createDataFrame(pa.table({"level": [_INTERCEPT], "effect": [self.intercept]}))
+        intercept.unionByName(self.effects).hint("rebalance").write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdditiveModel":
         """Read a model written by :meth:`save`."""
-        effects = defaultdict(dict)
-        stored = spark.read.schema("factor string, level string, effect double").parquet(path)
-        for factor, level, effect in stored.collect():
-            effects[factor][level] = effect
-        return cls(effects.pop(_INTERCEPT)[""], dict(effects))
+        terms = spark.read.schema(_EFFECTS).parquet(path)
+        is_intercept = F.col("level") == _INTERCEPT
+        return cls(terms.where(is_intercept).first()["effect"], pinned_lookup(terms.where(~is_intercept)))
 
 
 class TrainingSet:
     """Accepted records, counted per cell (a combination of levels) and ``label``, which must be coarse.
 
-    Records of one cell share their fate in an outage, and may be copies of each other. A cell's
-    weight therefore levels off as it grows, so that no single cell can take over the model.
+    Records of one cell share their fate in an outage, and may be copies of each other. A cell's weight
+    therefore grows ever more slowly once it is both above average and a sizeable share of the log.
+    Only shares matter, so a longer log of the same traffic weighs its cells alike.
 
-    A level gets an effect of its own if it has a weight of ``MIN_LEVEL_WEIGHT`` and is among the
-    ``MAX_LEVELS`` most common ones. Records with a rarer level still train all their other effects.
+    Every level that occurs gets an effect; a ridge shrinks those of rare ones towards zero.
     """
 
     def __init__(self, records: DataFrame, label: Column):
+        self._factors = {name: F.col(name) for name in factors()}
         levels = [level.alias(name) for name, level in factors().items()]
-        self._factors = list(factors())
         counts = records.groupBy(*levels, label.cast("double").alias("label")).count()
-        cell_size = F.sum("count").over(Window.partitionBy(*self._factors))
-        weight = F.col("count") / (1 + _CORRELATION_IN_CELL * (cell_size - 1))
-        self._cells = materialize(counts.select(*self._factors, "label", weight.alias("weight")))
-        self._vocabulary = self._common_levels()
+        counts = materialize(counts.withColumn("size", F.sum("count").over(Window.partitionBy(*self._factors))))
+        total, cells = counts.agg(F.sum("count"), F.round(F.sum(F.col("count") / F.col("size")))).first()
+        large = total * max(_LARGE_CELL_SHARE, 1 / cells) if total else 1
+        self._cells = counts.withColumn("weight", F.col("count") / (1 + F.col("size") / large))
+
+        distinct = counts.unpivot([], list(self._factors), "factor", "level").distinct()
+        index = F.row_number().over(Window.partitionBy("factor").orderBy("level")) - 1
+        self._levels = materialize(distinct.withColumn("index", index))
+        self._sizes = dict(sorted(self._levels.groupBy("factor").count().collect()))
+        self._indices = pinned_lookup(self._levels.select("level", "index"))
 
     def fit_logistic(self) -> AdditiveModel:
         """A model for the log-odds of a label of 0 or 1."""
         ones, weight = self._label_total(self._cells)
-        if not self._vocabulary or not 0 < ones < weight:
-            return AdditiveModel(round(math.log((ones + 1) / (weight - ones + 1)), _DIGITS), {})
+        if not 0 < ones < weight:
+            return self._constant(math.log((ones + 1) / (weight - ones + 1)))
         regression = LogisticRegression(regParam=_RIDGE / weight, standardization=False, tol=1e-4)
         return self._fit(regression, self._cells)
 
-    def fit_linear(self, label: Column | None = None) -> AdditiveModel:
-        """A least-squares model for the label, or for an expression over it."""
-        cells = self._cells if label is None else self._cells.withColumn("label", label)
-        total, weight = self._label_total(cells)
-        if not self._vocabulary:
-            return AdditiveModel(round(total / weight, _DIGITS) if weight else 0.0, {})
-        return self._fit(GeneralizedLinearRegression(regParam=_RIDGE / weight), cells)
-
-    def score(self, model: AdditiveModel) -> Column:
-        """A model's score on the cells, for use in the label of the next fit."""
-        return model.score({name: F.col(name) for name in self._factors})
-
-    def _common_levels(self) -> dict[str, list[str]]:
-        levels = self._cells.unpivot("weight", self._factors, "factor", "level")
-        support = levels.groupBy("factor", "level").agg(F.round(F.sum("weight"), _DIGITS).alias("weight"))
-        common = support.where(F.col("weight") >= MIN_LEVEL_WEIGHT).orderBy(F.desc("weight"), "level")
-        vocabulary = defaultdict(list)
-        for factor, level, _ in common.take(MAX_LEVELS):
-            vocabulary[factor].append(level)
-        return dict(vocabulary)
+    def fit_linear(self) -> AdditiveModel:
+        """A least-squares model for the label."""
+        return self._fit_linear(self._cells)
+
+    def refit_linear(self, model: AdditiveModel, relabel: Callable[[Column, Column], Column]) -> AdditiveModel:
+        """A least-squares model for ``relabel(label, score)``, where the score is that of an earlier model."""
+        scored = model.with_score(self._cells, self._factors)
+        return self._fit_linear(scored.withColumn("label", relabel(F.col("label"), F.col("score"))))
+
+    def _fit_linear(self, cells: DataFrame) -> AdditiveModel:
+        _, weight = self._label_total(self._cells)
+        if not weight:
+            return self._constant(0.0)
+        return self._fit(LinearRegression(regParam=_RIDGE / weight, standardization=False), cells)
+
+    def _constant(self, intercept: float) -> AdditiveModel:
+        no_effects = self._levels.select("level", F.lit(0.0).alias("effect")).limit(0)
+        return AdditiveModel(round(intercept, _DIGITS), no_effects)
 
     def _fit(self, regression: Estimator, cells: DataFrame) -> AdditiveModel:
         fitted = regression.setWeightCol("weight").fit(self._with_features(cells))
-        terms = [(factor, level) for factor, levels in self._vocabulary.items() for level in levels]
-        effects = defaultdict(dict)
-        for (factor, level), effect in zip(terms, fitted.coefficients.toArray().tolist(), strict=True):
-            effects[factor][level] = round(effect, _DIGITS)
-        return AdditiveModel(round(fitted.intercept, _DIGITS), dict(effects))
+        terms = {
+            "factor": [factor for factor, size in self._sizes.items() for _ in range(size)],
+            "index": [index for size in self._sizes.values() for index in range(size)],
+            "effect": fitted.coefficients.toArray().round(_DIGITS),
+        }
+        effects = self._levels.join(cells.sparkSession.createDataFrame(pa.table(terms)), ["factor", "index"])
+        return AdditiveModel(round(fitted.intercept, _DIGITS), pinned_lookup(effects.select("level", "effect")))
 
     def _with_features(self, cells: DataFrame) -> DataFrame:
-        # Levels outside the vocabulary get the last index, which the encoder leaves out.
+        # The encoder leaves out the last index, so each factor is given one that no level has.
         indices = [
-            _look_up(F.col(factor), {level: index for index, level in enumerate(levels)}, len(levels)).alias(
-                factor, metadata={"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
-            )
-            for factor, levels in self._vocabulary.items()
+            F.col(f"index_of_{factor}").alias(factor, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+            for factor, size in self._sizes.items()
         ]
-        indexed = cells.select("label", "weight", *indices)
-        vectors = [f"{factor}_vector" for factor in self._vocabulary]
-        encoded = OneHotEncoder(inputCols=list(self._vocabulary), outputCols=vectors).fit(indexed).transform(indexed)
+        indexed = _look_up(cells, self._factors, self._indices, "index").select("label", "weight", *indices)
+        vectors = [f"{factor}_vector" for factor in self._sizes]
+        encoded = OneHotEncoder(inputCols=list(self._sizes), outputCols=vectors).fit(indexed).transform(indexed)
         return VectorAssembler(inputCols=vectors, outputCol="features").transform(encoded)
 
     @staticmethod
@@ -159,7 +152,9 @@ class TrainingSet:
         return total or 0.0, weight or 0.0
 
 
-def _look_up(key: Column, values: Mapping[str, float], default: float) -> Column:
-    # One JSON literal, folded into a constant, instead of two literals for every entry.
-    constant = F.from_json(F.lit(json.dumps(values)), "map<string, double>")
-    return F.coalesce(F.try_element_at(constant, key), F.lit(float(default)))
+def _look_up(rows: DataFrame, levels: Mapping[str, Column], lookup: DataFrame, value: str) -> DataFrame:
+    """Add ``<value>_of_<factor>`` for every factor, from a lookup of ``level`` and ``value``."""
+    for factor, level in levels.items():
+        key = f"level_of_{factor}"
+        rows = rows.join(lookup.toDF(key, f"{value}_of_{factor}"), level == F.col(key), "left")
+    return rows

@@ -20,9 +20,10 @@ def train_failure_model(records: DataFrame) -> AdditiveModel:
     return TrainingSet(records, ~F.col("success")).fit_logistic()
 
 
-def failure_probability(model: AdditiveModel) -> Column:
-    """An accepted record's chance of failure, strictly between 0 and 1."""
-    return 1 / (1 + F.exp(-_clamp(model.score(), F.lit(0.0), _MAX_LOG_ODDS)))
+def with_failure_probability(records: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Add each accepted record's ``probability`` of failure, strictly between 0 and 1."""
+    probability = 1 / (1 + F.exp(-_clamp(F.col("score"), F.lit(0.0), _MAX_LOG_ODDS)))
+    return model.with_score(records).withColumn("probability", probability)
 
 
 def train_duration_model(timed: DataFrame) -> AdditiveModel:
@@ -34,7 +35,7 @@ def train_duration_model(timed: DataFrame) -> AdditiveModel:
     training = TrainingSet(timed, F.round(F.log("elapsed_ms") / _LOG_TIME_STEP) * _LOG_TIME_STEP)
     model = training.fit_linear()
     for _ in range(_ROBUST_REFITS):
-        model = training.fit_linear(_clamp(F.col("label"), training.score(model), _LOG_TIME_REACH))
+        model = training.refit_linear(model, lambda label, score: _clamp(label, score, _LOG_TIME_REACH))
     return model
 
 
@@ -50,16 +51,16 @@ def split_at(log: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
 def predict_recharge_failure(log: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the notifications before ``cutoff``, and give each later one its chance of failure."""
     history, later = map(notifications, split_at(log, cutoff))
-    probability = failure_probability(train_failure_model(history))
-    return later.select("record_id", (~F.col("success")).alias("failed"), probability.alias("probability"))
+    scored = with_failure_probability(later, train_failure_model(history))
+    return scored.select("record_id", (~F.col("success")).alias("failed"), "probability")
 
 
 def predict_processing_time(log: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the notifications before ``cutoff``, and give each later one its expected time."""
     took_time = F.col("receiveNotifyTime") > start_time("requestId")
     history, later = map(notifications, split_at(log.where(took_time), cutoff))
-    predicted = F.exp(train_duration_model(history).score())
-    return later.select("record_id", "elapsed_ms", predicted.alias("predicted_ms"))
+    scored = train_duration_model(history).with_score(later)
+    return scored.select("record_id", "elapsed_ms", F.exp("score").alias("predicted_ms"))
 
 
 def _clamp(value: Column, centre: Column, reach: float) -> Column:

@@ -1,37 +1,50 @@
-"""Each province's usual traffic: forecasts from it, and departures from it."""
+"""Each province's usual number of orders per hour, and forecasts from it."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.functions.numbers import div
-from topupwatch.functions.times import HOUR_MS, format_hour, hour_number, instant_ms
+from topupwatch.functions.times import HOUR_MS, format_hour, hour_number, instant_ms, instant_text
 from topupwatch.operators.fitting import fit_margins
 from topupwatch.operators.records import notifications, with_province
 from topupwatch.storage import materialize
 
 _SEASONS = ["province", "hour_of_day", "weekend"]
-_HOUR = ["province", "hour_no"]
 _CLIPPED_REFITS = 2
-_MIN_SHARE_OF_TYPICAL_DAY = 0.1
-_MAX_SILENT_DAYS = 7
-_MIN_RECORDS = 5
-_NORMAL_MEDIAN_SCORE = 0.6745
 
 
-def usual_volume(hours: DataFrame) -> DataFrame:
-    """Add ``expected`` to gapless rows of ``province``, ``hour_no`` and ``cnt``.
+def usual_volume(hours: DataFrame, learn_from: Column) -> DataFrame:
+    """Add ``expected`` to gapless rows of ``province``, ``hour_no`` and ``cnt``, learnt from some of them.
 
     It is the province's level times an hour-of-day shape and a weekend factor. All provinces share
     those two, which keeps the estimate steady for small ones. One-off rushes are clipped away.
     """
-    fitted = _with_seasons(hours).withColumns({"exposure": F.lit(1), "clipped": F.col("cnt")})
+    seasons = {"hour_of_day": F.col("hour_no") % 24, "weekend": div("hour_no", 24) % 7 >= 5}
+    fitted = hours.withColumns({**seasons, "exposure": F.lit(1), "clipped": F.when(learn_from, F.col("cnt"))})
     ceiling = 1.5 * F.col("expected") + 3 * F.sqrt("expected") + 1
     for _ in range(1 + _CLIPPED_REFITS):
         fitted = fit_margins(fitted, _SEASONS, seed="exposure", observed="clipped", sweeps=1)
-        fitted = fitted.withColumn("clipped", F.least("cnt", ceiling))
-    return fitted.drop("exposure", "clipped")
+        fitted = fitted.withColumn("clipped", F.when(F.col("clipped").isNotNull(), F.least("cnt", ceiling)))
+    return fitted.drop("exposure", "clipped", *seasons)
+
+
+def every_hour(counts: DataFrame, spans: DataFrame) -> DataFrame:
+    """A row for each hour from ``first`` to ``last`` of a province's spans, counting 0 in the gaps."""
+    calendar = spans.select("province", F.explode(F.sequence("first", "last").cast("array<long>")).alias("hour_no"))
+    return calendar.join(counts, ["province", "hour_no"], "left").fillna(0, ["cnt"])
+
+
+def hourly_orders(log: DataFrame, provinces: DataFrame, first: int, last: int) -> DataFrame:
+    """Orders per ``province`` and ``hour_no``, for the hour numbers from ``first`` to ``last``.
+
+    Request ids sort by their start, and comparing them directly lets the scan skip all other files.
+    """
+    since, until = (instant_text(datetime.min + timedelta(hours=hour)) for hour in (max(first, 0), last + 1))
+    records = notifications(log.where((F.col("requestId") >= since) & (F.col("requestId") < until)))
+    counts = with_province(records, provinces).groupBy("province", "hour").agg(F.count("*").alias("cnt"))
+    return counts.select("province", hour_number("hour").alias("hour_no"), "cnt")
 
 
 def forecast_province_load(
@@ -45,150 +58,14 @@ def forecast_province_load(
         raise ValueError("A forecast needs at least one week of history.")
     now = instant_ms(cutoff) // HOUR_MS
     first, last = now - history_hours, now + horizon_hours - 1
-    counts = materialize(_hourly(log, provinces).select(*_HOUR, "cnt")).where(F.col("hour_no").between(first, last))
+    counts = materialize(hourly_orders(log, provinces, first, last))
     is_history = F.col("hour_no") < now
     active = counts.where(is_history).select("province").distinct()
-    hours = _every_hour(counts, active.withColumns({"first": F.lit(first), "last": F.lit(last)}))
-    profile = usual_volume(hours.where(is_history)).groupBy(*_SEASONS).agg(F.max("expected").alias("expected"))
-    return (
-        _with_seasons(hours.where(~is_history))
-        .join(profile, _SEASONS)
-        .select(
-            "province",
-            format_hour("hour_no").alias("hour"),
-            F.col("cnt").alias("actual"),
-            F.round("expected", 6).alias("forecast"),
-        )
-    )
-
-
-def detect_traffic_anomalies(
-    log: DataFrame, provinces: DataFrame, min_score: float = 4.5, min_ratio: float = 2.0
-) -> DataFrame:
-    """One row per province, hour and ``metric`` that departs from the province's usual value.
-
-    The metrics are ``volume``, ``failure_rate`` and ``processing_time`` (the geometric mean, in
-    milliseconds). ``score`` is the departure in standard deviations, negative for a drop: those of
-    chance, or the province's own scatter where that is wider. To be worth a look, ``observed`` must
-    also differ from ``expected`` by a factor of ``min_ratio``. An hour without records counts too.
-    """
-    counts = materialize(_hourly(log, provinces))
-    hours = usual_volume(_every_hour(counts, _spans_in_service(counts)))
-    hours = _with_usual_time(_with_usual_failure_rate(hours))
-    cnt, enough = F.col("cnt"), F.col("cnt") >= _MIN_RECORDS
-
-    def finding(metric: str, observed: Column, expected: Column, score: Column) -> Column:
-        figures = observed.cast("double").alias("observed"), expected.alias("expected"), score.alias("score")
-        return F.struct(F.lit(metric).alias("metric"), *figures)
-
-    findings = F.array(
-        finding("volume", cnt, F.col("expected"), _poisson_score(cnt, F.col("expected"))),
-        finding("failure_rate", F.try_divide("failures", cnt), F.col("usual_rate"), F.when(enough, _failure_score())),
-        finding("processing_time", F.exp("log_mean"), F.exp("usual_log"), F.when(enough, _time_score())),
-    )
-    observed, expected = F.col("observed"), F.col("expected")
-    usual_scatter = F.median(F.abs("score")).over(Window.partitionBy("province", "metric")) / _NORMAL_MEDIAN_SCORE
-    return (
-        hours.select("province", format_hour("hour_no").alias("hour"), cnt.alias("records"), F.inline(findings))
-        .withColumn("score", F.col("score") / F.greatest(usual_scatter, F.lit(1.0)))
-        .where(F.abs("score") >= min_score)
-        .where(F.greatest(observed, expected) >= min_ratio * F.least(observed, expected))
-        .withColumns({name: F.round(name, 4) for name in ("observed", "expected", "score")})
-    )
-
-
-def _hourly(log: DataFrame, provinces: DataFrame) -> DataFrame:
-    log_ms = F.log("elapsed_ms")
-    return (
-        with_province(notifications(log), provinces)
-        .withColumn("log_ms", log_ms)
-        .groupBy("province", "hour")
-        .agg(
-            F.count("*").alias("cnt"),
-            F.count_if(~F.col("success")).alias("failures"),
-            F.count("log_ms").alias("timed"),
-            F.avg("log_ms").alias("log_mean"),
-            F.var_pop("log_ms").alias("log_variance"),
-        )
-        .withColumn("hour_no", hour_number("hour"))
-        .drop("hour")
+    hours = every_hour(counts, active.withColumns({"first": F.lit(first), "last": F.lit(last)}))
+    future = usual_volume(hours, learn_from=is_history).where(~is_history)
+    return future.select(
+        "province",
+        format_hour("hour_no").alias("hour"),
+        F.col("cnt").alias("actual"),
+        F.round("expected", 6).alias("forecast"),
     )
-
-
-def _with_seasons(hours: DataFrame) -> DataFrame:
-    return hours.withColumns({"hour_of_day": F.col("hour_no") % 24, "weekend": div("hour_no", 24) % 7 >= 5})
-
-
-def _every_hour(counts: DataFrame, spans: DataFrame) -> DataFrame:
-    """A row for each hour from ``first`` to ``last`` of a province's spans, counting 0 in the gaps."""
-    calendar = spans.select("province", F.explode(F.sequence("first", "last").cast("array<long>")).alias("hour_no"))
-    return calendar.join(counts, _HOUR, "left").fillna(0, ["cnt"])
-
-
-def _spans_in_service(counts: DataFrame) -> DataFrame:
-    """For every province, the ``first`` and ``last`` hour of each day that the log covers.
-
-    Those are the days with real traffic, and the silent ones shortly between them. A few records
-    with a stale date so cannot stretch the calendar.
-    """
-    cnt = F.col("cnt").cast("double")
-    days = counts.groupBy(div("hour_no", 24).alias("day")).agg(
-        F.min("hour_no").alias("first"), F.max("hour_no").alias("last"), F.sum("cnt").alias("cnt")
-    )
-    # The size of the day that the average record lies in; any number of stray days hardly moves it.
-    typical = days.agg(F.sum(cnt * cnt) / F.sum(cnt)).scalar()
-    day = F.col("day")
-    return (
-        days.where(cnt >= _MIN_SHARE_OF_TYPICAL_DAY * typical)
-        .withColumn("day", F.explode(F.sequence(day - _MAX_SILENT_DAYS, day + _MAX_SILENT_DAYS)))
-        .groupBy(day)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .select(F.greatest("first", day * 24).alias("first"), F.least("last", day * 24 + 23).alias("last"))
-        .where(F.col("first") <= F.col("last"))
-        .withColumn("provinces", counts.agg(F.collect_set("province")).scalar())
-        .withColumn("province", F.explode("provinces"))
-    )
-
-
-def _with_usual_failure_rate(hours: DataFrame) -> DataFrame:
-    """Add the province's ``usual_rate``, measured again without the hours that stand out from it."""
-    province = Window.partitionBy("province")
-    ordinary = F.lit(True)
-    for _ in range(2):
-        failures, cnt = (F.sum(F.when(ordinary, F.col(name))).over(province) for name in ("failures", "cnt"))
-        hours = hours.withColumn("usual_rate", (failures + 0.5) / (cnt + 1))
-        ordinary = (_failure_score() < 3) | (F.col("failures") < 1.5 * F.col("usual_rate") * F.col("cnt"))
-    return hours
-
-
-def _with_usual_time(hours: DataFrame) -> DataFrame:
-    """Add the province's ``usual_log`` time, the median over its hours, and the records' ``spread``."""
-    province = Window.partitionBy("province")
-    squares = F.col("timed") * (F.col("log_variance") + (F.col("log_mean") - F.col("usual_log")) ** 2)
-    return hours.withColumn("usual_log", F.median("log_mean").over(province)).withColumn(
-        "spread", F.sqrt(F.try_divide(F.sum(squares).over(province), F.sum("timed").over(province)))
-    )
-
-
-def _poisson_score(observed: Column, expected: Column) -> Column:
-    return _signed_root(observed - expected, _deviance(observed, expected))
-
-
-def _failure_score() -> Column:
-    cnt, failures = F.col("cnt"), F.col("failures")
-    expected = cnt * F.col("usual_rate")
-    return _signed_root(failures - expected, _deviance(failures, expected) + _deviance(cnt - failures, cnt - expected))
-
-
-def _time_score() -> Column:
-    return F.try_divide((F.col("log_mean") - F.col("usual_log")) * F.sqrt("timed"), "spread")
-
-
-def _deviance(observed: Column, expected: Column) -> Column:
-    """The likelihood-ratio statistic of a count; unlike a plain z-score it holds for small counts."""
-    surprise = F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
-    return 2 * (surprise - observed + expected)
-
-
-def _signed_root(direction: Column, deviance: Column) -> Column:
-    return F.signum(direction) * F.sqrt(F.greatest(deviance, F.lit(0.0)))

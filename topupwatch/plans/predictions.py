@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topupwatch.models import outcomes, segments, traffic
+from topupwatch.models import anomalies, outcomes, segments, traffic
 from topupwatch.sources.archive import Archive
 
 HOLDOUT_START = datetime(2024, 3, 8)
@@ -27,9 +27,9 @@ def forecast_province_load(spark: SparkSession, folder: str, cutoff: datetime =
 
 
 def detect_traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """The hours in which a province's volume, failure rate or processing time is abnormal."""
+    """The periods in which volume, failure rate or processing time is abnormal, in a province or in all."""
     archive = Archive(spark, folder)
-    return traffic.detect_traffic_anomalies(archive.log(), archive.provinces())
+    return anomalies.detect_traffic_anomalies(archive.log(), archive.provinces())
 
 
 def client_segments(spark: SparkSession, folder: str) -> DataFrame:

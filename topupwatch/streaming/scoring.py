@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from topupwatch.functions.predicates import REQUEST
 from topupwatch.functions.times import instant_text
 from topupwatch.models.additive import INPUT_FIELDS, AdditiveModel
-from topupwatch.models.outcomes import failure_probability
+from topupwatch.models.outcomes import with_failure_probability
 from topupwatch.operators.records import requests
 from topupwatch.sinks.arrivals import ArrivalLog
 from topupwatch.sources.decoding import decode_service
@@ -32,12 +32,7 @@ def start_request_scoring(
     """
     model = AdditiveModel.load(messages.sparkSession, model_path)
     records = requests(decode_service(messages, "payload", REQUEST, INPUT_FIELDS))
-    scores = records.where(F.col("start") >= instant_text(since)).select(
-        "topic",
-        "partition_no",
-        "offset_no",
-        "arrived_at",
-        (~F.col("success")).alias("failed"),
-        failure_probability(model).alias("probability"),
-    )
+    scored = with_failure_probability(records.where(F.col("start") >= instant_text(since)), model)
+    failed = (~F.col("success")).alias("failed")
+    scores = scored.select("topic", "partition_no", "offset_no", "arrived_at", failed, "probability")
     return start_appending_once(scores, request_scores(messages.sparkSession, folder), run)
