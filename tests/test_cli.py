@@ -1,6 +1,7 @@
 """The command line and its settings file. The password and the corrupted line are made up."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from topupwatch.jobs.ingest import quarantined_lines
 from topupwatch.settings import Settings
 from topupwatch.sinks import tables
 from topupwatch.sinks.jdbc import MYSQL
+from topupwatch.streaming.landing import landed_messages
 
 EXAMPLE = Path(__file__).parents[1] / "settings.example.toml"
 
@@ -40,7 +42,8 @@ def test_the_example_settings_load_and_keep_the_password_out_of_sight(spark, mon
     database = example.report_store(spark)
     assert (database.dialect, database.properties["password"]) == (MYSQL, "made-up")
     assert "made-up" not in f"{example} {database}"
-    assert example.source().reader_options(None, None)["maxOffsetsPerTrigger"] == str(12 * 1200)
+    source = replace(example.source(), find_partitions=lambda _: {"topup": 8, "topup-east": 4})
+    assert source.reader_options(None, None)["maxOffsetsPerTrigger"] == str(12 * 1200)
 
 
 def test_a_misspelled_setting_is_an_error(settings):
@@ -89,3 +92,35 @@ def test_a_backfill_leaves_the_days_of_stragglers_alone(spark, settings, logs, s
     store.table(tables.HOURLY_RECHARGE).replace(frame(spark, [earlier], tables.HOURLY_RECHARGE.columns))
     cli.main(["backfill", settings, logs, "2024-03-01", "2024-03-01"])
     assert rows_of(store.table(tables.HOURLY_RECHARGE).read()) == [earlier, ("2024030112", 1, 1000.0)]
+
+
+def test_decoding_and_screening_another_folder_hides_no_earlier_one(settings, logs, store, tmp_path):
+    (tmp_path / "next day").mkdir()
+    (tmp_path / "next day" / "a.log").write_text("{cut off too")
+    for folder in (logs, str(tmp_path / "next day"), f"{logs}/"):
+        for command in ("decode", "screen"):
+            cli.main([command, settings, folder])
+    assert store.table(tables.TYPED_LINES).read().count() == 5
+    assert rows_of(quarantined_lines(store).select("line_text")) == [("{cut off",), ("{cut off too",)]
+
+
+def test_batch_leaders_fit_the_three_columns_of_an_existing_database_table(spark, settings, feed):
+    Path(settings).write_text(Path(settings).read_text() + 'reports = "jdbc:derby:memory:leaders;create=true"')
+    table = Settings.load(settings).report_store(spark).table(tables.TOP_PROVINCES)
+    table.replace(frame(spark, [("Beta", "0.5", 2)], tables.TOP_PROVINCES.columns))
+    feed.add(notification())
+    cli.main(["stream", settings, "batch_leaders", "--catch-up"])
+    assert rows_of(table.read()) == [("Alpha", "1.0", 1), ("Beta", "0.5", 2)]
+
+
+def test_upkeep_commands_reach_their_jobs(spark, settings, feed, logs, store, tmp_path):
+    feed.add(*[feed.message(notification(), at(days=days)) for days in (0, 2)])
+    cli.main(["load", settings, logs, "7"])
+    cli.main(["replay-quarantine", settings])
+    cli.main(["backlog", settings, str(feed.folder), "march"])
+    for job in ("monitor", "landing"):
+        cli.main(["stream", settings, job, "--catch-up"])
+    cli.main(["expire", settings, "--days", "1"])
+    assert rows_of(store.table(tables.LOAD_LEDGER).read()) == [("a.log", 7, 4)]
+    assert rows_of(store.table(tables.BATCH_LOG).read()) == [(1, "topup", 0, 0, 2, 2, 0, 2, 2000.0)]
+    assert rows_of(landed_messages(spark, str(tmp_path / "landed")).read().select("offset_no")) == [(1,)]

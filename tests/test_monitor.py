@@ -6,14 +6,14 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import CrashingStore, log_of, notification, rows_of
+from tests.builders import FAILED, CrashingStore, at, frame, log_of, notification, rows_of
 from tests.fake_redis import file_backed_redis
 from tests.test_core_reports import RECORDS
 from topupwatch.reports import overview, quality
 from topupwatch.sinks import tables
 from topupwatch.sinks.jdbc import JdbcStore
 from topupwatch.sinks.redis import RedisStore
-from topupwatch.streaming.monitor import MonitorSettings, MonitorWriter, start_monitor
+from topupwatch.streaming.monitor import MonitorSettings, MonitorWriter, backfill_monitor, start_monitor
 from topupwatch.streaming.runtime import Run
 
 FIRST = RECORDS[:5]
@@ -99,3 +99,62 @@ def test_with_redis_and_a_database_totals_outlive_the_checkpoint(spark, feed, se
     assert published(settings) == expected
     assert (tmp_path / "redis" / "20170412" / "rechargeCount").read_text() == "5"
     assert (tmp_path / "redis" / "monitor" / "topup-0").read_text() == "18"
+
+
+@pytest.mark.parametrize("after_writes", [2, 4])
+def test_a_crash_before_the_offsets_counts_nothing_twice_without_the_checkpoint(
+    spark, feed, store, settings, tmp_path, after_writes
+):
+    feed.add(*[notification()] * 5)
+    failing = CrashingStore(store, after_writes)
+    doomed = replace(settings, hashes=failing, reports=failing, work=failing)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        start_monitor(spark, doomed, feed.run()).awaitTermination()
+    start_monitor(spark, settings, Run(str(tmp_path / "new"), batch_seconds=None)).awaitTermination()
+    assert published(settings)[-1] == [("2024030112", 5, 5000.0)]
+    assert next_offsets(settings) == [("monitor", "topup-0", 5)]
+
+
+def test_a_takeover_continues_the_stored_totals_from_the_stored_offsets(spark, feed, store, settings, tmp_path):
+    fields = {"1200": "4", "rechargeCount": "9", "rechargeTime": str(2**70), "note": "kept"}
+    earlier = {
+        tables.OVERVIEW: [("20240301", *field) for field in fields.items()],
+        tables.PROVINCE_FAILURES: [("2024030112", "Alpha", None), ("2024030113", "Alpha", 6)],
+        tables.HOURLY_RECHARGE: [("2024030112", None, 0.5), ("2024030113", 8, None)],
+        tables.TOP_PROVINCES: [("Alpha", "0.5", 8)],
+        tables.OFFSETS: [("monitor", "topup-0", 1, None)],
+    }
+    for spec, rows in earlier.items():
+        store.table(spec).replace(frame(spark, rows, spec.columns))
+    feed.add(notification(), notification(), notification(at(hours=1), bussinessRst=FAILED))
+    for checkpoint in ("first", "second"):
+        start_monitor(spark, settings, Run(str(tmp_path / checkpoint), batch_seconds=None)).awaitTermination()
+        hashes, failures, leaders, hours = published(settings)
+        assert {field: value for _, field, value in hashes} == {
+            "1200": "5",
+            "1300": "1",
+            "rechargeCount": "11",
+            "successRechargeCount": "1",
+            "rechargeMoney": "1000",
+            "rechargeTime": str(2**70 + 1000),
+            "note": "kept",
+        }
+        assert failures == [("2024030112", "Alpha", None), ("2024030113", "Alpha", 7)]
+        assert leaders == [("Alpha", "0.5", 10)]
+        assert hours == [("2024030112", 1, 1000.5), ("2024030113", 8, None)]
+
+
+def test_a_late_message_adds_to_a_backfilled_hour(spark, feed, settings, provinces):
+    other_day = notification(at(days=1), bussinessRst=FAILED)
+    feed.add(*[notification()] * 10, notification(at(hours=2), bussinessRst=FAILED), other_day)
+    start_monitor(spark, settings, feed.run()).awaitTermination()
+    history = log_of(spark, [notification()] * 100 + [notification(at(hours=12))])
+    for _ in range(2):
+        backfill_monitor(settings, history, "20240301", "20240301")
+    feed.add(notification())
+    start_monitor(spark, settings, feed.run()).awaitTermination()
+
+    hashes, failures, _, hours = published(settings)
+    assert hours == [("2024030112", 101, 101_000.0)]
+    assert failures == [("2024030212", "Alpha", 1)]
+    assert hashes == rows_of(overview.overview_hash(log_of(spark, [notification()] * 101 + [other_day])))

@@ -84,7 +84,7 @@ def test_topics_are_comma_separated():
 
 
 def test_kafka_starts_from_stored_offsets_and_is_capped_per_partition(spark):
-    source = KafkaSource("broker.example.com:9092", {"topup": 2, "topup-east": 1, "other": 5})
+    source = KafkaSource("broker.example.com:9092", find_partitions=lambda _: {"topup": 2, "topup-east": 1, "other": 5})
     stored = [("topup-1", 5 * 10**9), ("topup-east-0", 7), ("topup", 1), ("topup-x", 2), ("topup-0", None)]
     options = source.reader_options(["topup", "topup-east"], frame(spark, stored, OFFSETS))
     assert json.loads(options.pop("startingOffsets")) == {"topup": {"0": -2, "1": 5 * 10**9}, "topup-east": {"0": 7}}
@@ -98,6 +98,21 @@ def test_kafka_starts_from_stored_offsets_and_is_capped_per_partition(spark):
         source.reader_options(["unheard"], None)
 
 
+def test_partitions_are_looked_up_at_each_start_with_the_client_settings(spark):
+    asked = []
+
+    def growing_topic(properties):
+        asked.append(properties)
+        return {"topup": len(asked)}
+
+    settings = {"kafka.security.protocol": "SSL", "failOnDataLoss": "false"}
+    source = KafkaSource("broker.example.com:9092", options=settings, find_partitions=growing_topic)
+    stored = frame(spark, [("topup-0", 7)], OFFSETS)
+    starts = [json.loads(source.reader_options(None, stored)["startingOffsets"]) for _ in range(2)]
+    assert starts == [{"topup": {"0": 7}}, {"topup": {"0": 7, "1": -2}}]
+    assert asked[0] == {"bootstrap.servers": "broker.example.com:9092", "security.protocol": "SSL"}
+
+
 def test_kafka_records_become_messages(spark):
     records = frame(spark, [("t", 1, 2, "é".encode())], "topic string, partition int, offset bigint, value binary")
     messages = from_kafka(records.withColumn("timestamp", F.expr("TIMESTAMP '2024-03-01 12:00:00'")))

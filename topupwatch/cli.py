@@ -4,14 +4,15 @@ import argparse
 import inspect
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topupwatch.jobs import backfill, ingest
+from topupwatch.jobs import ingest, loading, quarantine, retention
 from topupwatch.jobs.request_reports import run_request_reports
 from topupwatch.models.outcomes import split_at, train_failure_model
 from topupwatch.operators.records import requests
@@ -22,10 +23,11 @@ from topupwatch.sinks import tables
 from topupwatch.sinks.base import TableSpec
 from topupwatch.sources.decoding import EXTRA_FIELDS, decode_log
 from topupwatch.sources.files import read_lines, read_provinces
-from topupwatch.sources.messages import parse_topics
+from topupwatch.sources.messages import MESSAGE_SCHEMA, parse_topics
 from topupwatch.storage import Folder
 from topupwatch.streaming import alerts, attempts, closing, landing, leaderboards, scoring, sessions, totals
-from topupwatch.streaming.monitor import MonitorSettings, start_monitor
+from topupwatch.streaming.backlog import work_off_backlog
+from topupwatch.streaming.monitor import backfill_monitor, start_monitor
 from topupwatch.streaming.runtime import Run
 
 STOP_FILE = "STOP"
@@ -58,10 +60,12 @@ class StreamJobs:
 
     def monitor(self) -> StreamingQuery:
         """the overview, the three quality tables and the offset store, from one query"""
-        settings = self._settings
-        stores = settings.hash_store(self._spark), self._reports, self._work
-        monitor = MonitorSettings(settings.source(), settings.topics, settings.group, settings.province_file, *stores)
-        return start_monitor(self._spark, monitor, self._run)
+        return start_monitor(self._spark, self._settings.monitor(self._spark), self._run)
+
+    def batch_leaders(self) -> StreamingQuery:
+        """each batch's leading provinces, upserted into the leaderboard; instead of the monitor's"""
+        inputs = self._messages(), self._provinces()
+        return leaderboards.start_batch_leaders(*inputs, self._reports, self._run, dated=False)
 
     def failure_alerts(self) -> StreamingQuery:
         """alerts on a province's failure rate in sliding windows"""
@@ -106,7 +110,7 @@ class StreamJobs:
 
     def landing(self) -> StreamingQuery:
         """every raw message once, in <work_folder>/landed"""
-        return landing.start_landing(self._messages(), f"{self._settings.work_folder}/landed", self._run)
+        return landing.start_landing(self._messages(), self._settings.landing_folder(), self._run)
 
     def request_scores(self) -> StreamingQuery:
         """each request's risk of refusal by the --model, in <work_folder>/scores"""
@@ -144,9 +148,24 @@ def _stream(options: argparse.Namespace) -> None:
     run = Run(settings.checkpoint(options.job), None if options.catch_up else settings.batch_seconds)
     query = getattr(StreamJobs(spark, settings, options, run), options.job)()
     checkpoint = Folder(spark, run.checkpoint)
+    with _stopped_by_signals(run):
+        run.wait(query, should_stop=lambda: checkpoint.has(STOP_FILE))
+
+
+def _backlog(options: argparse.Namespace) -> None:
+    settings, spark = Settings.load(options.settings), build_session()
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(options.messages, recursiveFileLookup=True)
+    run = Run(settings.checkpoint(f"backlog-{options.name}"))
+    with _stopped_by_signals(run):
+        pace = settings.messages_per_second, settings.batch_seconds
+        work_off_backlog(messages, settings.work_store(spark), run, *pace)
+
+
+@contextmanager
+def _stopped_by_signals(run: Run) -> Iterator[None]:
     handlers = {kind: signal.signal(kind, lambda *_: run.shutdown.set()) for kind in (signal.SIGINT, signal.SIGTERM)}
     try:
-        run.wait(query, should_stop=lambda: STOP_FILE in checkpoint.names())
+        yield
     finally:
         for kind, handler in handlers.items():
             signal.signal(kind, handler)
@@ -157,24 +176,37 @@ def _request_reports(options: argparse.Namespace) -> None:
     run_request_reports(spark, options.logs, settings.province_file, settings.report_store(spark), options.overwrite)
 
 
+def _replay_quarantine(options: argparse.Namespace) -> None:
+    settings, spark = Settings.load(options.settings), build_session()
+    quarantine.replay_quarantine(spark, settings.province_file, settings.report_store(spark))
+
+
+def _load(options: argparse.Namespace) -> None:
+    settings, spark = Settings.load(options.settings), build_session()
+    loading.load_delivery(spark, options.logs, settings.work_store(spark), options.load_no)
+
+
+def _expire(options: argparse.Namespace) -> None:
+    settings, spark = Settings.load(options.settings), build_session()
+    landed = landing.landed_messages(spark, settings.landing_folder())
+    retention.expire_messages(landed, settings.hash_store(spark), settings.group, options.days)
+
+
 def _decode(options: argparse.Namespace) -> None:
     settings, spark = Settings.load(options.settings), build_session()
-    ingest.store_typed_lines(_numbered_lines(spark, options.logs), settings.work_store(spark))
+    ingest.store_typed_lines(_numbered_lines(spark, options.logs), settings.work_store(spark), _load_name(options))
 
 
 def _screen(options: argparse.Namespace) -> None:
     settings, spark = Settings.load(options.settings), build_session()
     provinces = read_provinces(spark, settings.province_file)
-    ingest.screen_lines(_numbered_lines(spark, options.logs), provinces, settings.work_store(spark), options.strict)
+    lines = _numbered_lines(spark, options.logs)
+    ingest.screen_lines(lines, provinces, settings.work_store(spark), options.strict, _load_name(options))
 
 
 def _backfill(options: argparse.Namespace) -> None:
     settings, spark = Settings.load(options.settings), build_session()
-    # A day's files hold stragglers of other days, which must not replace those days' full figures.
-    log = _log(spark, options.logs).where(F.substring("requestId", 1, 8).between(options.first_day, options.last_day))
-    store = settings.report_store(spark)
-    backfill.backfill_province_failures(log, read_provinces(spark, settings.province_file), store)
-    backfill.restate_hourly_recharge(log, store)
+    backfill_monitor(settings.monitor(spark), _log(spark, options.logs), options.first_day, options.last_day)
 
 
 def _train(options: argparse.Namespace) -> None:
@@ -188,7 +220,9 @@ def _compact(options: argparse.Namespace) -> None:
 
 
 def _superseded(options: argparse.Namespace) -> None:
-    for path in Settings.load(options.settings).work_store(build_session()).superseded_paths():
+    settings, spark = Settings.load(options.settings), build_session()
+    landed = landing.landed_messages(spark, settings.landing_folder())
+    for path in settings.work_store(spark).superseded_paths() + landed.superseded_paths():
         print(path)
 
 
@@ -204,6 +238,10 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, folder).withColumn("line_id", F.monotonically_increasing_id())
 
 
+def _load_name(options: argparse.Namespace) -> str:
+    return options.logs.rstrip("/")
+
+
 def _day(text: str) -> str:
     return f"{datetime.fromisoformat(text):%Y%m%d}"
 
@@ -245,12 +283,24 @@ def _parser() -> argparse.ArgumentParser:
     reports = command("request-reports", _request_reports, "write the three request reports", "settings", "logs")
     reports.add_argument("--overwrite", action="store_true", help="replace the tables instead of appending")
 
-    command("decode", _decode, "store log lines as a typed table", "settings", "logs")
+    command("replay-quarantine", _replay_quarantine, "report the requests whose province is now known", "settings")
+
+    load = command("load", _load, "add delivered log files, replacing those of the same name", "settings", "logs")
+    load.add_argument("load_no", type=int, help="the number under which the ledger lists this load")
+
+    backlog = command("backlog", _backlog, "work off captured messages under each partition's rate limit", "settings")
+    backlog.add_argument("messages", help="a Parquet folder of captured messages")
+    backlog.add_argument("name", help="names the checkpoint; give it again to resume")
+
+    expire = command("expire", _expire, "fold old landed messages into totals and merge the rest", "settings")
+    expire.add_argument("--days", type=int, default=retention.RETENTION_DAYS, help="how long messages are kept")
+
+    command("decode", _decode, "store a folder's log lines in the typed table", "settings", "logs")
 
     screen = command("screen", _screen, "split log lines into clean and quarantined ones", "settings", "logs")
     screen.add_argument("--strict", action="store_true", help="fail on the first rejected line")
 
-    days = command("backfill", _backfill, "recompute whole days of the two hourly tables", "settings", "logs")
+    days = command("backfill", _backfill, "recompute whole days in the stopped monitor's stores", "settings", "logs")
     days.add_argument("first_day", type=_day, help="YYYY-MM-DD")
     days.add_argument("last_day", type=_day, help="YYYY-MM-DD")
 

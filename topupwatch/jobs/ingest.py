@@ -1,11 +1,14 @@
-"""Jobs that take raw log lines in: typing them, and setting bad ones aside."""
+"""Jobs that take raw log lines in: typing them, and setting bad ones aside.
+
+Lines come in named loads. Taking a load in again replaces it, and leaves the other loads alone.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.operators.records import with_reject_reason
 from topupwatch.reports.facts import typed_lines
-from topupwatch.sinks.base import Store
+from topupwatch.sinks.parquet import ParquetStore
 from topupwatch.sinks.tables import SCREENED_LINES, TYPED_LINES
 from topupwatch.sources.decoding import decode_log
 
@@ -13,15 +16,17 @@ CLEAN = "clean"
 QUARANTINE = "quarantine"
 
 
-def store_typed_lines(lines: DataFrame, store: Store) -> None:
-    """Parse the lines once into a typed table, partitioned by day. A rerun replaces the table.
+def store_typed_lines(lines: DataFrame, store: ParquetStore, load: str = "") -> None:
+    """Parse the lines once into a typed table, partitioned by day.
 
     Nothing is shuffled: log files are written in time order, so each task meets only a few days.
     """
-    store.table(TYPED_LINES).replace(typed_lines(lines))
+    store.table(TYPED_LINES).replace_slices(typed_lines(lines).withColumn("load", F.lit(load)), [load])
 
 
-def screen_lines(lines: DataFrame, provinces: DataFrame, store: Store, strict: bool = False) -> None:
+def screen_lines(
+    lines: DataFrame, provinces: DataFrame, store: ParquetStore, strict: bool = False, load: str = ""
+) -> None:
     """Split lines, unchanged, into a clean output and a quarantine by reason, in one pass.
 
     With ``strict``, the first rejected line fails the job and nothing is published.
@@ -31,14 +36,14 @@ def screen_lines(lines: DataFrame, provinces: DataFrame, store: Store, strict: b
     if strict:
         rejected = F.raise_error(F.format_string("Line %s of %s: %s", "line_id", "file_name", "reject_reason"))
     output = F.when(F.col("reject_reason").isNull(), CLEAN).otherwise(rejected)
-    store.table(SCREENED_LINES).replace(screened.withColumn("output", output))
+    store.table(SCREENED_LINES).replace_slices(screened.withColumns({"output": output, "load": F.lit(load)}), [load])
 
 
-def quarantined_lines(store: Store) -> DataFrame:
+def quarantined_lines(store: ParquetStore) -> DataFrame:
     """The lines that :func:`screen_lines` rejected, with their reason."""
-    return store.table(SCREENED_LINES).read().where(F.col("output") == QUARANTINE).drop("output")
+    return store.table(SCREENED_LINES).read().where(F.col("output") == QUARANTINE).drop("load", "output")
 
 
-def clean_lines(store: Store) -> DataFrame:
+def clean_lines(store: ParquetStore) -> DataFrame:
     """The lines that :func:`screen_lines` let through."""
-    return store.table(SCREENED_LINES).read().where(F.col("output") == CLEAN).drop("output", "reject_reason")
+    return store.table(SCREENED_LINES).read().where(F.col("output") == CLEAN).drop("load", "output", "reject_reason")

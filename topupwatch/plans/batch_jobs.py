@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.predicates import REQUEST
-from topupwatch.jobs import backfill, ingest
+from topupwatch.jobs import backfill, ingest, loading, retention
 from topupwatch.jobs.request_reports import read_request_reports, run_request_reports
-from topupwatch.plans.sandbox import Sandbox
+from topupwatch.plans.sandbox import GROUP, Sandbox
 from topupwatch.reports import clients, requests
 from topupwatch.sinks import tables
 from topupwatch.sinks.base import TableSpec
 from topupwatch.sources.decoding import decode_service
 from topupwatch.sources.files import read_lines, read_provinces
+from topupwatch.streaming import landing
+
+# The second night's delivery begins before the first one ended, so some files come twice.
+FIRST_DELIVERY_BEFORE = "recharge-2024-03-05"
+SECOND_DELIVERY_FROM = "recharge-2024-03-04-node001"
+
+_LANDING_APPENDS = 3
 
 
 def load_provinces(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +32,7 @@ def decode_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The log lines as a typed table, stored by day."""
     box = Sandbox(spark, folder)
     ingest.store_typed_lines(box.archive.table("recharge_lines"), box.store)
-    return box.read(tables.TYPED_LINES)
+    return box.read(tables.TYPED_LINES).drop("load")
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +42,27 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.quarantined_lines(box.store).select("line_id", "file_name", "reject_reason")
 
 
+def nightly_log_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored line accounted for by file, status and day, after two overlapping deliveries."""
+    box, name = Sandbox(spark, folder), F.col("file_name")
+    for load_no, delivered in enumerate((name < FIRST_DELIVERY_BEFORE, name >= SECOND_DELIVERY_FROM), start=1):
+        with box.log_files(delivered) as delivery:
+            loading.load_delivery(spark, delivery, box.store, load_no)
+    return loading.load_report(box.store)
+
+
+def expire_landed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition and date, the landed messages that expire after a week and those that are kept."""
+    box = Sandbox(spark, folder)
+    box.copy_offsets()
+    landed = landing.landed_messages(spark, f"{box.path}/landed")
+    for part in range(_LANDING_APPENDS):
+        messages = box.archive.messages().where(F.pmod("offset_no", F.lit(_LANDING_APPENDS)) == part)
+        landed.append(landing.with_status(messages).distinct())
+    retention.expire_messages(landed, box.store, GROUP)
+    return retention.retention_report(landed)
+
+
 def request_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All three request reports, from one pass over the log files."""
     box = Sandbox(spark, folder)
@@ -61,7 +89,7 @@ def request_hour_report(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_province_failures(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the stored failure table after a backfill, with what happened to each row."""
     box = Sandbox(spark, folder)
-    _copy_stored(box, "stored_failprovince", tables.PROVINCE_FAILURES)
+    box.copy_stored("stored_failprovince", tables.PROVINCE_FAILURES)
     changes = backfill.backfill_province_failures(box.archive.log(), box.archive.provinces(), box.store)
     return box.read(tables.PROVINCE_FAILURES).join(changes, ["hour", "province"], "left").fillna({"change": "kept"})
 
@@ -69,7 +97,7 @@ def backfill_province_failures(spark: SparkSession, folder: str) -> DataFrame:
 def restate_hourly_recharge(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the stored hourly table after its days were restated, with the new rows marked."""
     box = Sandbox(spark, folder)
-    _copy_stored(box, "stored_recharge_hour", tables.HOURLY_RECHARGE)
+    box.copy_stored("stored_recharge_hour", tables.HOURLY_RECHARGE)
     restated = backfill.restate_hourly_recharge(box.archive.log(), box.store).withColumn("restated", F.lit(True))
     return box.read(tables.HOURLY_RECHARGE).join(restated, "hour", "left").fillna({"restated": False})
 
@@ -86,7 +114,3 @@ def _request_report(box: Sandbox, report: Callable[[DataFrame, DataFrame], DataF
         log = decode_service(read_lines(box.spark, logs), "line_text", REQUEST)
         box.store.table(spec).append(report(log, read_provinces(box.spark, box.province_file)))
     return box.read(spec)
-
-
-def _copy_stored(box: Sandbox, name: str, spec: TableSpec) -> None:
-    box.store.table(spec).replace(box.archive.table(name).withColumnRenamed("hour_key", "hour"))

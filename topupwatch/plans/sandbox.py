@@ -4,14 +4,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from topupwatch.reports.broker import current_offsets
 from topupwatch.sinks.base import TableSpec
 from topupwatch.sinks.parquet import ParquetStore
+from topupwatch.sinks.tables import OFFSETS
 from topupwatch.sources.archive import Archive
 from topupwatch.storage import scratch_folder, temporary_folder
 from topupwatch.streaming.runtime import Run
 
+GROUP = "monitor"
+
 
 class Sandbox:
     """An empty store and a checkpoint in a new shared folder; the captured tables stay untouched."""
@@ -23,10 +28,10 @@ class Sandbox:
         self.store = ParquetStore(spark, f"{self.path}/tables")
 
     @contextmanager
-    def log_files(self) -> Iterator[str]:
-        """A folder with the captured lines as JSON-lines files, for the duration of the block."""
+    def log_files(self, chosen: Column | str = "true") -> Iterator[str]:
+        """A folder with the ``chosen`` lines as JSON-lines files, for the duration of the block."""
         with temporary_folder(self.spark) as folder:
-            yield self.archive.export_log_files(f"{folder}/logs")
+            yield self.archive.export_log_files(f"{folder}/logs", chosen)
 
     @cached_property
     def province_file(self) -> str:
@@ -44,3 +49,12 @@ class Sandbox:
     def read(self, spec: TableSpec) -> DataFrame:
         """What a job has written to one of the store's tables."""
         return self.store.table(spec).read()
+
+    def copy_stored(self, name: str, spec: TableSpec) -> None:
+        """Fill one of the store's tables with a captured table of an earlier deployment."""
+        self.store.table(spec).replace(self.archive.table(name).withColumnRenamed("hour_key", "hour"))
+
+    def copy_offsets(self) -> None:
+        """Fill the offset store with each group's last captured commits."""
+        stored = current_offsets(self.archive.table("offset_commits")).withColumn("written_by", F.lit(None))
+        self.store.table(OFFSETS).replace(stored)

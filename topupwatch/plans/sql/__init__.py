@@ -10,12 +10,16 @@ from importlib import resources
 _SHARED = "_accepted_records.sql"
 
 
+def complete(select: str) -> str:
+    """A statement with the shared table expressions put before it."""
+    shared = resources.files(__name__).joinpath(_SHARED).read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{select})"
+
+
 def statements() -> dict[str, str]:
     """Complete statements by query name."""
-    folder = resources.files(__name__)
-    shared = folder.joinpath(_SHARED).read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for file in sorted(folder.iterdir(), key=lambda file: file.name)
+        file.name.removesuffix(".sql"): complete(file.read_text(encoding="utf-8"))
+        for file in sorted(resources.files(__name__).iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql") and file.name != _SHARED
     }

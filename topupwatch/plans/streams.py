@@ -1,6 +1,9 @@
 """The streaming jobs, run over the captured messages until those are used up."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +11,8 @@ from pyspark.sql import functions as F
 from topupwatch.functions.times import instant_ms, timestamp_ms
 from topupwatch.models.outcomes import split_at, train_failure_model
 from topupwatch.operators.records import requests
-from topupwatch.plans.sandbox import Sandbox
-from topupwatch.reports.broker import current_offsets
-from topupwatch.reports.overview import typed_hash_fields
+from topupwatch.plans.sandbox import GROUP, Sandbox
+from topupwatch.reports.overview import overview_hash, typed_hash_fields
 from topupwatch.sinks import tables
 from topupwatch.sources.files import read_lines, read_provinces
 from topupwatch.sources.messages import CapturedSource
@@ -18,6 +20,7 @@ from topupwatch.storage import temporary_folder
 from topupwatch.streaming import (
     alerts,
     attempts,
+    backlog,
     closing,
     landing,
     leaderboards,
@@ -28,10 +31,11 @@ from topupwatch.streaming import (
     totals,
 )
 from topupwatch.streaming.replay import StagedFeed, replay_by_date
+from topupwatch.streaming.runtime import Run
 
-GROUP = "monitor"
 TOPICS = "topup,topup-east"
 SECOND_WEEK = datetime(2024, 3, 4)
+RESTATED_DAYS = "20240228", "20240303"
 
 
 def live_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,29 +43,54 @@ def live_monitor(spark: SparkSession, folder: str) -> DataFrame:
     box = Sandbox(spark, folder)
     settings = _monitor_settings(box, box.archive.message_source())
     monitor.start_monitor(spark, settings, box.run()).awaitTermination()
-    return monitor.read_monitor(settings)
+    return monitor.read_monitor(settings).withColumn("total", F.col("total").try_cast("long"))
 
 
 def live_monitor_restart(spark: SparkSession, folder: str, stop_at: datetime = SECOND_WEEK) -> DataFrame:
     """The monitor's daily totals when it is stopped at ``stop_at``, and after it has resumed."""
     box = Sandbox(spark, folder)
-    phase = F.when(timestamp_ms("arrived_at") < instant_ms(stop_at), "stopped").otherwise("resumed")
-    readings = []
-    with temporary_folder(spark) as staging:
-        feed = StagedFeed(box.archive.messages(), phase, staging)
-        settings = _monitor_settings(box, CapturedSource(feed.inbox.path))
-        for portion in ("stopped", "resumed"):
-            feed.deliver(portion)
-            monitor.start_monitor(spark, settings, box.run()).awaitTermination()
-            readings.append(monitor.read_daily_totals(settings).select(F.lit(portion).alias("phase"), "*"))
-    return readings[0].unionByName(readings[1])
+    with _stopped_monitor(box, stop_at) as settings:
+        stopped = monitor.read_daily_totals(settings)
+        monitor.start_monitor(spark, settings, box.run()).awaitTermination()
+    return _phases(stopped=stopped, resumed=monitor.read_daily_totals(settings))
+
+
+def live_monitor_backfill(spark: SparkSession, folder: str, stop_at: datetime = SECOND_WEEK) -> DataFrame:
+    """The monitor's hourly totals after five days were restated from history, and after it has resumed."""
+    box = Sandbox(spark, folder)
+    with _stopped_monitor(box, stop_at) as settings:
+        monitor.backfill_monitor(settings, box.archive.log(), *RESTATED_DAYS)
+        restated = monitor.read_hourly_totals(settings)
+        monitor.start_monitor(spark, settings, box.run()).awaitTermination()
+    return _phases(restated=restated, resumed=monitor.read_hourly_totals(settings))
+
+
+def live_monitor_takeover(spark: SparkSession, folder: str) -> DataFrame:
+    """An earlier deployment's day hashes and hourly tables, continued from its stored offsets."""
+    box = Sandbox(spark, folder)
+    box.store.table(tables.OVERVIEW).replace(overview_hash(box.archive.log()))
+    box.copy_stored("stored_failprovince", tables.PROVINCE_FAILURES)
+    box.copy_stored("stored_recharge_hour", tables.HOURLY_RECHARGE)
+    box.copy_offsets()
+    settings = _monitor_settings(box, box.archive.message_source())
+    monitor.start_monitor(spark, settings, box.run()).awaitTermination()
+    continued = [spec.name for spec in (tables.OVERVIEW, tables.PROVINCE_FAILURES, tables.HOURLY_RECHARGE)]
+    return monitor.read_monitor(settings).where(F.col("target").isin(continued)).drop("rate")
+
+
+def stream_backlog_catchup(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of the batches in which all messages are worked off under each partition's rate limit."""
+    box = Sandbox(spark, folder)
+    with temporary_folder(spark) as checkpoint:
+        backlog.work_off_backlog(box.archive.messages(), box.store, Run(checkpoint))
+    return box.read(tables.BATCH_LOG)
 
 
 def stream_overview_hashes(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of the live overview's day hashes."""
     box = Sandbox(spark, folder)
     totals.start_overview_hashes(box.stream(), box.store, box.run()).awaitTermination()
-    return typed_hash_fields(box.read(tables.OVERVIEW))
+    return typed_hash_fields(box.read(tables.OVERVIEW)).withColumn("total", F.col("total").try_cast("long"))
 
 
 def stream_province_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,14 +175,16 @@ def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_offset_store(spark: SparkSession, folder: str, group: str = GROUP) -> DataFrame:
     """The offset store after ``group`` has read every message, with the entries it wrote marked."""
-    box = _with_stored_offsets(spark, folder)
+    box = Sandbox(spark, folder)
+    box.copy_offsets()
     offsets.start_offset_tracking(box.stream(), group, box.store, box.run()).awaitTermination()
     return box.read(tables.OFFSETS).withColumn("written", F.col("written_by").isNotNull()).drop("written_by")
 
 
 def resume_from_offsets(spark: SparkSession, folder: str, topics: str = TOPICS, group: str = GROUP) -> DataFrame:
     """What ``group`` reads in each partition when it continues from its stored offsets."""
-    box = _with_stored_offsets(spark, folder)
+    box = Sandbox(spark, folder)
+    box.copy_offsets()
     source = box.archive.message_source()
     offsets.start_from_stored_offsets(spark, source, topics, group, box.store, box.run()).awaitTermination()
     return box.read(tables.PARTITION_PROGRESS)
@@ -217,8 +248,19 @@ def _monitor_settings(box: Sandbox, source: CapturedSource) -> monitor.MonitorSe
     )
 
 
-def _with_stored_offsets(spark: SparkSession, folder: str) -> Sandbox:
-    box = Sandbox(spark, folder)
-    stored = current_offsets(box.archive.table("offset_commits")).withColumn("written_by", F.lit(None))
-    box.store.table(tables.OFFSETS).replace(stored)
-    return box
+@contextmanager
+def _stopped_monitor(box: Sandbox, stop_at: datetime) -> Iterator[monitor.MonitorSettings]:
+    """A monitor that has read what arrived before ``stop_at``; the other messages wait for its next start."""
+    portion = F.when(timestamp_ms("arrived_at") < instant_ms(stop_at), "earlier").otherwise("later")
+    with temporary_folder(box.spark) as staging:
+        feed = StagedFeed(box.spark, staging)
+        feed.stage(box.archive.messages().withColumn("portion", portion))
+        settings = _monitor_settings(box, CapturedSource(feed.inbox.path))
+        feed.deliver("earlier")
+        monitor.start_monitor(box.spark, settings, box.run()).awaitTermination()
+        feed.deliver("later")
+        yield settings
+
+
+def _phases(**readings: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("phase"), "*") for name, rows in readings.items()])

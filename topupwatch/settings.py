@@ -21,6 +21,7 @@ from topupwatch.sources.messages import (
     KafkaSource,
     MessageSource,
 )
+from topupwatch.streaming.monitor import MonitorSettings
 
 _GLOB_SIGN = re.compile(r"[][*?\\]")
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
@@ -39,7 +40,6 @@ class Settings:
     group: str = "monitor"
     topics: str | None = None
     brokers: str | None = None
-    partitions: Mapping[str, int] = field(default_factory=dict)
     kafka: Mapping[str, str] = field(default_factory=dict, repr=False)
     captured_messages: str | None = None
     batch_seconds: int = BATCH_SECONDS
@@ -62,7 +62,7 @@ class Settings:
             raise ValueError("Set either brokers or captured_messages.")
         if self.captured_messages:
             return CapturedSource(self.captured_messages)
-        return KafkaSource(self.brokers, self.partitions, self.batch_seconds * self.messages_per_second, self.kafka)
+        return KafkaSource(self.brokers, self.batch_seconds * self.messages_per_second, self.kafka)
 
     def checkpoint(self, job: str) -> str:
         """The checkpoint folder of a streaming job."""
@@ -80,6 +80,15 @@ class Settings:
         """The store for the overview's day hashes and the group's offsets."""
         return self._open(spark, self.hashes)
 
+    def monitor(self, spark: SparkSession) -> MonitorSettings:
+        """What the live monitor reads and where it writes."""
+        stores = self.hash_store(spark), self.report_store(spark), self.work_store(spark)
+        return MonitorSettings(self.source(), self.topics, self.group, self.province_file, *stores)
+
+    def landing_folder(self) -> str:
+        """The folder of the landed messages."""
+        return f"{self.work_folder}/landed"
+
     def _open(self, spark: SparkSession, location: str | None) -> Store:
         if location is None:
             return self.work_store(spark)

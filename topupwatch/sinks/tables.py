@@ -25,11 +25,19 @@ PARTITION_PROGRESS = TableSpec(
     " messages bigint, successes bigint, money double",
     ("topic", "partition_no"),
 )
+BATCH_LOG = TableSpec(
+    "batch_log",
+    "batch_no bigint, topic string, partition_no int, from_offset bigint, until_offset bigint,"
+    " messages bigint, remaining bigint, successes bigint, money double",
+    bulky=True,
+)
 MONITOR_COUNTERS = TableSpec(
-    "monitor_counters",
-    "report string, bucket string, item string,"
-    " orders bigint, successes bigint, money double, raw_time bigint, until_offset bigint, written_by string",
-    ("report", "bucket", "item"),
+    "monitor_counters_by_month",
+    "month string, report string, bucket string, item string, orders bigint, successes bigint,"
+    " money double, raw_time decimal(38,0), until_offset bigint, written_by string",
+    ("month", "report", "bucket", "item"),
+    partition_by=("month",),
+    sliced=True,
 )
 REJECTED_MESSAGES = TableSpec(
     "rejected_messages",
@@ -37,22 +45,52 @@ REJECTED_MESSAGES = TableSpec(
     bulky=True,
 )
 
+LANDED_COLUMNS = (
+    "topic string, partition_no int, offset_no bigint, arrived_at timestamp_ntz, payload string,"
+    " status string, requestId string"
+)
+SETTLED_MESSAGES = TableSpec(
+    "messages",
+    f"arrival_date string, kind string, {LANDED_COLUMNS},"
+    " expired bigint, successes bigint, money double, file_name string",
+    partition_by=("arrival_date", "kind"),
+    sliced=True,
+)
+
+_TYPED_FIELDS = (
+    "serviceName string, interFacRst string, bussinessRst string, provinceCode string, requestId string,"
+    " receiveNotifyTime string, chargefee double, orderId string, channelCode string, clientIp string,"
+    " sysId string, prodCnt int, shouldfee double, startReqTime string, endReqTime string"
+)
 SCREENED_LINES = TableSpec(
     "screened_lines",
-    "line_id bigint, file_name string, line_text string, output string, reject_reason string",
-    partition_by=("output", "reject_reason"),
+    "load string, line_id bigint, file_name string, line_text string, output string, reject_reason string",
+    partition_by=("load", "output", "reject_reason"),
+    bulky=True,
+    sliced=True,
+)
+TYPED_LINES = TableSpec(
+    "typed_lines",
+    f"load string, line_id bigint, malformed boolean, day string, {_TYPED_FIELDS}",
+    partition_by=("load", "day"),
+    bulky=True,
+    sliced=True,
+)
+LOADED_LINES = TableSpec(
+    "loaded_lines",
+    f"file_name string, output string, status string, day string, {_TYPED_FIELDS},"
+    " line_text string, reject_reason string",
+    partition_by=("file_name", "output", "day"),
     bulky=True,
+    sliced=True,
 )
+LOAD_LEDGER = TableSpec("load_ledger", "file_name string, load_no int, lines bigint", ("file_name",))
 REJECTED_LINES = TableSpec(
     "rejected_lines", "file_name string, line_text string, reject_reason string, copies bigint", bulky=True
 )
-TYPED_LINES = TableSpec(
-    "typed_lines",
-    "line_id bigint, malformed boolean, day string, serviceName string, interFacRst string,"
-    " bussinessRst string, provinceCode string, requestId string, receiveNotifyTime string,"
-    " chargefee double, orderId string, channelCode string, clientIp string, sysId string,"
-    " prodCnt int, shouldfee double, startReqTime string, endReqTime string",
-    partition_by=("day",),
+RELEASED_REQUESTS = TableSpec(
+    "released_requests",
+    f"replay string, {REJECTED_LINES.columns}, province string, hour string, minute string, fee double",
     bulky=True,
 )
 CLIENT_SKETCHES = TableSpec(
@@ -60,7 +98,7 @@ CLIENT_SKETCHES = TableSpec(
 )
 
 BATCH_LEADERS = TableSpec(TOP_PROVINCES.name, f"{TOP_PROVINCES.columns}, batch_date date", TOP_PROVINCES.keys)
-PROVINCE_UPDATES = TableSpec("province_updates", f"batch_date date, {TOP_PROVINCES.columns}")
+PROVINCE_UPDATES = TableSpec("province_updates", f"batch_date date, {TOP_PROVINCES.columns}", bulky=True)
 DAILY_REQUESTS = TableSpec(
     "daily_requests",
     "day string, province string, requests bigint, fail_cnt bigint, recharge_cnt bigint, money double",
@@ -98,8 +136,10 @@ OVERDUE_REQUESTS = TableSpec(
 )
 WAITING_REQUESTS = TableSpec("waiting_requests", OVERDUE_REQUESTS.columns, OVERDUE_REQUESTS.keys)
 CLIENT_SESSIONS = TableSpec(
-    "client_sessions",
-    "clientIp string, first_ms bigint, last_ms bigint, requests bigint, failures bigint, money double",
-    ("clientIp", "first_ms", "last_ms"),
+    "client_sessions_by_day",
+    "day string, clientIp string, first_ms bigint, last_ms bigint, requests bigint, failures bigint, money double",
+    ("day", "clientIp", "first_ms", "last_ms"),
+    partition_by=("day",),
     bulky=True,
+    sliced=True,
 )

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from topupwatch.sources.decoding import CORE_FIELDS, EXTRA_FIELDS
 from topupwatch.sources.files import province_lookup
@@ -50,12 +50,12 @@ class Archive:
         """The lookup from province code to name."""
         return province_lookup(self.table("province_lines"))
 
-    def export_log_files(self, folder: str) -> str:
-        """Write the captured lines back to text, unchanged, in a new folder; returns the folder.
+    def export_log_files(self, folder: str, chosen: Column | str = "true") -> str:
+        """Write the ``chosen`` lines back to text, unchanged, in a new folder; returns the folder.
 
         Each ``file_name`` becomes a sub-folder, so that a very large file is written in parts.
         """
-        lines = self.table("recharge_lines").select("file_name", "line_text")
+        lines = self.table("recharge_lines").where(chosen).select("file_name", "line_text")
         lines.write.partitionBy("file_name").text(folder)
         return folder
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topupwatch.storage import Folder, partition_value
+
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -28,6 +30,21 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
 
 
+def read_delivery(spark: SparkSession, folder: str) -> tuple[list[str], DataFrame]:
+    """The names of the log files in a folder, empty ones included, and their ``file_name`` and ``line_text``.
+
+    Very large files can come in parts: a delivery then has one folder ``file_name=<name>`` for each.
+    """
+    entries = [name for name in Folder(spark, folder).names() if not name.startswith(("_", "."))]
+    if entries and all(name.startswith("file_name=") for name in entries):
+        lines = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
+        return list(map(partition_value, entries)), lines.withColumnRenamed("value", "line_text")
+    # Spark gives the name as part of a URL, in which a plus sign is not a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(folder, lineSep="\n")
+    return entries, lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
+
+
 def read_provinces(spark: SparkSession, path: str) -> DataFrame:
     """Load a headerless, tab-separated province file; see :func:`province_lookup`.
 

@@ -4,7 +4,7 @@ Both sources give the columns of :data:`MESSAGE_SCHEMA`, so every streaming job
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,19 +40,30 @@ def topic_partition() -> Column:
     return F.concat_ws("-", "topic", F.col("partition_no").cast("string")).alias("topic_partition")
 
 
+def broker_partitions(properties: Mapping[str, str]) -> dict[str, int]:
+    """Ask the brokers for each topic's number of partitions, through the connector's own Kafka client."""
+    jvm = SparkSession.active()._jvm
+    client = getattr(jvm, "org.apache.kafka.clients.admin.AdminClient").create(dict(properties))
+    try:
+        topics = client.describeTopics(client.listTopics().names().get()).allTopicNames().get()
+        return {name: topics[name].partitions().size() for name in topics}
+    finally:
+        client.close()
+
+
 @dataclass(frozen=True)
 class KafkaSource:
     """A Kafka cluster. Needs the ``spark-sql-kafka-0-10`` connector.
 
-    ``partitions`` gives each topic's number of partitions. Spark caps a batch in total and wants a
-    starting offset for every partition, so both are worked out from it. ``options`` go to the
-    connector as they are, for example ``kafka.security.protocol``.
+    ``options`` go to the connector as they are, for example ``kafka.security.protocol``. Spark caps a
+    batch in total and wants a starting offset for every partition, so at each start both are worked
+    out from what ``find_partitions`` returns for the client's properties.
     """
 
     brokers: str
-    partitions: Mapping[str, int]
     messages_per_batch: int = MESSAGES_PER_BATCH
     options: Mapping[str, str] = field(default_factory=dict)
+    find_partitions: Callable[[Mapping[str, str]], Mapping[str, int]] = broker_partitions
 
     def stream(
         self, spark: SparkSession, topics: Sequence[str] | None = None, offsets: DataFrame | None = None
@@ -64,16 +75,18 @@ class KafkaSource:
 
     def reader_options(self, topics: Sequence[str] | None, offsets: DataFrame | None) -> dict[str, str]:
         """The connector's options. ``offsets`` has ``topic_partition`` and ``until_offset``."""
-        topics = list(topics or self.partitions)
-        if unknown := [topic for topic in topics if topic not in self.partitions]:
-            raise ValueError(f"The number of partitions is not set for: {', '.join(unknown)}.")
-        names = [f"{topic}-{number}" for topic in topics for number in range(self.partitions[topic])]
+        client = {name.removeprefix("kafka."): self.options[name] for name in self.options if name.startswith("kafka.")}
+        partitions = self.find_partitions({"bootstrap.servers": self.brokers, **client})
+        topics = list(topics or partitions)
+        if unknown := [topic for topic in topics if topic not in partitions]:
+            raise ValueError(f"The brokers have no such topic: {', '.join(unknown)}.")
+        names = [f"{topic}-{number}" for topic in topics for number in range(partitions[topic])]
         stored = {}
         if offsets is not None:
             subscribed = offsets.where(F.col("topic_partition").isin(names) & (F.col("until_offset") >= 0))
             stored = dict(subscribed.select("topic_partition", "until_offset").take(len(names)))
         starting = {
-            topic: {number: stored.get(f"{topic}-{number}", _EARLIEST) for number in range(self.partitions[topic])}
+            topic: {number: stored.get(f"{topic}-{number}", _EARLIEST) for number in range(partitions[topic])}
             for topic in topics
         }
         return {

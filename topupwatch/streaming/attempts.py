@@ -15,7 +15,7 @@ from topupwatch.sinks.base import DELETED, Store
 from topupwatch.sinks.tables import MATCHED_ATTEMPTS, ORDER_STATUS, OVERDUE_REQUESTS, WAITING_REQUESTS
 from topupwatch.sources.decoding import decode_log
 from topupwatch.storage import cached
-from topupwatch.streaming.runtime import Run, State, partitions_for_totals
+from topupwatch.streaming.runtime import Run, State
 
 _ARRIVAL_COLUMNS = "requestId string, arrived_at timestamp_ntz, is_notification boolean, result string, batch string"
 
@@ -69,7 +69,7 @@ def start_overdue_requests(
             clock = candidates.agg(F.max("clock")).first()[0]
             if clock is None:
                 return
-            tries = candidates.where(F.col("requestId").isNotNull()).coalesce(partitions_for_totals(batch.sparkSession))
+            tries = candidates.where(F.col("requestId").isNotNull())
             # A try that was still waiting has never been listed, so its answer need not delete anything.
             news = (deadline < clock) & (~answered_in_time | F.col("waiting_since").isNull())
             overdue.upsert(tries.where(news).withColumn(DELETED, answered_in_time), token)

@@ -4,6 +4,8 @@ A watermark would close hours too, but it discards late rows without a trace. He
 hours are a small table, and the latest of them is the stream's clock.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from topupwatch.reports.quality import takings
 from topupwatch.sinks.base import Store, in_parallel
 from topupwatch.sinks.tables import CLOSED_HOURS, LATE_RECHARGES, OPEN_HOURS
 from topupwatch.sources.decoding import decode_service
-from topupwatch.storage import cached
+from topupwatch.storage import materialize
 from topupwatch.streaming.runtime import Run, State
 
 
@@ -42,25 +44,25 @@ class _HourCloser:
     def __init__(self, store: Store, grace_hours: int):
         self._open, self._closed, self._late = map(store.table, (OPEN_HOURS, CLOSED_HOURS, LATE_RECHARGES))
         self._grace_start = format_hour(F.greatest(hour_number(F.max("hour")) - grace_hours, F.lit(0)))
-        self._first_open = self._first_open_among(self._open.read())
+        self._first_open = self._open.read().agg(self._grace_start).first()[0]
 
     def __call__(self, batch: DataFrame, token: str) -> None:
         if token == self._open.last_token():
             return
         in_time = F.col("hour") >= self._first_open
-        arrivals = batch.where(in_time).selectExpr("hour", "1L AS cnt", "fee AS money")
-        sums = F.sum("cnt").alias("cnt"), F.sum("money").alias("money")
-        with cached(batch), cached(arrivals.unionByName(self._open.read()).groupBy("hour").agg(*sums)) as hours:
-            first_open = self._first_open_among(hours)
-            still_open = F.col("hour") >= first_open
-            in_parallel(
-                batch.sparkSession,
-                lambda: self._closed.append(hours.where(~still_open), token),
-                lambda: self._late.append(batch.where(~in_time), token),
-            )
-            # Last, so that a batch interrupted before this point is measured by the same clock again.
-            self._open.replace(hours.where(still_open), token)
+        arrivals = batch.selectExpr("hour", "1L AS cnt", "fee AS money").unionByName(self._open.read())
+        # The only pass over a batch that brings nothing late.
+        hours = materialize(arrivals.groupBy("hour").agg(F.sum("cnt").alias("cnt"), F.sum("money").alias("money")))
+        earliest = F.min(F.when(in_time, F.col("hour")))
+        first_open, closes, any_late = hours.agg(
+            self._grace_start, earliest < self._grace_start, F.bool_or(~in_time)
+        ).first()
+        still_open = F.col("hour") >= first_open
+        writes = [
+            (closes, partial(self._closed.append, hours.where(in_time & ~still_open), token)),
+            (any_late, partial(self._late.append, batch.where(~in_time), token)),
+        ]
+        in_parallel(batch.sparkSession, *(write for needed, write in writes if needed))
+        # Last, so that a batch interrupted before this point is measured by the same clock again.
+        self._open.replace(hours.where(still_open), token)
         self._first_open = first_open
-
-    def _first_open_among(self, hours: DataFrame) -> str:
-        return hours.agg(self._grace_start).first()[0]

@@ -1,19 +1,18 @@
 """The live monitor's running counters, and the published rows that are made from them.
 
 All reports share one layout. A counter's key is its ``report``, a ``bucket`` of time (empty for all
-time) and an ``item`` within it: a minute, a province or a partition.
+time) and an ``item`` within it: a minute, a province or a partition. The table is sliced by ``month``.
 """
 
-import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.functions.numbers import fee, rate, sum_if
+from topupwatch.functions.numbers import fee, rate, sum_if, wide_sum
 from topupwatch.functions.predicates import NOTIFICATION, interface_ok, is_service, succeeded
-from topupwatch.functions.times import day_key, elapsed_raw, hour_key, minute_key, minute_of_day
-from topupwatch.operators.records import with_reject_reason
+from topupwatch.functions.times import day_key, elapsed_raw, hour_key, minute_key, minute_of_day, month_key
+from topupwatch.operators.records import notifications, with_province, with_reject_reason
 from topupwatch.reports import overview
 from topupwatch.reports.quality import leaders
 from topupwatch.sinks.base import TableSpec
@@ -28,64 +27,83 @@ from topupwatch.sinks.tables import (
 from topupwatch.sources.decoding import decode_log
 from topupwatch.sources.messages import topic_partition
 
-_SUMS = ("orders", "successes", "money")
-_MAX_DAYS_IN_FILTER = 64
+# Every order counts here under its day, also one that no published table shows.
+ALL_ORDERS = "all_orders"
 
+_SUMS = ("orders", "successes", "money", "raw_time")
 
-def summarize(messages: DataFrame, provinces: DataFrame) -> DataFrame:
-    """The only pass over a batch: its figures per partition, minute and province.
 
-    A rejected message is a group of its own, and so comes through whole in ``rejected``. One with an
-    unknown province is rejected and yet counted, since only two of the reports need the province.
+def screen(messages: DataFrame, provinces: DataFrame) -> DataFrame:
+    """The only parse of a batch: what each message counts for, and the whole of it in ``rejected``.
+
+    One with an unknown province is rejected and yet counted, since only two of the reports need the province.
     """
-    reason = F.col("reject_reason")
+    reason, order = F.col("reject_reason"), F.col("is_order")
     is_order = is_service(NOTIFICATION) & interface_ok() & (reason.isNull() | (reason == "unknown_province"))
-    order, success = F.col("is_order"), F.col("is_order") & succeeded()
-    return (
-        with_reject_reason(decode_log(messages, "payload"), provinces)
-        .withColumn("is_order", is_order)
-        .groupBy(
-            "topic",
-            "partition_no",
-            F.when(order, minute_key("requestId")).alias("minute"),
-            F.when(order, F.col("province")).alias("province"),
-            F.when(order, is_service(NOTIFICATION, exact=True)).alias("exact_case"),
-            F.when(reason.isNotNull(), F.struct(*messages.columns, reason)).alias("rejected"),
-        )
-        .agg(
-            F.count_if(order).alias("orders"),
-            F.count_if(success).alias("successes"),
-            sum_if(success, fee("chargefee")).alias("money"),
-            F.try_sum(F.when(order, elapsed_raw("requestId", "receiveNotifyTime"))).alias("raw_time"),
-            (F.max("offset_no") + 1).alias("until_offset"),
-        )
+    screened = with_reject_reason(decode_log(messages, "payload"), provinces).withColumn("is_order", is_order)
+    return screened.select(
+        topic_partition(),
+        "offset_no",
+        *[F.when(order, fact).alias(name) for name, fact in _order_facts().items()],
+        F.when(reason.isNotNull(), F.struct(*messages.columns, reason)).alias("rejected"),
+    )
+
+
+def summarize(screened: DataFrame) -> DataFrame:
+    """The figures of screened messages per partition, minute and province."""
+    return screened.groupBy("topic_partition", "minute", "province", "exact_case").agg(
+        F.count("minute").alias("orders"),
+        F.count_if("success").alias("successes"),
+        sum_if("success", "fee").alias("money"),
+        wide_sum("raw_time").alias("raw_time"),
+        (F.max("offset_no") + 1).alias("until_offset"),
     )
 
 
-def concerned_by(summary: DataFrame) -> Column:
-    """A filter for the all-time counters and those of the batch's days, so history costs it nothing."""
-    days = summary.select(day_key("minute")).dropna().distinct().take(_MAX_DAYS_IN_FILTER + 1)
-    if len(days) > _MAX_DAYS_IN_FILTER:
-        return F.lit(True)
-    return reduce(operator.or_, [F.col("bucket").startswith(day) for (day,) in days], F.col("bucket") == "")
+def months_of(rows: DataFrame) -> list[str]:
+    """The slices that rows with a ``minute`` add to: their months, and that of the all-time counters."""
+    return ["", *(month for (month,) in rows.select(month_key("minute")).dropna().distinct().collect())]
 
 
 def add_up(counters: DataFrame, summary: DataFrame, token: str) -> DataFrame:
     """The new values of the counters that a summary adds to, marked as ``written_by`` its batch."""
-    # A time total that has overflowed once stays null; it must not start again from the next batch.
-    raw_time = F.when(F.count("raw_time") == F.count("*"), F.try_sum("raw_time"))
-    return (
-        counters.drop("written_by")
-        .unionByName(_increments(summary).withColumn("written_by", F.lit(token)), allowMissingColumns=True)
-        .groupBy(*MONITOR_COUNTERS.keys)
-        .agg(
-            *[F.sum(name).alias(name) for name in _SUMS],
-            raw_time.alias("raw_time"),
-            F.max("until_offset").alias("until_offset"),
-            F.when(F.count("written_by") > 0, token).alias("written_by"),
-        )
-        .where(F.col("written_by").isNotNull())
+    added = counters.drop("written_by").unionByName(_increments(summary, token), allowMissingColumns=True)
+    return _totals(added).where(F.col("written_by").isNotNull())
+
+
+def from_history(log: DataFrame, provinces: DataFrame) -> DataFrame:
+    """The counters of the days in a decoded log, as if the monitor had read just that log."""
+    facts = [fact.alias(name) for name, fact in _order_facts().items()]
+    no_message = {"topic_partition": F.lit(None).cast("string"), "offset_no": F.lit(None).cast("long")}
+    summary = summarize(with_province(notifications(log), provinces, True).select(*facts).withColumns(no_message))
+    return _totals(_increments(summary, "backfill").where(F.col("bucket") != ""))
+
+
+def from_published(hashes: DataFrame, failures: DataFrame, hours: DataFrame, leaderboard: DataFrame) -> DataFrame:
+    """Counters that go on from published totals, in which a null counts as 0.
+
+    The leaderboard has only rounded rates, so its provinces' earlier successes are estimates.
+    """
+    fields = overview.typed_hash_fields(hashes)
+    field = F.col("field")
+    is_minute = field.rlike(r"\A\d{4}\z")
+    days = fields.groupBy(F.col("day").alias("bucket"), F.when(is_minute, field).otherwise("").alias("item")).agg(
+        sum_if(is_minute | (field == overview.ORDERS), "total").cast("long").alias("orders"),
+        sum_if(field == overview.SUCCESSES, "total").cast("long").alias("successes"),
+        F.sum("money").alias("money"),
+        sum_if(field == overview.RAW_TIME, "total").alias("raw_time"),
     )
+    rated = "CAST(round(cnt * try_cast(successRate AS double)) AS bigint) AS successes"
+    parts = {
+        OVERVIEW: days,
+        PROVINCE_FAILURES: failures.selectExpr("hour AS bucket", "province AS item", "cnt AS orders"),
+        HOURLY_RECHARGE: hours.selectExpr("hour AS bucket", "'' AS item", "cnt AS orders", "cnt AS successes", "money"),
+        TOP_PROVINCES: leaderboard.selectExpr("'' AS bucket", "province AS item", "cnt AS orders", rated),
+    }
+    labelled = [rows.withColumn("report", F.lit(spec.name)) for spec, rows in parts.items()]
+    seeds = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    unset = {"until_offset": F.lit(None), "written_by": F.lit(None)}
+    return seeds.fillna(0, list(_SUMS)).withColumns({"month": month_key("bucket"), **unset})
 
 
 def of_report(counters: DataFrame, spec: TableSpec) -> DataFrame:
@@ -109,13 +127,12 @@ def overview_fields(counters: DataFrame) -> DataFrame:
 def province_failures(counters: DataFrame) -> DataFrame:
     """The rows of the failure table."""
     hours = of_report(counters, PROVINCE_FAILURES)
-    return hours.selectExpr("bucket AS hour", "item AS province", "orders - successes AS cnt").where("cnt > 0")
+    return hours.selectExpr("bucket AS hour", "item AS province", "orders - successes AS cnt")
 
 
 def hourly_recharge(counters: DataFrame) -> DataFrame:
     """The rows of the hourly table."""
-    hours = of_report(counters, HOURLY_RECHARGE)
-    return hours.selectExpr("bucket AS hour", "successes AS cnt", "money").where("cnt > 0")
+    return of_report(counters, HOURLY_RECHARGE).selectExpr("bucket AS hour", "successes AS cnt", "money")
 
 
 def top_provinces(counters: DataFrame) -> DataFrame:
@@ -129,20 +146,39 @@ def next_offsets(counters: DataFrame) -> DataFrame:
     return of_report(counters, OFFSETS).selectExpr("item AS topic_partition", "until_offset")
 
 
-def _increments(summary: DataFrame) -> DataFrame:
+def _order_facts() -> dict[str, Column]:
+    return {
+        "minute": minute_key("requestId"),
+        "province": F.col("province"),
+        "exact_case": is_service(NOTIFICATION, exact=True),
+        "success": succeeded(),
+        "fee": fee("chargefee"),
+        "raw_time": elapsed_raw("requestId", "receiveNotifyTime"),
+    }
+
+
+def _totals(counters: DataFrame) -> DataFrame:
+    latest = [F.max(name).alias(name) for name in ("until_offset", "written_by")]
+    return counters.groupBy(*MONITOR_COUNTERS.keys).agg(*[F.sum(name).alias(name) for name in _SUMS], *latest)
+
+
+def _increments(summary: DataFrame, token: str) -> DataFrame:
     """Each row of a summary once for every counter that it adds to."""
 
-    def counter(spec: TableSpec, bucket: Column, item: Column, applies: Column) -> Column:
-        key = F.lit(spec.name).alias("report"), bucket.alias("bucket"), item.alias("item")
+    def counter(report: str, bucket: Column, item: Column, applies: Column) -> Column:
+        key = F.lit(report).alias("report"), bucket.alias("bucket"), item.alias("item")
         return F.struct(*key, applies.alias("applies"))
 
     whole, province, exact_case = F.lit(""), F.col("province"), F.col("exact_case")
+    orders, successes = F.col("orders"), F.col("successes")
     counters = F.array(
-        counter(OVERVIEW, day_key("minute"), whole, exact_case),
-        counter(OVERVIEW, day_key("minute"), minute_of_day("minute"), exact_case),
-        counter(PROVINCE_FAILURES, hour_key("minute"), province, province.isNotNull()),
-        counter(TOP_PROVINCES, whole, province, province.isNotNull()),
-        counter(HOURLY_RECHARGE, hour_key("minute"), whole, F.col("orders") > 0),
-        counter(OFFSETS, whole, topic_partition(), F.lit(True)),
+        counter(OVERVIEW.name, day_key("minute"), whole, exact_case),
+        counter(OVERVIEW.name, day_key("minute"), minute_of_day("minute"), exact_case),
+        counter(PROVINCE_FAILURES.name, hour_key("minute"), province, province.isNotNull() & (orders > successes)),
+        counter(TOP_PROVINCES.name, whole, province, province.isNotNull()),
+        counter(HOURLY_RECHARGE.name, hour_key("minute"), whole, successes > 0),
+        counter(ALL_ORDERS, day_key("minute"), whole, orders > 0),
+        counter(OFFSETS.name, whole, F.col("topic_partition"), F.lit(True)),
     )
-    return summary.select(F.inline(counters), *_SUMS, "raw_time", "until_offset").where("applies").drop("applies")
+    increments = summary.select(F.inline(counters), *_SUMS, "until_offset").where("applies").drop("applies")
+    return increments.withColumns({"month": month_key("bucket"), "written_by": F.lit(token)})

@@ -6,24 +6,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topupwatch.functions.predicates import is_accepted
 from topupwatch.sinks.arrivals import ArrivalLog, arrival_span
+from topupwatch.sinks.landed import LandedMessages
 from topupwatch.sources.decoding import decode_log
-from topupwatch.sources.messages import MESSAGE_SCHEMA
 from topupwatch.storage import cached
 from topupwatch.streaming.runtime import Run, State
 
 _MESSAGE_KEY = ["topic", "partition_no", "offset_no"]
 
 
-def landed_messages(spark: SparkSession, folder: str) -> ArrivalLog:
-    """The table that :func:`start_landing` writes. Any job can replay it as a ``CapturedSource``."""
-    return ArrivalLog(spark, folder, f"{MESSAGE_SCHEMA}, status string, requestId string")
+def landed_messages(spark: SparkSession, folder: str) -> LandedMessages:
+    """The table that :func:`start_landing` writes."""
+    return LandedMessages(spark, folder)
 
 
-def start_landing(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
-    """Append each message, with its raw payload, ``status`` and ``requestId``."""
+def with_status(messages: DataFrame) -> DataFrame:
+    """Messages as they are landed: with their raw payload, ``status`` and ``requestId``."""
     status = F.when(F.col("malformed"), "malformed").when(is_accepted(), "accepted").otherwise("other")
-    rows = decode_log(messages, "payload").select(*messages.columns, status.alias("status"), "requestId")
-    return start_appending_once(rows, landed_messages(messages.sparkSession, folder), run)
+    return decode_log(messages, "payload").select(*messages.columns, status.alias("status"), "requestId")
+
+
+def start_landing(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
+    """Append each message to the table of landed messages in ``folder``."""
+    return start_appending_once(with_status(messages), landed_messages(messages.sparkSession, folder), run)
 
 
 def start_appending_once(rows: DataFrame, table: ArrivalLog, run: Run) -> StreamingQuery:

@@ -22,14 +22,15 @@ def start_top_provinces(
 
 
 def start_batch_leaders(
-    messages: DataFrame, provinces: DataFrame, store: Store, run: Run, k: int = LEADERBOARD_SIZE
+    messages: DataFrame, provinces: DataFrame, store: Store, run: Run, k: int = LEADERBOARD_SIZE, dated: bool = True
 ) -> StreamingQuery:
     """Upsert the ``k`` leaders among each batch's provinces, and never delete a row.
 
-    The table can so exceed ``k`` rows and hold stale ones; ``batch_date`` tells their age. Prefer
-    :func:`start_top_provinces` unless a reader depends on this.
+    The table can so exceed ``k`` rows and hold stale ones. ``batch_date`` tells their age; without
+    ``dated`` it is left out, to fit the dashboards' three columns. Prefer :func:`start_top_provinces`
+    unless a reader depends on this.
     """
-    table = store.table(BATCH_LEADERS)
+    table = store.table(BATCH_LEADERS if dated else TOP_PROVINCES)
     return run.start(_running_totals(messages, provinces), lambda batch, token: table.upsert(leaders(batch, k), token))
 
 

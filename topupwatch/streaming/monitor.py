@@ -8,8 +8,9 @@ monitor is one query. For each batch it
 3. publishes the counters that changed, as absolute values, and
 4. stores the next offsets.
 
-The counters are a table and not part of the checkpoint. So after a clean stop the checkpoint can be
-given up, say for an upgrade: the monitor goes on from the stored offsets with its totals intact.
+The counters are a table and not part of the checkpoint, and they hold the offsets too. So the
+checkpoint can be lost at any moment: a new one first publishes the last batch that was counted, and
+goes on from there. A monitor without counters takes the totals that it finds in the stores as its start.
 """
 
 from dataclasses import dataclass
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topupwatch.functions.numbers import sum_if
-from topupwatch.functions.times import day_key
+from topupwatch.functions.times import day_key, hour_key
 from topupwatch.operators.lookups import pinned_lookup
 from topupwatch.reports import overview
-from topupwatch.sinks.base import Store, in_parallel
+from topupwatch.sinks.base import Store, Table, in_parallel, with_deletions
 from topupwatch.sinks.tables import (
     HOURLY_RECHARGE,
     MONITOR_COUNTERS,
@@ -35,11 +36,13 @@ from topupwatch.sinks.tables import (
 )
 from topupwatch.sources.files import read_provinces
 from topupwatch.sources.messages import MessageSource, parse_topics
-from topupwatch.storage import cached
+from topupwatch.storage import cached, materialize
 from topupwatch.streaming import counters
 from topupwatch.streaming.offsets import starting_offsets, store_offsets
 from topupwatch.streaming.runtime import Run, State, partitions_for_totals
 
+_ADOPTED = "adopted"
+
 
 @dataclass(frozen=True)
 class MonitorSettings:
@@ -61,10 +64,37 @@ class MonitorSettings:
 
 def start_monitor(spark: SparkSession, settings: MonitorSettings, run: Run) -> StreamingQuery:
     """Start from the checkpoint; failing that from the group's offsets, or else the earliest message."""
-    starts = starting_offsets(settings.hashes.table(OFFSETS), settings.group, run)
+    writer = MonitorWriter(spark, settings)
+    starts = starting_offsets(settings.hashes.table(OFFSETS), settings.group, run, writer.recover)
     topics = None if settings.topics is None else parse_topics(settings.topics)
     messages = settings.source.stream(spark, topics, starts)
-    return run.start(messages, MonitorWriter(spark, settings), mode="append", state=State.NONE)
+    return run.start(messages, writer, mode="append", state=State.NONE)
+
+
+def backfill_monitor(settings: MonitorSettings, history: DataFrame, first_day: str, last_day: str) -> None:
+    """Replace all that a stopped monitor has stored for a range of days by the figures of a decoded log.
+
+    The counters are restated first, so late messages add to the corrected totals. Other days, the
+    all-time leaderboard and the offsets stay. A repeated or interrupted backfill can simply be run again.
+    """
+    spark, table = history.sparkSession, settings.work.table(MONITOR_COUNTERS)
+    _adopt_published_totals(settings)
+    # A day's files hold stragglers of other days, which must not replace those days' full figures.
+    log = history.where(F.col("requestId").between(first_day, f"{last_day}~"))
+    restated = materialize(counters.from_history(log, read_provinces(spark, settings.province_file)))
+
+    def restate(target: Table, rows: DataFrame, period: str) -> None:
+        keys = list(target.spec.keys)
+        existing = target.read().where(day_key(period).between(first_day, last_day)).select(*keys)
+        target.upsert(with_deletions(rows, materialize(existing.join(rows, keys, "left_anti"))))
+
+    restate(table, restated, "bucket")
+    in_parallel(
+        spark,
+        lambda: restate(settings.hashes.table(OVERVIEW), counters.overview_fields(restated), "day"),
+        lambda: restate(settings.reports.table(PROVINCE_FAILURES), counters.province_failures(restated), "hour"),
+        lambda: restate(settings.reports.table(HOURLY_RECHARGE), counters.hourly_recharge(restated), "hour"),
+    )
 
 
 def read_monitor(settings: MonitorSettings) -> DataFrame:
@@ -98,25 +128,54 @@ def read_daily_totals(settings: MonitorSettings) -> DataFrame:
     is_orders = (target == OVERVIEW.name) & (F.col("item") == overview.ORDERS)
     is_failures, is_takings = target == PROVINCE_FAILURES.name, target == HOURLY_RECHARGE.name
     # A day on which only failures outside all reports occurred is known from the counters alone.
-    counted = counters.of_report(settings.work.table(MONITOR_COUNTERS).read(), HOURLY_RECHARGE).select("bucket")
+    counted = settings.work.table(MONITOR_COUNTERS).read().where(F.col("report") == counters.ALL_ORDERS)
     return (
         read_monitor(settings)
         .where(is_orders | is_failures | is_takings)
-        .unionByName(counted, allowMissingColumns=True)
+        .unionByName(counted.select("bucket"), allowMissingColumns=True)
         .groupBy(day_key("bucket").alias("day"))
         .agg(
-            sum_if(is_orders, "total").alias(overview.ORDERS),
-            sum_if(is_failures, "total").alias("failures"),
-            sum_if(is_takings, "total").alias("successes"),
+            sum_if(is_orders, "total").cast("long").alias(overview.ORDERS),
+            sum_if(is_failures, "total").cast("long").alias("failures"),
+            sum_if(is_takings, "total").cast("long").alias("successes"),
+            sum_if(is_takings, "money").alias("money"),
+        )
+    )
+
+
+def read_hourly_totals(settings: MonitorSettings) -> DataFrame:
+    """Per hour, the published orders, failures, successes and money, for checking a backfill."""
+    target = F.col("target")
+    is_orders = (target == OVERVIEW.name) & F.col("item").rlike(r"\A\d{4}\z")
+    is_failures, is_takings = target == PROVINCE_FAILURES.name, target == HOURLY_RECHARGE.name
+    return (
+        read_monitor(settings)
+        .where(is_orders | is_failures | is_takings)
+        .groupBy(hour_key(F.concat("bucket", "item")).alias("hour"))
+        .agg(
+            sum_if(is_orders, "total").cast("long").alias("orders"),
+            sum_if(is_failures, "total").cast("long").alias("failures"),
+            sum_if(is_takings, "total").cast("long").alias("successes"),
             sum_if(is_takings, "money").alias("money"),
         )
     )
 
 
+def _adopt_published_totals(settings: MonitorSettings) -> None:
+    """Unless there are counters already, start them from whatever an earlier deployment has published."""
+    table = settings.work.table(MONITOR_COUNTERS)
+    if table.last_token() is None:
+        reports = map(settings.reports.table, (PROVINCE_FAILURES, HOURLY_RECHARGE, TOP_PROVINCES))
+        published = [opened.read() for opened in (settings.hashes.table(OVERVIEW), *reports)]
+        if not reduce(DataFrame.union, [rows.select(F.lit(1)) for rows in published]).isEmpty():
+            table.replace(counters.from_published(*published), _ADOPTED)
+
+
 class MonitorWriter:
     """Writes one batch of messages to all stores. Calling it again with that batch changes nothing."""
 
     def __init__(self, spark: SparkSession, settings: MonitorSettings):
+        _adopt_published_totals(settings)
         self._spark = spark
         self._group = settings.group
         self._provinces = pinned_lookup(read_provinces(spark, settings.province_file))
@@ -129,16 +188,27 @@ class MonitorWriter:
         self._hours = settings.reports.table(HOURLY_RECHARGE)
 
     def __call__(self, messages: DataFrame, token: str) -> None:
-        concerned = F.lit(True)
-        if token != self._counters.last_token():
-            with cached(counters.summarize(messages, self._provinces)) as summary:
-                self._rejected.append(summary.where(F.col("rejected").isNotNull()).select("rejected.*"), token)
-                concerned = counters.concerned_by(summary)
-                self._counters.upsert(counters.add_up(self._counters.read().where(concerned), summary, token), token)
-        with cached(self._counters.read().where(concerned).coalesce(partitions_for_totals(self._spark))) as current:
-            self._publish(current, token)
+        if token == self._counters.last_token():
+            self.recover()
+            return
+        with cached(counters.screen(messages, self._provinces)) as screened:
+            self._rejected.append(screened.where(F.col("rejected").isNotNull()).select("rejected.*"), token)
+            months = counters.months_of(screened)
+            totals = counters.add_up(self._counters.read_slices(months), counters.summarize(screened), token)
+            self._counters.upsert(totals, token)
+        self._publish(self._counters.read_slices(months), token)
+
+    def recover(self) -> None:
+        """Publish the last batch that was counted, in case that was interrupted."""
+        if (token := self._counters.last_token()) not in (None, _ADOPTED):
+            self._publish(self._counters.read(), token)
 
     def _publish(self, current: DataFrame, token: str) -> None:
+        needed = current.where((F.col("written_by") == token) | (F.col("month") == ""))
+        with cached(needed.coalesce(partitions_for_totals(self._spark))) as needed:
+            self._write_stores(needed, token)
+
+    def _write_stores(self, current: DataFrame, token: str) -> None:
         changed = current.where(F.col("written_by") == token)
         in_parallel(
             self._spark,

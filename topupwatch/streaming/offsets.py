@@ -4,12 +4,14 @@ A query resumes from its own checkpoint. The store tells other tools how far the
 and tells a query without a checkpoint where to begin.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topupwatch.functions.numbers import fee, sum_if
-from topupwatch.functions.predicates import is_accepted_notification, succeeded
+from topupwatch.functions.numbers import sum_if
+from topupwatch.functions.predicates import earned_fee
 from topupwatch.reports.broker import ingest_progress
 from topupwatch.sinks.base import Store, Table
 from topupwatch.sinks.parquet import ParquetTable
@@ -25,14 +27,16 @@ def store_offsets(offsets: Table, group: str, positions: DataFrame, token: str)
     offsets.upsert(positions.withColumns({"consumer_group": F.lit(group), "written_by": F.lit(token)}), token)
 
 
-def starting_offsets(offsets: Table, group: str, run: Run) -> DataFrame:
+def starting_offsets(offsets: Table, group: str, run: Run, recover: Callable[[], None] = lambda: None) -> DataFrame:
     """The group's readable offsets as they were when this checkpoint was first used.
 
     The store moves on while the query runs, so a copy is kept beside the checkpoint. A replayed
-    batch then sees the same messages as the first time.
+    batch then sees the same messages as the first time. For a new checkpoint, ``recover`` is first
+    given the chance to bring the store up to date.
     """
     copy = ParquetTable(offsets.spark, OFFSETS, f"{run.checkpoint}/starting_offsets")
     if copy.last_token() is None:
+        recover()
         readable = (F.col("consumer_group") == group) & F.col("until_offset").isNotNull()
         copy.replace(offsets.read().where(readable), token="first-start")
     return copy.read().select("topic_partition", "until_offset")
@@ -57,7 +61,7 @@ def start_from_stored_offsets(
     earned = F.col("earned").isNotNull()
     tallies = (
         decode_log(source.stream(spark, parse_topics(topics), starts), "payload")
-        .withColumn("earned", F.when(succeeded() & is_accepted_notification(), fee("chargefee")))
+        .withColumn("earned", earned_fee())
         .groupBy("topic", "partition_no")
         .agg(
             F.min("offset_no").alias("lowest"),

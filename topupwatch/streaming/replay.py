@@ -1,34 +1,44 @@
 """Feeding captured messages to a streaming job in chosen portions."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topupwatch.sources.files import ANY_FILE_AGE
 from topupwatch.sources.messages import MESSAGE_SCHEMA
-from topupwatch.storage import Folder, scratch_folder, temporary_folder
+from topupwatch.storage import Folder, appender, temporary_folder
 from topupwatch.streaming.runtime import Run
 
+Starter = Callable[[DataFrame, Run], StreamingQuery]
+
 _MIN_MESSAGES_PER_FILE = 5000
 
 
 class StagedFeed:
-    """Captured messages, split once by ``portion``, that reach the folder ``inbox`` on request.
+    """Captured messages, split once by their ``portion``, that reach the folder ``inbox`` on request.
 
     A portion is a folder with a file for every core, or more, so each one is read in parallel.
     """
 
-    def __init__(self, messages: DataFrame, portion: Column, folder: str):
-        spark = messages.sparkSession
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._staged = Folder(spark, f"{folder}/staged")
         self.inbox = Folder(spark, f"{folder}/inbox")
         self.inbox.create()
-        portions = messages.withColumn("portion", portion)
+
+    def is_staged(self) -> bool:
+        """Whether :meth:`stage` has completed in this folder."""
+        return self._staged.has("_STAGED")
+
+    def stage(self, portions: DataFrame) -> None:
+        """Store messages that have a ``portion``, whose values sort as text in the order of delivery."""
         typical_size = portions.groupBy("portion").count().agg(F.avg("count")).first()[0] or 0
-        per_file = max(_MIN_MESSAGES_PER_FILE, int(typical_size / spark.sparkContext.defaultParallelism))
-        portions.write.option("maxRecordsPerFile", per_file).partitionBy("portion").parquet(self._staged.path)
+        per_file = max(_MIN_MESSAGES_PER_FILE, int(typical_size / self._spark.sparkContext.defaultParallelism))
+        appender(portions).option("maxRecordsPerFile", per_file).partitionBy("portion").parquet(self._staged.path)
+        self._staged.touch("_STAGED")
 
     def pending(self) -> list[str]:
         """The portions not delivered yet, in ascending order."""
@@ -36,29 +46,40 @@ class StagedFeed:
 
     def deliver(self, portion: str) -> None:
         """Put a portion into the inbox; one without messages is no error."""
-        if portion in self.pending():
+        if self._staged.has(f"portion={portion}"):
             self._staged.move(f"portion={portion}", self.inbox)
 
+    def play(self, start: Starter, run: Run, schema: str = MESSAGE_SCHEMA) -> None:
+        """Run ``start(stream, run)`` with one batch per pending portion, until ``run.shutdown`` is set.
 
-def replay_by_date(messages: DataFrame, start: Callable[[DataFrame, Run], StreamingQuery]) -> None:
-    """Run ``start(stream, run)`` over the messages with one batch per arrival date, in date order."""
-    spark = messages.sparkSession
-    with temporary_folder(spark) as folder:
-        feed = StagedFeed(messages, F.col("arrived_at").cast("date"), folder)
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        stream, checkpoint = reader.parquet(feed.inbox.path), scratch_folder(spark)
+        A portion that an earlier run had delivered but not finished comes first.
+        """
+        reader = self._spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        stream, unstoppable = reader.parquet(self.inbox.path), Run(run.checkpoint, batch_seconds=0)
+
+        def deliver_all(catch_up: Callable[[], object]) -> None:
+            if self.inbox.names():
+                catch_up()
+            for portion in self.pending():
+                if run.shutdown.is_set():
+                    return
+                self.deliver(portion)
+                catch_up()
 
-        if not feed.inbox.moves_atomically():
+        if not self.inbox.moves_atomically():
             # A running query could see half a folder arrive, so it only runs between deliveries.
-            for date in feed.pending():
-                feed.deliver(date)
-                start(stream, Run(checkpoint, batch_seconds=None)).awaitTermination()
+            deliver_all(lambda: start(stream, replace(unstoppable, batch_seconds=None)).awaitTermination())
             return
-
-        query = start(stream, Run(checkpoint, batch_seconds=0))
+        query = start(stream, unstoppable)
         try:
-            for date in feed.pending():
-                feed.deliver(date)
-                query.processAllAvailable()
+            deliver_all(query.processAllAvailable)
         finally:
             query.stop()
+
+
+def replay_by_date(messages: DataFrame, start: Starter) -> None:
+    """Run ``start(stream, run)`` over the messages with one batch per arrival date, in date order."""
+    with temporary_folder(messages.sparkSession) as folder:
+        feed = StagedFeed(messages.sparkSession, folder)
+        feed.stage(messages.withColumn("portion", F.col("arrived_at").cast("date")))
+        feed.play(start, Run(f"{folder}/checkpoint"))

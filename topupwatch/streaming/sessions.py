@@ -2,20 +2,19 @@
 
 Spark's ``session_window`` either drops late records or rewrites all sessions after every batch, and
 it sorts all of a gateway's requests in one task. Here a batch is first reduced to fragments, which
-are then merged with only those stored sessions that lie near them.
+are then merged with the stored sessions of their own days; no other day is read. A session that runs
+past midnight is stored as one part per day, and the parts are joined when the sessions are read.
 """
 
-import operator
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topupwatch.functions.numbers import div, sum_if
 from topupwatch.functions.predicates import REQUEST, non_empty
-from topupwatch.functions.times import DAY_MS, duration_ms, format_time
+from topupwatch.functions.times import duration_ms, format_time
 from topupwatch.operators.intervals import with_island
 from topupwatch.operators.records import requests
 from topupwatch.sinks.base import DELETED, Store
@@ -24,13 +23,12 @@ from topupwatch.sources.decoding import decode_service
 from topupwatch.storage import cached
 from topupwatch.streaming.runtime import Run, State
 
+SESSION_GAP = timedelta(minutes=30)
+
 _FIGURES = ("requests", "failures", "money")
-_MAX_DAYS_IN_FILTER = 64
 
 
-def start_client_sessions(
-    messages: DataFrame, store: Store, run: Run, gap: timedelta = timedelta(minutes=30)
-) -> StreamingQuery:
+def start_client_sessions(messages: DataFrame, store: Store, run: Run, gap: timedelta = SESSION_GAP) -> StreamingQuery:
     """Keep each address's sessions: runs of requests that start at most ``gap`` apart.
 
     A request of any age extends a session, or joins two into one.
@@ -39,23 +37,27 @@ def start_client_sessions(
 
     def write(batch: DataFrame, token: str) -> None:
         with cached(_fragments(batch, gap_ms)) as fragments:
-            nearby = table.read().where(_near(fragments, gap_ms)).join(fragments, "clientIp", "left_semi")
+            days = [day for (day,) in fragments.select("day").distinct().collect()]
+            nearby = table.read_slices(days).join(fragments, ["day", "clientIp"], "left_semi")
             table.upsert(_merge(fragments, nearby, gap_ms), token)
 
     records = requests(decode_service(messages, "payload", REQUEST, ["clientIp"])).where(non_empty("clientIp"))
-    return run.start(records.select("clientIp", "start_ms", "success", "fee"), write, mode="append", state=State.NONE)
+    visits = records.select("day", "clientIp", "start_ms", "success", "fee")
+    return run.start(visits, write, mode="append", state=State.NONE)
 
 
-def read_client_sessions(store: Store) -> DataFrame:
+def read_client_sessions(store: Store, gap: timedelta = SESSION_GAP) -> DataFrame:
     """All sessions, open ones included, with their first and last start as 17 digits."""
-    bounds = format_time("first_ms").alias("first_start"), format_time("last_ms").alias("last_start")
-    return store.table(CLIENT_SESSIONS).read().select("clientIp", *bounds, *_FIGURES)
+    parts = with_island(store.table(CLIENT_SESSIONS).read(), "clientIp", "first_ms", "last_ms", duration_ms(gap))
+    bounds = format_time(F.min("first_ms")).alias("first_start"), format_time(F.max("last_ms")).alias("last_start")
+    sums = [F.sum(name).alias(name) for name in _FIGURES]
+    return parts.groupBy("clientIp", "island").agg(*bounds, *sums).drop("island")
 
 
 def _fragments(records: DataFrame, gap_ms: int) -> DataFrame:
     """Totals per address and slot of time. A slot is as long as the gap, so no session ends in it."""
     return (
-        records.groupBy("clientIp", div("start_ms", gap_ms).alias("slot"))
+        records.groupBy("day", "clientIp", div("start_ms", gap_ms).alias("slot"))
         .agg(
             F.min("start_ms").alias("first_ms"),
             F.max("start_ms").alias("last_ms"),
@@ -67,25 +69,14 @@ def _fragments(records: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
-def _near(fragments: DataFrame, gap_ms: int) -> Column:
-    """A filter that lets the scan skip stored sessions far from the days of these fragments."""
-    days = fragments.select(div("first_ms", DAY_MS), div("last_ms", DAY_MS)).distinct().take(_MAX_DAYS_IN_FILTER + 1)
-    if len(days) > _MAX_DAYS_IN_FILTER:
-        return F.lit(True)
-    overlaps = [
-        (F.col("last_ms") >= first * DAY_MS - gap_ms) & (F.col("first_ms") < (last + 1) * DAY_MS + gap_ms)
-        for first, last in days
-    ]
-    return reduce(operator.or_, overlaps, F.lit(False))
-
-
 def _merge(fragments: DataFrame, stored: DataFrame, gap_ms: int) -> DataFrame:
     """The sessions that the fragments change, and deletions for the stored ones they absorb."""
     pieces = fragments.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
     span = F.struct("first_ms", "last_ms")
     sessions = (
-        with_island(pieces, "clientIp", "first_ms", "last_ms", gap_ms)
-        .groupBy("clientIp", "island")
+        pieces.withColumn("owner", F.struct("day", "clientIp"))
+        .transform(with_island, "owner", "first_ms", "last_ms", gap_ms)
+        .groupBy("owner", "island")
         .agg(
             F.struct(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")).alias("merged"),
             F.collect_list(F.when(~F.col("is_new"), span)).alias("absorbed"),
@@ -94,4 +85,4 @@ def _merge(fragments: DataFrame, stored: DataFrame, gap_ms: int) -> DataFrame:
         )
     )
     changes = sessions.where("changed").withColumn("span", F.explode(F.array_union(F.array("merged"), "absorbed")))
-    return changes.select("clientIp", "span.*", *_FIGURES, (F.col("span") != F.col("merged")).alias(DELETED))
+    return changes.select("owner.*", "span.*", *_FIGURES, (F.col("span") != F.col("merged")).alias(DELETED))
