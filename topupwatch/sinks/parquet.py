@@ -96,7 +96,8 @@ class ParquetTable(Table):
         latest = next(self._marks(), None)
         number, last_token = (int(latest.number) + 1, latest.token) if latest else (0, "")
         write = _Write(f"{number:012d}", mode, uuid.uuid4().hex[:8], token or last_token, **merged)
-        rows.write.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/{write.folder}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/{write.folder}")
         return write
 
     def _commit(self, write: _Write) -> None:

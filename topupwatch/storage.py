@@ -112,6 +112,10 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def uri(self) -> str:
+        """The folder's full address, for libraries that do not share Hadoop's defaults."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))

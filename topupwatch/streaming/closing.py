@@ -44,25 +44,25 @@ class _HourCloser:
     def __init__(self, store: Store, grace_hours: int):
         self._open, self._closed, self._late = map(store.table, (OPEN_HOURS, CLOSED_HOURS, LATE_RECHARGES))
         self._grace_start = format_hour(F.greatest(hour_number(F.max("hour")) - grace_hours, F.lit(0)))
-        self._first_open = self._open.read().agg(self._grace_start).first()[0]
+        self._open_hours = self._open.read()
+        self._first_open = self._open_hours.agg(self._grace_start).first()[0]
 
     def __call__(self, batch: DataFrame, token: str) -> None:
         if token == self._open.last_token():
             return
         in_time = F.col("hour") >= self._first_open
-        arrivals = batch.selectExpr("hour", "1L AS cnt", "fee AS money").unionByName(self._open.read())
-        # The only pass over a batch that brings nothing late.
-        hours = materialize(arrivals.groupBy("hour").agg(F.sum("cnt").alias("cnt"), F.sum("money").alias("money")))
-        earliest = F.min(F.when(in_time, F.col("hour")))
-        first_open, closes, any_late = hours.agg(
-            self._grace_start, earliest < self._grace_start, F.bool_or(~in_time)
-        ).first()
-        still_open = F.col("hour") >= first_open
-        writes = [
-            (closes, partial(self._closed.append, hours.where(in_time & ~still_open), token)),
-            (any_late, partial(self._late.append, batch.where(~in_time), token)),
-        ]
-        in_parallel(batch.sparkSession, *(write for needed, write in writes if needed))
+        arrivals = batch.selectExpr("hour", "1L AS cnt", "fee AS money").unionByName(self._open_hours)
+        totals = arrivals.groupBy("hour").agg(F.sum("cnt").alias("cnt"), F.sum("money").alias("money"))
+        # The only pass over a batch that brings nothing late. It leaves one row per hour.
+        hours = materialize(totals).coalesce(1)
+        earliest = F.min("hour"), F.min(F.when(in_time, F.col("hour")))
+        [(first_open, first_hour, first_in_time)] = hours.agg(self._grace_start, *earliest).collect()
+        still_open, writes = F.col("hour") >= first_open, []
+        if first_in_time and first_in_time < first_open:
+            writes.append(partial(self._closed.append, hours.where(in_time & ~still_open), token))
+        if first_hour != first_in_time:
+            writes.append(partial(self._late.append, batch.where(~in_time), token))
+        in_parallel(batch.sparkSession, *writes)
         # Last, so that a batch interrupted before this point is measured by the same clock again.
         self._open.replace(hours.where(still_open), token)
-        self._first_open = first_open
+        self._open_hours, self._first_open = hours.where(still_open), first_open

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from topupwatch.sources.messages import BATCH_SECONDS
+from topupwatch.storage import Folder
 
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -66,7 +67,7 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.batch_seconds} seconds")
-        with _settings(spark, _state_settings(spark, state)):
+        with _settings(spark, _state_settings(spark, state) | _checkpoint_settings(spark, self.checkpoint)):
             return writer.foreachBatch(write_batch).start()
 
     def wait(self, query: StreamingQuery, should_stop: Callable[[], bool] = lambda: False) -> None:
@@ -123,6 +124,14 @@ def _state_settings(spark: SparkSession, state: State) -> dict[str, str]:
     return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
+def _checkpoint_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    # On a mounted file system, the default manager starts several processes for every file that it renames.
+    if not Folder(spark, checkpoint).uri().startswith("file:"):
+        return {}
+    manager = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    return {"spark.sql.streaming.checkpointFileManagerClass": manager}
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a moment. A query copies them when it starts."""
