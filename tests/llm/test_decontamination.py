@@ -15,7 +15,7 @@ def shingles(text):
 
 
 def found_exactly(spark, docs, items, threshold=0.8, **options):
-    sets = [[(key, shingles(text)) for key, text in rows] for rows in (docs, items)]
+    sets = [[(key, shingles(text)) for key, text in rows] for rows in (docs, set(items))]
     overlaps = [(doc, item, len(own & wanted), len(wanted)) for doc, own in sets[0] for item, wanted in sets[1]]
     expected = ordered((*row, row[2] / row[3]) for row in overlaps if row[3] and row[2] / row[3] >= threshold)
     items = with_clashing_columns(frame(spark, items, "item_id bigint, text string"))
@@ -45,7 +45,7 @@ def test_odd_rows_and_the_exact_threshold(spark, chance):
     whole, enough, too_little = (" ".join(item[:length]) for length in (14, 12, 11))
     docs = [(1, None), (2, ""), (None, whole), (3, enough), (3, enough), (4, too_little)]
     docs += [(5, f"{prose(chance, 300_000)} {whole}"), (6, "w0 w1")]
-    pairs = found_exactly(spark, docs, [(1, whole), (None, whole), (2, None), (3, ""), (4, "w0 w1")])
+    pairs = found_exactly(spark, docs, [(1, whole), (1, whole), (None, whole), (2, None), (3, ""), (4, "w0 w1")])
     assert [row[0] for row in pairs if row[1] == 1] == [None, 3, 3, 5]
 
 

@@ -34,9 +34,13 @@ def pages_of(spark, rows):
     return with_clashing_columns(frame(spark, rows, "page_id bigint, url string, html string")).repartition(3)
 
 
+def record_files(archive):
+    return list(Path(archive.folder.removeprefix("file://"), "records").iterdir())
+
+
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("archive"))
+    folder = f"file://{tmp_path_factory.mktemp('archive')}/march crawl"
     return write_archive(pages_of(spark, PAGES), folder, MOMENT, file_bytes=10_000, block_lines=8)
 
 
@@ -56,7 +60,7 @@ def test_equal_payloads_revisit_the_page_with_the_largest_id(spark, archive):
 
 
 def test_the_files_can_be_read_in_sequence_without_the_index(archive):
-    types, files = Counter(), list(Path(archive.folder, "records").iterdir())
+    types, files = Counter(), record_files(archive)
     for file in files:
         content = gzip.decompress(file.read_bytes())
         while content:
@@ -79,13 +83,14 @@ def test_a_lookup_reads_one_directory_and_one_block(spark, archive, monkeypatch)
     shard = min(map(tuple, spark.read.parquet(f"{archive.folder}/index/manifest").collect()))
     reads, read = [], index.read_members
     monkeypatch.setattr(index, "read_members", lambda folder, places: reads.extend(places) or read(folder, places))
-    assert len(list(index._matching_lines(f"{archive.folder}/index/shards", shard, ["com,example,s1)/8"], False))) == 1
+    shards = index.arrow_uri(spark, f"{archive.folder}/index/shards")
+    assert len(list(index._matching_lines(shards, shard, ["com,example,s1)/8"], False))) == 1
     assert [name.partition(".")[2] for name, _, _ in reads] == ["directory.json.gz", "cdxj.gz"]
 
 
 def test_writing_again_gives_the_same_files_and_never_overwrites_an_archive(spark, archive, tmp_path):
     again = write_archive(pages_of(spark, PAGES), str(tmp_path), MOMENT, file_bytes=10_000)
-    names = [{file.name for file in Path(one.folder, "records").iterdir()} for one in (archive, again)]
+    names = [{file.name for file in record_files(one)} for one in (archive, again)]
     assert names[0] == names[1]
     with pytest.raises(FileExistsError):
         write_archive(pages_of(spark, []), archive.folder)

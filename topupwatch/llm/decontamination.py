@@ -46,8 +46,8 @@ def find_contamination(
     ``containment``. Each such pair is found with probability ``recall`` at least, and no other is
     returned. Words are runs of letters and digits in any case, so punctuation hides nothing.
 
-    Texts are read whole. Null texts and those with fewer words than a shingle match nothing. Every row
-    is matched on its own: repeated rows repeat their pairs, and null ids are returned as they are.
+    Texts are read whole. Null texts and those with fewer words than a shingle match nothing. A repeated
+    document repeats its pairs, a repeated item counts once, and null ids are returned as they are.
     Other columns are ignored, and if either table is empty there are no pairs.
 
     Items are indexed and broadcast in blocks of about ``block_bytes``, with one scan of ``docs`` each.
@@ -55,7 +55,7 @@ def find_contamination(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1.")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    items = items.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
+    items = items.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
     blocks, matches = math.ceil(size / block_bytes), []
     for number in range(blocks):

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from topupwatch.llm.warc.index import BLOCK_LINES, find_captures, write_index
-from topupwatch.llm.warc.members import MemberFile, read_members
+from topupwatch.llm.warc.members import MemberFile, arrow_uri, read_members
 from topupwatch.llm.warc.records import RECORD, info_record, page_record, parse_record, payload_digest
 from topupwatch.llm.warc.urls import surt_key, target_uri, url_key
 from topupwatch.operators.skew import hot_keys, salted_join
@@ -48,7 +48,7 @@ class WebArchive:
         # An entry is tiny beside its record. Left to itself, adaptive execution would give all to a few tasks.
         tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         places = captures.select("filename", "offset", "length").repartition(tasks, "filename", F.expr("offset >> 16"))
-        read = partial(_read_records, f"{self.folder}/records", _arrow_schema(RECORD))
+        read = partial(_read_records, arrow_uri(captures.sparkSession, f"{self.folder}/records"), _arrow_schema(RECORD))
         return places.sortWithinPartitions("filename", "offset").mapInArrow(read, RECORD)
 
     def pages(self, urls: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def write_archive(
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
     pages = pages.selectExpr("CAST(page_id AS bigint)", "url", "CAST(coalesce(html, '') AS binary) AS payload")
     date = f"{moment:%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_files, f"{folder}/records", date, file_bytes, _arrow_schema(_CAPTURE))
+    write = partial(_write_files, arrow_uri(spark, f"{folder}/records"), date, file_bytes, _arrow_schema(_CAPTURE))
     with temporary_folder(spark) as work:
         # In a fixed order, a task that is run again writes the same files.
         records = _with_originals(pages, min_revisit_bytes, work).sortWithinPartitions("page_id", "url", "content")

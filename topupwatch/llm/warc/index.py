@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.llm.warc.members import MemberFile, read_members
+from topupwatch.llm.warc.members import MemberFile, arrow_uri, read_members
 from topupwatch.operators.lookups import MAX_BROADCAST_BYTES
 
 BLOCK_LINES = 1024
@@ -38,8 +38,8 @@ def write_index(captures: DataFrame, folder: str, timestamp: str, block_lines: i
     order = "key", "filename", "offset"
     lines = captures.repartitionByRange(*order).sortWithinPartitions(*order)
     lines = lines.select(F.concat_ws(" ", "key", F.lit(timestamp), fields).alias("line"))
-    shards = lines.mapInArrow(partial(_write_shard, f"{folder}/shards", block_lines), _MANIFEST)
-    shards.repartition(1).write.parquet(f"{folder}/manifest")
+    write = partial(_write_shard, arrow_uri(captures.sparkSession, f"{folder}/shards"), block_lines)
+    lines.mapInArrow(write, _MANIFEST).repartition(1).write.parquet(f"{folder}/manifest")
 
 
 def find_captures(keys: DataFrame, folder: str, by_prefix: bool = False) -> DataFrame:
@@ -56,8 +56,8 @@ def find_captures(keys: DataFrame, folder: str, by_prefix: bool = False) -> Data
     wanted = keys.select("key").dropna().distinct()
     routed = wanted.mapInArrow(partial(_route, shards, by_prefix), "shard int, key string")
     routed = routed.repartitionByRange("shard", "key").sortWithinPartitions("shard", "key")
-    lines = routed.mapInArrow(partial(_search, f"{folder}/shards", shards, by_prefix), "line string")
-    parts = lines.select(F.split("line", " ", 3).alias("parts"))
+    search = partial(_search, arrow_uri(spark, f"{folder}/shards"), shards, by_prefix)
+    parts = routed.mapInArrow(search, "line string").select(F.split("line", " ", 3).alias("parts"))
     captures = parts.select(F.col("parts")[0].alias("key"), F.from_json(F.col("parts")[2], _FIELDS).alias("fields"))
     return captures.select("key", "fields.*")
 

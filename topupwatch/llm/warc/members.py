@@ -2,16 +2,25 @@
 
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
+
+from topupwatch.storage import Folder
 
 _COMPRESSION_LEVEL = 3
 _BUFFER_BYTES = 2**20
 
 
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The address at which tasks find a folder that is named as Spark names it."""
+    return re.sub(r"\As3a:", "s3:", Folder(spark, folder).uri())
+
+
 class MemberFile:
     """A file being written. It gets its name, made from its content, only when it is complete.
 
