@@ -5,6 +5,7 @@ cut into shards, and every pair of shards is a *tile* for one task. Only the tex
 shuffled, and links leave a tile as counts.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -24,6 +25,7 @@ from topupwatch.operators.skew import hot_keys, salted_join
 from topupwatch.storage import stored, temporary_folder
 
 _SHARD_BYTES = 4 * 2**20
+_MIN_SHARD_ROWS = 64
 
 
 def jaccard_classes(
@@ -75,13 +77,18 @@ def _describe(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 
 def _with_shards(members: DataFrame, shard_rows: int, work: str) -> DataFrame:
-    """Give each candidate the number of ``shards`` that its group needs."""
+    """Give each candidate the number of ``shards`` of its group.
+
+    There are enough for a tile to fit into memory, and to hold no more than one task's share of all pairs.
+    """
     members = stored(members.select("id", "copies", "bytes", "group"), work)
-    shards = F.ceil(F.greatest(F.count("*") / shard_rows, F.sum("bytes") / _SHARD_BYTES))
-    groups = members.groupBy("group").agg(F.count("*").alias("size"), F.least(shards, F.count("*")).alias("shards"))
-    groups = stored(groups, work)
+    groups = stored(members.groupBy("group").agg(F.count("*").alias("size"), F.sum("bytes").alias("total_bytes")), work)
+    size, tasks = F.col("size"), int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_rows = math.sqrt((groups.agg(F.sum(F.pow(size, 2) / 2)).first()[0] or 0) / tasks)
+    rows = min(shard_rows, max(fair_rows, _MIN_SHARD_ROWS))
+    shards = F.least(F.ceil(F.greatest(size / rows, F.col("total_bytes") / _SHARD_BYTES)), size)
     sharded = salted_join(members, groups, "group", hot_keys(groups, "group", "size"))
-    return sharded.select("id", "copies", "group", "shards")
+    return sharded.select("id", "copies", "group", shards.alias("shards"))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
