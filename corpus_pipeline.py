@@ -5,6 +5,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 the columns that they were given, whatever their names. Texts are read whole, and no rows give no rows.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,27 @@ from topupwatch.llm.tables import read_table, training_labels
 from topupwatch.operators.lookups import broadcast_if_small
 from topupwatch.storage import stored, temporary_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Unless the session has a limit of its own, make it hand texts to Python 4 MB at a time.
+
+    Executors keep buffers for the largest batch they have met, which adds up over a run of many stages.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+            spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@_in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
 
@@ -28,6 +51,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(model.score("text") >= QUALITY_THRESHOLD)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep the document with the smallest id.
 
@@ -39,6 +63,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _like(docs, docs.join(affected.select("doc_id"), "doc_id", "anti").unionByName(repeated))
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item.
 
@@ -50,6 +75,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return keyed.join(broadcast_if_small(leaks), "doc_id", "anti").select("row.*")
 
 
+@_in_small_batches
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the terms that reveal it, and correct ``n_chars`` where a text changes.
 
@@ -63,6 +89,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return _like(docs, cleaned.select(row.alias("row")).select("row.*"))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per training sequence, with its token ``ids`` and their checksum.
 

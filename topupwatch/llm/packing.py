@@ -23,7 +23,7 @@ from topupwatch.storage import stored
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 8 * 2**20
+_CHUNK_BYTES = 4 * 2**20
 _LANES = 1024
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
