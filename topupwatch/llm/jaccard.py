@@ -62,7 +62,7 @@ def jaccard_classes(
         def verify(tile: pa.Table) -> pa.Table:
             return _verify(tile, threshold, shingle_words)
 
-        findings = stored(tiles.groupBy("group", "low", "high").applyInArrow(verify, FINDINGS), work)
+        findings = stored(tiles.groupBy("task", "group", "low", "high").applyInArrow(verify, FINDINGS), work)
         return classify_rows(rows, sets, findings).withColumnRenamed("id", "doc_id")
 
 
@@ -83,7 +83,7 @@ def _with_shards(members: DataFrame, shard_rows: int, work: str) -> DataFrame:
     """
     members = stored(members.select("id", "copies", "bytes", "group"), work)
     groups = stored(members.groupBy("group").agg(F.count("*").alias("size"), F.sum("bytes").alias("total_bytes")), work)
-    size, tasks = F.col("size"), int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size, tasks = F.col("size"), _shuffle_partitions(members)
     fair_rows = math.sqrt((groups.agg(F.sum(F.pow(size, 2) / 2)).first()[0] or 0) / tasks)
     rows = min(shard_rows, max(fair_rows, _MIN_SHARD_ROWS))
     shards = F.least(F.ceil(F.greatest(size / rows, F.col("total_bytes") / _SHARD_BYTES)), size)
@@ -92,11 +92,21 @@ def _with_shards(members: DataFrame, shard_rows: int, work: str) -> DataFrame:
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Send each member to the tiles (``low``, ``high``) in which its own shard meets each shard."""
+    """Send each member to the tiles (``low``, ``high``) in which its own shard meets each shard.
+
+    A group's tiles are dealt to the tasks in turn; hashing would give some task several of the largest.
+    """
+    tasks = _shuffle_partitions(members)
     paired = members.selectExpr("*", "pmod(xxhash64(id), shards) AS own", "explode(sequence(0, shards - 1)) AS other")
-    return paired.selectExpr(
+    tiles = paired.selectExpr(
         "group", "least(own, other) AS low", "greatest(own, other) AS high", "own", "id", "copies", "text"
     )
+    task = F.expr(f"CAST(pmod(hash(group) + high * (high + 1) DIV 2 + low, {tasks}) AS int)")
+    return tiles.withColumn("task", task).repartitionById(tasks, "task")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _verify(tile: pa.Table, threshold: float, shingle_words: int) -> pa.Table:
