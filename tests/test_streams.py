@@ -164,6 +164,17 @@ def test_requests_and_notifications_pair_across_batches_once(feed, store):
     assert pairs == [("0000", -600_000), (FAILED, 600_000), ("0000", -1)]
 
 
+def test_a_request_id_that_crowds_an_hour_keeps_every_pair_once(feed, store):
+    asked, answered = (-300, 0, 500), range(-900, 900, 3)
+    feed.add(
+        *[feed.message(request(), at(seconds=second)) for second in asked],
+        *[feed.message(notification(), at(seconds=second)) for second in answered],
+    )
+    feed.catch_up(attempts.start_attempt_matching, store)
+    waits = [1000 * (end - start) for start in asked for end in answered if abs(end - start) <= 600]
+    assert sorted(row[4] for row in stored(store, tables.MATCHED_ATTEMPTS)) == sorted(waits)
+
+
 @pytest.mark.parametrize("after_writes", [1, 2])
 def test_a_request_becomes_overdue_when_the_stream_passes_its_deadline(feed, store, after_writes):
     def overdue():

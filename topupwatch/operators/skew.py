@@ -1,4 +1,4 @@
-"""A many-to-one join in which a single key may hold a large share of the rows."""
+"""A join in which a single key may hold a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,9 @@ def hot_keys(sizes: DataFrame, key: str, size: str, min_rows: int = MIN_HOT_ROWS
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
-    """An inner or left join of distinct ``rows`` with a ``lookup`` that has one row per key.
+    """An inner or left join of distinct ``rows`` with a ``lookup``.
 
-    The rows of a key in :func:`hot_keys` are spread over several tasks, and its lookup row is copied
+    The rows of a key in :func:`hot_keys` are spread over several tasks, and its lookup rows are copied
     to each. Which keys are called hot affects the speed and never the result.
     """
 

@@ -10,6 +10,7 @@ from topupwatch.functions.numbers import div
 from topupwatch.functions.predicates import NOTIFICATION, is_accepted, is_service, non_empty, succeeded
 from topupwatch.functions.times import duration_ms, format_time, timestamp_micros
 from topupwatch.operators.records import accepted
+from topupwatch.operators.skew import hot_keys, salted_join
 from topupwatch.sinks.arrivals import ArrivalLog, arrival_span
 from topupwatch.sinks.base import DELETED, Store
 from topupwatch.sinks.tables import MATCHED_ATTEMPTS, ORDER_STATUS, OVERDUE_REQUESTS, WAITING_REQUESTS
@@ -98,26 +99,32 @@ def start_order_status(messages: DataFrame, store: Store, run: Run) -> Streaming
 
 
 def _new_pairs(arrivals: DataFrame, within_micros: int) -> DataFrame:
-    """The pairs among distinct ``arrivals`` of which at least one side ``is_new``."""
-    # The slice of time is part of the join key, which spreads a request id that is reused for days.
+    """The pairs among distinct ``arrivals`` of which at least one side ``is_new``.
+
+    A slice of time is part of the join key, which spreads a request id that is reused for days. Where
+    one id crowds a slice, its notifications are dealt to several tasks and its requests go to each.
+    """
     slice_micros, arrived = 6 * within_micros, timestamp_micros("arrived_at")
     reached = F.array(div(arrived - within_micros, slice_micros), div(arrived + within_micros, slice_micros))
-    asked = arrivals.where(~F.col("is_notification")).select(
+    requests = arrivals.where(~F.col("is_notification")).withColumn("slice", F.explode(F.array_distinct(reached)))
+    notifications = arrivals.where("is_notification").withColumn("slice", div(arrived, slice_micros))
+    meeting = F.concat_ws(":", "slice", "requestId").alias("meeting")
+    asked = requests.select(
+        meeting,
         "requestId",
-        F.explode(F.array_distinct(reached)).alias("slice"),
         F.col("arrived_at").alias("request_arrived"),
         F.col("is_new").alias("new_request"),
     )
-    answered = arrivals.where("is_notification").select(
-        "requestId",
-        div(arrived, slice_micros).alias("slice"),
+    answered = notifications.select(
+        meeting,
         F.col("arrived_at").alias("notify_arrived"),
         F.col("is_new").alias("new_notification"),
         "result",
     )
     wait = timestamp_micros("notify_arrived") - timestamp_micros("request_arrived")
+    crowded = hot_keys(answered.groupBy("meeting").count(), "meeting", "count")
     return (
-        asked.join(answered, ["requestId", "slice"])
+        salted_join(answered, asked, "meeting", crowded)
         .where((F.col("new_request") | F.col("new_notification")) & (F.abs(wait) <= within_micros))
         .withColumn("wait_ms", div(wait, 1000))
     )
