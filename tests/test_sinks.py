@@ -1,6 +1,7 @@
 """The table stores. JDBC runs on Derby inside the test's own JVM, Redis on a stand-in client."""
 
 import uuid
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -224,3 +225,16 @@ def test_redis_hashes_hold_absolute_values(spark, tmp_path):
         ("monitor", "topup-0", 9, None),
         ("monitor", "topup-1", 1, None),
     ]
+
+
+@pytest.mark.parametrize(
+    "hours, largest",
+    [([f"{n:03}" for n in range(80)], 10), (["", " ", "A", "a", "a ", "o'clock", "x\\", "é"], 4), ([], 0)],
+)
+def test_a_bulky_database_table_is_read_in_ranges_that_hold_each_row_once(database, rows, hours, largest):
+    table = database.table(replace(SLICED, bulky=True))
+    table.append(rows(*[(hour, f"p{n}", 1, None) for n, hour in enumerate(hours)]))
+    found = table.read().select("hour", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.hour for row in found) == hours
+    assert max(Counter(row.task for row in found).values(), default=0) <= largest
+    assert [row[0] for row in rows_of(table.read_slices(hours[-1:]))] == hours[-1:]

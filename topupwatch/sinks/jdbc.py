@@ -5,11 +5,13 @@ the table and notes the write in ``<table>_token``, so a write is all or nothing
 through Python.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from topupwatch.sinks.base import DELETED, Table, TableSpec, WriteMode
 from topupwatch.storage import cached
@@ -26,6 +28,7 @@ class Dialect:
     long_text: str
     timestamp: str
     table_names: str
+    row_after: str
     has_merge: bool
 
     def quote(self, name: str) -> str:
@@ -45,6 +48,7 @@ MYSQL = Dialect(
     long_text="LONGTEXT COLLATE utf8mb4_0900_bin",
     timestamp="DATETIME(6)",
     table_names="SELECT table_name AS name FROM information_schema.tables WHERE table_schema = DATABASE()",
+    row_after="LIMIT 1 OFFSET {skipped}",
     has_merge=False,
 )
 DERBY = Dialect(
@@ -53,6 +57,7 @@ DERBY = Dialect(
     long_text="CLOB",
     timestamp="TIMESTAMP",
     table_names="SELECT tablename AS name FROM sys.systables",
+    row_after="OFFSET {skipped} ROWS FETCH FIRST 1 ROW ONLY",
     has_merge=True,
 )
 DIALECTS = {"mysql": MYSQL, "derby": DERBY}
@@ -116,6 +121,21 @@ class JdbcStore:
         reader = self.spark.read.format("jdbc").options(preferTimestampNTZ=True, **self.properties)
         return reader.options(url=self.url, query=select).load()
 
+    def scan(self, name: str, key: str) -> DataFrame:
+        """A whole table, fetched in about equal ranges of an indexed, non-null text column, a connection each."""
+        table, column = self.dialect.quote(name), self.dialect.quote(key)
+        rows, cuts = self.query(f"SELECT COUNT(*) AS n FROM {table}").first()[0], []
+        for part in range(1, self.max_connections):
+            position = self.dialect.row_after.format(skipped=rows * part // self.max_connections)
+            found = self.query(f"SELECT {column} FROM {table} ORDER BY {column} {position}").first()
+            if found and _is_plain(found[0]):
+                cuts.append(f"{column} < {_text(found[0])}")
+        # A row belongs to the first cut above it, so each is in one range whatever the collation.
+        below = ["1 = 0", *(" OR ".join(cuts[:end]) for end in range(1, len(cuts) + 1)), "1 = 1"]
+        ranges = [f"({upper}) AND NOT ({lower})" for lower, upper in pairwise(below)]
+        options = {"preferTimestampNTZ": "true", **self.properties}
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+
     def exists(self, name: str) -> bool:
         """Whether the database has the table. A failed connection is an error, never a "no"."""
         return not self.query(f"SELECT name FROM ({self.dialect.table_names}) t WHERE name = {_text(name)}").isEmpty()
@@ -180,11 +200,18 @@ class JdbcTable(Table):
         self._created = False
 
     def read(self) -> DataFrame:
-        """The rows at the time the result is computed."""
-        if not (self._created or self._store.exists(self.spec.name)):
-            return self._no_rows()
-        stored = self._store.query(f"SELECT * FROM {self._store.dialect.quote(self.spec.name)}")
-        return stored.selectExpr(*self._typed_columns())
+        """The rows at the time the result is computed.
+
+        A bulky table whose first key is text is read in parallel. A write during that read can show in
+        some ranges of the key and not yet in others.
+        """
+        keys = self.spec.keys
+        by_range = self.spec.bulky and keys and self.schema[keys[0]].dataType == StringType()
+        return self._read(keys[0] if by_range else None)
+
+    def read_slices(self, values: Collection[str]) -> DataFrame:
+        """The rows of some slices, by one filtered query, since finding ranges would walk the whole index."""
+        return self._read(None).where(F.col(self.spec.partition_by[0]).isin(list(values)))
 
     def last_token(self) -> str | None:
         if not (self._created or self._store.exists(self._tokens)):
@@ -192,6 +219,13 @@ class JdbcTable(Table):
         entry = self._store.query(f"SELECT * FROM {self._store.dialect.quote(self._tokens)}").first()
         return entry["token"] if entry else None
 
+    def _read(self, range_key: str | None) -> DataFrame:
+        store, name = self._store, self.spec.name
+        if not (self._created or store.exists(name)):
+            return self._no_rows()
+        rows = store.scan(name, range_key) if range_key else store.query(f"SELECT * FROM {store.dialect.quote(name)}")
+        return rows.selectExpr(*self._typed_columns())
+
     def _write(self, mode: WriteMode, rows: DataFrame, token: str | None) -> None:
         self._create()
         self._store.load(self._staging, rows if mode == "upsert" else rows.selectExpr("*", f"false AS {DELETED}"))
@@ -211,8 +245,12 @@ class JdbcTable(Table):
             self._created = True
 
 
+def _is_plain(value: str) -> bool:
+    return "'" not in value and "\\" not in value
+
+
 def _text(value: str) -> str:
-    """A table name or token as an SQL literal."""
-    if "'" in value or "\\" in value:
+    """A table name, token or key as an SQL literal."""
+    if not _is_plain(value):
         raise ValueError(f"Quotes and backslashes are not allowed in {value!r}.")
     return f"'{value}'"
