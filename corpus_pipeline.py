@@ -5,7 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 the columns that they were given, whatever their names. Texts are read whole, and no rows give no rows.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,13 @@ from topupwatch.llm.privacy import sanitise
 from topupwatch.llm.quality import QUALITY_THRESHOLD, train_quality
 from topupwatch.llm.tables import read_table, training_labels
 from topupwatch.operators.lookups import broadcast_if_small
-from topupwatch.storage import stored, temporary_folder
+from topupwatch.session import build_session
+from topupwatch.storage import Folder, stored, temporary_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FINISHED = ".finished"
 
 
 def _in_small_batches(stage: Stage) -> Stage:
@@ -116,6 +119,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(STAGES[-1][1](spark, docs, sf_dir))
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, target: str) -> dict[str, str]:
+    """Like :func:`run`, but keep each stage's table under ``target``, and return their paths by stage.
+
+    A stage that an earlier call finished is not run again, so changed input needs a new ``target``.
+    Every attempt writes a folder of its own; what a failed one left is neither read nor removed.
+    """
+    docs, paths = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        attempts = Folder(spark, f"{target}/{name}")
+        attempt = next((entry.removesuffix(_FINISHED) for entry in attempts.names() if entry.endswith(_FINISHED)), None)
+        if attempt is None:
+            attempt = f"attempt-{len(attempts.names()) + 1}"
+            stage(spark, docs, sf_dir).write.parquet(f"{attempts.path}/{attempt}", compression="zstd")
+            attempts.touch(attempt + _FINISHED)
+        paths[name] = f"{attempts.path}/{attempt}"
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's name, number of rows and table."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("target", help="the folder for the stages' results; name it again to resume a run")
+    options, spark = parser.parse_args(arguments), build_session()
+    for name, path in run_resumable(spark, options.tables, options.target).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
 def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` with its columns in the order of ``docs``."""
     return docs.limit(0).unionByName(rows)
+
+
+if __name__ == "__main__":
+    main()

@@ -76,3 +76,26 @@ def test_the_whole_run_survives_losing_all_shuffle_files_before_each_step(spark,
     monkeypatch.setattr(storage, "scratch_folder", lose_data)
     tokens = corpus_pipeline.run(spark, folder).groupBy("doc_id").agg(F.sum("length") == F.max("doc_tokens"))
     assert rows_of(tokens) == ordered((doc_id, True) for doc_id, _ in [*CLEAN, LONG, PRIVATE, ANONYMOUS])
+
+
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def keep_clean(spark, docs, sf_dir):
+        calls.append("clean")
+        return docs.where(F.col("doc_id") < len(CLEAN))
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("unique")
+        broken = docs.select(F.when(F.col("doc_id") < 0, "").otherwise(F.raise_error("text")).alias("text"))
+        return docs.distinct() if calls.count("unique") > 1 else broken
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("clean", keep_clean), ("unique", fail_once)])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run_resumable(spark, folder, str(tmp_path))
+    for _ in range(2):
+        capsys.readouterr()
+        corpus_pipeline.main([folder, str(tmp_path)])
+        report = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+        assert report == [["clean", str(len(CLEAN) + 1)], ["unique", str(len(CLEAN))]]
+    assert calls == ["clean", "unique", "unique"]
