@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import ordered, rows_of
 from tests.llm.corpus import classes_by_brute_force, docs_of, edited, prose
+from topupwatch.llm import jaccard
 from topupwatch.llm.chosen_paths import runs_needed
 from topupwatch.llm.jaccard import jaccard_classes
 from topupwatch.llm.shingle_sets import ShingleSets
@@ -38,6 +39,21 @@ def test_crowds_chains_and_boilerplate(spark, chance, options):
     assert_exact(spark, list(zip(chance.sample(range(-1000, 1000), len(texts)), texts)), **options)
 
 
+def test_a_chain_of_edits_goes_only_to_the_tiles_of_its_neighbours(spark, configure, monkeypatch):
+    # Small batches stand in for a corpus so large that a batch holds a tiny share of the buckets.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    sent, tiles = [], jaccard._tiles
+
+    def counted_tiles(members):
+        sent.append(tiles(members).count())
+        return tiles(members)
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    rows = [(n, " ".join(f"w{place}" for place in range(8 * n, 8 * n + 104))) for n in range(400)]
+    assert_exact(spark, rows, shard_rows=8)
+    assert sent[0] < 15 * len(rows)
+
+
 def test_pairs_exactly_at_the_threshold_are_found_and_those_below_are_not(spark):
     def text(pair, length):
         return " ".join(f"w{pair}.{place}" for place in range(length))

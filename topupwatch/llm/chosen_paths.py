@@ -33,10 +33,11 @@ _PAIRS_AT_ONCE = 2**15
 
 
 def candidate_links(sets: DataFrame, threshold: float, recall: float, bucket_limit: int, work: str) -> DataFrame:
-    """Edges (``a``, ``b``) that connect two similar ``sets`` (``id``, ``sketch``) with probability ``recall``.
+    """Stars of candidates among ``sets`` (``id``, ``sketch``), as edges from a point ``a`` to a centre ``b``.
 
-    A bucket gives a tree over its candidates, not their pairs. Nothing is dropped for being too large:
-    a bucket still above ``bucket_limit`` on the last level becomes a candidate group as a whole.
+    Two similar sets lie in a common star with probability ``recall``, so their pairs need not be listed.
+    Nothing is dropped for being too large: a bucket still above ``bucket_limit`` on the last level becomes
+    a star as a whole.
     """
     sets, tokens = sets.select("id", "sketch"), _tokens_per_split(threshold)
     # Half of the misses allowed go to the paths and half to the comparison of sketches.

@@ -1,8 +1,9 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 Chosen paths gather candidates into groups, and each group is then checked exactly. A large group is
-cut into shards, and every pair of shards is a *tile* for one task. Only the texts of candidates are
-shuffled, and links leave a tile as counts.
+cut into shards, and a pair of shards is a *tile* for one task. A text goes only to the tiles in which
+it has candidates, so a long chain of edits costs as much as its links, not its pairs. Links leave a
+tile as counts.
 """
 
 import math
@@ -55,8 +56,9 @@ def jaccard_classes(
     with temporary_folder(docs.sparkSession) as work:
         rows = stored(described.select("id", "set.*"), work)
         sets = stored(collapse_copies(rows), work)
-        groups = connected_components(candidate_links(sets, threshold, recall, bucket_limit, work))
-        members = _with_shards(sets.join(groups.toDF("id", "group"), "id"), shard_rows, work)
+        stars = stored(candidate_links(sets, threshold, recall, bucket_limit, work), work)
+        groups = connected_components(stars).toDF("id", "group")
+        members = _with_partner_shards(_with_shards(sets.join(groups, "id"), shard_rows, work), stars, work)
         tiles = _tiles(texts.where("text IS NOT NULL").join(broadcast_if_small(members), "id"))
 
         def verify(tile: pa.Table) -> pa.Table:
@@ -77,7 +79,7 @@ def _describe(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 
 def _with_shards(members: DataFrame, shard_rows: int, work: str) -> DataFrame:
-    """Give each candidate the number of ``shards`` of its group.
+    """Put each candidate into its ``own`` one of the ``shards`` of its group.
 
     There are enough for a tile to fit into memory, and to hold no more than one task's share of all pairs.
     """
@@ -88,17 +90,29 @@ def _with_shards(members: DataFrame, shard_rows: int, work: str) -> DataFrame:
     rows = min(shard_rows, max(fair_rows, _MIN_SHARD_ROWS))
     shards = F.least(F.ceil(F.greatest(size / rows, F.col("total_bytes") / _SHARD_BYTES)), size)
     sharded = salted_join(members, groups, "group", hot_keys(groups, "group", "size"))
-    return sharded.select("id", "copies", "group", shards.alias("shards"))
+    own = F.pmod(F.xxhash64("id"), shards)
+    return stored(sharded.select("id", "copies", "group", shards.alias("shards"), own.alias("own")), work)
+
+
+def _with_partner_shards(members: DataFrame, stars: DataFrame, work: str) -> DataFrame:
+    """List for each member the shards (``others``) of all that share a star with it, its own included."""
+    points = stars.selectExpr("b AS star", "explode(array(a, b)) AS id").distinct()
+    points = stored(points.join(members.where("shards > 1").select("id", "own"), "id"), work)
+    reached = stored(points.groupBy("star").agg(F.collect_set("own").alias("others"), F.count("*").alias("size")), work)
+    met = salted_join(points, reached.drop("size"), "star", hot_keys(reached, "star", "size"))
+    partners = met.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+    return members.join(partners, "id", "left").selectExpr(
+        "id", "copies", "group", "own", "coalesce(others, array(own)) AS others"
+    )
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Send each member to the tiles (``low``, ``high``) in which its own shard meets each shard.
+    """Send each member to the tiles (``low``, ``high``) in which its own shard meets its ``others``.
 
     A group's tiles are dealt to the tasks in turn; hashing would give some task several of the largest.
     """
     tasks = _shuffle_partitions(members)
-    paired = members.selectExpr("*", "pmod(xxhash64(id), shards) AS own", "explode(sequence(0, shards - 1)) AS other")
-    tiles = paired.selectExpr(
+    tiles = members.withColumn("other", F.explode("others")).selectExpr(
         "group", "least(own, other) AS low", "greatest(own, other) AS high", "own", "id", "copies", "text"
     )
     task = F.expr(f"CAST(pmod(hash(group) + high * (high + 1) DIV 2 + low, {tasks}) AS int)")
