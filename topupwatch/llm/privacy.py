@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.llm.arrays import lists, mix, ranges, runs
+from topupwatch.llm.filters import bloom_filter, passes
 from topupwatch.llm.spans import REDACTED, Rule, Span, add_spans, find_spans, placeholder, redact
 from topupwatch.llm.words import ROW_MASK, Words, distinct_per_row, text_chunks, text_function
 from topupwatch.operators.lookups import broadcast_if_small
@@ -30,7 +31,6 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 # A term is generalised to its first characters, as a postcode is to its district.
 _STEM_CHARACTERS = 3
-_FILTER_WORDS = 2**20
 
 
 def _digits(text: str) -> str:
@@ -77,7 +77,7 @@ def sanitise(
     ``spans`` is replaced. No rows give no rows.
     """
     revealing = revealing_terms(docs, rules, alpha, reach, min_contexts)
-    wanted = _term_filter(revealing)
+    wanted = bloom_filter(revealing, "term")
     suspects = text_function(lambda texts: _term_lists(texts, wanted.value), "array<bigint>")
     # Rows whose keys collide only look for more of the revealing terms, which changes nothing.
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
@@ -119,7 +119,8 @@ def revealing_terms(
         # PMI >= IC / alpha, solved for the number of documents that have the term.
         limit = F.col("documents") * F.pow(texts.count() / F.col("mentions"), 1 - 1 / alpha)
         limits = stored(pairs.groupBy("term").agg(F.max(limit).alias("most_documents")), work)
-        counts = texts.mapInArrow(partial(_count_documents, _term_filter(limits)), "term bigint, documents bigint")
+        wanted = bloom_filter(limits, "term")
+        counts = texts.mapInArrow(partial(_count_documents, wanted), "term bigint, documents bigint")
         counts = counts.groupBy("term").agg(F.sum("documents").alias("documents"))
         return stored(counts.join(limits, "term").where("documents <= most_documents").select("term", "documents"))
 
@@ -131,21 +132,6 @@ def _witnessed(rows: DataFrame, keys: list[str], min_contexts: int) -> DataFrame
     return totals.where(F.col("contexts") >= min_contexts).drop("contexts")
 
 
-def _term_filter(terms: DataFrame) -> Broadcast:
-    """A Bloom filter of 8 MB, whatever the number of terms. It only spares exact joins most of their rows."""
-    bits = "bit_or(shiftleft(1L, CAST(term >> 16 & 63 AS int)) | shiftleft(1L, CAST(term >> 22 & 63 AS int)))"
-    words = terms.groupBy(F.expr(f"term >> 28 & {_FILTER_WORDS - 1}").alias("place")).agg(F.expr(bits).alias("bits"))
-    filled, table = words.toArrow(), np.zeros(_FILTER_WORDS, np.int64)
-    table[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return terms.sparkSession.sparkContext.broadcast(table)
-
-
-def _passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    hashes = hashes.view(np.int64)
-    words = table[hashes >> 28 & _FILTER_WORDS - 1]
-    return (words >> (hashes >> 16 & 63) & words >> (hashes >> 22 & 63) & 1).astype(bool)
-
-
 def _term_hashes(terms: Words) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each term and of its stem. A term that is too short to have a stem is its own."""
     stem_ends = terms.starts
@@ -161,7 +147,7 @@ def _filtered_terms(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.
     """Each pair of a text's number and a term or stem in it that passes the filter, once."""
     terms = Words.terms(texts)
     hashes = np.concatenate(_term_hashes(terms))
-    passed = _passes(table, hashes)
+    passed = passes(table, hashes)
     rows, hashes = distinct_per_row(np.tile(terms.rows(), 2)[passed], hashes[passed])
     return rows, hashes.view(np.int64)
 

@@ -7,18 +7,27 @@ times that on P. A model that overfits drives this estimate below zero, so train
 
 The model is logistic in the presence of *cues*: terms, and their beginnings, which cover inflected
 forms. Weights are never negative, so no amount of harmless text can outweigh an insult.
+
+U is the whole corpus. Its documents, reduced to their cues, are dealt at random into shards. A task
+minimises the risk of one shard against all of P, and the shards' models are averaged (Zinkevich et al.,
+"Parallelized stochastic gradient descent", NeurIPS 2010).
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.llm.arrays import GOLDEN, KeyIndex, distinct, lists, mix, owners, runs
+from topupwatch.llm.arrays import GOLDEN, KeyIndex, distinct, lists, owners, runs
+from topupwatch.llm.families import one_per_family, weigh_families
+from topupwatch.llm.filters import bloom_filter, passes
 from topupwatch.llm.training import Adam, example_texts, known_labels, sigmoid
 from topupwatch.llm.words import ROW_MASK, Words, distinct_per_row, text_chunks, text_function
 from topupwatch.storage import stored, temporary_folder
@@ -28,9 +37,13 @@ TOXICITY_THRESHOLD = 0.7
 _STEM_BYTES = range(3, 9)
 # The G statistic that chance exceeds once in two hundred times.
 _MIN_EVIDENCE = 7.88
+# Against a large corpus, any rare word of a single confirmed text would have that much evidence.
+_MIN_WITNESSES = 2
 _STEPS, _RATE = 500, 0.05
 _RIDGE = 3.0
 
+_Weigh = Callable[[Words], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -48,7 +61,7 @@ class ToxicityModel:
         index, weights, bias = KeyIndex(self.cues), self.weights, self.bias
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            rows, cues = _cues_present(texts, index)
+            rows, cues = _cues_present(Words.terms(texts), index)
             return pa.array(sigmoid(bias + np.bincount(rows, weights[cues], len(texts))))
 
         return text_function(probabilities, "double")(text)
@@ -59,33 +72,33 @@ def train_toxicity(
     confirmed: DataFrame,
     prior: float,
     max_confirmed: int = 10_000,
-    max_unlabelled: int = 30_000,
     max_cues: int = 5_000,
+    shard_rows: int = 30_000,
 ) -> ToxicityModel:
-    """Learn from the ``doc_id`` values in ``confirmed`` and from ``docs`` as unlabelled text.
+    """Learn from the ``doc_id`` values in ``confirmed`` and from all of ``docs`` as unlabelled text.
 
-    ``prior`` is the share of toxic documents in ``docs``. Training uses at most ``max_confirmed`` and
-    ``max_unlabelled`` documents, and collects only which of at most ``max_cues`` cues each contains.
+    ``prior`` is the share of toxic documents in ``docs``. Training uses at most ``max_confirmed``
+    confirmed documents, and the model has the ``max_cues`` best cues at most. Every document enters the
+    cues' counts and the risk, in shards of about ``shard_rows``; the corpus's text is never shuffled.
 
-    Null ids and ids without a document are skipped, null texts are empty, copies count once, and other
-    columns are ignored. With no confirmed document, as for empty tables, every text scores ``prior``.
+    Null ids and ids without a document confirm nothing, null texts are empty, copies share their weight
+    (see :func:`weigh_families`), and other columns are ignored. With no confirmed document, as for
+    empty tables, every text scores ``prior``.
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1.")
-    positive = example_texts(docs, confirmed.select("doc_id", F.lit(1).alias("label")), max_confirmed)
-    unlabelled = example_texts(docs, docs.select("doc_id", F.lit(0).alias("label")), max_unlabelled)
+    examples = example_texts(docs, confirmed.select("doc_id", F.lit(1).alias("label")), max_confirmed)
     with temporary_folder(docs.sparkSession) as work:
-        examples = stored(_one_per_family(positive.unionByName(unlabelled)), work)
-        sizes = dict(examples.groupBy("label").count().collect())
-        if len(sizes) < 2:
+        examples = stored(one_per_family(examples), work)
+        if not (positives := examples.count()):
             return ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(np.log(prior / (1 - prior))))
-        cues, evidence = _select_cues(examples, sizes[1], sizes[0], prior, max_cues)
+        families = weigh_families(docs)
+        witnessed = stored(_cue_counts(examples, "p", _evenly).where(F.col("p") >= _MIN_WITNESSES), work)
+        counts = witnessed.join(_cue_counts(docs, "u", families.of, bloom_filter(witnessed, "cue")), "cue")
+        cues, evidence = _select_cues(counts, positives, families.total, prior, max_cues)
         index = KeyIndex(cues)
-        present = text_function(lambda texts: _cue_lists(texts, index), "array<int>")
-        table = examples.select("label", "family", present("text").alias("cues")).toArrow()
-    table = table.sort_by([("label", "ascending"), ("family", "ascending")])
-    rows, columns = owners(pc.list_value_length(table["cues"]).to_numpy()), pc.list_flatten(table["cues"]).to_numpy()
-    return ToxicityModel(cues, *minimise_risk(rows, columns, table["label"].to_numpy() == 1, evidence, prior))
+        unlabelled = _patterns(docs, index, families.of, shards=math.ceil(families.total / shard_rows))
+        return ToxicityModel(cues, *_average_fit(_patterns(examples, index, _evenly), unlabelled, evidence, prior))
 
 
 def train_toxicity_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -99,17 +112,23 @@ def train_toxicity_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityMo
 
 
 def minimise_risk(
-    rows: np.ndarray, columns: np.ndarray, confirmed: np.ndarray, evidence: np.ndarray, prior: float
+    rows: np.ndarray,
+    columns: np.ndarray,
+    confirmed: np.ndarray,
+    evidence: np.ndarray,
+    prior: float,
+    documents: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias with the least non-negative risk, for a 0/1 matrix given by its ones.
 
-    The loss of a text is the probability given to the wrong class. Whenever the estimated risk on
-    harmless text is negative, the step raises that estimate instead. The less ``evidence`` there is
-    for a cue, the more slowly its weight grows and the harder a ridge holds it down.
+    Each row stands for so many ``documents``, whose loss is the probability given to the wrong class.
+    Whenever the estimated risk on harmless text is negative, the step raises that estimate instead. The
+    less ``evidence`` there is for a cue, the more slowly its weight grows and the harder a ridge holds it down.
     """
-    positive_share = prior * confirmed / confirmed.sum()
-    negative_share = ~confirmed / (~confirmed).sum() - positive_share
-    ridge = _RIDGE * prior / confirmed.sum() / evidence**2
+    positive, unlabelled = confirmed * documents, ~confirmed * documents
+    positive_share = prior * positive / positive.sum()
+    negative_share = unlabelled / unlabelled.sum() - positive_share
+    ridge = _RIDGE * prior / positive.sum() / evidence**2
     weights, bias = np.zeros(len(evidence)), np.log([prior / (1 - prior)])
     optimiser = Adam([weights, bias], [_RATE * np.sqrt(evidence / _MIN_EVIDENCE), 2 * _RATE])
     for _ in range(_STEPS):
@@ -121,26 +140,44 @@ def minimise_risk(
     return weights, float(bias[0])
 
 
-def _one_per_family(examples: DataFrame) -> DataFrame:
-    """Thin out near copies, whose every rare word would otherwise pass for a cue."""
+def _cue_counts(docs: DataFrame, name: str, weigh: _Weigh, wanted: Broadcast | None = None) -> DataFrame:
+    """Per ``cue``, or per cue that passes the filter ``wanted``, the weight of the documents that have it."""
+    counts = docs.select("text").mapInArrow(partial(_count_cues, weigh, wanted), "cue bigint, documents double")
+    return counts.groupBy("cue").agg(F.sum("documents").alias(name))
+
+
+def _patterns(docs: DataFrame, index: KeyIndex, weigh: _Weigh, shards: int = 1) -> DataFrame:
+    """Per ``shard`` and list of ``cues``, the weight of the ``documents`` that have just those."""
+    describe = text_function(partial(_describe, index, weigh), "cues array<int>, documents double")
+    described = docs.select(F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard"), describe("text").alias("own"))
+    patterns = described.select("shard", "own.*").groupBy("shard", "cues").agg(F.sum("documents").alias("documents"))
+    return patterns.withColumn("order", F.xxhash64("cues"))
+
 
-    def lowest_shingle(texts: pa.Array) -> pa.Array:
-        rows, shingles = Words.terms(texts).shingles(5, keep_short=True)
-        lowest = np.zeros(len(texts), np.uint64)
-        starts = runs(rows)[0]
-        lowest[rows[starts]] = np.minimum.reduceat(shingles, starts) + np.minimum.reduceat(mix(shingles), starts)
-        return pa.array(lowest.view(np.int64))
+def _average_fit(
+    confirmed: DataFrame, unlabelled: DataFrame, evidence: np.ndarray, prior: float
+) -> tuple[np.ndarray, float]:
+    """Minimise the risk in every shard of the ``unlabelled`` patterns, and average the weights and biases."""
+    examples = confirmed.sparkSession.sparkContext.broadcast(confirmed.toArrow().sort_by("order"))
+
+    def fit(shard: pa.Table) -> pa.Table:
+        table = pa.concat_tables([examples.value.cast(shard.schema), shard.sort_by("order")])
+        ones = owners(pc.list_value_length(table["cues"]).to_numpy()), pc.list_flatten(table["cues"]).to_numpy()
+        is_confirmed = np.arange(len(table)) < len(examples.value)
+        parameters = np.append(*minimise_risk(*ones, is_confirmed, evidence, prior, table["documents"].to_numpy()))
+        return pa.table({"place": np.arange(len(parameters)), "value": parameters})
 
-    families = examples.withColumn("family", text_function(lowest_shingle, "bigint")("text"))
-    return families.groupBy("label", "family").agg(F.min("text").alias("text"))
+    # A shard is tiny beside the work on it. Left to itself, adaptive execution would give many to one task.
+    tasks = int(unlabelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = unlabelled.repartition(tasks, "shard").groupBy("shard").applyInArrow(fit, "place bigint, value double")
+    means = fits.groupBy("place").agg(F.avg("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
+    return means[:-1], float(means[-1])
 
 
 def _select_cues(
-    examples: DataFrame, positives: int, unlabelled: int, prior: float, max_cues: int
+    counts: DataFrame, positives: int, unlabelled: float, prior: float, max_cues: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The cues that mostly occur in toxic documents, and the evidence that this is not chance."""
-    counts = examples.mapInArrow(_count_cues, "cue bigint, p bigint, u bigint")
-    counts = counts.groupBy("cue").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
     p, u = F.col("p"), F.col("u")
     evidence = 2 * (_fit(p, positives) + _fit(u, unlabelled) - _fit(p + u, positives + unlabelled))
     telling = counts.where((prior * p / positives >= (1 + prior) / 2 * u / unlabelled) & (evidence >= _MIN_EVIDENCE))
@@ -149,14 +186,17 @@ def _select_cues(
     return best["cue"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
 
 
-def _fit(hits: Column, trials: int) -> Column:
+def _fit(hits: Column, trials: float) -> Column:
     """The log-likelihood of ``hits`` under their own rate."""
     return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in (hits, trials - hits))
 
 
-def _all_cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _evenly(terms: Words) -> np.ndarray:
+    return np.ones(len(terms.counts))
+
+
+def _all_cues(terms: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Text numbers and hashes: first of the terms, then of their beginnings of each length."""
-    terms = Words.terms(texts)
     rows, lengths = terms.rows(), terms.ends - terms.starts
     yield rows, terms.hashes() & ~ROW_MASK
     heads = terms.load(terms.starts, lengths)
@@ -166,25 +206,29 @@ def _all_cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, (heads & np.uint64(2 ** (8 * size) - 1)) * GOLDEN & ~ROW_MASK
 
 
-def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_cues(weigh: _Weigh, wanted: Broadcast | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        labels = chunk["label"].to_numpy().astype(np.int64)
-        for found in _all_cues(chunk["text"]):
-            rows, cues = distinct_per_row(*found)
-            starts, counts = runs(cues)
-            confirmed = np.add.reduceat(labels[rows], starts)
-            yield pa.record_batch({"cue": cues[starts].view(np.int64), "p": confirmed, "u": counts - confirmed})
+        terms = Words.terms(chunk["text"])
+        weights = weigh(terms)
+        for rows, cues in _all_cues(terms):
+            passed = passes(wanted.value, cues) if wanted else slice(None)
+            rows, cues = distinct_per_row(rows[passed], cues[passed])
+            starts = runs(cues)[0]
+            documents = np.add.reduceat(weights[rows], starts)
+            yield pa.record_batch({"cue": cues[starts].view(np.int64), "documents": documents})
 
 
-def _cues_present(texts: pa.Array, index: KeyIndex) -> tuple[np.ndarray, np.ndarray]:
+def _cues_present(terms: Words, index: KeyIndex) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of a text's number and the number of a cue in it, once, ordered by text."""
     pairs = []
-    for rows, hashes in _all_cues(texts):
+    for rows, hashes in _all_cues(terms):
         found, cues = index.matches(hashes)
         pairs.append(rows[found] << 32 | cues)
     return np.divmod(distinct(np.concatenate(pairs)), 1 << 32)
 
 
-def _cue_lists(texts: pa.Array, index: KeyIndex) -> pa.Array:
-    rows, cues = _cues_present(texts, index)
-    return lists(cues.astype(np.int32), np.bincount(rows, minlength=len(texts)))
+def _describe(index: KeyIndex, weigh: _Weigh, texts: pa.Array) -> pa.Array:
+    terms = Words.terms(texts)
+    rows, cues = _cues_present(terms, index)
+    columns = {"cues": lists(cues.astype(np.int32), np.bincount(rows, minlength=len(texts))), "documents": weigh(terms)}
+    return pa.record_batch(columns).to_struct_array()
