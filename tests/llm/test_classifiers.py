@@ -28,14 +28,14 @@ def junk(chance, count):
     return chance.choice([" | ".join(own), "!! ".join(own).upper(), " ".join(own[:1] * count)])
 
 
-@pytest.fixture(scope="module")
-def toxicity_model(spark):
+@pytest.fixture(scope="module", params=[30_000, 250], ids=["one shard", "several shards"])
+def toxicity_model(spark, request):
     chance = random.Random(2)
     insults = ["blorfwit", "blorfhead", "snargle"]
     rows = [(n, f"{prose(chance, 40)} {chance.choice(insults) if n % 5 == 0 else ''}") for n in range(1000)]
     confirmed = frame(spark, [(n,) for n in [*range(0, 400, 5), 0, None, -1]], "doc_id bigint")
     odd = [(1001, None), (1002, ""), (None, "ka"), rows[0]]
-    return train_toxicity(docs_of(spark, rows + odd), with_clashing_columns(confirmed), prior=0.2)
+    return train_toxicity(docs_of(spark, rows + odd), with_clashing_columns(confirmed), 0.2, shard_rows=request.param)
 
 
 def test_toxicity_is_learnt_although_most_toxic_documents_are_unlabelled(spark, chance, toxicity_model):
@@ -46,6 +46,31 @@ def test_toxicity_is_learnt_although_most_toxic_documents_are_unlabelled(spark,
     assert found[-1] == found[-2] == min(found)
 
 
+def test_a_flood_of_one_toxic_text_does_not_make_its_insult_look_ordinary(spark, chance):
+    rows = [(n, f"{prose(chance, 40)} {'snargle' * (n % 5 == 0)}") for n in range(600)]
+    flood = [(n, f"{rows[0][1]} edit{n}") for n in range(600, 1000)]
+    confirmed = frame(spark, [(n,) for n in range(0, 300, 5)], "doc_id bigint")
+    model = train_toxicity(docs_of(spark, rows + flood), confirmed, prior=0.2, shard_rows=300)
+    insult, harmless = scores(spark, model, ["snargle", rows[0][1].replace("snargle", "")])
+    assert insult >= 0.7 and harmless < 0.3
+
+
+def test_confirmed_texts_with_nothing_in_common_give_no_cue(spark):
+    docs = docs_of(spark, [(1, "snargle"), (2, None), (3, "ka"), (4, "lo")])
+    model = train_toxicity(docs, frame(spark, [(1,), (2,)], "doc_id bigint"), prior=0.2)
+    assert not len(model.cues) and max(scores(spark, model, ["snargle", None])) < 0.3
+
+
+def test_a_row_that_stands_for_many_documents_is_fitted_like_them():
+    confirmed, has_cue, documents = np.array([True, True, False, False]), np.array([1, 0, 1, 0]), [18, 2, 40, 160]
+
+    def fit(repeats, **options):
+        rows = np.flatnonzero(has_cue.repeat(repeats))
+        return np.append(*minimise_risk(rows, 0 * rows, confirmed.repeat(repeats), np.array([30.0]), 0.2, **options))
+
+    assert fit(1, documents=np.array(documents)) == pytest.approx(fit(documents))
+
+
 def test_the_estimated_risk_on_harmless_text_is_kept_from_going_negative():
     confirmed = np.arange(300) < 50
     # Each confirmed text has a cue of its own, so a model could tell them all from the unlabelled ones.
@@ -68,6 +93,11 @@ def test_word_vectors_do_not_depend_on_the_partitioning(spark, chance):
     assert np.array_equal(word_vectors(docs), word_vectors(docs.coalesce(1)))
 
 
+def test_word_vectors_are_the_same_when_a_task_sends_its_sums_in_parts(spark, chance):
+    docs = docs_of(spark, [(number, prose(chance, 200_000)) for number in range(3)]).coalesce(1)
+    assert np.array_equal(word_vectors(docs, words_per_sum=300_000), word_vectors(docs))
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(int)

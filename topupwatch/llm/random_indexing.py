@@ -9,6 +9,7 @@ digits reduced to their class) has vectors of its own.
 
 import string
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +29,8 @@ _SLOTS = _WORD_SLOTS + _SHAPE_SLOTS
 _BLOCK_CELLS = 64 * DIMENSIONS
 _ENTRIES = 2
 _WORDS_AT_ONCE = 4096
+# A word adds at most 4 * _ENTRIES to a cell, so this many fill half of its 32 bits.
+_WORDS_PER_SUM = 2**30 // (4 * _ENTRIES)
 _BLOCKS = "block int, sums binary"
 
 _CHARACTER_CLASS = np.minimum(np.arange(256), 128)
@@ -35,13 +38,14 @@ for _members in (string.ascii_lowercase, string.ascii_uppercase, string.digits):
     _CHARACTER_CLASS[list(_members.encode())] = ord(_members[0])
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
+def word_vectors(docs: DataFrame, words_per_sum: int = _WORDS_PER_SUM) -> np.ndarray:
     """The unit context vector of every slot, from all words of all texts: a table of 17 MB.
 
-    Tasks send their integer sums in blocks of slots, so the result is the same for any partitioning.
+    Tasks send their integer sums in blocks of slots, and start anew after ``words_per_sum`` words, before
+    a sum can overflow. The result is thus the same for any partitioning.
     """
-    partial = docs.select("text").mapInArrow(_sum_contexts, _BLOCKS)
-    blocks = partial.groupBy("block").applyInArrow(_add_blocks, _BLOCKS).toArrow()
+    parts = docs.select("text").mapInArrow(partial(_sum_contexts, words_per_sum), _BLOCKS)
+    blocks = parts.groupBy("block").applyInArrow(_add_blocks, _BLOCKS).toArrow()
     sums = np.zeros((_SLOTS * DIMENSIONS // _BLOCK_CELLS, _BLOCK_CELLS), np.float32)
     sums[blocks["block"].to_numpy()] = unpack_rows(blocks["sums"], np.float32, _BLOCK_CELLS)
     vectors = _unit(sums.reshape(_SLOTS, DIMENSIONS))
@@ -87,8 +91,8 @@ def _slots(hashes: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (hashes >> 32).view(np.int64) % _WORD_SLOTS, _WORD_SLOTS + (shapes >> 32).view(np.int64) % _SHAPE_SLOTS
 
 
-def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros(_SLOTS * DIMENSIONS, np.int32)
+def _sum_contexts(words_per_sum: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, summed = np.zeros(_SLOTS * DIMENSIONS, np.int32), 0
     for chunk in text_chunks(batches):
         words = Words(chunk["text"])
         identities = _identities(words)
@@ -99,9 +103,17 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for origin in origins:
                 np.add.at(sums, origin[:-1] + place[1:], sign[1:] * adjacent)
                 np.add.at(sums, origin[1:] + place[:-1], sign[:-1] * adjacent)
-    sums = sums.reshape(-1, _BLOCK_CELLS)
-    used = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch({"block": used.astype(np.int32), "sums": pack_rows(sums[used])})
+        summed += len(words.starts)
+        if summed >= words_per_sum:
+            yield _used_blocks(sums)
+            sums, summed = np.zeros_like(sums), 0
+    yield _used_blocks(sums)
+
+
+def _used_blocks(sums: np.ndarray) -> pa.RecordBatch:
+    blocks = sums.reshape(-1, _BLOCK_CELLS)
+    used = np.flatnonzero(blocks.any(axis=1))
+    return pa.record_batch({"block": used.astype(np.int32), "sums": pack_rows(blocks[used])})
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
