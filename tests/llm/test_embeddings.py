@@ -23,12 +23,13 @@ def partners(chance, vectors, cosine):
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
 
-def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
+@pytest.mark.parametrize("sample", [2000, 250])
+def test_recall_just_above_the_threshold_and_nothing_just_below(spark, sample):
     chance = np.random.default_rng(1)
     vectors = unit(chance.normal(size=(2500, 64)))
     rows = np.vstack([vectors, 7 * partners(chance, vectors[:1000], 0.9001), partners(chance, vectors[2000:], 0.8999)])
     embeddings = table(spark, enumerate(rows.tolist()))
-    classes = embedding_classes(embeddings, max_training_vectors=2000)
+    classes = embedding_classes(embeddings, max_training_vectors=sample)
     links = np.array([row[1] for row in rows_of(classes)])
     assert links[:1000].mean() >= 0.93 and links.max() == 1
     assert (links[:1000] == links[2500:3500]).all() and not links[1000:2500].any() and not links[3500:].any()
@@ -71,3 +72,18 @@ def test_table_distances_are_off_by_no_more_than_the_stored_error():
     estimates = np.sqrt(quantiser.asymmetric_distances(codes, vectors[:100], 2).clip(0))
     true = np.linalg.norm(members[:, None] - vectors[:100], axis=2)
     assert errors.mean() < 0.35 and (np.abs(estimates - true) <= errors[:, None] + 1e-4).all()
+
+
+def test_a_small_sample_gives_many_lists_that_narrow_the_search_at_the_same_recall():
+    chance = np.random.default_rng(4)
+    vectors = unit(chance.normal(size=(4000, 32)))
+    fresh, others = vectors[2000:], partners(chance, vectors[2000:], 0.9)
+    compared = {}
+    for lists in (125, 5000):
+        quantiser = fit_quantiser(vectors[:2000], lists, subspaces=8, cosine=0.9, recall=0.97)
+        first, second = quantiser.nearest_lists(fresh), quantiser.nearest_lists(others)
+        true = np.linalg.norm(fresh[:20, None] - quantiser.centres.of(np.arange(lists)), axis=2)
+        assert np.take_along_axis(true, first[:20], 1) == pytest.approx(np.sort(true)[:, : quantiser.probes])
+        assert ((first == second[:, :1]) | (second == first[:, :1])).any(axis=1).mean() >= 0.93
+        compared[quantiser.centres.count] = np.bincount(first[:1000, 0], minlength=lists)[first[1000:]].sum()
+    assert compared[5000] < compared[125] / 4

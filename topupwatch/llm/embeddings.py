@@ -23,7 +23,6 @@ from topupwatch.llm.sampling import bounded_sample
 from topupwatch.operators.lookups import pinned_lookup
 from topupwatch.storage import stored, temporary_folder
 
-_EXAMPLES_PER_LIST = 16
 _ROWS_AT_ONCE = 512
 _ROUNDING = 1e-3
 _USABLE = """id IS NOT NULL AND exists(vector, x -> x != 0)
@@ -46,7 +45,7 @@ def embedding_classes(
     closer pairs are found more often, and copies always. :func:`link_recall` measures the outcome.
 
     The index is fitted on at most ``max_training_vectors`` distinct vectors and holds all of them. It
-    has about as many lists as each has members, but no more than one per 16 training vectors.
+    has about as many lists as each has members; the default sample supports four million.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, nor
     do rows with a null id or vectors of different lengths. Repeated rows are copies with the same
@@ -63,8 +62,7 @@ def embedding_classes(
         if count:
             sample = bounded_sample(vectors, "fingerprint", max_training_vectors).select("vector").toArrow()
             units = _unit_vectors(sample["vector"], subspaces * math.ceil(longest / subspaces))
-            list_count = max(1, min(math.isqrt(count), len(units) // _EXAMPLES_PER_LIST))
-            quantiser = fit_quantiser(units, list_count, subspaces, threshold, recall)
+            quantiser = fit_quantiser(units, math.isqrt(count), subspaces, threshold, recall)
             tiles = _tiles(stored(_encoded(vectors, quantiser), work), tile_rows)
 
             def search(tile: pa.Table) -> pa.Table:
@@ -130,7 +128,7 @@ def _encoded(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
 
 def _encode(quantiser: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
-        units = _unit_vectors(block["vector"], quantiser.centres.shape[1])
+        units = _unit_vectors(block["vector"], quantiser.centres.width)
         probes = quantiser.nearest_lists(units).astype(np.int32)
         codes, errors = quantiser.encode(units, probes[:, 0])
         block = block.append_column("probes", lists(probes.ravel(), np.full(len(block), probes.shape[1])))
@@ -163,7 +161,7 @@ def _search(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
     members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
     codes = unpack_rows(tile["codes"].drop_null(), np.uint8, len(quantiser.codebooks))
     reach = (math.sqrt(2 - 2 * threshold) + tile["error"].drop_null().to_numpy()) ** 2 + _ROUNDING
-    vectors, lengths = _scaled_vectors(tile["vector"], quantiser.centres.shape[1]), _lengths(tile["vector"])
+    vectors, lengths = _scaled_vectors(tile["vector"], quantiser.centres.width), _lengths(tile["vector"])
     norms = np.linalg.norm(vectors, axis=1)
     ids, probes = tile["id"].to_numpy(), pc.list_flatten(tile["probes"]).to_numpy().reshape(len(tile), -1)
 

@@ -2,31 +2,71 @@
 
 A vector belongs to the list of its nearest coarse centre. What remains, the *residual*, is cut into
 subspaces, and each part is stored as the number of its nearest codeword, in one byte.
+
+A coarse centre is the sum of two learnt vectors, so a sample that supports a thousand of each gives a
+million lists (Babenko and Lempitsky, "Efficient indexing of billion-scale datasets", CVPR 2016).
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+_EXAMPLES_PER_CENTRE = 16
 _CODEWORDS = 256
 _CODEBOOK_EXAMPLES = 32 * _CODEWORDS
 _ITERATIONS = 8
-_ROWS_AT_ONCE = 1024
+_DISTANCES_AT_ONCE = 2**20
 _TRIALS = 2048
 
 
+class Centres:
+    """The coarse centres. That of list ``i * len(shifts) + j`` is ``anchors[i] + shifts[j]``."""
+
+    def __init__(self, anchors: np.ndarray, shifts: np.ndarray):
+        self.count, self.width = len(anchors) * len(shifts), anchors.shape[1]
+        self._anchors, self._shifts = anchors, shifts
+        self._squares = (anchors**2).sum(axis=1, keepdims=True) + 2 * anchors @ shifts.T + (shifts**2).sum(axis=1)
+
+    def of(self, lists: np.ndarray | int) -> np.ndarray:
+        """The centres of the given lists."""
+        anchor, shift = np.divmod(lists, len(self._shifts))
+        return self._anchors[anchor] + self._shifts[shift]
+
+    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """For each vector, the ``count`` nearest lists in order."""
+        found = []
+        for part in _blocks(len(vectors), self.count):
+            distances = self._distances(vectors[part])
+            lists = np.argpartition(distances, count - 1, axis=1)[:, :count]
+            found.append(np.take_along_axis(lists, np.take_along_axis(distances, lists, 1).argsort(axis=1), 1))
+        return np.concatenate(found)
+
+    def ranks(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """How many probes each vector needs to reach the list given for it."""
+        found = []
+        for part in _blocks(len(vectors), self.count):
+            distances = self._distances(vectors[part])
+            found.append((distances <= np.take_along_axis(distances, lists[part, None], 1)).sum(axis=1))
+        return np.concatenate(found)
+
+    def _distances(self, vectors: np.ndarray) -> np.ndarray:
+        products = (vectors @ self._anchors.T)[:, :, None] + (vectors @ self._shifts.T)[:, None]
+        return (self._squares - 2 * products).reshape(len(vectors), -1)
+
+
 @dataclass(frozen=True)
 class Quantiser:
     """Coarse ``centres``, a codebook per subspace, and how many lists a query has to probe."""
 
-    centres: np.ndarray
+    centres: Centres
     codebooks: np.ndarray
     probes: int
 
     def nearest_lists(self, vectors: np.ndarray) -> np.ndarray:
         """The lists that each vector probes, its own first."""
-        return np.argsort(_distances(vectors, self.centres), axis=1)[:, : self.probes]
+        return self.centres.nearest(vectors, self.probes)
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of the residuals, and how far each vector is from what its codes stand for."""
@@ -48,24 +88,28 @@ class Quantiser:
         return totals + (parts**2).sum(axis=(0, 2))
 
     def _residual_parts(self, vectors: np.ndarray, lists: np.ndarray | int) -> np.ndarray:
-        return _subspaces((vectors - self.centres[lists]).astype(np.float32), len(self.codebooks))
+        return _subspaces((vectors - self.centres.of(lists)).astype(np.float32), len(self.codebooks))
 
 
 def fit_quantiser(sample: np.ndarray, lists: int, subspaces: int, cosine: float, recall: float) -> Quantiser:
     """Train on unit vectors in random order, whose length is a multiple of ``subspaces``.
 
     An eighth of them is set aside to find out how many probes reach ``recall`` for pairs at ``cosine``.
+    There are about ``lists`` lists, up to the square of a sixteenth of the sample.
     """
     sample = sample.astype(np.float32)
     trials, training = sample[: max(len(sample) // 8, 1)], sample[len(sample) // 8 :]
-    centres = _k_means(training, lists)
+    most = max(len(sample) // _EXAMPLES_PER_CENTRE, 1)
+    shifts = min(math.ceil(lists / most), most)
+    anchors = _k_means(training, min(math.ceil(lists / shifts), most))
+    centres = Centres(anchors, _k_means(training - anchors[_nearest(training, anchors)], shifts))
     examples = training[-_CODEBOOK_EXAMPLES:]
-    residuals = _subspaces(examples - centres[_nearest(examples, centres)], subspaces)
+    residuals = _subspaces(examples - centres.of(centres.nearest(examples, 1)[:, 0]), subspaces)
     codebooks = np.array([_k_means(part, _CODEWORDS) for part in residuals])
     return Quantiser(centres, codebooks, _probes_needed(trials, centres, cosine, recall))
 
 
-def _probes_needed(vectors: np.ndarray, centres: np.ndarray, cosine: float, recall: float) -> int:
+def _probes_needed(vectors: np.ndarray, centres: Centres, cosine: float, recall: float) -> int:
     """Give vectors a partner in a random direction; a pair is found if either probes the other's list."""
     chance = np.random.default_rng(0)
     vectors = vectors[np.arange(_TRIALS) % len(vectors)]
@@ -73,11 +117,8 @@ def _probes_needed(vectors: np.ndarray, centres: np.ndarray, cosine: float, reca
     aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     partners = cosine * vectors + math.sqrt(1 - cosine**2) * aside
-    first, second = _distances(vectors, centres), _distances(partners, centres)
-    ranks = [
-        (own <= np.take_along_axis(own, other.argmin(axis=1, keepdims=True), axis=1)).sum(axis=1)
-        for own, other in ((first, second), (second, first))
-    ]
+    both_ways = (vectors, partners), (partners, vectors)
+    ranks = [centres.ranks(own, centres.nearest(other, 1)[:, 0]) for own, other in both_ways]
     return int(np.quantile(np.minimum(*ranks), recall, method="higher"))
 
 
@@ -90,9 +131,15 @@ def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1) - 2 * vectors @ centres.T
 
 
+def _blocks(rows: int, centres: int) -> Iterator[slice]:
+    """Slices of rows whose distances to so many centres can be held at once."""
+    step = max(_DISTANCES_AT_ONCE // centres, 1)
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    blocks = (vectors[start : start + _ROWS_AT_ONCE] for start in range(0, len(vectors), _ROWS_AT_ONCE))
-    return np.concatenate([_distances(block, centres).argmin(axis=1) for block in blocks])
+    parts = _blocks(len(vectors), len(centres))
+    return np.concatenate([_distances(vectors[part], centres).argmin(axis=1) for part in parts])
 
 
 def _k_means(vectors: np.ndarray, count: int) -> np.ndarray:
