@@ -164,8 +164,11 @@ def test_requests_and_notifications_pair_across_batches_once(feed, store):
     assert pairs == [("0000", -600_000), (FAILED, 600_000), ("0000", -1)]
 
 
-def test_a_request_id_that_crowds_an_hour_keeps_every_pair_once(feed, store):
-    asked, answered = (-300, 0, 500), range(-900, 900, 3)
+@pytest.mark.parametrize(
+    "asked, answered",
+    [((-300, 0, 500), range(-900, 900, 3)), (range(-900, 900, 3), (-300, 0, 500)), (range(0, 900, 7),) * 2],
+)
+def test_a_request_id_that_crowds_an_hour_keeps_every_pair_once(feed, store, asked, answered):
     feed.add(
         *[feed.message(request(), at(seconds=second)) for second in asked],
         *[feed.message(notification(), at(seconds=second)) for second in answered],

@@ -1,6 +1,6 @@
-"""A join in which a single key may hold a large share of the rows."""
+"""Joins in which a single key may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.operators.lookups import pinned_lookup
@@ -26,11 +26,28 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, ho
     The rows of a key in :func:`hot_keys` are spread over several tasks, and its lookup rows are copied
     to each. Which keys are called hot affects the speed and never the result.
     """
+    spread, copies = _salted(rows, lookup, key, hot, "_salt")
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(hot, F.col(key) == F.col("_hot"), "left").drop("_hot")
+
+def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of distinct rows in which a key may be hot on either side, or on both.
+
+    Such a key gets a grid of tasks. A left row goes to one column of it and a right row to one row, so
+    every pair meets once. Both sides are counted first, and should be cheap to read.
+    """
+    hot_left, hot_right = (hot_keys(side.groupBy(key).count(), key, "count") for side in (left, right))
+    left, right = _salted(left, right, key, hot_left, "_across")
+    right, left = _salted(right, left, key, hot_right, "_down")
+    return left.join(right, [key, "_across", "_down"]).drop("_across", "_down")
+
+
+def _salted(rows: DataFrame, partners: DataFrame, key: str, hot: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with one of their key's values of ``salt`` each, and ``partners`` copied for all of them."""
+
+    def with_salts(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(hot, F.col(key) == F.col("_hot"), "left").withColumn(salt, value).drop("_hot", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread = with_salts(rows).withColumn("_salts", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
-    copies = with_salts(lookup).withColumn("_salts", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [key, "_salts"], how).drop("_salts")
+    spread = with_salts(rows, F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+    return spread, with_salts(partners, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -10,7 +10,7 @@ from topupwatch.functions.numbers import div
 from topupwatch.functions.predicates import NOTIFICATION, is_accepted, is_service, non_empty, succeeded
 from topupwatch.functions.times import duration_ms, format_time, timestamp_micros
 from topupwatch.operators.records import accepted
-from topupwatch.operators.skew import hot_keys, salted_join
+from topupwatch.operators.skew import grid_join
 from topupwatch.sinks.arrivals import ArrivalLog, arrival_span
 from topupwatch.sinks.base import DELETED, Store
 from topupwatch.sinks.tables import MATCHED_ATTEMPTS, ORDER_STATUS, OVERDUE_REQUESTS, WAITING_REQUESTS
@@ -102,7 +102,7 @@ def _new_pairs(arrivals: DataFrame, within_micros: int) -> DataFrame:
     """The pairs among distinct ``arrivals`` of which at least one side ``is_new``.
 
     A slice of time is part of the join key, which spreads a request id that is reused for days. Where
-    one id crowds a slice, its notifications are dealt to several tasks and its requests go to each.
+    one id crowds a slice, with requests, notifications or both, several tasks share its pairs.
     """
     slice_micros, arrived = 6 * within_micros, timestamp_micros("arrived_at")
     reached = F.array(div(arrived - within_micros, slice_micros), div(arrived + within_micros, slice_micros))
@@ -122,9 +122,8 @@ def _new_pairs(arrivals: DataFrame, within_micros: int) -> DataFrame:
         "result",
     )
     wait = timestamp_micros("notify_arrived") - timestamp_micros("request_arrived")
-    crowded = hot_keys(answered.groupBy("meeting").count(), "meeting", "count")
     return (
-        salted_join(answered, asked, "meeting", crowded)
+        grid_join(answered, asked, "meeting")
         .where((F.col("new_request") | F.col("new_notification")) & (F.abs(wait) <= within_micros))
         .withColumn("wait_ms", div(wait, 1000))
     )
