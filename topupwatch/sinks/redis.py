@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from topupwatch.sinks.base import DELETED, Table, TableSpec, WriteMode
 
 _COMMANDS_PER_PIPELINE = 1000
+_NAMES_PER_BATCH = 10_000
 
 
 class RedisTable(Table):
@@ -32,8 +34,17 @@ class RedisTable(Table):
         self._pattern = pattern
 
     def read(self) -> DataFrame:
-        """The hashes' entries. A value that is not of its column's type reads as null."""
-        connect = self._connect
+        """The hashes' entries. A value that is not of its column's type reads as null.
+
+        A scan has one cursor, so a single task streams the names, a batch at a time.
+        """
+        connect, pattern = self._connect, self._pattern
+
+        def scan(_):
+            with connect() as client:
+                names = client.scan_iter(match=pattern, _type="hash")
+                while some := list(islice(names, _NAMES_PER_BATCH)):
+                    yield pa.record_batch({"name": some})
 
         def fetch(batches):
             with connect() as client:
@@ -43,9 +54,8 @@ class RedisTable(Table):
                             columns = [[name] * len(entries), list(entries), list(entries.values())]
                             yield pa.record_batch(columns, names=["name", "field", "value"])
 
-        with connect() as client:
-            names = sorted(set(client.scan_iter(match=self._pattern, _type="hash")))
-        hashes = self.spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+        # A scan may return a name twice.
+        hashes = self.spark.range(1, numPartitions=1).mapInArrow(scan, "name string").distinct()
         entries = hashes.mapInArrow(fetch, "name string, field string, value string")
         sources = [*map(F.col, entries.columns), *[F.lit(None)] * (len(self.schema) - len(entries.columns))]
         return entries.select(
