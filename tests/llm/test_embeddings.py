@@ -6,7 +6,7 @@ import pytest
 from tests.builders import frame, ordered, rows_of
 from tests.llm.corpus import classes_by_brute_force, with_clashing_columns
 from topupwatch.llm.embeddings import embedding_classes, link_recall
-from topupwatch.llm.quantiser import fit_quantiser
+from topupwatch.llm.quantiser import fit_quantiser, is_probed
 
 
 def table(spark, rows):
@@ -45,6 +45,18 @@ def test_a_crowd_is_counted_exactly_across_tiles(spark):
     assert rows_of(classes) == classes_by_brute_force(list(range(500)), lambda a, b: close[a, b])
 
 
+def assert_every_link_is_counted(spark, rows):
+    expected = np.concatenate([(part @ rows.T >= 0.9).sum(axis=1) - 1 for part in np.array_split(rows, 10)])
+    links = np.array([row[1] for row in rows_of(embedding_classes(table(spark, enumerate(rows.tolist()))))])
+    assert links.sum() == expected.sum() > 0 and (links == expected).all()
+
+
+def test_a_crowd_that_fills_many_lists_keeps_every_link(spark):
+    chance = np.random.default_rng(5)
+    others = unit(chance.normal(size=(4000, 64)))
+    assert_every_link_is_counted(spark, np.vstack([others, partners(chance, others[[0] * 2000], 0.97)]))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     usable = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300]), (22, [3e-310, 4e-310]), (23, [3.0, 4.0, 0.0])]
@@ -66,8 +78,8 @@ def test_nothing_to_link(spark, rows):
 
 def test_table_distances_are_off_by_no_more_than_the_stored_error():
     vectors = unit(np.random.default_rng(3).normal(size=(2000, 32)))
-    quantiser = fit_quantiser(vectors, lists=4, subspaces=8, cosine=0.9, recall=0.97)
-    members = vectors[quantiser.nearest_lists(vectors)[:, 0] == 2]
+    quantiser = fit_quantiser(vectors, lists=4, subspaces=8, cosine=0.9)
+    members = vectors[quantiser.probes(vectors)[0] == 2]
     codes, errors = quantiser.encode(members, np.full(len(members), 2))
     estimates = np.sqrt(quantiser.asymmetric_distances(codes, vectors[:100], 2).clip(0))
     true = np.linalg.norm(members[:, None] - vectors[:100], axis=2)
@@ -80,10 +92,24 @@ def test_a_small_sample_gives_many_lists_that_narrow_the_search_at_the_same_reca
     fresh, others = vectors[2000:], partners(chance, vectors[2000:], 0.9)
     compared = {}
     for lists in (125, 5000):
-        quantiser = fit_quantiser(vectors[:2000], lists, subspaces=8, cosine=0.9, recall=0.97)
-        first, second = quantiser.nearest_lists(fresh), quantiser.nearest_lists(others)
+        quantiser = fit_quantiser(vectors[:2000], lists, subspaces=8, cosine=0.9)
+        first, second = quantiser.centres.nearest(fresh, lists), quantiser.centres.nearest(others, lists)
+        needed = ((first == second[:, :1]) | (second == first[:, :1])).argmax(axis=1) + 1
+        probes = int(np.quantile(needed, 0.97, method="higher"))
+        first, second = first[:, :probes], second[:, :probes]
         true = np.linalg.norm(fresh[:20, None] - quantiser.centres.of(np.arange(lists)), axis=2)
-        assert np.take_along_axis(true, first[:20], 1) == pytest.approx(np.sort(true)[:, : quantiser.probes])
+        assert np.take_along_axis(true, first[:20], 1) == pytest.approx(np.sort(true)[:, :probes])
         assert ((first == second[:, :1]) | (second == first[:, :1])).any(axis=1).mean() >= 0.93
         compared[quantiser.centres.count] = np.bincount(first[:1000, 0], minlength=lists)[first[1000:]].sum()
     assert compared[5000] < compared[125] / 4
+
+
+@pytest.mark.parametrize("lists, share", [(125, 0.3), (5000, 0.1)])
+def test_every_pair_at_the_threshold_meets_although_most_lists_are_not_probed(lists, share):
+    chance = np.random.default_rng(4)
+    vectors = unit(chance.normal(size=(4000, 32)))
+    quantiser = fit_quantiser(vectors[:2000], lists, subspaces=8, cosine=0.9)
+    own, probes = quantiser.probes(vectors[2000:])
+    other, other_probes = quantiser.probes(partners(chance, vectors[2000:], 0.9))
+    assert (is_probed(probes, other) | is_probed(other_probes, own)).diagonal().all()
+    assert is_probed(probes, own).mean() < share

@@ -2,8 +2,9 @@
 
 Every vector is a member of one list and a query in the lists that it probes. Table lookups estimate
 its distance to each member. A member's quantisation error is stored with its codes, so the triangle
-inequality tells which members cannot be close enough, and the others get their exact cosine. Links
-are thus lost only by probing too few lists. A long list is cut into *tiles*, a task each.
+inequality tells which members cannot be close enough, and the others get their exact cosine. The
+probes follow from a distance bound too, so no link is lost. Short lists are searched together as a
+*bundle*, to which a query travels once, and a large bundle is cut into *tiles*, a task each.
 """
 
 import math
@@ -16,15 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.llm.arrays import lists, pack_rows, unpack_rows
+from topupwatch.llm.arrays import distinct, lists, pack_rows, unpack_rows
 from topupwatch.llm.classes import FINDINGS, LinkTally, classify_rows, collapse_copies
-from topupwatch.llm.quantiser import Quantiser, fit_quantiser
+from topupwatch.llm.quantiser import Quantiser, fit_quantiser, is_probed
 from topupwatch.llm.sampling import bounded_sample
 from topupwatch.operators.lookups import pinned_lookup
 from topupwatch.storage import stored, temporary_folder
 
 _ROWS_AT_ONCE = 512
 _ROUNDING = 1e-3
+_TILE = "bundle", "across", "down"
 _USABLE = """id IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
 
@@ -32,7 +34,6 @@ _USABLE = """id IS NOT NULL AND exists(vector, x -> x != 0)
 def embedding_classes(
     embeddings: DataFrame,
     threshold: float = 0.9,
-    recall: float = 0.97,
     subspaces: int = 16,
     max_training_vectors: int = 32_768,
     tile_rows: int = 2048,
@@ -41,8 +42,8 @@ def embedding_classes(
 
     Returns one row per input row: ``vec_id``, ``n_links`` (the other rows linked directly),
     ``component_id`` (the smallest id reachable by links) and ``kept`` (whether that is its own). No link
-    is below the threshold. Enough lists are probed to find a share ``recall`` of the pairs just at it;
-    closer pairs are found more often, and copies always. :func:`link_recall` measures the outcome.
+    is below the threshold and none is missed, which :func:`link_recall` can confirm. The less the vectors
+    cluster, the more lists each must probe; without clusters the work grows almost with their square.
 
     The index is fitted on at most ``max_training_vectors`` distinct vectors and holds all of them. It
     has about as many lists as each has members; the default sample supports four million.
@@ -51,8 +52,8 @@ def embedding_classes(
     do rows with a null id or vectors of different lengths. Repeated rows are copies with the same
     result. Other columns are ignored, and no rows give no rows.
     """
-    if not (0 < threshold <= 1 and 0 < recall <= 1):
-        raise ValueError("The threshold and the recall must be above 0 and at most 1.")
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
     fingerprint = F.when(F.expr(_USABLE), F.unhex(F.sha2(F.col("vector").cast("string"), 256)))
     rows = _vectors(embeddings).withColumn("fingerprint", fingerprint)
     with temporary_folder(embeddings.sparkSession) as work:
@@ -62,13 +63,14 @@ def embedding_classes(
         if count:
             sample = bounded_sample(vectors, "fingerprint", max_training_vectors).select("vector").toArrow()
             units = _unit_vectors(sample["vector"], subspaces * math.ceil(longest / subspaces))
-            quantiser = fit_quantiser(units, math.isqrt(count), subspaces, threshold, recall)
-            tiles = _tiles(stored(_encoded(vectors, quantiser), work), tile_rows)
+            quantiser = fit_quantiser(units, math.isqrt(count), subspaces, threshold)
+            bundle_lists = max(tile_rows * quantiser.centres.count // count, 1)
+            tiles = _tiles(stored(_encoded(vectors, quantiser, bundle_lists), work), tile_rows)
 
             def search(tile: pa.Table) -> pa.Table:
                 return _search(tile, quantiser, threshold)
 
-            findings = stored(tiles.groupBy("list", "across", "down").applyInArrow(search, FINDINGS), work)
+            findings = stored(tiles.groupBy(*_TILE).applyInArrow(search, FINDINGS), work)
         return classify_rows(rows, vectors, findings).toDF("vec_id", "n_links", "component_id", "kept")
 
 
@@ -119,35 +121,47 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _encoded(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """The index: each vector with the lists that it ``probes``, its ``codes`` and their ``error``."""
+def _encoded(vectors: DataFrame, quantiser: Quantiser, bundle_lists: int) -> DataFrame:
+    """The index: each vector with its ``list``, its ``probes``, its ``codes`` and their ``error``.
+
+    It is a member of the bundle ``home`` and a query in all of its ``bundles``.
+    """
     vectors = vectors.select("id", "copies", "vector")
-    schema = f"{vectors.schema.toDDL()}, probes array<int>, codes binary, error float"
-    return vectors.mapInArrow(partial(_encode, quantiser), schema)
+    added = "list int, probes binary, codes binary, error float, home int, bundles array<int>"
+    return vectors.mapInArrow(partial(_encode, quantiser, bundle_lists), f"{vectors.schema.toDDL()}, {added}")
 
 
-def _encode(quantiser: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(quantiser: Quantiser, bundle_lists: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    firsts = np.arange(0, quantiser.centres.count, bundle_lists)
     for block in _blocks(batches):
         units = _unit_vectors(block["vector"], quantiser.centres.width)
-        probes = quantiser.nearest_lists(units).astype(np.int32)
-        codes, errors = quantiser.encode(units, probes[:, 0])
-        block = block.append_column("probes", lists(probes.ravel(), np.full(len(block), probes.shape[1])))
-        yield block.append_column("codes", pack_rows(codes)).append_column("error", pa.array(errors, pa.float32()))
+        own, probes = quantiser.probes(units)
+        codes, errors = quantiser.encode(units, own)
+        visited = np.maximum.reduceat(np.unpackbits(probes, axis=1), firsts, axis=1)
+        added = {
+            "list": pa.array(own, pa.int32()),
+            "probes": pack_rows(probes),
+            "codes": pack_rows(codes),
+            "error": pa.array(errors, pa.float32()),
+            "home": pa.array(own // bundle_lists, pa.int32()),
+            "bundles": lists(np.nonzero(visited)[1].astype(np.int32), np.count_nonzero(visited, axis=1)),
+        }
+        yield pa.record_batch(dict(zip(block.column_names, block.columns)) | added)
 
 
 def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
-    """Lay each list out as a grid, in which a member fills a column and a query a row.
+    """Lay each bundle out as a grid, in which a member fills a column and a query a row.
 
     Every query then meets every member of a probed list in exactly one tile. Queries have no codes.
     """
-    visits = index.select("*", F.posexplode("probes").alias("rank", "list"))
-    grids = visits.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("rank") == 0) / tile_rows).alias("columns"),
+    visits = index.select("*", F.explode("bundles").alias("bundle"))
+    grids = visits.groupBy("bundle").agg(
+        F.ceil(F.count_if(F.col("bundle") == F.col("home")) / tile_rows).alias("columns"),
         F.ceil(F.count("*") / tile_rows).alias("rows"),
     )
-    visits = visits.join(pinned_lookup(grids.where("columns > 0")), "list")
-    common = "list", "id", "copies", "vector", "probes"
-    members = visits.where("rank = 0").selectExpr(
+    visits = visits.join(pinned_lookup(grids.where("columns > 0")), "bundle")
+    common = "bundle", "id", "copies", "vector", "list", "probes"
+    members = visits.where("bundle = home").selectExpr(
         *common, "codes", "error", "pmod(xxhash64(id), columns) AS across", "explode(sequence(0, rows - 1)) AS down"
     )
     queries = visits.selectExpr(
@@ -156,28 +170,37 @@ def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
     return members.unionByName(queries, allowMissingColumns=True)
 
 
+def _meetings(own: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each list in ``own``, its places there, and block by block the places of the ``probes`` that ask for it."""
+    for number in distinct(own).tolist():
+        listed, asking = np.flatnonzero(own == number), np.flatnonzero(is_probed(probes, number))
+        for start in range(0, len(asking), _ROWS_AT_ONCE):
+            yield number, listed, asking[start : start + _ROWS_AT_ONCE]
+
+
 def _search(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
     is_member = tile["codes"].is_valid().to_numpy()
     members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
     codes = unpack_rows(tile["codes"].drop_null(), np.uint8, len(quantiser.codebooks))
-    reach = (math.sqrt(2 - 2 * threshold) + tile["error"].drop_null().to_numpy()) ** 2 + _ROUNDING
+    reach = (quantiser.radius + tile["error"].drop_null().to_numpy()) ** 2 + _ROUNDING
     vectors, lengths = _scaled_vectors(tile["vector"], quantiser.centres.width), _lengths(tile["vector"])
     norms = np.linalg.norm(vectors, axis=1)
-    ids, probes = tile["id"].to_numpy(), pc.list_flatten(tile["probes"]).to_numpy().reshape(len(tile), -1)
+    units, ids, own = vectors / norms[:, None], tile["id"].to_numpy(), tile["list"].to_numpy()
+    probes = unpack_rows(tile["probes"], np.uint8, math.ceil(quantiser.centres.count / 8))
 
     tally = LinkTally(tile)
-    for start in range(0, len(queries), _ROWS_AT_ONCE):
-        block = queries[start : start + _ROWS_AT_ONCE]
-        distances = quantiser.asymmetric_distances(codes, vectors[block] / norms[block, None], tile["list"][0].as_py())
-        near = (distances <= reach[:, None]) & (ids[members, None] != ids[block])
+    for number, listed, asking in _meetings(own[members], probes[queries]):
+        member, query = members[listed], queries[asking]
+        distances = quantiser.asymmetric_distances(codes[listed], units[query], number)
+        near = (distances <= reach[listed, None]) & (ids[member, None] != ids[query])
         rows, columns = near.any(axis=1), near.any(axis=0)
-        member, query = members[rows], block[columns]
+        if not rows.any():
+            continue
+        member, query = member[rows], query[columns]
         cosines = vectors[member] @ vectors[query].T / np.outer(norms[member], norms[query])
         linked = near[np.ix_(rows, columns)] & (cosines >= threshold) & (lengths[member, None] == lengths[query])
         # Two vectors that probe each other's lists meet twice; the query with the smaller id counts the link.
-        mutual = np.zeros_like(linked)
-        for probed in probes[member].T:
-            mutual |= probed[:, None] == probes[query, 0]
+        mutual = is_probed(probes[member], own[query])
         first, second = np.nonzero(linked & (~mutual | (ids[query] < ids[member, None])))
         tally.add(member[first], query[second])
     return tally.findings()

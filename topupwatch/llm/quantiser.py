@@ -18,13 +18,14 @@ _CODEWORDS = 256
 _CODEBOOK_EXAMPLES = 32 * _CODEWORDS
 _ITERATIONS = 8
 _DISTANCES_AT_ONCE = 2**20
-_TRIALS = 2048
+_ROUNDING = 1e-6
 
 
 class Centres:
     """The coarse centres. That of list ``i * len(shifts) + j`` is ``anchors[i] + shifts[j]``."""
 
     def __init__(self, anchors: np.ndarray, shifts: np.ndarray):
+        anchors, shifts = anchors.astype(np.float64), shifts.astype(np.float64)
         self.count, self.width = len(anchors) * len(shifts), anchors.shape[1]
         self._anchors, self._shifts = anchors, shifts
         self._squares = (anchors**2).sum(axis=1, keepdims=True) + 2 * anchors @ shifts.T + (shifts**2).sum(axis=1)
@@ -43,13 +44,20 @@ class Centres:
             found.append(np.take_along_axis(lists, np.take_along_axis(distances, lists, 1).argsort(axis=1), 1))
         return np.concatenate(found)
 
-    def ranks(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
-        """How many probes each vector needs to reach the list given for it."""
-        found = []
+    def probes(self, vectors: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own list, and a bit per list for whether their border is within ``margin`` of the vector.
+
+        The border of two lists is the plane halfway between their centres. The own list's bit is always set.
+        """
+        owns, bits = [], []
         for part in _blocks(len(vectors), self.count):
             distances = self._distances(vectors[part])
-            found.append((distances <= np.take_along_axis(distances, lists[part, None], 1)).sum(axis=1))
-        return np.concatenate(found)
+            own = distances.argmin(axis=1)
+            apart = np.sqrt((self._distances(self.of(own)) + self._squares.ravel()[own, None]).clip(0))
+            excess = distances - distances.min(axis=1, keepdims=True)
+            owns.append(own)
+            bits.append(np.packbits(excess <= 2 * margin * apart + _ROUNDING, axis=1))
+        return np.concatenate(owns), np.concatenate(bits)
 
     def _distances(self, vectors: np.ndarray) -> np.ndarray:
         products = (vectors @ self._anchors.T)[:, :, None] + (vectors @ self._shifts.T)[:, None]
@@ -58,15 +66,19 @@ class Centres:
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Coarse ``centres``, a codebook per subspace, and how many lists a query has to probe."""
+    """Coarse ``centres``, a codebook per subspace, and the ``radius`` within which all pairs must meet."""
 
     centres: Centres
     codebooks: np.ndarray
-    probes: int
+    radius: float
 
-    def nearest_lists(self, vectors: np.ndarray) -> np.ndarray:
-        """The lists that each vector probes, its own first."""
-        return self.centres.nearest(vectors, self.probes)
+    def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own list, and the lists that it probes as bits for :func:`is_probed`.
+
+        Vectors of two lists lie on opposite sides of their border. If they are within ``radius`` of each
+        other, one is within half of it of the border and probes the other's list, whatever the data is like.
+        """
+        return self.centres.probes(vectors, self.radius / 2)
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of the residuals, and how far each vector is from what its codes stand for."""
@@ -78,48 +90,39 @@ class Quantiser:
     def asymmetric_distances(self, codes: np.ndarray, queries: np.ndarray, number: int) -> np.ndarray:
         """Squared distances from coded members of list ``number`` (rows) to exact queries (columns).
 
-        One table per subspace holds the queries' distances to all codewords, and members look theirs up.
+        One table per subspace holds the queries' products with all codewords, and members look theirs up.
         """
         parts = self._residual_parts(queries, number)
-        totals = np.zeros((len(codes), len(queries)), np.float32)
+        squares = np.take_along_axis((self.codebooks**2).sum(axis=2), codes.T, axis=1).sum(axis=0)
+        totals = squares[:, None] + np.einsum("sqd,sqd->q", parts, parts)
         for subspace, (part, codebook) in enumerate(zip(parts, self.codebooks)):
-            table = (codebook**2).sum(axis=1, keepdims=True) - 2 * codebook @ part.T
-            totals += table[codes[:, subspace]]
-        return totals + (parts**2).sum(axis=(0, 2))
+            totals += (-2 * codebook @ part.T)[codes[:, subspace]]
+        return totals
 
     def _residual_parts(self, vectors: np.ndarray, lists: np.ndarray | int) -> np.ndarray:
         return _subspaces((vectors - self.centres.of(lists)).astype(np.float32), len(self.codebooks))
 
 
-def fit_quantiser(sample: np.ndarray, lists: int, subspaces: int, cosine: float, recall: float) -> Quantiser:
+def is_probed(probes: np.ndarray, lists: np.ndarray | int) -> np.ndarray:
+    """Whether the vectors with these ``probes`` (rows) probe each of ``lists`` (columns)."""
+    return probes[:, lists >> 3] & np.uint8(128 >> (lists & 7)) > 0
+
+
+def fit_quantiser(sample: np.ndarray, lists: int, subspaces: int, cosine: float) -> Quantiser:
     """Train on unit vectors in random order, whose length is a multiple of ``subspaces``.
 
-    An eighth of them is set aside to find out how many probes reach ``recall`` for pairs at ``cosine``.
+    All pairs at ``cosine`` or more will meet; the sample only decides how many others do.
     There are about ``lists`` lists, up to the square of a sixteenth of the sample.
     """
     sample = sample.astype(np.float32)
-    trials, training = sample[: max(len(sample) // 8, 1)], sample[len(sample) // 8 :]
     most = max(len(sample) // _EXAMPLES_PER_CENTRE, 1)
     shifts = min(math.ceil(lists / most), most)
-    anchors = _k_means(training, min(math.ceil(lists / shifts), most))
-    centres = Centres(anchors, _k_means(training - anchors[_nearest(training, anchors)], shifts))
-    examples = training[-_CODEBOOK_EXAMPLES:]
-    residuals = _subspaces(examples - centres.of(centres.nearest(examples, 1)[:, 0]), subspaces)
-    codebooks = np.array([_k_means(part, _CODEWORDS) for part in residuals])
-    return Quantiser(centres, codebooks, _probes_needed(trials, centres, cosine, recall))
-
-
-def _probes_needed(vectors: np.ndarray, centres: Centres, cosine: float, recall: float) -> int:
-    """Give vectors a partner in a random direction; a pair is found if either probes the other's list."""
-    chance = np.random.default_rng(0)
-    vectors = vectors[np.arange(_TRIALS) % len(vectors)]
-    aside = chance.standard_normal(vectors.shape, np.float32)
-    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
-    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    partners = cosine * vectors + math.sqrt(1 - cosine**2) * aside
-    both_ways = (vectors, partners), (partners, vectors)
-    ranks = [centres.ranks(own, centres.nearest(other, 1)[:, 0]) for own, other in both_ways]
-    return int(np.quantile(np.minimum(*ranks), recall, method="higher"))
+    anchors = _k_means(sample, min(math.ceil(lists / shifts), most))
+    centres = Centres(anchors, _k_means(sample - anchors[_nearest(sample, anchors)], shifts))
+    examples = sample[-_CODEBOOK_EXAMPLES:]
+    residuals = (examples - centres.of(centres.nearest(examples, 1)[:, 0])).astype(np.float32)
+    codebooks = np.array([_k_means(part, _CODEWORDS) for part in _subspaces(residuals, subspaces)])
+    return Quantiser(centres, codebooks, math.sqrt(2 - 2 * cosine))
 
 
 def _subspaces(vectors: np.ndarray, count: int) -> np.ndarray:
