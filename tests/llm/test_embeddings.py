@@ -57,6 +57,14 @@ def test_a_crowd_that_fills_many_lists_keeps_every_link(spark):
     assert_every_link_is_counted(spark, np.vstack([others, partners(chance, others[[0] * 2000], 0.97)]))
 
 
+def test_pairs_that_differ_along_the_main_directions_of_uneven_data_are_all_linked(spark):
+    chance, spread = np.random.default_rng(6), np.arange(1, 129) ** -0.5
+    vectors = unit(spread * chance.normal(size=(3000, 128)))
+    aside = spread * chance.normal(size=vectors.shape)
+    aside = unit(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
+    assert_every_link_is_counted(spark, np.vstack([vectors, 0.9001 * vectors + np.sqrt(1 - 0.9001**2) * aside]))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     usable = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300]), (22, [3e-310, 4e-310]), (23, [3.0, 4.0, 0.0])]
