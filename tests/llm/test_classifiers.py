@@ -1,6 +1,7 @@
 """The toxicity and quality classifiers: held-out accuracy, calibration and odd input. The insults are made up."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -55,6 +56,16 @@ def test_a_flood_of_one_toxic_text_does_not_make_its_insult_look_ordinary(spark,
     assert insult >= 0.7 and harmless < 0.3
 
 
+def test_every_insult_of_a_large_vocabulary_raises_the_score(spark, chance):
+    insults = [f"{''.join(head)}snargle" for head in product("bcdfhjqwxy", repeat=3)]
+    toxic = insults * 4 + insults[:750]
+    rows = [(n, f"{prose(chance, 3)} {word} n{n}") for n, word in enumerate(toxic + [""] * 9 * len(toxic))]
+    confirmed = frame(spark, [(n,) for n in range(len(toxic))], "doc_id bigint")
+    model = train_toxicity(docs_of(spark, rows), confirmed, prior=0.1)
+    lowest, *found = scores(spark, model, ["", *insults])
+    assert sum(score > lowest for score in found) == len(insults)
+
+
 def test_confirmed_texts_with_nothing_in_common_give_no_cue(spark):
     docs = docs_of(spark, [(1, "snargle"), (2, None), (3, "ka"), (4, "lo")])
     model = train_toxicity(docs, frame(spark, [(1,), (2,)], "doc_id bigint"), prior=0.2)

@@ -72,14 +72,14 @@ def train_toxicity(
     confirmed: DataFrame,
     prior: float,
     max_confirmed: int = 10_000,
-    max_cues: int = 5_000,
     shard_rows: int = 30_000,
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` values in ``confirmed`` and from all of ``docs`` as unlabelled text.
 
     ``prior`` is the share of toxic documents in ``docs``. Training uses at most ``max_confirmed``
-    confirmed documents, and the model has the ``max_cues`` best cues at most. Every document enters the
-    cues' counts and the risk, in shards of about ``shard_rows``; the corpus's text is never shuffled.
+    confirmed documents. The model keeps every cue of theirs that has enough evidence, so its size follows
+    their vocabulary and not the corpus. Every document enters the cues' counts and the risk, in shards
+    of about ``shard_rows``; the corpus's text is never shuffled.
 
     Null ids and ids without a document confirm nothing, null texts are empty, copies share their weight
     (see :func:`weigh_families`), and other columns are ignored. With no confirmed document, as for
@@ -95,7 +95,7 @@ def train_toxicity(
         families = weigh_families(docs)
         witnessed = stored(_cue_counts(examples, "p", _evenly).where(F.col("p") >= _MIN_WITNESSES), work)
         counts = witnessed.join(_cue_counts(docs, "u", families.of, bloom_filter(witnessed, "cue")), "cue")
-        cues, evidence = _select_cues(counts, positives, families.total, prior, max_cues)
+        cues, evidence = _select_cues(counts, positives, families.total, prior)
         index = KeyIndex(cues)
         unlabelled = _patterns(docs, index, families.of, shards=math.ceil(families.total / shard_rows))
         return ToxicityModel(cues, *_average_fit(_patterns(examples, index, _evenly), unlabelled, evidence, prior))
@@ -174,16 +174,14 @@ def _average_fit(
     return means[:-1], float(means[-1])
 
 
-def _select_cues(
-    counts: DataFrame, positives: int, unlabelled: float, prior: float, max_cues: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _select_cues(counts: DataFrame, positives: int, unlabelled: float, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """The cues that mostly occur in toxic documents, and the evidence that this is not chance."""
     p, u = F.col("p"), F.col("u")
     evidence = 2 * (_fit(p, positives) + _fit(u, unlabelled) - _fit(p + u, positives + unlabelled))
     telling = counts.where((prior * p / positives >= (1 + prior) / 2 * u / unlabelled) & (evidence >= _MIN_EVIDENCE))
-    best = telling.select("cue", evidence.alias("evidence"))
-    best = best.orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
-    return best["cue"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
+    cues = telling.select("cue", evidence.alias("evidence")).toArrow()
+    cues = cues.sort_by([("evidence", "descending"), ("cue", "ascending")])
+    return cues["cue"].to_numpy().view(np.uint64), cues["evidence"].to_numpy()
 
 
 def _fit(hits: Column, trials: float) -> Column:
