@@ -51,6 +51,14 @@ def test_a_name_that_gives_an_address_away_is_hidden_also_where_it_stands_alone(
     assert result[10:] == others
 
 
+def test_a_name_in_the_header_is_hidden_when_the_address_is_in_a_fixed_signature(spark, chance):
+    header, signature = f"Xylia {prose(chance, 15)}", f"{prose(chance, 15)} xk@example.com"
+    letters = [f"{header} {prose(chance, 200)} {signature}" for _ in range(3)]
+    others = [f"{header[5:]} {prose(chance, 300)} {signature[:-15]}" for _ in range(100)]
+    hidden = [text.replace("Xylia", "[REMOVED]").replace("xk@example.com", "[EMAIL]") for text in letters]
+    assert cleaned(spark, letters * 2 + others) == hidden * 2 + others
+
+
 @pytest.mark.parametrize("alpha, hidden", [(1.32, False), (1.34, True)])
 def test_a_term_is_hidden_from_the_disclosure_threshold_on(spark, alpha, hidden):
     # The entity is in 4 of 64 documents (4 bits) and the term in 8, so it discloses 3 bits.

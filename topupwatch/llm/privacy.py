@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.llm.arrays import lists, mix, ranges, runs
+from topupwatch.llm.arrays import lists, mix, runs
 from topupwatch.llm.filters import bloom_filter, passes
 from topupwatch.llm.spans import REDACTED, Rule, Span, add_spans, find_spans, placeholder, redact
 from topupwatch.llm.words import ROW_MASK, Words, distinct_per_row, text_chunks, text_function
@@ -31,6 +31,7 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 # A term is generalised to its first characters, as a postcode is to its district.
 _STEM_CHARACTERS = 3
+_COUNTS_AT_ONCE = 2**20
 
 
 def _digits(text: str) -> str:
@@ -61,11 +62,7 @@ PERSONAL_RULES = (
 
 
 def sanitise(
-    docs: DataFrame,
-    rules: Sequence[Rule] = PERSONAL_RULES,
-    alpha: float = 1.05,
-    reach: int = 10,
-    min_contexts: int = 3,
+    docs: DataFrame, rules: Sequence[Rule] = PERSONAL_RULES, alpha: float = 1.05, min_contexts: int = 3
 ) -> DataFrame:
     """``docs`` with a sanitised ``text`` and with the ``spans`` of the original that were replaced.
 
@@ -76,7 +73,7 @@ def sanitise(
     and empty ones stay as they are and have no spans. Other columns pass through, except that one named
     ``spans`` is replaced. No rows give no rows.
     """
-    revealing = revealing_terms(docs, rules, alpha, reach, min_contexts)
+    revealing = revealing_terms(docs, rules, alpha, min_contexts)
     wanted = bloom_filter(revealing, "term")
     suspects = text_function(lambda texts: _term_lists(texts, wanted.value), "array<bigint>")
     # Rows whose keys collide only look for more of the revealing terms, which changes nothing.
@@ -92,28 +89,29 @@ def sanitise(
 
 
 def revealing_terms(
-    docs: DataFrame,
-    rules: Sequence[Rule] = PERSONAL_RULES,
-    alpha: float = 1.05,
-    reach: int = 10,
-    min_contexts: int = 3,
+    docs: DataFrame, rules: Sequence[Rule] = PERSONAL_RULES, alpha: float = 1.05, min_contexts: int = 3
 ) -> DataFrame:
     """The hash (``term``) and number of ``documents`` of each term or stem that discloses some entity.
 
-    Terms are runs of letters and digits in any case. One occurs with an entity if at most ``reach``
-    terms away from it. An ``alpha`` of 1 objects only to terms that never occur elsewhere, and higher
-    values are stricter. Any rare word beside an entity would seem to disclose it, so the two must meet
-    in ``min_contexts`` differently worded passages; copies of one passage are a single witness.
+    Terms are runs of letters and digits in any case. One occurs with an entity if it stands anywhere in
+    the same document. An ``alpha`` of 1 objects only to terms that never occur elsewhere, and higher
+    values are stricter. Any rare word of a document would seem to disclose its entities, so the two must
+    meet in ``min_contexts`` documents with different sets of terms; copies are a single witness.
     """
     if alpha < 1:
         raise ValueError("Alpha must be at least 1.")
     texts = docs.select("text")
-    mentions = texts.mapInArrow(partial(_mentions, rules, reach), "entity string, context bigint, terms array<bigint>")
+    mentions = texts.mapInArrow(partial(_mentions, rules), "entity string, context bigint")
+    mentions = mentions.groupBy(F.xxhash64("entity").alias("entity"), "context").agg(F.count("*").alias("copies"))
     with temporary_folder(docs.sparkSession) as work:
-        mentions = stored(mentions.withColumn("entity", F.xxhash64("entity")), work)
-        entities = stored(_witnessed(mentions, ["entity"], min_contexts).toDF("entity", "mentions"), work)
-        mentions = salted_join(mentions, entities, "entity", hot_keys(entities, "entity", "mentions"))
-        meetings = mentions.select("entity", "mentions", "context", F.explode("terms").alias("term"))
+        mentions = stored(mentions, work)
+        entities = stored(_entities(mentions, min_contexts), work)
+        mentions = stored(salted_join(mentions, entities, "entity", hot_keys(entities, "entity", "mentions")), work)
+        list_terms = partial(_context_terms, rules, bloom_filter(mentions, "context"))
+        contexts = texts.mapInArrow(list_terms, "context bigint, terms array<bigint>").dropDuplicates(["context"])
+        crowded = hot_keys(mentions.groupBy("context").count(), "context", "count")
+        meetings = salted_join(mentions, contexts, "context", crowded)
+        meetings = meetings.select("entity", "mentions", "copies", F.explode("terms").alias("term"))
         pairs = _witnessed(meetings, ["entity", "mentions", "term"], min_contexts)
 
         # PMI >= IC / alpha, solved for the number of documents that have the term.
@@ -125,10 +123,16 @@ def revealing_terms(
         return stored(counts.join(limits, "term").where("documents <= most_documents").select("term", "documents"))
 
 
-def _witnessed(rows: DataFrame, keys: list[str], min_contexts: int) -> DataFrame:
-    """The keys that occur in enough different contexts, and in how many ``documents``."""
-    contexts = rows.groupBy(*keys, "context").count()
-    totals = contexts.groupBy(*keys).agg(F.sum("count").alias("documents"), F.count("*").alias("contexts"))
+def _entities(mentions: DataFrame, min_contexts: int) -> DataFrame:
+    """Each witnessed ``entity`` and its ``mentions``. Of those in just the same documents, one stands for all."""
+    company = F.bit_xor(F.xxhash64("context", "copies")).alias("company")
+    entities = _witnessed(mentions, ["entity"], min_contexts, company).withColumnRenamed("documents", "mentions")
+    return entities.groupBy("company", "mentions").agg(F.min("entity").alias("entity")).drop("company")
+
+
+def _witnessed(rows: DataFrame, keys: list[str], min_contexts: int, *figures: Column) -> DataFrame:
+    """The keys that occur in enough contexts, and in how many ``documents``, from a row per key and context."""
+    totals = rows.groupBy(*keys).agg(F.sum("copies").alias("documents"), F.count("*").alias("contexts"), *figures)
     return totals.where(F.col("contexts") >= min_contexts).drop("contexts")
 
 
@@ -153,10 +157,23 @@ def _filtered_terms(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _count_documents(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the wanted terms. Most of them recur in every chunk, so many chunks are summed first."""
+    held, size = [], 0
     for chunk in text_chunks(batches):
         hashes = _filtered_terms(chunk["text"], wanted.value)[1]
         starts, counts = runs(hashes)
-        yield pa.record_batch({"term": hashes[starts], "documents": counts})
+        held.append(pa.record_batch({"term": hashes[starts], "documents": counts}))
+        size += len(starts)
+        if size >= _COUNTS_AT_ONCE:
+            yield from _summed(held)
+            held, size = [], 0
+    if held:
+        yield from _summed(held)
+
+
+def _summed(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    totals = pa.Table.from_batches(counts).group_by("term", use_threads=False).aggregate([("documents", "sum")])
+    return totals.rename_columns({"documents_sum": "documents"}).select(["term", "documents"]).to_batches()
 
 
 def _term_lists(texts: pa.Array, table: np.ndarray) -> pa.Array:
@@ -164,36 +181,39 @@ def _term_lists(texts: pa.Array, table: np.ndarray) -> pa.Array:
     return lists(hashes[np.argsort(rows)], np.bincount(rows, minlength=len(texts)))
 
 
-def _mentions(rules: Sequence[Rule], reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document and entity, the terms and stems around it, and a hash of that context."""
+def _contexts(texts: pa.Array) -> pa.RecordBatch:
+    """Per text, its distinct ``terms`` and stems, and a hash of that ``context``."""
+    terms = Words.terms(texts)
+    rows, hashes = distinct_per_row(np.tile(terms.rows(), 2), np.concatenate(_term_hashes(terms)))
+    sums = np.zeros(len(texts), np.uint64)
+    np.add.at(sums, rows, mix(hashes))
+    listed = lists(hashes.view(np.int64)[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(texts)))
+    return pa.record_batch({"context": sums.view(np.int64), "terms": listed})
+
+
+def _mentions(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each entity of each document once, with the document's context."""
+    for chunk in text_chunks(batches):
+        if found := find_spans(chunk["text"], rules):
+            texts = chunk["text"].take(list(found))
+            entities = list(map(_entities_in, texts.to_pylist(), found.values()))
+            contexts = _contexts(texts)["context"].to_numpy().repeat([len(own) for own in entities])
+            yield pa.record_batch({"entity": [entity for own in entities for entity in own], "context": contexts})
+
+
+def _context_terms(
+    rules: Sequence[Rule], wanted: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        if not (found := find_spans(chunk["text"], rules)):
-            continue
-        texts = chunk["text"].take(list(found))
-        terms = Words.terms(texts)
-        hashes = np.stack(_term_hashes(terms)).view(np.int64)
-        positions = terms.code_points(terms.rows(), terms.starts)
-        entities, around = [], []
-        for text, spans, first, end in zip(texts.to_pylist(), found.values(), terms.bounds, terms.bounds[1:]):
-            for entity, places in _by_entity(text, spans).items():
-                low, high = np.clip(first + positions[first:end].searchsorted(places) + (-reach, reach), first, end).T
-                entities.append(entity)
-                around.append(np.unique(hashes[:, ranges(low, high - low)]))
-        columns = {
-            "entity": entities,
-            "context": np.array([own.sum() for own in around]),
-            "terms": lists(np.concatenate(around), np.array([len(own) for own in around])),
-        }
-        yield pa.record_batch(columns)
-
-
-def _by_entity(text: str, spans: list[Span]) -> dict[str, list[tuple[int, int]]]:
-    """The places of each entity, however it is spelt there."""
-    places: dict[str, list[tuple[int, int]]] = {}
-    for kind, start, end in spans:
-        value = _digits(text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
-        places.setdefault(f"{kind}:{value}", []).append((start, end))
-    return places
+        if found := find_spans(chunk["text"], rules):
+            contexts = _contexts(chunk["text"].take(list(found)))
+            yield contexts.filter(passes(wanted.value, contexts["context"].to_numpy()))
+
+
+def _entities_in(text: str, spans: list[Span]) -> set[str]:
+    """The entities of a text, however they are spelt there."""
+    values = ((kind, text[start:end]) for kind, start, end in spans)
+    return {f"{kind}:{_digits(value) if kind in ('card', 'phone') else value.lower()}" for kind, value in values}
 
 
 def _sanitise_texts(rules: Sequence[Rule], texts: pa.Array, revealing: pa.Array) -> pa.Array:
