@@ -40,12 +40,28 @@ def test_items_of_all_sizes_are_found_whole_edited_or_in_pieces(spark, chance, o
     assert len(found_exactly(spark, list(enumerate(docs)), list(enumerate(items)), **options)) > 100
 
 
-def test_odd_rows_and_the_exact_threshold(spark, chance):
+def test_the_corpus_is_read_once_however_many_items_there_are(spark, chance):
+    texts, read = [(n, prose(chance, 30)) for n in range(20)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs, items = docs_of(spark, texts), frame(spark, texts, "item_id bigint, text string")
+    pairs = rows_of(find_contamination(docs.mapInArrow(counted, docs.schema), items, block_bytes=2000))
+    assert [pair[:2] for pair in pairs] == [(n, n) for n in range(20)]
+    assert read.value == 20
+
+
+@pytest.mark.parametrize("options", [{}, {"block_bytes": 1}], ids=["broadcast", "joined"])
+def test_odd_rows_and_the_exact_threshold(spark, chance, options):
     item = [f"w{number}" for number in range(14)]
     whole, enough, too_little = (" ".join(item[:length]) for length in (14, 12, 11))
     docs = [(1, None), (2, ""), (None, whole), (3, enough), (3, enough), (4, too_little)]
     docs += [(5, f"{prose(chance, 300_000)} {whole}"), (6, "w0 w1")]
-    pairs = found_exactly(spark, docs, [(1, whole), (1, whole), (None, whole), (2, None), (3, ""), (4, "w0 w1")])
+    items = [(1, whole), (1, whole), (None, whole), (2, None), (3, ""), (4, "w0 w1")]
+    pairs = found_exactly(spark, docs, items, **options)
     assert [row[0] for row in pairs if row[1] == 1] == [None, 3, 3, 5]
 
 

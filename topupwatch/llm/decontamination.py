@@ -7,12 +7,13 @@ An item with ``q`` shingles and containment ``t`` then shares each MinHash value
 probability ``t q / (q + u)`` at least, wherever its shingles lie, and that fixes how many values the
 partition needs (after Zhu et al., "LSH Ensemble", VLDB 2016). Candidates are verified exactly.
 
-The index goes to the documents, so the corpus is never shuffled.
+The index goes to the documents, so the corpus is not shuffled. Items too many for one broadcast stay
+on the executors instead, where their shingles are joined with those of the documents.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.llm.arrays import KeyIndex, distinct, mix, offsets_of, owners, ranges, runs, slices
+from topupwatch.llm.filters import bloom_filter, passes
 from topupwatch.llm.words import Words, text_chunks
-from topupwatch.storage import stored
+from topupwatch.operators.skew import grid_join
+from topupwatch.storage import stored, temporary_folder
 
 BLOCK_BYTES = 8 * 2**20
 
@@ -50,20 +53,63 @@ def find_contamination(
     document repeats its pairs, a repeated item counts once, and null ids are returned as they are.
     Other columns are ignored, and if either table is empty there are no pairs.
 
-    Items are indexed and broadcast in blocks of about ``block_bytes``, with one scan of ``docs`` each.
+    ``docs`` is scanned once. Items of up to ``block_bytes`` in all are broadcast, and more are joined.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1.")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     items = items.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
-    blocks, matches = math.ceil(size / block_bytes), []
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_index_items(block, threshold, shingle_words, recall))
-        matches.append(stored(docs.mapInArrow(partial(_search, index, threshold, shingle_words), _MATCHES)))
-        index.unpersist()
-    return reduce(DataFrame.unionByName, matches)
+    if size > block_bytes:
+        return _joined_matches(docs, items, threshold, shingle_words)
+    index = docs.sparkSession.sparkContext.broadcast(_index_items(items.toArrow(), threshold, shingle_words, recall))
+    matches = stored(docs.mapInArrow(partial(_search, index, threshold, shingle_words), _MATCHES))
+    index.unpersist()
+    return matches
+
+
+def _joined_matches(docs: DataFrame, items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Count shared shingles by a join. Verifying candidates would take the same join, so none are drawn."""
+    with temporary_folder(docs.sparkSession) as work:
+        wanted = _shingle_table(items, shingle_words).toDF("item_id", "item", "item_shingles", "shingle")
+        wanted = stored(wanted, work)
+        present = _shingle_table(docs, shingle_words, bloom_filter(wanted, "shingle"))
+        present = present.groupBy("id", "digest", "shingle").count().toDF("doc_id", "doc", "shingle", "copies")
+        pairs = (
+            grid_join(stored(present, work), wanted, "shingle")
+            .groupBy("doc_id", "doc", "copies", "item_id", "item", "item_shingles")
+            .agg(F.count("*").alias("shared_shingles"))
+            .withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+            .where(F.col("containment") >= threshold)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        )
+        return stored(pairs.select("doc_id", "item_id", "shared_shingles", "item_shingles", "containment"))
+
+
+def _shingle_table(texts: DataFrame, shingle_words: int, wanted: Broadcast | None = None) -> DataFrame:
+    """From rows of an id and a text, each distinct ``shingle``, or each that passes the filter ``wanted``.
+
+    It comes with the ``id``, a ``digest`` of the text and the ``size`` of the text's whole set of shingles.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            rows, shingles = _distinct_shingles(chunk["text"], shingle_words)
+            sizes = np.bincount(rows, minlength=len(chunk))
+            passed = passes(wanted.value, shingles) if wanted else slice(None)
+            owned = chunk.select(["id", "digest"]).append_column("size", pa.array(sizes)).take(rows[passed])
+            yield owned.append_column("shingle", pa.array(shingles[passed].view(np.int64)))
+
+    keyed = texts.toDF("id", "text").withColumn("digest", F.xxhash64("text"))
+    return keyed.mapInArrow(split, "id bigint, digest bigint, size bigint, shingle bigint")
+
+
+def _distinct_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text's number and a shingle in it, once, ordered by text."""
+    rows, shingles = Words.terms(texts).shingles(shingle_words)
+    order = np.lexsort((shingles, rows))
+    once = order[runs(rows[order], shingles[order])[0]]
+    return rows[once], shingles[once]
 
 
 def _permutations(count: int) -> np.ndarray:
@@ -73,10 +119,7 @@ def _permutations(count: int) -> np.ndarray:
 
 def _index_items(items: pa.Table, threshold: float, shingle_words: int, recall: float) -> dict:
     """The items' distinct shingles, and per passage length the members and signatures of its partition."""
-    rows, shingles = Words.terms(items["text"].combine_chunks()).shingles(shingle_words)
-    order = np.lexsort((shingles, rows))
-    once = order[runs(rows[order], shingles[order])[0]]
-    rows, shingles = rows[once], shingles[once]
+    rows, shingles = _distinct_shingles(items["text"].combine_chunks(), shingle_words)
     sizes = np.bincount(rows, minlength=len(items))
     bounds = 2 ** np.ceil(np.log2(np.maximum(sizes, _SMALLEST_PASSAGE))).astype(np.int64)
 
