@@ -22,9 +22,9 @@ from topupwatch.storage import scratch_folder
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its words, those removed as repeats of earlier documents, and a digest of the rest."""
-    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), keep_layout=False)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
