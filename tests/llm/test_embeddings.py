@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from tests.builders import frame, ordered, rows_of
 from tests.llm.corpus import classes_by_brute_force, with_clashing_columns
@@ -65,6 +66,21 @@ def test_pairs_that_differ_along_the_main_directions_of_uneven_data_are_all_link
     assert_every_link_is_counted(spark, np.vstack([vectors, 0.9001 * vectors + np.sqrt(1 - 0.9001**2) * aside]))
 
 
+def test_a_vector_is_shuffled_to_one_tile_however_many_it_probes(spark, monkeypatch):
+    chance, shuffled, apply = np.random.default_rng(7), [], GroupedData.applyInArrow
+
+    def counting(groups, *arguments):
+        shuffled.extend(row["count"] for row in groups.count().collect())
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    vectors = unit(chance.normal(size=(600, 64)))
+    rows = np.vstack([vectors, partners(chance, vectors, 0.9001)])
+    classes = embedding_classes(table(spark, enumerate(rows.tolist())), tile_rows=32)
+    assert rows_of(classes) == [(vec_id, 1, vec_id % 600, vec_id < 600) for vec_id in range(1200)]
+    assert sum(shuffled) == 1200
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     usable = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300]), (22, [3e-310, 4e-310]), (23, [3.0, 4.0, 0.0])]

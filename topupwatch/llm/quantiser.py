@@ -59,6 +59,14 @@ class Centres:
             bits.append(np.packbits(excess <= 2 * margin * apart + _ROUNDING, axis=1))
         return np.concatenate(owns), np.concatenate(bits)
 
+    def reaches(self, vectors: np.ndarray, own: np.ndarray, lists: np.ndarray, margin: float) -> np.ndarray:
+        """Whether each vector is within ``margin`` of the border between its ``own`` list and any of ``lists``."""
+        numbers, places = np.unique(own, return_inverse=True)
+        homes, others = self.of(numbers), self.of(lists)
+        apart = np.sqrt((_distances(homes, others) + (homes**2).sum(axis=1, keepdims=True)).clip(0))
+        excess = _distances(vectors, others) - np.take_along_axis(_distances(vectors, homes), places[:, None], 1)
+        return (excess <= 2 * margin * apart[places] + _ROUNDING).any(axis=1)
+
     def _distances(self, vectors: np.ndarray) -> np.ndarray:
         products = (vectors @ self._anchors.T)[:, :, None] + (vectors @ self._shifts.T)[:, None]
         return (self._squares - 2 * products).reshape(len(vectors), -1)
@@ -87,17 +95,18 @@ class Quantiser:
         errors = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return codes.T.astype(np.uint8), np.sqrt((errors**2).sum(axis=(0, 2)))
 
-    def asymmetric_distances(self, codes: np.ndarray, queries: np.ndarray, number: int) -> np.ndarray:
-        """Squared distances from coded members of list ``number`` (rows) to exact queries (columns).
+    def asymmetric_distances(self, codes: np.ndarray, queries: np.ndarray, lists: np.ndarray | int) -> np.ndarray:
+        """Squared distances from coded members of ``lists`` (rows) to exact queries (columns).
 
-        One table per subspace holds the queries' products with all codewords, and members look theirs up.
+        Members look their codewords up, and one matrix product adds up the terms of all subspaces.
         """
-        parts = self._residual_parts(queries, number)
-        squares = np.take_along_axis((self.codebooks**2).sum(axis=2), codes.T, axis=1).sum(axis=0)
-        totals = squares[:, None] + np.einsum("sqd,sqd->q", parts, parts)
-        for subspace, (part, codebook) in enumerate(zip(parts, self.codebooks)):
-            totals += (-2 * codebook @ part.T)[codes[:, subspace]]
-        return totals
+        subspaces, codewords, width = self.codebooks.shape
+        residuals = self.codebooks.reshape(-1, width).take(codes + codewords * np.arange(subspaces), axis=0)
+        left, right = (np.ones((len(rows), subspaces * width + 2), np.float32) for rows in (codes, queries))
+        left[:, 2:], right[:, 2:] = residuals.reshape(len(codes), -1) + self.centres.of(lists), queries
+        left[:, 0], right[:, 1] = (np.einsum("vd,vd->v", side[:, 2:], side[:, 2:]) for side in (left, right))
+        left[:, 2:] *= -2
+        return left @ right.T
 
     def _residual_parts(self, vectors: np.ndarray, lists: np.ndarray | int) -> np.ndarray:
         return _subspaces((vectors - self.centres.of(lists)).astype(np.float32), len(self.codebooks))
@@ -131,7 +140,7 @@ def _subspaces(vectors: np.ndarray, count: int) -> np.ndarray:
 
 def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, less each vector's own squared length."""
-    return (centres**2).sum(axis=1) - 2 * vectors @ centres.T
+    return (centres**2).sum(axis=1) - vectors @ (2 * centres).T
 
 
 def _blocks(rows: int, centres: int) -> Iterator[slice]:
