@@ -92,6 +92,21 @@ def test_a_backlog_keeps_each_partition_to_its_quota_across_a_stop_and_a_crash(s
     ]
 
 
+def test_a_backlog_batch_lists_none_of_the_batches_before_it(spark, feed, store, monkeypatch):
+    messages = frame(spark, [feed.message(notification()) for _ in range(4)], MESSAGE_SCHEMA)
+    listed, append = [], ParquetTable.append
+
+    def watching(*arguments):
+        listed.append(len(list(Path(feed.checkpoint, "backlog/inbox").iterdir())))
+        append(*arguments)
+
+    monkeypatch.setattr(ParquetTable, "append", watching)
+    work_off_backlog(messages, store, feed.run(), messages_per_second=1, batch_seconds=1)
+    assert listed == [1, 1, 1, 1]
+    logged = [(offset + 1, "topup", 0, offset, offset + 1, 1, 3 - offset, 1, 1000.0) for offset in range(4)]
+    assert rows_of(store.table(tables.BATCH_LOG).read()) == logged
+
+
 def test_only_old_and_read_messages_expire_and_appends_meanwhile_survive(spark, feed, store, tmp_path, monkeypatch):
     landed, replace = landing.landed_messages(spark, str(tmp_path / "landed")), SlicedParquetTable.replace_slices
 

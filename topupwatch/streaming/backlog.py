@@ -4,12 +4,13 @@ Spark's sources cap a batch only in total, so a busy partition would use the quo
 Here the backlog is first laid out in batches, which then reach the stream one at a time.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topupwatch.functions.numbers import div, sum_if
 from topupwatch.functions.predicates import earned_fee
+from topupwatch.functions.reuse import built_once
 from topupwatch.operators.lookups import pinned_lookup
 from topupwatch.operators.ranges import presence_words
 from topupwatch.sinks.base import Store
@@ -20,6 +21,7 @@ from topupwatch.streaming.replay import StagedFeed
 from topupwatch.streaming.runtime import Run, State
 
 _PARTITION = ["topic", "partition_no"]
+_BLOCK = [*_PARTITION, "block"]
 _BLOCK_BITS = 16
 
 
@@ -38,46 +40,63 @@ def work_off_backlog(
     """
     feed, log = StagedFeed(messages.sparkSession, f"{run.checkpoint}/backlog"), store.table(BATCH_LOG)
     if not feed.is_staged():
-        batches = _in_batches(messages, messages_per_second * batch_seconds)
-        feed.stage(batches.withColumn("portion", F.format_string("%012d", "batch_no")))
+        quota, blocks = messages_per_second * batch_seconds, pinned_lookup(_blocks(messages))
+        batches = _in_batches(messages, blocks, quota)
+        typical_size = blocks.agg(F.try_divide(F.sum("size"), F.ceil(F.max("total") / quota))).first()[0] or 0
+        feed.stage(batches.withColumn("portion", F.format_string("%012d", "batch_no")), typical_size)
+
+    def write(batch: DataFrame, token: str) -> None:
+        log.append(_takings(batch), token)
 
     def start(stream: DataFrame, paced: Run) -> StreamingQuery:
-        return paced.start(stream, lambda batch, token: log.append(_takings(batch), token), "append", State.NONE)
+        return paced.start(_earnings(stream), write, "append", State.NONE)
 
     feed.play(start, run, f"{MESSAGE_SCHEMA}, batch_no bigint, remaining bigint")
 
 
-def _in_batches(messages: DataFrame, quota: int) -> DataFrame:
+def _placed(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("block", F.shiftright("offset_no", _BLOCK_BITS))
+
+
+def _blocks(messages: DataFrame) -> DataFrame:
+    """Per block of offsets, its ``size``, the messages ``before`` it and the ``total`` of its partition."""
+    words = presence_words(_placed(messages), _BLOCK, "offset_no")
+    sizes = words.groupBy(*_BLOCK).agg(F.sum(F.bit_count("bits")).alias("size"))
+    partition = Window.partitionBy(*_PARTITION)
+    before = F.sum("size").over(partition.orderBy("block")) - F.col("size")
+    return sizes.select("*", before.alias("before"), F.sum("size").over(partition).alias("total"))
+
+
+def _in_batches(messages: DataFrame, blocks: DataFrame, quota: int) -> DataFrame:
     """Add each message's ``batch_no`` and the number ``remaining`` after it in its partition.
 
     Messages are ranked within blocks of offsets, and only the blocks' sizes along a whole partition.
     """
-    block = [*_PARTITION, "block"]
-    placed = messages.withColumn("block", F.shiftright("offset_no", _BLOCK_BITS))
-    sizes = presence_words(placed, block, "offset_no").groupBy(*block).agg(F.sum(F.bit_count("bits")).alias("size"))
-    partition = Window.partitionBy(*_PARTITION)
-    before = F.sum("size").over(partition.orderBy("block")) - F.col("size")
-    starts = sizes.select(*block, before.alias("before"), F.sum("size").over(partition).alias("total"))
-    rank = F.col("before") + F.row_number().over(Window.partitionBy(*block).orderBy("offset_no"))
-    ranked = placed.distinct().join(pinned_lookup(starts), block).withColumn("rank", rank)
+    rank = F.col("before") + F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("offset_no"))
+    ranked = _placed(messages).distinct().join(blocks, _BLOCK).withColumn("rank", rank)
     batch_no = div(F.col("rank") - 1, quota) + 1
     return ranked.select(*messages.columns, batch_no.alias("batch_no"), F.expr("total - rank AS remaining"))
 
 
+def _earnings(stream: DataFrame) -> DataFrame:
+    records = decode_log(stream, "payload")
+    return records.select("batch_no", *_PARTITION, "offset_no", "remaining", earned_fee().alias("earned"))
+
+
 def _takings(batch: DataFrame) -> DataFrame:
+    # An interrupted layout may have stored a message twice. The quota bounds a partition's rows, so one
+    # shuffle by partition serves both to drop those copies and to add up.
+    return batch.repartition(*_PARTITION).distinct().groupBy("batch_no", *_PARTITION).agg(*_figures())
+
+
+@built_once
+def _figures() -> tuple[Column, ...]:
     earned = F.col("earned")
-    # An interrupted layout may have stored a message twice.
     return (
-        decode_log(batch, "payload")
-        .select("batch_no", *_PARTITION, "offset_no", "remaining", earned_fee().alias("earned"))
-        .distinct()
-        .groupBy("batch_no", *_PARTITION)
-        .agg(
-            F.min("offset_no").alias("from_offset"),
-            (F.max("offset_no") + 1).alias("until_offset"),
-            F.count("*").alias("messages"),
-            F.min("remaining").alias("remaining"),
-            F.count(earned).alias("successes"),
-            sum_if(earned.isNotNull(), earned).alias("money"),
-        )
+        F.min("offset_no").alias("from_offset"),
+        (F.max("offset_no") + 1).alias("until_offset"),
+        F.count("*").alias("messages"),
+        F.min("remaining").alias("remaining"),
+        F.count(earned).alias("successes"),
+        sum_if(earned.isNotNull(), earned).alias("money"),
     )

@@ -1,5 +1,6 @@
 """Feeding captured messages to a streaming job in chosen portions."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -26,6 +27,7 @@ class StagedFeed:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._staged = Folder(spark, f"{folder}/staged")
+        self._finished = Folder(spark, f"{folder}/finished/{uuid.uuid4().hex}")
         self.inbox = Folder(spark, f"{folder}/inbox")
         self.inbox.create()
 
@@ -33,9 +35,13 @@ class StagedFeed:
         """Whether :meth:`stage` has completed in this folder."""
         return self._staged.has("_STAGED")
 
-    def stage(self, portions: DataFrame) -> None:
-        """Store messages that have a ``portion``, whose values sort as text in the order of delivery."""
-        typical_size = portions.groupBy("portion").count().agg(F.avg("count")).first()[0] or 0
+    def stage(self, portions: DataFrame, typical_size: float | None = None) -> None:
+        """Store messages that have a ``portion``, whose values sort as text in the order of delivery.
+
+        Without the ``typical_size`` of a portion, the messages are computed once more to count them.
+        """
+        if typical_size is None:
+            typical_size = portions.groupBy("portion").count().agg(F.avg("count")).first()[0] or 0
         per_file = max(_MIN_MESSAGES_PER_FILE, int(typical_size / self._spark.sparkContext.defaultParallelism))
         appender(portions).option("maxRecordsPerFile", per_file).partitionBy("portion").parquet(self._staged.path)
         self._staged.touch("_STAGED")
@@ -52,19 +58,26 @@ class StagedFeed:
     def play(self, start: Starter, run: Run, schema: str = MESSAGE_SCHEMA) -> None:
         """Run ``start(stream, run)`` with one batch per pending portion, until ``run.shutdown`` is set.
 
-        A portion that an earlier run had delivered but not finished comes first.
+        A portion that an earlier run had delivered but not finished comes first. The stream lists the
+        whole inbox for every batch, so a finished portion is moved out of it.
         """
         reader = self._spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         stream, unstoppable = reader.parquet(self.inbox.path), Run(run.checkpoint, batch_seconds=0)
 
-        def deliver_all(catch_up: Callable[[], object]) -> None:
-            if self.inbox.names():
+        def finish(catch_up: Callable[[], object]) -> None:
+            if delivered := self.inbox.names():
                 catch_up()
+            for name in delivered:
+                self.inbox.move(name, self._finished)
+
+        def deliver_all(catch_up: Callable[[], object]) -> None:
+            self._finished.create()
+            finish(catch_up)
             for portion in self.pending():
                 if run.shutdown.is_set():
                     return
                 self.deliver(portion)
-                catch_up()
+                finish(catch_up)
 
         if not self.inbox.moves_atomically():
             # A running query could see half a folder arrive, so it only runs between deliveries.
