@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -75,6 +76,21 @@ def rows_of(result) -> list[tuple]:
     return ordered(row.values() for row in result.toArrow().to_pylist())
 
 
+def shuffled(spark, action) -> tuple[int, int]:
+    """The rows and the bytes that the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def duckdb_over(folder: str):
     """An in-process DuckDB connection with a view for each captured table."""
     connection = duckdb.connect()

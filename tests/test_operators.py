@@ -72,6 +72,17 @@ def test_peak_in_trailing_window(spark, chance):
     assert rows_of(peaks) == ordered(expected)
 
 
+@pytest.mark.parametrize("window, min_peak", [(1, 2), (7, 5), (1000, 9)])
+def test_trailing_peaks_of_simultaneous_events_and_null_keys(spark, chance, window, min_peak):
+    rows = [(chance.choice([None, skewed_key(chance)]), chance.randrange(200), 1) for _ in range(900)]
+    expected = []
+    for key, own in by_key(rows).items():
+        peak, earliness = max((sum(at - window < other <= at for other, _ in own), -at) for at, _ in own)
+        expected.append((key, peak, -earliness, len(own)))
+    peaks = peak_in_trailing_window(frame(spark, rows, "k string, t bigint, w int"), "k", "t", "w", window, min_peak)
+    assert rows_of(peaks) == ordered(row for row in expected if row[1] >= min_peak)
+
+
 def test_islands_reach_across_nested_spans(spark):
     spans = frame(spark, [("k", 0, 100), ("k", 5, 6), ("k", 110, 111), ("k", 122, 122)], "k string, a int, b int")
     assert [row[-1] for row in rows_of(with_island(spans, "k", "a", "b", max_gap=10))] == [1, 1, 1, 2]

@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from tests.builders import NOON, frame
+from tests.builders import NOON, at, frame, log_of, request, shuffled
 from topupwatch.cli import named_queries
 from topupwatch.functions.predicates import REQUEST
 from topupwatch.functions.times import HOUR_MS, instant_ms
 from topupwatch.models import traffic
 from topupwatch.operators.records import with_reject_reason
-from topupwatch.reports import broker, overview, reconciliation, requests
+from topupwatch.reports import broker, clients, overview, reconciliation, requests
 from topupwatch.sinks.tables import WAITING_REQUESTS
 from topupwatch.sources.archive import Archive
 from topupwatch.sources.decoding import decode_log, decode_service
@@ -99,3 +99,15 @@ def test_a_forecast_scans_only_its_hours(spark, sample_tables, provinces, explai
     noon = instant_ms(NOON) // HOUR_MS
     plan = explain(traffic.hourly_orders(Archive(spark, sample_tables).log(), provinces, noon, noon + 11))
     assert "GreaterThanOrEqual(requestid,20240301120000000), LessThan(requestid,20240302000000000)" in plan
+
+
+def test_bursts_send_most_tries_to_one_slice_only(spark):
+    log = log_of(spark, [request(at(seconds=10 * number), clientIp="gateway") for number in range(1800)])
+    rows, _ = shuffled(spark, clients.client_bursts(log).collect)
+    assert 1800 <= rows < 2.5 * 1800
+
+
+def test_bursts_merge_a_flood_of_one_record_before_the_shuffle(spark):
+    log = log_of(spark, [request(clientIp="gateway")] * 1800).coalesce(2)
+    rows, _ = shuffled(spark, clients.client_bursts(log).collect)
+    assert rows < 10

@@ -219,3 +219,21 @@ def test_a_partition_peaks_in_the_earliest_of_its_busiest_intervals(spark):
         ("t", 0, 4, 0.8, 2, NOON, 0.2),
         ("t", 1, 1, 0.2, 1, at(seconds=10), 0.1),
     ]
+
+
+def test_bursts_count_distinct_tries_across_midnight_and_skip_odd_records(report):
+    # The addresses and the damaged request ids are made up.
+    midnight = instant_text(MIDNIGHT)
+    records = [
+        request(NOON, clientIp="a"),
+        request(at(hours=12, minutes=-10), clientIp="a"),
+        request(at(hours=12, minutes=-10, milliseconds=1), clientIp="a"),
+        *[request(JUST_BEFORE_MIDNIGHT, clientIp="a")] * 3,
+        *[request(requestId=midnight + serial, clientIp="a") for serial in ("", "1", "01", "1 ", "1")],
+        *[request(requestId=damaged, clientIp="a") for damaged in (None, "", midnight[:-1])],
+        *[request(MIDNIGHT, serial % 4, clientIp="b") for serial in range(8)],
+        *[request(MIDNIGHT, serial, clientIp=missing) for serial in range(5) for missing in (None, "")],
+    ]
+    assert report(clients.client_bursts, records) == [("a", 6, midnight, 8)]
+    assert report(clients.client_bursts, records, min_tries=4) == [("a", 6, midnight, 8), ("b", 4, midnight, 4)]
+    assert report(clients.client_bursts, []) == []

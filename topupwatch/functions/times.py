client_bursts: shuffle each try fewer times

Symptom: client_bursts wrote and read 71 MB of shuffle for 37 MB of input.
Evidence: Four shuffles: 19 MB to drop repeats, 11 MB to count per millisecond (which merged almost nothing), 33 MB for an entry and an expiry row per try, and 7 MB to gather the peaks.
Fix: Distinct tries go straight into the sweep as one narrow row each, and only those near the end of a time slice are copied to the next. Peaks below the threshold are not sent on. The sweep keeps all shuffle partitions, so its sorts stay small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 253 -> 245 s, shuffle 0.73 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 134 -> 84 MB; at 6 GB of input CPU 694 -> 593 s, shuffle 4.38 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 250 -> 249 s, shuffle 0.68 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -40,6 +40,11 @@ def start_time(request_id: Column | str) -> Column:
     return F.substring(request_id, 1, 17)
 
 
+def request_serial(request_id: Column | str) -> Column:
+    """All that follows the start time in a request id."""
+    return F.substr(request_id, F.lit(18))
+
+
 def month_key(time: Column | str) -> Column:
     """``yyyyMM`` of a time or request id."""
     return F.substring(time, 1, 6)

@@ -1,7 +1,7 @@
 """Sweeps along the time axis.
 
-A key's events are first merged per millisecond and then swept in slices of time. A task therefore
-orders at most one slice's milliseconds, even if the key holds most of the rows.
+A key's events are swept in slices of time, and only one row per slice is gathered by key. A key that
+holds most of the rows is therefore still spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,8 @@ from topupwatch.functions.numbers import div
 from topupwatch.functions.times import DAY_MS, MINUTE_MS
 
 _SLICE_MS = 10 * MINUTE_MS
+# Longer slices send fewer events twice, but put more of a busy key's events into one task.
+_WINDOWS_PER_SLICE = 3
 
 
 def daily_peak_overlap(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -41,26 +43,37 @@ def daily_peak_overlap(intervals: DataFrame, key: str, start: str, end: str) ->
     )
 
 
-def peak_in_trailing_window(events: DataFrame, key: str, at: str, weight: str, window_ms: int) -> DataFrame:
+def peak_in_trailing_window(
+    events: DataFrame, key: str, at: str, weight: str, window_ms: int, min_peak: int = 0
+) -> DataFrame:
     """Per key, the greatest weight within ``window_ms`` up to and including one of its events.
 
-    ``events`` has one row per key and millisecond. Returns the key, ``peak``, ``peak_ms`` (the
-    earliest event that reaches it) and ``total``, the weight of all its events.
+    Events may share a millisecond. Returns the keys whose ``peak`` is at least ``min_peak``, with
+    ``peak_ms`` (the earliest event that reaches it) and ``total``, the weight of all their events.
 
-    Slices are as long as the window, so a window covers the head of one slice and the tail of the
-    one before. Both are running sums; a sliding frame would add up the window again for every row.
+    A slice is a few windows long, and only the events of its last window are sent to the next slice too.
+    A window is the difference of two running sums; a sliding frame would add it up again for every row.
     """
-    own = F.struct(F.col(at).alias("at"), F.col(weight).alias("enters"), F.lit(0).alias("leaves"))
-    expiry = F.struct((F.col(at) + window_ms).alias("at"), F.lit(0).alias("enters"), F.col(weight).alias("leaves"))
-    steps = events.select(key, F.inline(F.array(own, expiry))).withColumn("slice", div("at", window_ms))
+    slice_ms = _WINDOWS_PER_SLICE * window_ms
+    own_slice = div("at", slice_ms)
+    reached = F.explode(F.sequence(own_slice, div(F.col("at") + window_ms - 1, slice_ms)))
+    placed = events.select(key, F.col(at).alias("at"), F.col(weight).alias("weight")).withColumn("slice", reached)
     so_far = Window.partitionBy(key, "slice").orderBy("at")
-    whole = so_far.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    level = F.sum("leaves").over(whole) + F.sum(F.col("enters") - F.col("leaves")).over(so_far)
+    expired = so_far.rangeBetween(Window.unboundedPreceding, -window_ms)
+    level = F.sum("weight").over(so_far) - F.coalesce(F.sum("weight").over(expired), F.lit(0))
+    candidate = F.when(F.col("level") >= min_peak, _height("level", "at"))
+    slices = (
+        _partitioned(placed, key, "slice")
+        .withColumn("level", level)
+        .where((F.col("slice") == own_slice) & (F.col("weight") > 0))
+        .groupBy(key, "slice")
+        .agg(F.max(candidate).alias("best"), F.sum("weight").alias("total"))
+    )
     return (
-        steps.withColumn("level", level)
-        .where(F.col("enters") > 0)
+        _partitioned(slices, key)
         .groupBy(key)
-        .agg(F.max(_height("level", "at")).alias("best"), F.sum("enters").alias("total"))
+        .agg(F.max("best").alias("best"), F.sum("total").alias("total"))
+        .where(F.col("best").isNotNull())
         .select(key, *_peak("best"), "total")
     )
 
@@ -76,6 +89,16 @@ def with_island(spans: DataFrame, key: str, first: str, last: str, max_gap: int)
     return spans.withColumn("island", begins).withColumn("island", F.count_if("island").over(in_order))
 
 
+def _partitioned(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by ``keys`` into all of the session's shuffle partitions.
+
+    Adaptive execution would merge them by their bytes, and so give a task too many narrow rows to sort.
+    """
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _step(at: Column, change: int) -> Column:
     return F.struct(at.alias("at"), F.lit(change).alias("change"))
 

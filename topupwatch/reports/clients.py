@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topupwatch.functions.predicates import non_empty
-from topupwatch.functions.times import day_number, duration_ms, format_time
+from topupwatch.functions.times import day_number, duration_ms, format_time, request_serial
 from topupwatch.operators.components import connected_components
 from topupwatch.operators.intervals import peak_in_trailing_window
 from topupwatch.operators.records import requests, with_province
@@ -24,9 +24,10 @@ SKETCH_PRECISION = 14
 
 def client_bursts(log: DataFrame, window: timedelta = timedelta(minutes=10), min_tries: int = 5) -> DataFrame:
     """Addresses that start at least ``min_tries`` distinct tries within ``window``, and when."""
-    starts = _client_requests(log).groupBy("clientIp", "start_ms").agg(F.count_distinct("requestId").alias("tries"))
-    peaks = peak_in_trailing_window(starts, "clientIp", "start_ms", "tries", duration_ms(window))
-    return peaks.where(F.col("peak") >= min_tries).select(
+    tries = _client_requests(log).select("clientIp", "start_ms", request_serial("requestId").alias("serial")).distinct()
+    starts = tries.withColumn("tries", F.lit(1))
+    peaks = peak_in_trailing_window(starts, "clientIp", "start_ms", "tries", duration_ms(window), min_tries)
+    return peaks.select(
         F.col("clientIp").alias("clientip"),
         F.col("peak").alias("peak_tries"),
         format_time("peak_ms").alias("peak_at"),
