@@ -61,6 +61,12 @@ def test_daily_peak_overlap(spark, chance):
     assert rows_of(peaks) == ordered((key, level, -earliness) for (key, _), (level, earliness) in best.items())
 
 
+def test_overlaps_of_null_keys_and_of_repeated_and_empty_intervals(spark):
+    rows = [(None, 0, 5), (None, 0, 5), (None, 5, DAY_MS), (None, 3, 3), ("", 7, 7)]
+    peaks = daily_peak_overlap(frame(spark, rows, "k string, a bigint, b bigint"), "k", "a", "b")
+    assert rows_of(peaks) == [(None, 2, 0), ("", 0, 7)]
+
+
 def test_peak_in_trailing_window(spark, chance):
     events = Counter((skewed_key(chance), chance.randrange(300)) for _ in range(900))
     rows = [(*event, weight) for event, weight in events.items()]

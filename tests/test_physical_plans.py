@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from tests.builders import NOON, at, frame, log_of, request, shuffled
+from tests.builders import NOON, at, frame, log_of, notification, request, shuffled
 from topupwatch.cli import named_queries
 from topupwatch.functions.predicates import REQUEST
 from topupwatch.functions.times import HOUR_MS, instant_ms
 from topupwatch.models import traffic
 from topupwatch.operators.records import with_reject_reason
-from topupwatch.reports import broker, clients, overview, reconciliation, requests
+from topupwatch.reports import broker, clients, latency, overview, reconciliation, requests
 from topupwatch.sinks.tables import WAITING_REQUESTS
 from topupwatch.sources.archive import Archive
 from topupwatch.sources.decoding import decode_log, decode_service
@@ -111,3 +111,9 @@ def test_bursts_merge_a_flood_of_one_record_before_the_shuffle(spark):
     log = log_of(spark, [request(clientIp="gateway")] * 1800).coalesce(2)
     rows, _ = shuffled(spark, clients.client_bursts(log).collect)
     assert rows < 10
+
+
+def test_a_short_try_is_shuffled_once_to_drop_its_repeats_and_once_to_be_swept(spark, provinces):
+    records = [notification(at(seconds=number)) for number in range(1800)] + [notification()] * 1800
+    rows, _ = shuffled(spark, latency.peak_open_recharges(log_of(spark, records), provinces).collect)
+    assert 1800 <= rows < 2.2 * 1800

@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import FAILED, NOON, at, frame, log_of, notification, request, rows_of
 from topupwatch.functions.times import instant_text
-from topupwatch.reports import broker, clients, facts, failures, orders, overview, quality, reconciliation
+from topupwatch.reports import broker, clients, facts, failures, latency, orders, overview, quality, reconciliation
 from topupwatch.sources.archive import SCHEMAS
 from topupwatch.sources.messages import MESSAGE_SCHEMA
 
@@ -237,3 +237,25 @@ def test_bursts_count_distinct_tries_across_midnight_and_skip_odd_records(report
     assert report(clients.client_bursts, records) == [("a", 6, midnight, 8)]
     assert report(clients.client_bursts, records, min_tries=4) == [("a", 6, midnight, 8), ("b", 4, midnight, 4)]
     assert report(clients.client_bursts, []) == []
+
+
+def test_a_try_is_open_until_its_earliest_notification_also_on_the_next_day(report, provinces):
+    # The damaged fields are made up.
+    damages = {"requestId": None}, {"receiveNotifyTime": ""}, {"provinceCode": None}, {"provinceCode": "999"}
+    records = [
+        *[notification(took_ms=took_ms) for took_ms in (500, 500, 86_400_000)],
+        notification(at(milliseconds=500)),
+        *[notification(serial=2, took_ms=took_ms) for took_ms in (-1, 900)],
+        notification(serial=3, took_ms=0),
+        notification(JUST_BEFORE_MIDNIGHT, 1, took_ms=100),
+        notification(JUST_BEFORE_MIDNIGHT, 2, took_ms=101),
+        notification(MIDNIGHT),
+        *[notification(serial=serial, provinceCode=code) for serial, code in ((1, "200"), (1, "210"), (2, "210"))],
+        *[notification(serial=4, **damage) for damage in damages],
+    ]
+    assert report(latency.peak_open_recharges, records, provinces) == [
+        ("Alpha", "20240301", 2, instant_text(JUST_BEFORE_MIDNIGHT)),
+        ("Alpha", "20240302", 2, instant_text(MIDNIGHT)),
+        ("Beta", "20240301", 2, instant_text(NOON)),
+    ]
+    assert report(latency.peak_open_recharges, [], provinces) == []

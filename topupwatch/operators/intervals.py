peak_open_recharges: shuffle a short try as one row

Symptom: peak_open_recharges wrote and read 52 MB of shuffle for 37 MB of input.
Evidence: After 16 MB to find the tries, each try became a start and an end row, and those million rows were shuffled twice: 16 MB to merge them per millisecond (which removed 88 rows) and 19 MB into slices of time.
Fix: Tries go straight to their slice, as one row if they start and end in the same one, and the running sum handles simultaneous steps. A try's start travels once, not as both text and number. The sweep keeps all shuffle partitions, so its sorts stay small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 246 -> 217 s, shuffle 0.52 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 117 MB; at 6 GB of input CPU 769 -> 548 s, shuffle 3.09 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 249 -> 220 s, shuffle 0.52 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 185 -> 117 MB.

@@ -21,12 +21,8 @@ def daily_peak_overlap(intervals: DataFrame, key: str, start: str, end: str) ->
     An interval is open from ``start`` until just before ``end``, both in clock milliseconds.
     Returns the key, ``peak`` and ``peak_ms``, the earliest start at which the peak is reached.
     """
-    steps = (
-        intervals.select(key, F.inline(F.array(_step(F.col(start), 1), _step(F.col(end), -1))))
-        .groupBy(key, "at")
-        .agg(F.sum("change").alias("change"), (F.max("change") > 0).alias("opens"))
-        .withColumn("slice", div("at", _SLICE_MS))
-    )
+    steps = _steps_by_slice(intervals, key, start, end).withColumn("opens", F.col("change") > 0)
+    # The frame takes in all steps of the row's millisecond, so their order does not matter.
     level = F.sum("change").over(Window.partitionBy(key, "slice").orderBy("at"))
     slices = (
         steps.withColumn("level", level)
@@ -89,6 +85,24 @@ def with_island(spans: DataFrame, key: str, first: str, last: str, max_gap: int)
     return spans.withColumn("island", begins).withColumn("island", F.count_if("island").over(in_order))
 
 
+def _steps_by_slice(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """A ``change`` of 1 ``at`` each start and of -1 at each end, partitioned by key and ``slice``.
+
+    An interval within one slice is shuffled as its start and ``length``, and gets its end back afterwards.
+    """
+    length = F.when(div(start, _SLICE_MS) == div(end, _SLICE_MS), F.col(end) - F.col(start))
+    both_ends = F.array(_step(F.col(start), 1), _step(F.col(end), -1))
+    sent = intervals.select(key, length.alias("length"), F.inline(both_ends)).where("change > 0 OR length IS NULL")
+    own_slice = div("at", _SLICE_MS)
+    restored = F.when(F.col("length").isNotNull(), _step(F.col("at") + F.col("length"), -1))
+    return (
+        _partitioned(sent, key, own_slice)
+        .withColumn("slice", own_slice)
+        .select(key, "slice", F.inline(F.array(F.struct("at", "change"), restored)))
+        .where(F.col("change").isNotNull())
+    )
+
+
 def _partitioned(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle by ``keys`` into all of the session's shuffle partitions.
 
